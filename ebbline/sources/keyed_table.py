@@ -1,0 +1,91 @@
+"""Upserts on plain Parquet: each batch of changed rows is a folder, and reads take the newest."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ebbline.operators.newest import newest_per_key
+from ebbline.sources import filesystem
+
+_BATCH_FOLDER = re.compile(r"batch=(\d+)")
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one current row per `keys`: the one that is greatest in `precedence`.
+
+    A batch counts once Spark has marked its folder complete, and writing a batch again replaces
+    it. A writer that stops therefore never damages stored rows, and one that resumes doubles none.
+    Every `full_copy_every`-th batch holds the whole table, which limits how many folders a read
+    has to merge. Older folders are no longer read and can be expired.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: tuple[str, ...]
+    precedence: tuple[str, ...] = ("batch",)
+    full_copy_every: int = 32
+
+    def batches(self) -> list[int]:
+        """The complete batches that make up the table, oldest first."""
+        return self._batches_before(float("inf"))
+
+    def last_batch(self) -> int:
+        """The newest complete batch."""
+        return self._required_batches()[-1]
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, each with the `batch` that wrote it.
+
+        `matching` holds some of the key columns, and restricts the read before rows are merged.
+        Filters on key columns need no such help: Spark pushes them down to the files.
+        """
+        batches = self._required_batches()
+        rows = self._rows(batches)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return rows if len(batches) == 1 else newest_per_key(rows, self.keys, self.precedence)
+
+    def keys_written_by(self, batch: int, *columns: str) -> DataFrame:
+        """The distinct values of some key columns among the rows that `batch` changed."""
+        return self._rows([batch]).where(F.col("batch") == batch).select(*columns).distinct()
+
+    def read_periods_of(self, batch: int, period: str) -> DataFrame:
+        """The current rows of the calendar periods that `batch` touched. `period` is a date key."""
+        days = [row[period] for row in self.keys_written_by(batch, period).collect()]
+        return self.read().where(F.col(period).isin(days))
+
+    def upsert(self, changes: DataFrame, batch: int) -> None:
+        """Store `changes`, which has at most one row per key, as batch number `batch`."""
+        rows = changes.withColumn("batch", F.lit(batch).cast("bigint"))
+        if self._is_full_copy(batch) and (earlier := self._batches_before(batch)):
+            merged = self._rows(earlier).unionByName(rows)
+            rows = newest_per_key(merged, self.keys, self.precedence).orderBy(*self.keys)
+        rows.write.mode("overwrite").parquet(self._folder(batch))
+
+    def _rows(self, batches: list[int]) -> DataFrame:
+        return self.spark.read.parquet(*map(self._folder, batches))
+
+    def _required_batches(self) -> list[int]:
+        if batches := self.batches():
+            return batches
+        raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
+
+    def _batches_before(self, limit: float) -> list[int]:
+        names = filesystem.child_names(self.spark, self.path)
+        numbers = [int(match[1]) for match in map(_BATCH_FOLDER.fullmatch, names) if match]
+        batches = []
+        for batch in sorted(numbers, reverse=True):
+            if batch < limit and filesystem.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
+                batches.insert(0, batch)
+                if self._is_full_copy(batch):
+                    break
+        return batches
+
+    def _is_full_copy(self, batch: int) -> bool:
+        return batch % self.full_copy_every == 0
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
