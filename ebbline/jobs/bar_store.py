@@ -36,7 +36,8 @@ def merge_payloads(spark: SparkSession, payloads_path: str, store_dir: str) -> D
     parsed = stage(parse_payloads(read_payloads(spark, payloads_path)))
     write_table(payload_rejects(parsed), f"{store_dir}/rejects/batch={batch}")
 
-    covered = F.col("date").between(*parsed.agg(F.min("date"), F.max("date")).first())
+    span = parsed.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
+    covered = F.col("date").between(*(F.lit(day).cast("date") for day in span))
     store.upsert(changed_bars(store.read().where(covered), payload_bars(parsed)), batch)
     outcome = F.when(F.col("batch") == batch, F.col("outcome")).otherwise("kept")
     return store.read().select(*BAR_KEY, *BAR_VALUES, outcome.alias("outcome"))

@@ -1,7 +1,8 @@
 """What the queries return, stated a second time in plain DuckDB SQL that the tests compare with.
 
-`sql/<name>.sql` defines the query of that name. It may read the input tables, and the other
-definitions that it lists in a line `-- uses: first, second`.
+`sql/<name>.sql` defines the query of that name, or a table that several queries share. It may read
+the input tables and the definitions that it lists in a line `-- uses: first, second`. A file whose
+name ends in `_of` is a rule that applies to several tables; `$name` inserts its text.
 """
 
 import re
@@ -9,6 +10,7 @@ from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_RULE = re.compile(r"\$(\w+_of)\b")
 
 
 def has_definition(name: str) -> bool:
@@ -17,8 +19,9 @@ def has_definition(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """The text of one definition."""
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
+    """The SELECT statement of one definition."""
+    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8").strip()
+    return _RULE.sub(lambda rule: f"\n{definition(rule[1])}\n", text)
 
 
 def prerequisites(name: str) -> list[str]:

@@ -54,8 +54,8 @@ class KeyedTable:
 
     def read_periods_of(self, batch: int, period: str) -> DataFrame:
         """The current rows of the calendar periods that `batch` touched. `period` is a date key."""
-        days = [row[period] for row in self.keys_written_by(batch, period).collect()]
-        return self.read().where(F.col(period).isin(days))
+        days = [f"DATE '{day}'" for (day,) in self.keys_written_by(batch, period).collect()]
+        return self.read().where(f"{period} IN ({', '.join(days) or 'NULL'})")
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store `changes`, which has at most one row per key, as batch number `batch`."""
