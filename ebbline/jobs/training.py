@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbline.jobs.history import feed_history
 from ebbline.operators import agents, models, research, screen, states
 from ebbline.operators.bars import current_bars, usable_records
-from ebbline.operators.indicators import with_macd, with_rsi
+from ebbline.operators.indicators import with_momentum
 from ebbline.operators.research import BY_FILE
 from ebbline.operators.trend import detrend
 from ebbline.operators.universe import only_eligible
@@ -72,6 +72,15 @@ def recommend(
     return write_table(advice, f"{output_dir}/recommendations")
 
 
+def direction_examples(
+    spark: SparkSession, feed_path: str, listings_path: str, settings: ScreenSettings
+) -> DataFrame:
+    """The direction model's examples, from all years of the eligible symbols."""
+    bars = current_bars(read_feed(spark, feed_path), ["close"])
+    eligible = only_eligible(bars, read_listings(spark, listings_path), settings)
+    return models.direction_examples(with_momentum(eligible))
+
+
 def train_direction_model(
     spark: SparkSession,
     feed_path: str,
@@ -81,9 +90,7 @@ def train_direction_model(
     test_from: date,
 ) -> DataFrame:
     """Save a `direction_model` fitted on the time before `test_from`, and score the time after."""
-    bars = current_bars(read_feed(spark, feed_path), ["close"])
-    eligible = only_eligible(bars, read_listings(spark, listings_path), settings)
-    examples = stage(models.direction_examples(with_macd(with_rsi(eligible))))
+    examples = stage(direction_examples(spark, feed_path, listings_path, settings))
     model = models.fit_direction_model(examples, before=test_from)
     model.write().overwrite().save(f"{output_dir}/direction_model")
     return models.direction_scores(model, examples.where(F.col("date") >= test_from))

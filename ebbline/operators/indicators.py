@@ -1,12 +1,18 @@
 """Technical indicators. Each adds its columns to a table of bars and keeps all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import signals
 from ebbline.functions.numeric import denoised
 from ebbline.operators.series import BY_TICKER, Series
-from ebbline.operators.smoothing import com_decay, rolling_mean, span_decay, with_ewma
+from ebbline.operators.smoothing import (
+    com_decay,
+    rolling_mean,
+    span_decay,
+    with_decaying_means,
+    with_ewma,
+)
 from ebbline.settings import RSI_PERIOD, MacdSpans
 
 CHAIKIN_SHORT, CHAIKIN_LONG = 3, 10
@@ -19,48 +25,77 @@ def with_macd(
     price: str = "close",
 ) -> DataFrame:
     """Add `macd`, its `signal_line`, their difference `macd_hist` and its change `hist_delta`."""
-    price_decays = {"_fast": span_decay(spans.fast), "_slow": span_decay(spans.slow)}
-    return (
-        with_ewma(bars, price, price_decays, series)
-        .withColumn("macd", F.col("_fast") - F.col("_slow"))
-        .drop(*price_decays)
-        .transform(with_ewma, "macd", {"signal_line": span_decay(spans.signal)}, series)
-        .withColumn("macd_hist", F.col("macd") - F.col("signal_line"))
-        .withColumn("hist_delta", series.change("macd_hist"))
-    )
+    lines = _with_macd_lines(bars.withColumns(_macd_helpers(price, series)), price, spans, series)
+    return lines.withColumn("hist_delta", series.change("macd_hist"))
 
 
 def with_rsi(
-    bars: DataFrame,
-    series: Series = BY_TICKER,
-    period: int = RSI_PERIOD,
-    price: str = "close",
-    *,
-    denoise: bool = False,
+    bars: DataFrame, series: Series = BY_TICKER, period: int = RSI_PERIOD, price: str = "close"
 ) -> DataFrame:
     """Add `price_change`, its simple means `avg_gain` and `avg_loss`, and `rsi`.
 
-    RSI is null until `period` changes in a row exist, and while all of them are zero. Set `denoise`
-    for a computed price, whose flat stretches aren't exactly flat.
+    RSI is null until `period` changes in a row exist, and while all of them are zero.
+    """
+    changes = bars.withColumn("price_change", series.change(price))
+    return changes.withColumns(_mean_moves(period, series)).withColumn("rsi", _rsi())
+
+
+def with_momentum(
+    bars: DataFrame, series: Series = BY_TICKER, price: str = "close", *, denoise: bool = False
+) -> DataFrame:
+    """Add the standard columns of both `with_macd` and `with_rsi`, which share their windows here.
+
+    Set `denoise` for a computed price, whose flat stretches aren't exactly flat.
     """
-    change = series.change(price)
-    movement = F.col("avg_gain") + F.col("avg_loss")
+    change = denoised(series.change(price)) if denoise else series.change(price)
     return (
-        bars.withColumn("price_change", denoised(change) if denoise else change)
-        .withColumns(
-            {
-                "avg_gain": rolling_mean(signals.gain(F.col("price_change")), period, series),
-                "avg_loss": rolling_mean(signals.loss(F.col("price_change")), period, series),
-            }
-        )
-        .withColumn("rsi", 100 * F.try_divide("avg_gain", movement))
+        bars.withColumns({**_macd_helpers(price, series), "price_change": change})
+        .transform(_with_macd_lines, price, MacdSpans(), series)
+        .withColumns({"hist_delta": series.change("macd_hist"), **_mean_moves(RSI_PERIOD, series)})
+        .withColumn("rsi", _rsi())
     )
 
 
+def _macd_helpers(price: str, series: Series) -> dict[str, Column]:
+    running = series.running
+    return {
+        "_prices": F.count(price).over(running),
+        "_bars": F.count("*").over(running),
+        "_constant": F.min(price).over(running) == F.max(price).over(running),
+    }
+
+
+def _with_macd_lines(bars: DataFrame, price: str, spans: MacdSpans, series: Series) -> DataFrame:
+    """A missing price doesn't age the price means, but their repeated difference is a new value."""
+    price_decays = {"_fast": span_decay(spans.fast), "_slow": span_decay(spans.slow)}
+    signal_decay = {"signal_line": span_decay(spans.signal)}
+    macd = F.when(F.col("_constant"), 0.0).otherwise(F.col("_fast") - F.col("_slow"))
+    return (
+        with_decaying_means(bars, price, price_decays, "_prices", series)
+        .withColumn("macd", macd)
+        .transform(with_decaying_means, "macd", signal_decay, "_bars", series)
+        .withColumn("macd_hist", F.col("macd") - F.col("signal_line"))
+        .drop("_prices", "_bars", "_constant", *price_decays)
+    )
+
+
+def _mean_moves(period: int, series: Series) -> dict[str, Column]:
+    change = F.col("price_change")
+    return {
+        "avg_gain": rolling_mean(signals.gain(change), period, series),
+        "avg_loss": rolling_mean(signals.loss(change), period, series),
+    }
+
+
+def _rsi() -> Column:
+    gain, loss = F.col("avg_gain"), F.col("avg_loss")
+    return 100 * F.try_divide(gain, gain + loss)
+
+
 def with_action_signal(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """Add the standard RSI and MACD columns, and the `action_signal` that they give."""
     signal = signals.action_signal(F.col("rsi"), F.col("macd_hist"), F.col("hist_delta"))
-    return with_macd(with_rsi(bars, series), series).withColumn("action_signal", signal)
+    return with_momentum(bars, series).withColumn("action_signal", signal)
 
 
 def latest_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:

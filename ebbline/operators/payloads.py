@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from ebbline.functions.parsing import JSON_NUMBER, finite_number, leading_day, whole_number
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES, PRICES
@@ -12,26 +11,30 @@ from ebbline.sources.schemas import PAYLOAD_RECORD
 PAYLOAD_PRECEDENCE = ("fetched_at", "payload_id")
 RECORD_PRECEDENCE = (*PAYLOAD_PRECEDENCE, "record_no")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of the response body"
+_ENVELOPE = f"parts array<array<{PAYLOAD_RECORD.simpleString()}>>, damage string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def _records(body: Column) -> Column:
     """The elements of `body` if it is one complete JSON array of objects, else null.
 
-    On its own, `from_json` would take a lone object for an array of one, and ignore any text after
-    the array. Nesting the body in an outer array, ahead of a mark, exposes both.
+    On its own, `from_json` would take a lone object for an array of one, ignore any text after the
+    array and skip over some syntax errors. An envelope that ends in a mark exposes all three.
     """
-    nested = F.concat(F.lit("["), body, F.lit(f',[{{"date":"{_END_MARK}"}}]]'))
-    parsed = F.from_json(nested, ArrayType(ArrayType(PAYLOAD_RECORD)), _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"parts":['), body, F.lit(f',[{{"date":"{_END_MARK}"}}]]}}'))
 
-    def checked(parts: Column) -> Column:
-        records, mark = F.get(parts, 0), F.get(F.get(parts, 1), 0)["date"]
-        complete = (F.size(parts) == 2) & (mark == _END_MARK)
+    def checked(envelope: Column) -> Column:
+        records, mark = F.get(envelope["parts"], 0), F.get(F.get(envelope["parts"], 1), 0)
+        complete = envelope["damage"].isNull() & (mark["date"] == _END_MARK)
         return F.when(complete & F.forall(records, lambda record: record.isNotNull()), records)
 
     # Going through a lambda makes Spark parse the body once, however often `checked` uses it.
-    return F.transform(F.array(parsed), checked)[0]
+    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)), checked)[0]
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:

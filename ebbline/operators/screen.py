@@ -42,36 +42,28 @@ def screened_bars(
     return only_eligible(current_bars(recent, values), listings, settings)
 
 
-def with_mean_volume(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """Add `mean_volume`: the truncated mean over the whole series, null without any volume."""
-    total = F.sum(widened(F.col("volume"))).over(series.whole)
-    count = F.count("volume").over(series.whole)
-    return bars.withColumn("mean_volume", truncated_mean(total, count))
+def mean_volume(series: Series = BY_TICKER) -> Column:
+    """The truncated mean volume of the whole series; null without any volume."""
+    whole = series.whole
+    total, count = F.sum(widened(F.col("volume"))).over(whole), F.count("volume").over(whole)
+    return truncated_mean(total, count)
 
 
 def with_readings(bars: DataFrame, series: Series) -> DataFrame:
     """Add everything that the screen reads off a bar: indicators, labels and mean volume."""
     flag = minimum_flag(F.col("macd_hist"), F.min("macd_hist").over(series.whole))
-    labelled = with_action_signal(bars, series).withColumn("hist_min_flag", flag)
-    return with_mean_volume(labelled, series)
-
-
-def traded_bars(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
-    """The bars of the lookback, less those of tickers that have no volume in it at all."""
-    counted = within_lookback(bars, settings).withColumn(
-        "_volumes", F.count("volume").over(BY_TICKER.whole)
-    )
-    return counted.where(F.col("_volumes") > 0).drop("_volumes")
+    summaries = {"hist_min_flag": flag, "mean_volume": mean_volume(series)}
+    return with_action_signal(bars, series).withColumns(summaries)
 
 
 def signal_history(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
     """Indicators and labels for every bar of the lookback, computed from those bars alone.
 
-    `mean_volume` and `hist_min_flag` describe the whole lookback, so a row depends on later ones.
-    Use `causal_history` to study the past.
+    Tickers without any volume are left out. `mean_volume` and `hist_min_flag` describe the whole
+    lookback, so a row depends on later ones; use `causal_history` to study the past.
     """
-    history = with_readings(traded_bars(bars, settings), lookback_series(settings))
-    return history.select(*SIGNAL_HISTORY.names)
+    history = with_readings(within_lookback(bars, settings), lookback_series(settings))
+    return history.where(F.col("mean_volume").isNotNull()).select(*SIGNAL_HISTORY.names)
 
 
 def causal_history(bars: DataFrame, settings: ScreenSettings) -> DataFrame:

@@ -43,10 +43,36 @@ def with_ewma(
 
     A value k rows back weighs decay**k, and the weighted sum is divided by the sum of the weights.
     Rows with a null value repeat the previous mean, and count towards k only if `nulls_age` is set.
+    """
+    running = series.running
+    helpers = {
+        "_clock": F.count("*" if nulls_age else value).over(running),
+        "_least": F.min(value).over(running),
+        "_most": F.max(value).over(running),
+    }
+
+    def finished(name: str) -> Column:
+        # The bounds take out the last bit of noise: a constant series is exactly its own mean.
+        mean = F.least(F.greatest(name, "_least"), "_most")
+        if nulls_age:
+            return F.last(F.when(F.isnotnull(value), mean), ignorenulls=True).over(running)
+        return mean
+
+    means = with_decaying_means(frame.withColumns(helpers), value, decays, "_clock", series)
+    return means.withColumns({name: finished(name) for name in decays}).drop(*helpers)
+
+
+def with_decaying_means(
+    frame: DataFrame, value: str, decays: Mapping[str, float], clock: str, series: Series
+) -> DataFrame:
+    """Add means of `value` in which weights decay whenever the running count `clock` goes up.
+
+    This is the core of `with_ewma`, for callers that have a clock already. The means are valid on
+    rows with a value, and after them until the clock moves on.
 
     A mean doesn't change when all weights are scaled alike, so each row gets a fixed weight that
-    grows with its position, and the mean is a ratio of two running sums. Those weights would leave
-    the range of a double after a few thousand rows, so longer series are summed in blocks.
+    grows with the clock, and the mean is a ratio of two running sums. Those weights would leave the
+    range of a double after a few thousand rows, so longer series are summed in blocks.
     """
     if not all(0 < decay < 1 for decay in decays.values()):
         raise ValueError(f"decays must lie strictly between 0 and 1, got {dict(decays)}")
@@ -55,66 +81,47 @@ def with_ewma(
     if len(rates) > 1 and block_rows * min(rates.values()) < _NEGLIGIBLE_LOG_WEIGHT:
         # No block length suits both the fastest and the slowest mean.
         for name, decay in decays.items():
-            frame = with_ewma(frame, value, {name: decay}, series, nulls_age=nulls_age)
+            frame = with_decaying_means(frame, value, {name: decay}, clock, series)
         return frame
 
-    present = F.col(value).isNotNull()
-    clock = series.ordinal() if nulls_age else F.count(value).over(series.running) - 1
-    work = frame.withColumns(
-        {
-            "_clock": clock,
-            "_least": F.min(value).over(series.running),
-            "_most": F.max(value).over(series.running),
-        }
-    )
-    rows_left = block_rows - F.col("_clock") % block_rows
-    work = work.withColumns(
-        {f"_weight_{name}": F.when(present, F.exp(-rates[name] * rows_left)) for name in rates}
-    ).withColumns({f"_total_{name}": F.col(value) * F.col(f"_weight_{name}") for name in rates})
-    sum_rates = {f"_{part}_{name}": rates[name] for name in rates for part in ("total", "weight")}
-    work = _accumulate(work, sum_rates, block_rows, series)
-
-    def mean(name: str) -> Column:
-        # The bounds take out the last bit of noise: a constant series is exactly its own mean.
-        ratio = F.try_divide(f"_total_{name}", f"_weight_{name}")
-        bounded = F.least(F.greatest(ratio, "_least"), "_most")
-        if nulls_age:
-            return F.last(F.when(present, bounded), ignorenulls=True).over(series.running)
-        return bounded
-
-    means = work.withColumns({name: mean(name) for name in rates})
-    return means.drop("_clock", "_least", "_most", *sum_rates)
+    number = F.col(value)
+    rows_left = F.when(number.isNotNull(), block_rows - F.col(clock) % block_rows)
+    terms = {}
+    for name, rate in rates.items():
+        weight, shrinkage = F.exp(-rate * rows_left), math.exp(-rate * block_rows)
+        terms[f"_weight_{name}"] = weight, shrinkage
+        terms[f"_total_{name}"] = weight * number, shrinkage
+    means = {name: F.try_divide(f"_total_{name}", f"_weight_{name}") for name in rates}
+    return _with_sums(frame, terms, clock, block_rows, series).withColumns(means).drop(*terms)
 
 
-def _accumulate(
-    frame: DataFrame, rates: Mapping[str, float], block_rows: int, series: Series
+def _with_sums(
+    frame: DataFrame,
+    terms: Mapping[str, tuple[Column, float]],
+    clock: str,
+    block_rows: int,
+    series: Series,
 ) -> DataFrame:
-    """Replace each column named in `rates` by its running sum, on the scale of the row's block.
+    """Add the running sum of each term, which shrinks by the term's factor as a new block starts.
 
     A block takes over the total of the one before it. All earlier ones are negligible.
     """
-    if series.max_rows is not None and series.max_rows <= block_rows:
-        return frame.withColumns({name: F.sum(name).over(series.running) for name in rates})
+    if series.max_rows is not None and series.max_rows < block_rows:
+        running = series.running
+        return frame.withColumns({name: F.sum(terms[name][0]).over(running) for name in terms})
 
     in_block = series.split_by("_block").running
-    earlier_blocks = (
-        Window.partitionBy(*series.keys)
-        .orderBy("_block")
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    ends_block = F.col("_clock") % block_rows == block_rows - 1
+    earlier_blocks = Series(series.keys, "_block").ordered.rangeBetween(Window.unboundedPreceding, -1)
+    ends_block = F.col(clock) % block_rows == block_rows - 1
     zero = F.lit(0.0)
-
-    def carried(name: str) -> Column:
-        total = F.last(F.when(ends_block, F.col(name)), ignorenulls=True).over(earlier_blocks)
-        return F.coalesce(total * math.exp(-rates[name] * block_rows), zero)
-
-    return (
-        frame.withColumn("_block", F.floor(F.col("_clock") / block_rows))
-        .withColumns({name: F.coalesce(F.sum(name).over(in_block), zero) for name in rates})
-        .withColumns({name: F.col(name) + carried(name) for name in rates})
-        .drop("_block")
-    )
+    own, completed = {}, {}
+    for name, (term, shrinkage) in terms.items():
+        own[name] = F.sum(F.coalesce(term, zero)).over(in_block)
+        so_far = F.col(name)
+        before = F.last(F.when(ends_block, so_far), ignorenulls=True).over(earlier_blocks)
+        completed[name] = so_far + F.coalesce(before * shrinkage, zero)
+    blocks = frame.withColumn("_block", F.floor(F.col(clock) / block_rows))
+    return blocks.withColumns(own).withColumns(completed).drop("_block")
 
 
 def with_trailing_integer_mean(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.signals import STATES, market_state
-from ebbline.operators.indicators import with_macd, with_rsi
+from ebbline.operators.indicators import with_momentum
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.universe import with_industry
 from ebbline.settings import AgentSettings, ScreenSettings
@@ -28,8 +28,8 @@ def market_states(detrended: DataFrame, series: Series = BY_TICKER) -> DataFrame
 
     The reward is the change in the detrended price since the previous step. `price` is the close.
     """
-    features = with_rsi(detrended, series, price=AGENT_PRICE, denoise=True)
-    return drop_warmup(with_macd(features, series, price=AGENT_PRICE)).select(
+    features = with_momentum(detrended, series, AGENT_PRICE, denoise=True)
+    return drop_warmup(features).select(
         *series.keys,
         "step",
         series.order,

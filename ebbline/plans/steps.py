@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import labels, signals
 from ebbline.operators import agents, bars, reports, runs, screen, states, trend, universe
 from ebbline.operators.bars import BAR_KEY
-from ebbline.operators.indicators import with_macd, with_rsi
+from ebbline.operators.indicators import with_macd, with_momentum
 from ebbline.operators.screen import READINGS, SCREEN_VALUES
 from ebbline.operators.series import BY_TICKER
 from ebbline.operators.states import AGENT_PRICE
@@ -40,7 +40,7 @@ def universe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screened ticker's mean volume over the lookback."""
     recent = Dataset(spark, data_dir).screened_bars()
-    return screen.with_mean_volume(recent).select("ticker", "mean_volume").distinct()
+    return recent.select("ticker", screen.mean_volume().alias("mean_volume")).distinct()
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,8 @@ def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 def detrended_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI of the detrended price, warm-up included."""
     detrended = trend.detrend(Dataset(spark, data_dir).bars("close"))
-    return with_rsi(detrended, price=AGENT_PRICE, denoise=True).select(*BAR_KEY, AGENT_PRICE, "rsi")
+    features = with_momentum(detrended, price=AGENT_PRICE, denoise=True)
+    return features.select(*BAR_KEY, AGENT_PRICE, "rsi")
 
 
 def detrended_macd(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_period_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each ticker's signals change with the MACD spans and the RSI period."""
-    bars = screen.traded_bars(Dataset(spark, data_dir).screened_bars(), SCREEN)
+    bars = Dataset(spark, data_dir).signal_history().select("ticker", "date", "close")
     return studies.period_sweep(bars, screen.lookback_series(SCREEN))
 
 

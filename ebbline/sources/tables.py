@@ -1,7 +1,6 @@
 """Parquet tables: checked reads and repeatable writes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Stored types that can stand in for a declared one without loss.
@@ -24,7 +23,7 @@ def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
             problems.append(f"column '{field.name}' is {found[field.name]}, not {declared}")
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")
-    return frame.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return frame.to(schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
