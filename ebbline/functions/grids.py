@@ -1,11 +1,17 @@
 """Small parameter tables as literals, to be expanded beside each row without a join."""
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Iterable[object], element_type: str) -> Column:
+    """A constant array of any length. `F.lit` would make one call to the JVM per element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
 def rows_literal(rows: Iterable[Mapping[str, object]]) -> Column:
     """An array with one struct per mapping, ready for `inline`. Values may be columns too."""
     return F.array(

@@ -8,20 +8,28 @@ from pyspark.sql import functions as F
 JSON_NUMBER = r"^-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 DECIMAL_NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 _SHORT_INTEGER = r"^[1-9]\d{0,17}\z"
-_DAY = r"^(?!0000)\d{4}-\d\d-\d\d\z"
+_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+_STARTS_WITH_DAY = f"^{_DAY}"
+_DAY_FIELD = rf'^("?)({_DAY})\1(?:,|\z)'
 
 _CSV_FIELD = r'\G("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)(?:,|\z)'
 _BIGINT_DIGITS = 19
+_DAY_LENGTH = len("YYYY-MM-DD")
 
 
-def exact_day(text: Column) -> Column:
-    """The date, if `text` is a real one written exactly YYYY-MM-DD."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+def leading_day(text: Column) -> Column:
+    """The real date, written YYYY-MM-DD, that `text` starts with. No time or zone shifts it."""
+    return F.when(text.rlike(_STARTS_WITH_DAY), checked_day(text))
 
 
-def leading_day(text: Column) -> Column:
-    """The date that a timestamp starts with. Its time and zone never shift the day."""
-    return exact_day(F.substring(text, 1, 10))
+def checked_day(text: Column) -> Column:
+    """The same for text that is known to have a `leading_day`, at half the cost."""
+    return F.substring(text, 1, _DAY_LENGTH).try_cast("date")
+
+
+def first_field_day(line: Column) -> Column:
+    """The real date, written exactly YYYY-MM-DD, that is the whole first field of a CSV line."""
+    return F.regexp_extract(line, _DAY_FIELD, 2).try_cast("date")
 
 
 def finite(value: Column) -> Column:

@@ -43,8 +43,9 @@ def backfill_alerts(
         kept = done.where(~F.col("run_id").isin(list(redo)))
         runs = pin(runs.join(kept, "run_id", "left_anti"))
     feed, listings = read_feed(spark, feed_path), read_listings(spark, listings_path)
-    rows = alerts_of_runs(feed, listings, runs, settings).unionByName(runs, allowMissingColumns=True)
-    write_partitioned(rows.select(*ALERT_ARCHIVE.names), archive_dir, "run_id", keep_others=True)
+    alerts = alerts_of_runs(feed, listings, runs, settings)
+    rows = alerts.unionByName(runs, allowMissingColumns=True).select(*ALERT_ARCHIVE.names)
+    write_partitioned(rows.hint("rebalance", "run_id"), archive_dir, "run_id", keep_others=True)
     return read_archive(spark, archive_dir)
 
 

@@ -15,7 +15,7 @@ from ebbline.operators.universe import eligible_tickers
 from ebbline.settings import DigestSettings, ScreenSettings
 from ebbline.sources.history_csv import read_history_csv, write_history_csv
 from ebbline.sources.inputs import read_listings, read_payloads
-from ebbline.sources.tables import write_partitioned, write_table
+from ebbline.sources.tables import partition_by, write_partitioned, write_table
 from ebbline.workspace import pin, stage
 
 HISTORY_FOLDER = "alerted_history"
@@ -64,16 +64,22 @@ def run_screen(
     return write_table(alerts, f"{output_dir}/alerts")
 
 
+def _write_charts(spark: SparkSession, history_path: str, path: str, run_date: date) -> DataFrame:
+    history = partition_by(read_history_csv(spark, history_path), "ticker")
+    charts = reports.chart_series(history, run_date)
+    # Encoded, any ticker makes a valid folder name on any file system.
+    charts = charts.withColumn("report", F.url_encode("report_name"))
+    write_partitioned(charts, path, "report", keep_others=False)
+    return charts
+
+
 def run_chart_report(
     spark: SparkSession, history_path: str, output_dir: str, run_date: date
 ) -> DataFrame:
     """Write the `charts` of a history export, one folder per report; older reports disappear."""
-    charts = reports.chart_series(read_history_csv(spark, history_path), run_date)
     path = f"{output_dir}/charts"
-    # Encoded, any ticker makes a valid folder name on any file system.
-    in_folders = charts.withColumn("report", F.url_encode("report_name"))
-    write_partitioned(in_folders, path, "report", keep_others=False)
-    return spark.read.schema(in_folders.schema).parquet(path).drop("report")
+    charts = _write_charts(spark, history_path, path, run_date)
+    return spark.read.schema(charts.schema).parquet(path).drop("report")
 
 
 def post_digests(digests: DataFrame, outbox_dir: str) -> None:
@@ -91,7 +97,8 @@ def run_daily(
 ) -> DataFrame:
     """Run the screen and the chart report, and put the day's digest into `outbox` if it is due."""
     alerts = run_screen(spark, listings_path, payloads_path, output_dir, settings)
-    charts = run_chart_report(spark, f"{output_dir}/{HISTORY_FOLDER}", output_dir, settings.as_of)
+    history_path = f"{output_dir}/{HISTORY_FOLDER}"
+    charts = _write_charts(spark, history_path, f"{output_dir}/charts", settings.as_of)
     digest = pin(reports.digest(alerts, charts, settings.as_of, digest_settings))
     post_digests(digest, f"{output_dir}/outbox")
     return digest

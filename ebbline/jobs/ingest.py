@@ -25,7 +25,7 @@ def ingest_revisions(spark: SparkSession, feed_path: str, output_dir: str) -> Da
 
 
 def ingest_payloads(spark: SparkSession, payloads_path: str, output_dir: str) -> DataFrame:
-    """Write the `payload_records` of all responses, and the `unreadable_payloads` that have none."""
+    """Write the `payload_records` of all responses, and the `unreadable_payloads` without any."""
     parsed = stage(payloads.parse_payloads(read_payloads(spark, payloads_path)).drop("fetched_at"))
     is_record = F.col("record_no").isNotNull()
     unreadable = payloads.payload_rejects(parsed.where(~is_record)).drop("record_no")

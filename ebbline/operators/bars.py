@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import rows_literal
-from ebbline.functions.parsing import finite, leading_day
+from ebbline.functions.parsing import checked_day, finite, leading_day
 from ebbline.operators.newest import newest_per_key
 
 BAR_KEY = ("ticker", "date")
@@ -19,16 +19,22 @@ FEED_PRECEDENCE = ("fetched_at", "record_id")
 FREQUENCIES = ("week", "month", "year")
 
 
+def _cleaned(name: str) -> Column:
+    return finite(F.col(name)).alias(name) if name in PRICES else F.col(name)
+
+
 def typed_records(feed: DataFrame) -> DataFrame:
     """Every record of the feed, with its `date` (null if unusable) and finite or null prices."""
-    prices = {name: finite(F.col(name)) for name in PRICES}
-    return feed.withColumns({"date": leading_day(F.col("date_text")), **prices}).drop("date_text")
+    day = leading_day(F.col("date_text")).alias("date")
+    return feed.select("ticker", day, *map(_cleaned, BAR_VALUES), *FEED_PRECEDENCE)
 
 
 def usable_records(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
-    """The records that have a usable date, with their key, `values` and precedence."""
-    records = typed_records(feed).where(F.col("date").isNotNull())
-    return records.select(*BAR_KEY, *values, *FEED_PRECEDENCE)
+    """The typed records that have a date, with their key, `values` and precedence."""
+    text = F.col("date_text")
+    return feed.where(leading_day(text).isNotNull()).select(
+        "ticker", checked_day(text).alias("date"), *map(_cleaned, values), *FEED_PRECEDENCE
+    )
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:

@@ -87,8 +87,8 @@ def _quantiles(value: str, *percents: int) -> list[Column]:
 
 def rsi_quantiles(rsi: DataFrame) -> DataFrame:
     """The number of RSI readings on each day, and their approximate 5th to 95th percentiles."""
-    readings = rsi.where(F.col("rsi").isNotNull())
-    return readings.groupBy("date").agg(F.count("*").alias("readings"), *_quantiles("rsi", 5, 50, 95))
+    days = rsi.where(F.col("rsi").isNotNull()).groupBy("date")
+    return days.agg(F.count("*").alias("readings"), *_quantiles("rsi", 5, 50, 95))
 
 
 def liquidity_quantiles(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
@@ -130,7 +130,7 @@ def trailing_ticker_counts(history: DataFrame, days: int = 30) -> DataFrame:
         return F.sum(F.when(counted, F.col("count")).otherwise(0)).alias(kind)
 
     return (
-        history.select("date", *(days_until_counted(test).alias(kind) for kind, test in kinds.items()))
+        history.withColumns({kind: days_until_counted(test) for kind, test in kinds.items()})
         .unpivot("date", list(kinds), "kind", "wait")
         .where(F.col("wait").isNotNull())
         .groupBy("date", "kind", "wait")

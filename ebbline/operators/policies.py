@@ -45,10 +45,10 @@ def shared_q_table(states: DataFrame, settings: AgentSettings = AgentSettings())
             F.sum(F.col("next_reward") / F.col("price")).alias("reward"),
         )
     )
-    first_of_ticker = F.row_number().over(Window.partitionBy("ticker", "state").orderBy("next_state"))
+    pair_no = F.row_number().over(Window.partitionBy("ticker", "state").orderBy("next_state"))
     leaving = F.sum("steps").over(Window.partitionBy("from_state"))
     pooled = pin(
-        per_ticker.withColumn("counts_ticker", first_of_ticker == 1)
+        per_ticker.withColumn("counts_ticker", pair_no == 1)
         .groupBy(F.col("state").alias("from_state"), F.col("next_state").alias("to_state"))
         .agg(
             F.sum("steps").alias("steps"),
@@ -161,6 +161,9 @@ def with_choices(scores: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy("test_year").orderBy(*ranking))
         return (place == 1) & F.col(score).isNotNull()
 
-    return scores.withColumns(
-        {"past_return": mean_return(-1), "overall_return": mean_return(Window.unboundedFollowing)}
-    ).withColumns({"is_chosen": is_best("past_return"), "is_recommended": is_best("overall_return")})
+    return (
+        scores.withColumn("past_return", mean_return(-1))
+        .withColumn("overall_return", mean_return(Window.unboundedFollowing))
+        .withColumn("is_chosen", is_best("past_return"))
+        .withColumn("is_recommended", is_best("overall_return"))
+    )

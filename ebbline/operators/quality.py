@@ -35,6 +35,7 @@ def feed_quality(feed: DataFrame, listings: DataFrame) -> DataFrame:
     )
     is_bar = F.col("date").isNotNull()
     high, low, close, volume = (F.col("bar")[name] for name in BAR_VALUES)
+    implausible = (high < low) | (close > high) | (close < low)
     listed = listings.select(F.col("symbol").alias("ticker"), F.lit(True).alias("is_listed"))
     return (
         days.groupBy("ticker")
@@ -47,7 +48,7 @@ def feed_quality(feed: DataFrame, listings: DataFrame) -> DataFrame:
             F.count_if(is_bar & close.isNull()).alias("null_closes"),
             F.count_if(is_bar & volume.isNull()).alias("null_volumes"),
             F.count_if(is_bar & (close <= 0)).alias("nonpositive_closes"),
-            F.count_if(is_bar & ((high < low) | (close > high) | (close < low))).alias("bad_ranges"),
+            F.count_if(is_bar & implausible).alias("bad_ranges"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )

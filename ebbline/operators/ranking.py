@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.grids import array_literal
 from ebbline.workspace import pin
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits, and holds
@@ -25,6 +26,6 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) ->
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]
+    start = array_literal(starts, "bigint")[partition]
     within_partition = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     return numbered.withColumn(name, start + within_partition).drop("_id")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ebbline.functions.parsing import (
     DECIMAL_NUMBER,
     csv_fields,
-    exact_day,
     finite_number,
+    first_field_day,
     unquote,
     whole_number,
 )
@@ -44,43 +44,30 @@ def _has_columns() -> Column:
     return (F.col("close_at") > 0) & (F.col("volume_at") > 0)
 
 
-def _field(position: Column) -> Column:
-    return unquote(F.try_element_at("fields", position))
-
-
 def _data_lines(files: DataFrame) -> DataFrame:
-    """The lines below the header in files that have both columns, with `fields` and `date`."""
-    lines = files.where(_has_columns()).select(
-        "file_name",
-        "close_at",
-        "volume_at",
-        F.posexplode(F.split("body", r"\r?\n")).alias("line_index", "line"),
-    )
+    """The lines below the header in files that have both columns, each with its `date` or null."""
+    line = F.posexplode(F.split("body", r"\r?\n")).alias("line_index", "line")
     return (
-        lines.where(F.col("line_index") > 0)
-        .withColumn("fields", csv_fields(F.col("line")))
-        .withColumn("date", exact_day(_field(F.lit(1))))
+        files.where(_has_columns())
+        .select("file_name", "close_at", "volume_at", line)
+        .where(F.col("line_index") > 0)
+        .withColumn("date", first_field_day(F.col("line")))
     )
 
 
 def parse_research_files(files: DataFrame) -> DataFrame:
-    """One typed row per file and date. Of several lines with one date, the last stands.
-
-    Files are shuffled while they are still compact text. Their lines then never have to move again,
-    neither here nor for the windows of `BY_FILE`.
-    """
-    lines = _data_lines(_with_layout(files).repartition("file_name"))
-    close = finite_number(_field(F.col("close_at")), DECIMAL_NUMBER)
-    volume = whole_number(F.col("volume_text"), DECIMAL_NUMBER)
+    """One typed row per file and date. Of several lines with one date, the last stands."""
+    parsers = {"close": finite_number, "volume": whole_number}
     return (
-        lines.where(F.col("date").isNotNull())
-        .withColumn("volume_text", _field(F.col("volume_at")))
+        _data_lines(_with_layout(files))
+        .where(F.col("date").isNotNull())
+        .withColumn("fields", csv_fields(F.col("line")))
+        .withColumns({name: F.try_element_at("fields", f"{name}_at") for name in parsers})
+        .withColumns({name: unquote(F.col(name)) for name in parsers})
+        .withColumns({name: parse(F.col(name), DECIMAL_NUMBER) for name, parse in parsers.items()})
         .groupBy("file_name", "date")
-        .agg(
-            F.max_by(close, "line_index").alias("close"),
-            F.max_by(volume, "line_index").alias("volume"),
-        )
-        .select("file_name", _ticker(), "date", "close", "volume")
+        .agg(*(F.max_by(name, "line_index").alias(name) for name in parsers))
+        .select("file_name", _ticker(), "date", *parsers)
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES, FEED_PRECEDENCE, usable_records
-from ebbline.workspace import pin
+from ebbline.workspace import pin, stage
 
 # A ticker with more rows than this may have a bar whose records are too many for one task.
-MAX_TASK_ROWS = 1_000_000
+MAX_TASK_ROWS = 100_000
 
 _COLUMNS = (*BAR_KEY, *BAR_VALUES, "version", "valid_from", "valid_to")
 
@@ -21,7 +21,8 @@ def revision_history(feed: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> Dat
     current bar, the versions cannot be found by an aggregate, so a constantly polled ticker takes a
     path of its own that spreads even a single bar's records over many tasks.
     """
-    crowded = pin(feed.groupBy("ticker").count().where(F.col("count") > max_task_rows))
+    # Stored as a table, this short list has a known size, by which Spark decides to broadcast it.
+    crowded = stage(feed.groupBy("ticker").count().where(F.col("count") > max_task_rows))
     records = usable_records(feed)
     if crowded.isEmpty():
         return _versions(records, BAR_KEY).select(*_COLUMNS)
@@ -63,7 +64,7 @@ def _sliced_versions(records: DataFrame) -> DataFrame:
     first_change = F.when(F.col("continues"), F.col("first.valid_to")).otherwise(
         F.col("first.valid_from")
     )
-    seams = pin(
+    seams = stage(
         local.where(is_first | is_last)
         .groupBy(*slice_key)
         .agg(F.min_by(edge, "version").alias("first"), F.max_by(edge, "version").alias("last"))

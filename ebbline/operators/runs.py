@@ -1,13 +1,13 @@
 """The screen as past runs saw it, and how their alerts compare."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.grids import rows_literal
+from ebbline.functions.grids import array_literal, rows_literal
 from ebbline.functions.signals import gain
 from ebbline.operators import screen
 from ebbline.operators.bars import BAR_KEY, FEED_PRECEDENCE, feed_between, usable_records
@@ -17,111 +17,117 @@ from ebbline.operators.universe import only_eligible
 from ebbline.settings import OVERSOLD_RSI, RSI_PERIOD, ScreenSettings
 from ebbline.sources.schemas import ALERT_ARCHIVE
 
-# This many runs share one pass over the feed. It limits the versions that are kept of any bar.
-RUNS_PER_PASS = 64
+# This many runs share one pass over the feed: one for each bit of a positive 64-bit integer.
+RUNS_PER_PASS = 63
 
 _END_OF_TIME = "9999-12-31 23:59:59.999999"
 
 
 def alerts_of_runs(
-    feed: DataFrame,
-    listings: DataFrame,
-    runs: DataFrame,
-    settings: ScreenSettings,
-    runs_per_pass: int = RUNS_PER_PASS,
+    feed: DataFrame, listings: DataFrame, runs: DataFrame, settings: ScreenSettings
 ) -> DataFrame:
     """The alerting bars of each row of `runs`, from the records fetched by its `started_at`.
 
     Each run's `run_date` takes the place of `settings.as_of`. The columns of `runs` are kept.
     """
     # Runs are parameters, a few per day. Times travel as text, so that no time zone touches them.
-    vantage = ("run_date", "started_at")
-    as_text = runs.select("run_date", F.col("started_at").cast("string")).distinct()
-    vantages = sorted(as_text.collect())
+    keyed = runs.withColumn("start_text", F.col("started_at").cast("string"))
+    vantages = sorted(keyed.select("run_date", "start_text").distinct().collect())
     passes = [
-        _alerts_from(feed, listings, vantages[start : start + runs_per_pass], settings)
-        for start in range(0, len(vantages), runs_per_pass)
+        _alerts_from(feed, listings, vantages[start : start + RUNS_PER_PASS], settings)
+        for start in range(0, len(vantages), RUNS_PER_PASS)
     ]
     if not passes:
-        no_alerts = runs.sparkSession.createDataFrame([], ALERT_ARCHIVE).drop("run_id")
-        return runs.join(no_alerts, "run_date").select(*runs.columns, "ticker", *screen.READINGS)
-    alerts = reduce(DataFrame.unionByName, passes)
-    return runs.join(alerts, list(vantage)).select(*runs.columns, "ticker", *screen.READINGS)
+        no_alerts = runs.sparkSession.createDataFrame([], ALERT_ARCHIVE)
+        passes = [no_alerts.withColumn("start_text", F.lit("")).drop("run_id")]
+    alerts = reduce(DataFrame.unionByName, passes).join(keyed, ["run_date", "start_text"])
+    return alerts.select(*runs.columns, "ticker", *screen.READINGS)
 
 
 def _alerts_from(
     feed: DataFrame, listings: DataFrame, vantages: Sequence[Row], settings: ScreenSettings
 ) -> DataFrame:
-    """The alerting bars at each of a few (run_date, started_at) pairs, given in date order.
+    """The alerting bars at each of a few pairs of run date and start time.
 
-    Each ticker is shuffled once, not once per run. Its lookbacks are cut out of that one row, and
-    only those that end on a weak bar are expanded to rows for the full set of indicators.
+    Each ticker is shuffled once, not once per run. Its lookbacks are cut out of one row that holds
+    its versions, and only the few that may alert become rows again for the full set of indicators.
     """
-    first_day = vantages[0].run_date - timedelta(days=settings.lookback_days)
-    recent = feed_between(feed, first_day, vantages[-1].run_date)
-    start_times = [_time(text) for text in sorted({run.started_at for run in vantages})]
-    seen = only_eligible(_versions_seen(recent, start_times), listings, settings)
-
-    def lookback(run: Column) -> Column:
-        def is_visible(version: Column) -> Column:
-            age = F.datediff(run["run_date"], version["date"])
-            started_at = run["started_at"]
-            stands = (version["seen_from"] <= started_at) & ~F.coalesce(
-                version["seen_until"] <= started_at, F.lit(False)
-            )
-            return stands & age.between(0, settings.lookback_days)
-
-        return run.withField("bars", F.filter("versions", is_visible))
-
-    all_runs = rows_literal(
-        {"run_date": run.run_date, "started_at": _time(run.started_at)} for run in vantages
-    )
-    replaced_at = F.lead("seen_from").over(Window.partitionBy(*BAR_KEY).orderBy("seen_from"))
-    version = F.struct("date", "seen_from", "seen_until", *screen.SCREEN_VALUES)
-    series = screen.lookback_series(settings).split_by("run_date", "started_at")
+    run_dates, start_times = zip(*sorted(vantages, key=lambda run: run.start_text))
+    run_bits = array_literal([1 << run for run in range(len(vantages))], "bigint")
+
+    def lookback(bit: Column) -> Column:
+        return F.filter("versions", lambda version: version["seen_by"].bitwiseAND(bit) != 0)
+
+    version = F.struct("date", "seen_by", *screen.SCREEN_VALUES)
+    series = screen.lookback_series(settings).split_by("run")
     bars = (
-        seen.repartition("ticker")
-        .withColumn("seen_until", replaced_at)
+        _versions_seen(feed, listings, run_dates, start_times, settings)
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(version)).alias("versions"))
-        .select("ticker", F.inline(F.transform(all_runs, lookback)))
+        .select("ticker", F.posexplode(F.transform(run_bits, lookback)).alias("run", "bars"))
         .where(_may_alert(F.col("bars"), settings))
         .select(*series.keys, F.inline("bars"))
     )
     latest = series.latest_rows(screen.with_readings(bars, series))
-    return latest.where(screen.is_alert(settings)).select(*series.keys, *screen.READINGS)
-
-
-def _time(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+    return latest.where(screen.is_alert(settings)).select(
+        array_literal(run_dates, "date")[F.col("run")].alias("run_date"),
+        array_literal(start_times, "string")[F.col("run")].alias("start_text"),
+        "ticker",
+        *screen.READINGS,
+    )
 
 
-def _versions_seen(feed: DataFrame, start_times: Sequence[Column]) -> DataFrame:
-    """The records that some run saw, each with the first start time that it is `seen_from`.
+def _versions_seen(
+    feed: DataFrame,
+    listings: DataFrame,
+    run_dates: Sequence[date],
+    start_times: Sequence[str],
+    settings: ScreenSettings,
+) -> DataFrame:
+    """The versions of eligible bars, each with one bit in `seen_by` per run that screens it.
 
-    Of the records that arrive between two runs only the newest is ever seen, so however often a
-    bar is polled, tasks reduce it to one record per run before the shuffle.
+    Runs are numbered by start time. Of the records that arrive between two runs only the newest is
+    ever seen, so however often a bar is polled, tasks send at most one record of it per run.
     """
-    fetched_at = F.col("fetched_at")
-    seen_from = F.coalesce(*(F.when(fetched_at <= time, time) for time in start_times))
-    records = usable_records(feed.where(fetched_at <= start_times[-1]), screen.SCREEN_VALUES)
-    keys = [*BAR_KEY, "seen_from"]
-    return newest_per_key(records.withColumn("seen_from", seen_from), keys, FEED_PRECEDENCE)
+    first_day, last_day = min(run_dates) - timedelta(days=settings.lookback_days), max(run_dates)
+    runs_by_day = [0] * ((last_day - first_day).days + 1)
+    for run, run_date in enumerate(run_dates):
+        for age in range(settings.lookback_days + 1):
+            runs_by_day[(run_date - first_day).days - age] |= 1 << run
+    in_lookback = array_literal(runs_by_day, "bigint")[F.datediff("date", F.lit(first_day))]
+
+    # A record is known to the first run that started after its fetch, and to all higher bits.
+    cases = (
+        f"WHEN fetched_at <= TIMESTAMP_NTZ '{start}' THEN {-1 << run}L"
+        for run, start in enumerate(start_times)
+    )
+    records = (
+        usable_records(feed_between(feed, first_day, last_day), screen.SCREEN_VALUES)
+        .where(f"fetched_at <= TIMESTAMP_NTZ '{start_times[-1]}'")
+        .withColumn("known_to", F.expr(f"CASE {' '.join(cases)} END"))
+    )
+    versions = newest_per_key(records, [*BAR_KEY, "known_to"], FEED_PRECEDENCE)
+    know_better = F.lead("known_to", 1, 0).over(Window.partitionBy(*BAR_KEY).orderBy("fetched_at"))
+    seen_by = in_lookback.bitwiseAND(F.col("known_to")).bitwiseAND(F.bitwise_not(know_better))
+    eligible = only_eligible(versions, listings, settings)
+    return eligible.repartition("ticker").withColumn("seen_by", seen_by)
 
 
 def _may_alert(bars: Column, settings: ScreenSettings) -> Column:
-    """Two conditions of any alert that take only the last few of a lookback's `bars` to check.
+    """What any alert needs of a lookback's `bars`, as far as that is quick to check.
 
-    The price is high enough, and gains make up no more of the recent movement than an oversold RSI
-    allows.
+    The price is high enough, some day had enough volume, and gains make up no more of the recent
+    movement than an oversold RSI allows.
     """
-
-    def close(bars_back: int) -> Column:
-        return F.try_element_at(bars, F.lit(-1 - bars_back))["close"]
-
-    changes = [close(back) - close(back + 1) for back in range(RSI_PERIOD)]
-    gains, movement = sum(map(gain, changes)), sum(map(F.abs, changes))
-    return (close(0) > settings.min_close) & (100 * gains <= OVERSOLD_RSI * movement)
+    later = F.slice(bars, -RSI_PERIOD, RSI_PERIOD)["close"]
+    earlier = F.slice(bars, -RSI_PERIOD - 1, RSI_PERIOD)["close"]
+    excess_gain = F.aggregate(
+        F.zip_with(later, earlier, lambda close, before: close - before),
+        F.lit(0.0),
+        lambda total, change: total + 100 * gain(change) - OVERSOLD_RSI * F.abs(change),
+    )
+    dear = F.try_element_at(later, F.lit(-1)) > settings.min_close
+    return dear & (excess_gain <= 0) & (F.array_max(bars["volume"]) > settings.min_volume)
 
 
 def last_runs(runs: DataFrame) -> DataFrame:
@@ -179,7 +185,8 @@ def restated_alerts(
 
     The `verdict` is 'confirmed', 'flipped', 'withdrawn' (only sent) or 'missed' (only restated).
     """
-    in_hindsight = runs.withColumns({"started_at": _time(_END_OF_TIME), "was_sent": F.lit(False)})
+    end_of_time = F.lit(_END_OF_TIME).cast("timestamp_ntz")
+    in_hindsight = runs.withColumns({"started_at": end_of_time, "was_sent": F.lit(False)})
     both = runs.withColumn("was_sent", F.lit(True)).unionByName(in_hindsight)
     signal, sent, restated = F.col("action_signal"), F.col("sent_signal"), F.col("restated_signal")
     verdict = (

@@ -111,7 +111,8 @@ def _with_sums(
         return frame.withColumns({name: F.sum(terms[name][0]).over(running) for name in terms})
 
     in_block = series.split_by("_block").running
-    earlier_blocks = Series(series.keys, "_block").ordered.rangeBetween(Window.unboundedPreceding, -1)
+    by_block = Series(series.keys, "_block").ordered
+    earlier_blocks = by_block.rangeBetween(Window.unboundedPreceding, -1)
     ends_block = F.col(clock) % block_rows == block_rows - 1
     zero = F.lit(0.0)
     own, completed = {}, {}

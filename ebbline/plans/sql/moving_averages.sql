@@ -12,4 +12,5 @@ means AS (
   FROM clocked a JOIN clocked b USING (ticker)
   WHERE a.close IS NOT NULL AND b.close IS NOT NULL AND a.k - b.k BETWEEN 0 AND 700
   GROUP BY ALL)
-SELECT ticker, date, rolling_mean, ewma_span, ewma_com FROM clocked LEFT JOIN means USING (ticker, k)
+SELECT ticker, date, rolling_mean, ewma_span, ewma_com
+FROM clocked LEFT JOIN means USING (ticker, k)

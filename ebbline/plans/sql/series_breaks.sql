@@ -1,6 +1,7 @@
 -- uses: current_bars
 WITH pairs AS (
-  SELECT ticker, date, close, lag(date) OVER w AS previous_date, lag(close) OVER w AS previous_close,
+  SELECT ticker, date, close,
+         lag(date) OVER w AS previous_date, lag(close) OVER w AS previous_close,
          count(close) OVER recent = 15 AND min(close) OVER recent = max(close) OVER recent
            AND close IS DISTINCT FROM lag(close, 15) OVER w AS frozen
   FROM current_bars

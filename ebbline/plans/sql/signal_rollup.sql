@@ -5,6 +5,7 @@ SELECT ['industry_month', 'industry', 'month', 'total'][grouping(sector, period)
        count(*) FILTER (action_signal = 'Sell') AS sells,
        count(*) FILTER (would_alert) AS alerts, count(DISTINCT ticker) AS tickers,
        count(DISTINCT ticker) FILTER (would_alert) AS alerted_tickers
-FROM (SELECT ticker, action_signal, would_alert, industry AS sector, strftime(date, '%Y-%m') AS period
+FROM (SELECT ticker, action_signal, would_alert,
+             industry AS sector, strftime(date, '%Y-%m') AS period
       FROM causal_signal_history JOIN ticker_industries USING (ticker))
 GROUP BY CUBE (sector, period)

@@ -14,5 +14,7 @@ def get_session(app_name: str = "ebbline", **overrides: str) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One stack of indicators nearly fills the default cache of 100 compiled classes.
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     return SparkSession.builder.appName(app_name).config(map=settings | overrides).getOrCreate()

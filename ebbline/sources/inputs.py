@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.sources import schemas
-from ebbline.sources.tables import conform, read_table, spread
+from ebbline.sources.tables import conform, partition_by, read_table, spread
 
 # The headings of the hand-kept listing sheet, and the columns that they stand for.
 _SHEET_HEADINGS = {
@@ -70,11 +70,14 @@ def read_research_files(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded price histories, from a table or from files such as `downloads/*.csv`.
 
     Each file stays one row, because files differ in layout and have to be read by their own header.
+    They are shuffled by name while they are still compact text, so that their lines never have to
+    move, neither to remove repeats nor for the windows over each file.
     """
     if not path.lower().endswith(".csv"):
-        return read_table(spark, path, schemas.RESEARCH_FILES)
+        return partition_by(read_table(spark, path, schemas.RESEARCH_FILES), "file_name")
     # Spark reports names as in a URI, where a plus sign stands for itself and not for a space.
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.text(path, wholetext=True).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("body")
     )
+    return partition_by(files, "file_name")

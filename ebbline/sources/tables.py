@@ -34,13 +34,22 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(spark.read.parquet(path), schema, path)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan out by `key` if it has fewer tasks than there are cores.
+def partition_by(scan: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan by `key` into as many partitions as it has, and at least one per core.
 
-    This is for rows that compress well but are costly to parse. A large scan is left as it is.
+    This is for rows that are compact but costly to work on, which Spark would otherwise gather in
+    a few tasks because of their size.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan.repartition(max(scan.rdd.getNumPartitions(), _cores(scan)), key)
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Like `partition_by`, but a scan that keeps all cores busy anyway is not shuffled."""
+    return scan if scan.rdd.getNumPartitions() >= _cores(scan) else partition_by(scan, key)
+
+
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -54,10 +63,6 @@ def write_partitioned(frame: DataFrame, path: str, column: str, *, keep_others:
 
     Folders of other values stay if `keep_others` is set; otherwise the whole table is replaced.
     """
-    (
-        frame.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    scope = "dynamic" if keep_others else "static"
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    writer.partitionBy(column).parquet(path)

@@ -47,8 +47,8 @@ def refresh_alerts(
             recent = screen.within_lookback(bars.read(touched), settings)
             latest = series.latest_rows(screen.with_readings(recent, series))
             readings.upsert(latest.select("ticker", *screen.READINGS), batch)
-        alerting = only_eligible(readings.read().where(screen.is_alert(settings)), listings, settings)
-        alerts = screen.alert_table(alerting, listings)
+        alerting = readings.read().where(screen.is_alert(settings))
+        alerts = screen.alert_table(only_eligible(alerting, listings, settings), listings)
         publications.append(write_table(alerts, f"{output_dir}/alerts"))
 
     def handle(feed: DataFrame, batch: int) -> None:
@@ -63,7 +63,7 @@ def refresh_alerts(
 
 
 def refresh_latest_indicators(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
-    """Take in new records, and after each batch publish the `latest_indicators` that they change."""
+    """Take in new records, and after each batch publish the `latest_indicators` they change."""
     bars = _bar_table(spark, output_dir, BAR_KEY)
     latest = KeyedTable(spark, f"{output_dir}/latest_indicators", ("ticker",))
 

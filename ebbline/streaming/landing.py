@@ -44,7 +44,7 @@ class Landing:
 
 
 def replay(table: DataFrame, landing_dir: str, batches: int = 3) -> Landing:
-    """Land a stored table in the new folder `landing_dir`, to be read in about `batches` batches."""
+    """Land a stored table in the new folder `landing_dir`, to be read in about `batches` parts."""
     rows_per_file = math.ceil(table.count() / batches)
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_dir)
     files = table.sparkSession.read.schema(table.schema).parquet(landing_dir).inputFiles()

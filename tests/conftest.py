@@ -13,6 +13,9 @@ from ebbline.plans.dataset import TABLES
 from ebbline.session import get_session
 from tests import odd_market
 
+# On small tables the JVM's optimizing compiler takes more time than it saves.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--data-dir", help="check the named queries on the tables in this folder")
@@ -25,9 +28,7 @@ def spark():
         **{
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # On small tables the JVM's optimizing compiler takes more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             # No result may depend on the time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",

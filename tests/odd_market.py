@@ -20,7 +20,7 @@ from tests.helpers import (
 )
 
 # Distinct tickers that careless trimming, case folding, quoting or folder naming would confuse.
-ODD_TICKERS = ["TWIN", "twin", " TWIN", "TWIN ", "", "007", 'A,"B"', "A/B=%2F+", "TWO\nLINES", "ÜÑ株𝒜"]
+ODD_TICKERS = ["TWIN", "twin", " TWIN", "TWIN ", "", "007", 'A,"B"', "A/B=%2F+", "A\nB", "ÜÑ株𝒜"]
 
 
 def walk(seed, length, start=60.0):
@@ -78,9 +78,11 @@ def _feed():
     rows += records("REVISED", FALLING, last_day=date(2025, 6, 16))
     revisions = [(17, 74.0), (18, 78.0), (20, None), (23, 73.0), (24, 73.0), (24, 73.5), (19, 99.0)]
     for day, close in revisions:
-        rows.append(record("REVISED", date(2025, 6, 16), close, fetched_at=datetime(2025, 6, day, 9)))
+        fetched_at = datetime(2025, 6, day, 9)
+        rows.append(record("REVISED", date(2025, 6, 16), close, fetched_at=fetched_at))
 
-    bad_dates = [None, "", " 2025-06-27", "2025-02-30", "2025-6-3", "0000-01-01", "2025-06", "２０２５-06-27"]
+    bad_dates = [None, "", " 2025-06-27", "2025-02-30", "2025-6-3", "2025-06"]
+    bad_dates += ["0000-01-01", "２０２５-06-27"]
     for ticker in ("BADDATES", "LEVEL"):
         for text in bad_dates:
             row = record(ticker, AS_OF, 1.0)
@@ -157,8 +159,8 @@ def _research_files():
         ("LEVEL.csv", '﻿"Date, UTC",Close,"Volume",Close\r\n"2025-06-30","1.5",7.0,9\r\n'),
         ("HALTED.csv", "Date,Close,Volume\n2025-03-03,1,1\n2025-06-29,,1\n"),
         ("twice.csv.csv", 'Date,Note,Close,Volume\n2025-01-02,"a,""b"",c",2e1,"1,200"\n'),
-        ("LAST.csv", "Date,Close,Volume\n2025-01-02,1,1\n\n2025-01-02,null\n2025-01-03,inf,7.5,x\n"),
-        ("DATES.csv", "Date,Close,Volume\n2025-02-30,1,1\n2025-01-02T00:00,1,1\n1/2/2025,1,1\nEnd\n"),
+        ("L.csv", "Date,Close,Volume\n2025-01-02,1,1\n\n2025-01-02,null\n2025-01-03,inf,7.5,x\n"),
+        ("D.csv", "Date,Close,Volume\n2025-02-30,1,1\n2025-01-02T00:00,1,1\n1/2/2025,1,1\nEnd\n"),
         ("EMPTY.csv", ""),
         ("HEADER.csv", "Date,Close,Volume\n"),
         ("CASE.csv", "Date,close,Volume\n2025-01-02,1,1\n"),

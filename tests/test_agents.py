@@ -33,7 +33,8 @@ def replay(log, agent="ticker", settings=AgentSettings()):
             assert row["action_choice"] == "random"
         else:
             assert row["action_choice"] == ("greedy" if action == best_of(values) else "explore")
-        values[action] += settings.learning_rate * (row["reward"] + settings.discount * values[action])
+        target = row["reward"] + settings.discount * values[action]
+        values[action] += settings.learning_rate * target
         assert row["q_value"] == values[action]
     return tables
 

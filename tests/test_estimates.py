@@ -81,7 +81,8 @@ def test_similar_charts_of_the_market(query, defined):
 def test_the_search_in_small_blocks_finds_most_true_neighbors(spark, walks, copies):
     paths = np.random.default_rng(0).normal(size=(walks, 60)).cumsum(axis=1)
     shapes = {f"T{n}": scaled(path) for n, path in enumerate([*paths, *[paths[0]] * copies])}
-    frame = spark.createDataFrame(pa.table({"ticker": list(shapes), "shape": list(shapes.values())}))
+    table = pa.table({"ticker": list(shapes), "shape": list(shapes.values())})
+    frame = spark.createDataFrame(table)
     assert recall(neighbors.nearest_shapes(frame, block_shapes=100).toArrow(), shapes) >= 0.85
 
 
@@ -119,7 +120,8 @@ def test_clustering_recovers_groups_of_very_different_sizes(spark):
 
 def test_regression_equals_least_squares_where_that_is_unique(spark):
     random = np.random.default_rng(0)
-    close, rsi, hist = random.uniform(40, 60, 41), random.uniform(0, 100, 41), random.normal(size=41)
+    close, rsi = random.uniform(40, 60, 41), random.uniform(0, 100, 41)
+    hist = random.normal(size=41)
     industries = {
         "usual": (close, rsi, hist),
         "few": (close[:30], rsi[:30], hist[:30]),
@@ -159,5 +161,6 @@ def test_the_classifier_learns_mean_reversion_for_a_held_out_year(spark):
     closes = closes_frame(spark, **{f"T{n}": row.tolist() for n, row in enumerate(noise)})
     examples = spark.createDataFrame(models.direction_examples(with_momentum(closes)).toArrow())
     model = models.fit_direction_model(examples, before=date(2025, 1, 1))
-    held_out = models.direction_scores(model, examples.where("year(date) = 2025")).dropna().collect()
+    later = examples.where("year(date) = 2025 AND label IS NOT NULL")
+    held_out = models.direction_scores(model, later).collect()
     assert np.mean([(row.probability > 0.5) == row.label for row in held_out]) > 0.7

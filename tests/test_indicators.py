@@ -41,7 +41,7 @@ def test_exponential_means_stay_exact_across_many_blocks_and_long_gaps(spark, nu
 
 def test_a_decay_outside_the_unit_interval_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
-        smoothing.with_ewma(closes_frame(spark, A=[1.0]), "close", {"mean": smoothing.span_decay(1)})
+        smoothing.with_ewma(closes_frame(spark, A=[1.0]), "close", {"mean": 0})
 
 
 def test_trailing_minimum_and_mean_equal_a_scan_of_each_period(spark):

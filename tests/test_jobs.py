@@ -136,7 +136,8 @@ def test_an_unfinished_merge_is_invisible_and_a_repeated_one_changes_nothing(spa
     bar_store.create_store(spark, feed, store)
     merge()
     (tmp_path / "store/bars/batch=1/_SUCCESS").unlink()
-    assert sorted(row.close for row in bar_store.create_store(spark, feed, store).collect()) == [1, 2]
+    stored = bar_store.create_store(spark, feed, store)
+    assert sorted(row.close for row in stored.collect()) == [1, 2]
     assert merge() == [(1, "kept"), (5, "updated"), (6, "inserted")]
     assert rows_in(spark, f"{store}/rejects", "ticker", "reason") == [("B", "bad_payload")]
     assert merge() == [(1, "kept"), (5, "kept"), (6, "kept")]

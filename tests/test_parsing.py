@@ -52,7 +52,7 @@ def test_a_volume_is_exactly_whole_and_within_64_bits(spark):
         str(-(2**63)): -(2**63),
         **dict.fromkeys([*bad, None]),
     }
-    parsed = evaluate(spark, lambda text: parsing.whole_number(text, DECIMAL_NUMBER), list(expected))
+    parsed = evaluate(spark, lambda text: parsing.whole_number(text, DECIMAL_NUMBER), [*expected])
     assert parsed == expected
 
 
@@ -63,7 +63,9 @@ def test_csv_fields_equal_those_of_the_csv_module(spark, rows):
         return '"' + field.replace('"', '""') + '"' if set(field) & set(',"é') else field
 
     lines = [",".join(map(written, row)) for row in rows]
-    found = evaluate(spark, lambda line: F.transform(parsing.csv_fields(line), parsing.unquote), lines)
+    found = evaluate(
+        spark, lambda line: F.transform(parsing.csv_fields(line), parsing.unquote), lines
+    )
     for line, fields in zip(lines, csv.reader(lines)):
         assert found[line] in (fields, [*fields, ""])
 

@@ -35,7 +35,7 @@ def plan_of(capsys):
         "training_steps",
     ],
 )
-def test_series_work_takes_one_shuffle_for_bars_and_one_for_tickers(spark, small_dir, plan_of, name):
+def test_one_shuffle_makes_bars_and_one_serves_all_windows(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
     assert plan.count("Exchange") == 2
     assert "Python" not in plan and "Arrow" not in plan

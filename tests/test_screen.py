@@ -36,7 +36,8 @@ def market(spark):
         *records("THIN", FALLING[-1:], volume=499_998),
     ]
     tickers = dict.fromkeys(row[1] for row in feed)
-    return frame_of(spark, "price_feed", feed), frame_of(spark, "listings", listed(*tickers, "NONE"))
+    listings = frame_of(spark, "listings", listed(*tickers, "NONE"))
+    return frame_of(spark, "price_feed", feed), listings
 
 
 def test_alerts_come_weakest_first_with_their_readings(market):
@@ -84,10 +85,12 @@ def test_each_run_sees_only_what_had_been_fetched(spark):
     corrections = [(datetime(2025, 7, 1, 8), 200.0), (datetime(2025, 7, 2, 8), 70.0)]
     feed = records("A", FALLING) + [record("A", AS_OF, c, fetched_at=at) for at, c in corrections]
     starts = [evening(AS_OF), *(at for at, _ in corrections), datetime(2025, 6, 30, 8)]
+    # Runs from before the first fetch see nothing, but make the log too long for a single pass.
+    starts += [datetime(2025, 1, 1) + timedelta(hours=n) for n in range(runs.RUNS_PER_PASS - 2)]
     log = frame_of(spark, "screen_runs", [(n, AS_OF, start) for n, start in enumerate(starts)])
     tables = frame_of(spark, "price_feed", feed), frame_of(spark, "listings", listed("A"))
-    alerts = runs.alerts_of_runs(*tables, log, SETTINGS, runs_per_pass=3)
-    assert dict(alerts.select("run_id", "close").collect()) == {0: FALLING[-1], 2: 70, 3: FALLING[-2]}
+    alerts = runs.alerts_of_runs(*tables, log, SETTINGS).select("run_id", "close")
+    assert dict(alerts.collect()) == {0: FALLING[-1], 2: 70, 3: FALLING[-2]}
 
 
 @pytest.mark.parametrize(

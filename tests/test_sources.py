@@ -25,7 +25,8 @@ def test_a_table_with_wrong_columns_is_refused_by_name(spark, tmp_path):
 
 def test_a_narrower_number_is_widened(spark, tmp_path):
     feed = table_of("price_feed", [record("A", AS_OF, 1.0)]).drop_columns("volume")
-    pq.write_table(feed.append_column("volume", pa.array([7], pa.int32())), tmp_path / "feed.parquet")
+    narrow = feed.append_column("volume", pa.array([7], pa.int32()))
+    pq.write_table(narrow, tmp_path / "feed.parquet")
     read = inputs.read_feed(spark, str(tmp_path / "feed.parquet"))
     assert (dict(read.dtypes)["volume"], read.first().volume) == ("bigint", 7)
 

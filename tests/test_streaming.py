@@ -66,14 +66,16 @@ def test_corrections_create_and_withdraw_alerts_across_a_crash(
 def test_a_late_bar_counts_in_date_order_and_republishes_only_its_ticker(spark, land, out):
     complete, delayed = records("A", FALLING), records("B", FALLING)
     feed.refresh_latest_indicators(spark, land(complete + delayed[:20] + delayed[21:]), out)
-    first, second = sorted(feed.refresh_latest_indicators(spark, land(delayed[19:21]), out).collect())
+    latest = feed.refresh_latest_indicators(spark, land(delayed[19:21]), out)
+    first, second = sorted(latest.collect())
     assert first[1:] == second[1:]
     republished = spark.read.parquet(f"{out}/latest_indicators/batch=1")
     assert [row.ticker for row in republished.collect()] == ["B"]
 
 
 def test_a_correction_replaces_its_contribution_to_the_week(spark, land, listings, out):
-    feed.refresh_industry_weeks(spark, land(records("A", [1.0] * 3, volume=10)), listings, out, SETTINGS)
+    landing = land(records("A", [1.0] * 3, volume=10))
+    feed.refresh_industry_weeks(spark, landing, listings, out, SETTINGS)
     landing = land([record("A", date(2025, 6, 29), 2.0, volume=50, fetched_at=LATER)])
     weeks = feed.refresh_industry_weeks(spark, landing, listings, out, SETTINGS)
     assert sorted(map(tuple, weeks.collect())) == [

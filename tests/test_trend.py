@@ -20,7 +20,7 @@ def test_causal_detrending_ignores_later_bars(spark):
     closes = walk(0, 80)
     both = trend.detrend_causally(closes_frame(spark, WHOLE=closes, START=closes[:50]))
     found = grouped(both.toArrow(), "ticker", order="date")
-    whole, start = ([row["detrended_price_adj"] for row in found[key]] for key in ("WHOLE", "START"))
+    start, whole = ([row["detrended_price_adj"] for row in found[key]] for key in sorted(found))
     assert whole[:50] == start
 
 
