@@ -52,7 +52,6 @@ def training_steps(
     return (
         within_horizon(states, settings)
         .where(F.col("state").isNotNull())
-        .select(*series.keys, "step", series.order, "state", "reward", "price")
         .withColumn("visit", series.split_by("state").ordinal() + 1)
         .withColumn("epsilon", epsilon_after(F.col("visit") - 1, settings))
     )
@@ -231,10 +230,8 @@ def seed_stability(steps: DataFrame, variants: Sequence[AgentSettings]) -> DataF
     )
 
 
-def replay_signals(
-    steps: DataFrame, history: DataFrame, settings: AgentSettings = AgentSettings()
-) -> DataFrame:
-    """Apply the value update with the signals in `history` as the decisions. Nothing is random."""
+def replay_signals(steps: DataFrame, settings: AgentSettings = AgentSettings()) -> DataFrame:
+    """Apply the value update with each step's `action_signal` as its decision, drawing nothing."""
     buy, sell, hold = ACTIONS
     signal = F.col("action_signal")
     action = F.when(signal == BUY, buy).when(signal == SELL, sell).otherwise(hold)
@@ -244,14 +241,8 @@ def replay_signals(
         F.lit(0.0),
         lambda q, reward: q + settings.learning_rate * (reward + settings.discount * q),
     )
-    return (
-        steps.join(history.select("ticker", "date", action.alias("action")), ["ticker", "date"])
-        .groupBy("ticker", "state", "action")
-        .agg(
-            F.count("*").alias("updates"),
-            F.max("step").alias("last_step"),
-            q_value.alias("q_value"),
-        )
+    return steps.groupBy("ticker", "state", action.alias("action")).agg(
+        F.count("*").alias("updates"), F.max("step").alias("last_step"), q_value.alias("q_value")
     )
 
 

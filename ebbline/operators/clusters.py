@@ -12,9 +12,11 @@ from ebbline.workspace import pin
 
 PROFILE = ("mean_rsi", "signal_share", "log_volume")
 
-# The grid that summarizes the profiles: 49 cells per feature, the outer ones open-ended.
-_CELLS_PER_DEVIATION = 4
-_OUTERMOST_CELL = 24
+# The grids that summarize the profiles, in cells per standard deviation. Their outermost cells are
+# open-ended, so the first has at most 49**3 cells. Each next one is tried only if few were in use.
+_RESOLUTIONS = tuple(4**level for level in range(1, 9))
+_GRID_DEVIATIONS = 6
+_ENOUGH_CELLS = 200
 
 _STARTS = 24
 _MAX_PASSES = 100
@@ -39,9 +41,9 @@ def ticker_profiles(history: DataFrame) -> DataFrame:
 def with_cluster(profiles: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
     """Add each profile's `cluster`, from 0, after scaling the features to unit deviation.
 
-    K-means is only as good as its start, and the library version's start depends on partitioning.
-    So the best of many starts is found on a grid summary of fixed size, and then refined by passes
-    over all profiles. The same profiles always give the same clusters.
+    K-means is only as good as its start, and MLlib's start depends on partitioning.
+    So the best of many starts is found on a grid summary of limited size, and then refined by
+    passes over all profiles. The same profiles always give the same clusters.
     """
     profiles = pin(profiles)
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
@@ -53,9 +55,7 @@ def with_cluster(profiles: DataFrame, clusters: int = 5, seed: int = 42) -> Data
     if not axes:
         return profiles.withColumn("cluster", F.lit(0))
 
-    reach = F.lit(_OUTERMOST_CELL)
-    cells = [F.least(F.greatest(F.rint(x * _CELLS_PER_DEVIATION), -reach), reach) for x in axes]
-    centers = _best_start(*_means(profiles, F.array(*cells), axes), clusters, seed)
+    centers = _best_start(*_grid_summary(profiles, axes), clusters, seed)
     for _ in range(_MAX_PASSES):
         moved, _ = _means(profiles, _nearest_center(axes, centers), axes)
         if moved.shape == centers.shape and np.abs(moved - centers).max() < _SETTLED:
@@ -64,6 +64,17 @@ def with_cluster(profiles: DataFrame, clusters: int = 5, seed: int = 42) -> Data
     return profiles.withColumn("cluster", _nearest_center(axes, centers))
 
 
+def _grid_summary(profiles: DataFrame, axes: Sequence[Column]) -> tuple[np.ndarray, np.ndarray]:
+    reach = F.lit(_GRID_DEVIATIONS)
+    within_reach = [F.least(F.greatest(axis, -reach), reach) for axis in axes]
+    for resolution in _RESOLUTIONS:
+        cell = F.array(*(F.rint(axis * resolution) for axis in within_reach))
+        points, sizes = _means(profiles, cell, axes)
+        if len(sizes) >= min(_ENOUGH_CELLS, sizes.sum()):
+            break
+    return points, sizes
+
+
 def _means(
     profiles: DataFrame, group: Column, axes: Sequence[Column]
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.workspace import pin
+from ebbline.workspace import stage
 
 MAX_GROUP_VALUES = 100_000
 _BUCKETS = 1024
@@ -31,12 +31,12 @@ def with_median_input(
     extents = values.groupBy(*keys).agg(
         F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_inside")
     )
-    ranges = pin(extents.where(too_wide))
+    ranges = stage(extents.where(too_wide))
     if ranges.isEmpty():
         return frame.withColumn(name, number)
     while not ranges.where(too_wide).isEmpty():
         narrowed = _narrow(values.join(ranges.where(too_wide), keys), keys, value)
-        ranges = pin(ranges.where(~too_wide).unionByName(narrowed))
+        ranges = stage(ranges.where(~too_wide).unionByName(narrowed))
     clamped = F.when(number.isNotNull(), F.least(F.greatest(value, "_low"), "_high"))
     return frame.join(ranges, keys, "left").select(*frame.columns, clamped.alias(name))
 

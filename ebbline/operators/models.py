@@ -33,6 +33,7 @@ def return_regression(history: DataFrame, min_observations: int = 30) -> DataFra
     One aggregation gives the moments, and the normal equations are solved in closed form. The
     coefficients are null with too few observations, or if they are not unique.
     """
+    # The inputs are r and h and the return is y. Two letters name the covariance of the two.
     moments = (
         history.withColumn("y", forward_return(1))
         .where(F.col("y").isNotNull() & F.col("rsi").isNotNull())
@@ -40,6 +41,7 @@ def return_regression(history: DataFrame, min_observations: int = 30) -> DataFra
         .groupBy("industry")
         .agg(
             F.count("*").alias("observations"),
+            (F.min("y") < F.max("y")).alias("returns_vary"),
             *(F.avg(name).alias(name) for name in "rhy"),
             *(F.covar_pop(*pair).alias(pair) for pair in ("rr", "rh", "hh", "ry", "hy", "yy")),
         )
@@ -49,13 +51,14 @@ def return_regression(history: DataFrame, min_observations: int = 30) -> DataFra
     is_unique = (F.least(rr, hh) > _COLLINEAR**2) & (determinant > _COLLINEAR * rr * hh)
     divisor = F.when(is_unique & (F.col("observations") >= min_observations), determinant)
     rsi_weight, hist_weight = (ry * hh - hy * rh) / divisor, (hy * rr - ry * rh) / divisor
+    explained = rsi_weight * ry + hist_weight * hy
     return moments.select(
         "industry",
         "observations",
         (F.col("y") - rsi_weight * F.col("r") - hist_weight * F.col("h")).alias("intercept"),
         rsi_weight.alias("rsi_weight"),
         hist_weight.alias("hist_weight"),
-        F.try_divide(rsi_weight * ry + hist_weight * hy, yy).alias("r_squared"),
+        F.when(F.col("returns_vary"), F.try_divide(explained, yy)).alias("r_squared"),
     )
 
 

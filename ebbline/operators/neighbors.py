@@ -73,7 +73,9 @@ def nearest_shapes(
     best = None
     for number in range(_MAX_PASSES):
         found = _search_blocks(_blocks(shapes, count, block_shapes, seed=number), neighbors)
-        best = pin(_best(found.unionByName(best.drop("place")) if best else found, neighbors))
+        if best is not None:
+            found = found.unionByName(best.drop("place"))
+        best = pin(_best(found, neighbors))
         is_true = F.col("distance") <= F.col("radius") + TOLERANCE
         recall = best.join(radii, "ticker").agg(share(is_true)).first()[0]
         if recall >= target_recall:

@@ -12,7 +12,7 @@ from ebbline.operators.agents import trained_values
 from ebbline.operators.series import BY_TICKER
 from ebbline.operators.states import moves, state_values, with_next_step
 from ebbline.settings import AgentSettings
-from ebbline.workspace import pin
+from ebbline.workspace import pin, stage
 
 TUNED_SETTINGS = ("learning_rate", "discount", "epsilon_decay")
 CANDIDATES = tuple(
@@ -103,16 +103,16 @@ def walk_forward_scores(
     that won. `states` has to come from `detrend_causally`, or the past would know the future.
     """
     year, fold = F.year("date"), BY_TICKER.split_by("test_year")
-    steps = (
+    steps = stage(
         with_next_step(states)
-        .withColumn("last_year", F.max(year).over(BY_TICKER.whole))
+        .withColumns({"last_year": F.max(year).over(BY_TICKER.whole), "gain": _next_return()})
         .dropna(subset=["state", "reward"])
+        .select("ticker", "step", "date", "state", "reward", "gain", "last_year")
     )
     test_years = F.sequence(year + 1, F.least(year + training_years, F.col("last_year")))
     past = steps.where(year < F.col("last_year")).withColumn("test_year", F.explode(test_years))
     outcomes = (
-        steps.withColumn("gain", _next_return())
-        .where(F.col("gain").isNotNull())
+        steps.where(F.col("gain").isNotNull())
         .groupBy("ticker", year.alias("test_year"), "state")
         .agg(
             F.count("*").alias("decisions"),

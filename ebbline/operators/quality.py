@@ -91,7 +91,7 @@ def heavy_hitters(feed: DataFrame, min_percent: float = 1) -> DataFrame:
     """
     month = F.trunc(F.col("fetched_at").cast("date"), "month").alias("month")
     counts = feed.groupBy(month, "ticker").agg(F.count("*").alias("estimated_rows"))
-    totals = feed.groupBy(month).agg(F.count("*").alias("month_rows"))
+    totals = counts.groupBy("month").agg(F.sum("estimated_rows").alias("month_rows"))
     # There is one total per calendar month.
     return (
         counts.join(F.broadcast(totals), "month")

@@ -70,5 +70,9 @@ class Series:
         """The last row of each series, however long ago that series ended."""
         return frame.withColumn("_latest", self.is_latest()).where("_latest").drop("_latest")
 
+    def align_by_position(self, frame: DataFrame, derived: DataFrame) -> DataFrame:
+        """Add the columns of `derived`, whose rows are known only by keys and position `n`."""
+        return frame.withColumn("n", self.ordinal()).join(derived, [*self.keys, "n"], "left")
+
 
 BY_TICKER = Series()

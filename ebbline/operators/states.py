@@ -23,22 +23,25 @@ def drop_warmup(closes: DataFrame) -> DataFrame:
     return closes.where(F.col("n") >= WARMUP_BARS).withColumn("step", F.col("n") - WARMUP_BARS)
 
 
-def market_states(detrended: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """For each step: RSI and histogram of the detrended price, their `state`, and the `reward`.
+def with_market_state(detrended: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """The steps of a detrended series, with its indicators, their `state` and the `reward`.
 
     The reward is the change in the detrended price since the previous step. `price` is the close.
     """
+    seen = {
+        "price": F.col("close"),
+        "reward": F.when(F.col("step") > 0, F.col("price_change")),
+        "state": market_state(F.col("rsi"), F.col("macd_hist")),
+    }
     features = with_momentum(detrended, series, AGENT_PRICE, denoise=True)
-    return drop_warmup(features).select(
-        *series.keys,
-        "step",
-        series.order,
-        F.col("close").alias("price"),
-        "rsi",
-        "macd_hist",
-        F.when(F.col("step") > 0, F.col("price_change")).alias("reward"),
-        market_state(F.col("rsi"), F.col("macd_hist")).alias("state"),
-    )
+    return drop_warmup(features).withColumns(seen)
+
+
+def market_states(detrended: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """The agents' feature table: `with_market_state`, reduced to what describes a step."""
+    features = ("price", "rsi", "macd_hist", "reward", "state")
+    steps = with_market_state(detrended, series)
+    return steps.select(*series.keys, "step", series.order, *features)
 
 
 def latest_states(states: DataFrame, as_of: date) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.jobs.history import feed_history
 from ebbline.jobs.training import feed_states
-from ebbline.operators import agents, screen, universe
+from ebbline.operators import screen, universe
 from ebbline.operators.bars import BAR_KEY, current_bars
+from ebbline.operators.indicators import with_action_signal
 from ebbline.settings import ScreenSettings
 from ebbline.sources import inputs
 
@@ -56,18 +57,18 @@ class Dataset:
         """The indicators and labels of the lookback."""
         return feed_history(self.spark, self.feed_path, self.listings_path, SCREEN)
 
+    def past_signals(self) -> DataFrame:
+        """The indicators and signals of all years."""
+        return with_action_signal(self.eligible_bars("close"))
+
     def causal_history(self) -> DataFrame:
-        """The indicators and labels of all years, free of hindsight."""
+        """The same, with the readings over each bar's own trailing year that an alert needs."""
         return screen.causal_history(self.eligible_bars(*screen.SCREEN_VALUES), SCREEN)
 
     def market_states(self) -> DataFrame:
         """What the agents see of every ticker."""
         return feed_states(self.feed())
 
-    def training_steps(self) -> DataFrame:
-        """What the agents train on."""
-        return agents.training_steps(self.market_states())
-
     def with_industry(self, frame: DataFrame) -> DataFrame:
         """`frame` with the industry of each row's ticker."""
         return universe.with_industry(frame, self.listings(), SCREEN)

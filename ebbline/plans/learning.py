@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.jobs import training
 from ebbline.operators import agents, policies, states
-from ebbline.operators.trend import detrend_causally
+from ebbline.operators.trend import detrend, detrend_causally
 from ebbline.plans.dataset import SCREEN, Dataset
 from ebbline.settings import AgentSettings
 from ebbline.workspace import scratch_folder, stage
@@ -35,7 +35,8 @@ def state_reward_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps that each agent trains on, with the exploration rate of every visit."""
-    return Dataset(spark, data_dir).training_steps()
+    steps = agents.training_steps(market_states(spark, data_dir))
+    return steps.select("ticker", "step", "date", "state", "reward", "price", "visit", "epsilon")
 
 
 def action_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +77,9 @@ def agent_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def q_update_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that result when the screen's signals are the agent's decisions."""
-    data = Dataset(spark, data_dir)
-    return agents.replay_signals(data.training_steps(), data.causal_history())
+    history = Dataset(spark, data_dir).past_signals()
+    signals = detrend(history.select("ticker", "date", "close", "action_signal"))
+    return agents.replay_signals(agents.training_steps(states.with_market_state(signals)))
 
 
 def q_learning_next_state(spark: SparkSession, data_dir: str) -> DataFrame:

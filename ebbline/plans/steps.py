@@ -33,7 +33,7 @@ def exclude_industry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def universe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bars of those listings' symbols, over all time."""
+    """The bars of the symbols that are screened, over all time."""
     return Dataset(spark, data_dir).eligible_bars(*SCREEN_VALUES)
 
 
@@ -49,7 +49,7 @@ def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those bars with the company details that an alert on them would carry."""
+    """Each latest bar with the company details that an alert on it would carry."""
     return universe.with_company(latest_bar(spark, data_dir), Dataset(spark, data_dir).listings())
 
 
@@ -64,6 +64,16 @@ def distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen.alerting_bars(Dataset(spark, data_dir).signal_history(), SCREEN).select("ticker")
 
 
+def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name of each alerted ticker's report, and the subject of the digest that carries it."""
+    run_date = F.lit(SCREEN.as_of)
+    return distinct_tickers(spark, data_dir).select(
+        "ticker",
+        labels.report_name(F.col("ticker"), run_date).alias("report_name"),
+        labels.subject_line(run_date, DigestSettings()).alias("subject"),
+    )
+
+
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart data of the tickers that alert on the stored feed."""
     alerted = screen.alerted_history(Dataset(spark, data_dir).signal_history(), SCREEN)
@@ -93,6 +103,13 @@ def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset(spark, data_dir).bars("close").select(*BAR_KEY, *parts)
 
 
+def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detrended series, matched back to the closes and volumes by position."""
+    priced = Dataset(spark, data_dir).bars(*SCREEN_VALUES).dropna(subset="close")
+    residuals = trend.detrend(priced).select("ticker", "n", "detrended_price")
+    return BY_TICKER.align_by_position(priced, residuals)
+
+
 def detrended_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI of the detrended price, warm-up included."""
     detrended = trend.detrend(Dataset(spark, data_dir).bars("close"))

@@ -15,18 +15,18 @@ from ebbline.workspace import scratch_folder
 
 def oversold_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of oversold days, with their length, depth and signals."""
-    return events.oversold_episodes(Dataset(spark, data_dir).causal_history())
+    return events.oversold_episodes(Dataset(spark, data_dir).past_signals())
 
 
 def signal_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Buy with the Sell that ends it, and the price change between them."""
-    return events.round_trips(Dataset(spark, data_dir).causal_history())
+    return events.round_trips(Dataset(spark, data_dir).past_signals())
 
 
 def signal_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns 1, 5 and 20 bars after Buys, Sells and ordinary days, by industry."""
     data = Dataset(spark, data_dir)
-    return studies.forward_returns(data.with_industry(data.causal_history()))
+    return studies.forward_returns(data.with_industry(data.past_signals()))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def ticker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the next bar's return depends on RSI and the histogram, by industry."""
     data = Dataset(spark, data_dir)
-    return models.return_regression(data.with_industry(data.causal_history()))
+    return models.return_regression(data.with_industry(data.past_signals()))
 
 
 def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.sources.schemas import SIGNAL_HISTORY
-from ebbline.sources.tables import conform
+from ebbline.sources.tables import check_schema
 
 _DIALECT = {
     "header": True,
@@ -16,8 +16,8 @@ _DIALECT = {
 
 def write_history_csv(history: DataFrame, path: str) -> None:
     """Replace the export at `path`. An empty history still leaves a file with the header."""
-    rows = conform(history, SIGNAL_HISTORY, "signal history")
-    rows.write.mode("overwrite").options(**_DIALECT).csv(path)
+    check_schema(history, SIGNAL_HISTORY, "signal history")
+    history.select(*SIGNAL_HISTORY.names).write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.sources import schemas
-from ebbline.sources.tables import conform, partition_by, read_table, spread
+from ebbline.sources.tables import check_schema, partition_by, read_table, spread
 
 # The headings of the hand-kept listing sheet, and the columns that they stand for.
 _SHEET_HEADINGS = {
@@ -43,7 +43,9 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
     sheet = sheet.withColumnsRenamed(_SHEET_HEADINGS)
     numbered = "listing_id" in sheet.columns
     listing_id = F.col("listing_id").cast("bigint") if numbered else F.monotonically_increasing_id()
-    return conform(sheet.withColumn("listing_id", listing_id), schemas.LISTINGS, path)
+    sheet = sheet.withColumn("listing_id", listing_id)
+    check_schema(sheet, schemas.LISTINGS, path)
+    return sheet.select(*schemas.LISTINGS.names)
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from ebbline.operators.newest import newest_per_key
 from ebbline.sources import filesystem
 
 _BATCH_FOLDER = re.compile(r"batch=(\d+)")
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ class KeyedTable:
         if self._is_full_copy(batch) and (earlier := self._batches_before(batch)):
             merged = self._rows(earlier).unionByName(rows)
             rows = newest_per_key(merged, self.keys, self.precedence).orderBy(*self.keys)
-        rows.write.mode("overwrite").parquet(self._folder(batch))
+        rows.write.mode("overwrite").option(_MARK_COMPLETE, "true").parquet(self._folder(batch))
 
     def _rows(self, batches: list[int]) -> DataFrame:
         return self.spark.read.parquet(*map(self._folder, batches))

@@ -3,35 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Stored types that can stand in for a declared one without loss.
-_NARROWER_TYPES = {"bigint": {"tinyint", "smallint", "int"}, "double": {"float"}}
+# Stored types that can be read as a declared one without loss. An instant is read as time in UTC.
+_READABLE_AS = {
+    "bigint": {"tinyint", "smallint", "int"},
+    "double": {"float"},
+    "timestamp_ntz": {"timestamp"},
+}
 
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or holds it in another type."""
 
 
-def conform(frame: DataFrame, schema: StructType, source: str) -> DataFrame:
-    """The declared columns of `frame`. Raises one `SchemaError` that names every mismatch."""
+def check_schema(frame: DataFrame, schema: StructType, source: str) -> None:
+    """Raise one `SchemaError` that names every way in which `frame` falls short of `schema`."""
     found = dict(frame.dtypes)
     problems = []
     for field in schema:
         declared = field.dataType.simpleString()
         if field.name not in found:
             problems.append(f"required column '{field.name}' is missing")
-        elif found[field.name] not in {declared, *_NARROWER_TYPES.get(declared, ())}:
+        elif found[field.name] not in {declared, *_READABLE_AS.get(declared, ())}:
             problems.append(f"column '{field.name}' is {found[field.name]}, not {declared}")
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")
-    return frame.to(schema)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table and check it against `schema`.
+    """Read the declared columns of a Parquet table.
 
-    Handing the schema to the reader instead would silently fill a missing column with nulls.
+    The table is checked first, because the reader would silently fill a missing column with nulls.
     """
-    return conform(spark.read.parquet(path), schema, path)
+    check_schema(spark.read.parquet(path), schema, path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def partition_by(scan: DataFrame, key: str) -> DataFrame:

@@ -38,5 +38,9 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into Parquet, which is far smaller than a checkpoint of bar data."""
+    """Compute `frame` once into a Parquet table.
+
+    That takes longer to set up than `pin`, but bar data stays far smaller, and Spark knows the true
+    size of the table when it chooses how to join it.
+    """
     return write_table(frame, f"{scratch_folder(frame.sparkSession, 'stage')}/rows")

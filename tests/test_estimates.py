@@ -104,8 +104,9 @@ def test_clusters_of_the_market_describe_each_ticker(query, defined):
     assert np.mean(nearest == labels) >= 0.98
 
 
-def test_clustering_recovers_groups_of_very_different_sizes(spark):
-    centers = np.array([(0, 0), (0, 9), (9, 0), (9, 9), (60, 60)])
+@pytest.mark.parametrize("far", [60, 60_000])
+def test_clustering_recovers_groups_of_very_different_sizes(spark, far):
+    centers = np.array([(0, 0), (0, 9), (9, 0), (9, 9), (far, far)])
     truth = np.repeat(np.arange(5), [600, 200, 100, 50, 3])
     points = centers[truth] + np.random.default_rng(0).normal(0, 0.5, (len(truth), 2))
     features = dict(zip(clusters.PROFILE, [*points.T, np.full(len(truth), 13.1)]))

@@ -23,12 +23,13 @@ def test_a_table_with_wrong_columns_is_refused_by_name(spark, tmp_path):
         inputs.read_feed(spark, str(tmp_path / "feed.parquet"))
 
 
-def test_a_narrower_number_is_widened(spark, tmp_path):
-    feed = table_of("price_feed", [record("A", AS_OF, 1.0)]).drop_columns("volume")
-    narrow = feed.append_column("volume", pa.array([7], pa.int32()))
-    pq.write_table(narrow, tmp_path / "feed.parquet")
-    read = inputs.read_feed(spark, str(tmp_path / "feed.parquet"))
-    assert (dict(read.dtypes)["volume"], read.first().volume) == ("bigint", 7)
+def test_narrower_numbers_and_zoned_times_are_read_without_loss(spark, tmp_path):
+    row = record("A", AS_OF, 1.0)
+    feed = table_of("price_feed", [row])
+    stored = {"close": pa.float32(), "volume": pa.int32(), "fetched_at": pa.timestamp("us", "UTC")}
+    schema = pa.schema({field.name: stored.get(field.name, field.type) for field in feed.schema})
+    pq.write_table(feed.cast(schema), tmp_path / "feed.parquet")
+    assert tuple(inputs.read_feed(spark, str(tmp_path / "feed.parquet")).first()) == row
 
 
 def test_the_sheet_is_read_from_csv_by_its_own_headings(spark, tmp_path):
