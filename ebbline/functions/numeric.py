@@ -1,4 +1,4 @@
-"""Comparisons and arithmetic whose outcome must not depend on floating-point noise."""
+"""Shared arithmetic, and comparisons whose outcome must not depend on floating-point noise."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,16 @@ def truncated_mean(total: Column, count: Column) -> Column:
     return F.when(count > 0, F.call_function("div", total, count))
 
 
+def span_decay(span: float) -> float:
+    """The factor by which weights shrink per row in an exponential mean with this span."""
+    return (span - 1) / (span + 1)
+
+
+def com_decay(center_of_mass: float) -> float:
+    """The same factor, for an exponential mean given by its center of mass."""
+    return center_of_mass / (center_of_mass + 1)
+
+
 def simple_return(earlier: Column, later: Column) -> Column:
     """The relative change between two prices, if both are positive."""
     return F.when((earlier > 0) & (later > 0), F.try_divide(later, earlier) - 1)

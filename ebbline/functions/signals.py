@@ -33,6 +33,11 @@ def loss(change: Column) -> Column:
     return F.when(change >= 0, 0.0).otherwise(-change)
 
 
+def relative_strength(gains: Column, losses: Column) -> Column:
+    """RSI: the percentage of all movement that was upward; null without any movement."""
+    return 100 * F.try_divide(gains, gains + losses)
+
+
 def money_flow_volume(high: Column, low: Column, close: Column, volume: Column) -> Column:
     """Volume, signed and scaled by where the close lies in the day's range; 0 without a range."""
     position = F.try_divide((close - low) - (high - close), high - low)

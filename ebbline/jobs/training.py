@@ -6,7 +6,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.jobs.history import feed_history
 from ebbline.operators import agents, models, research, screen, states
 from ebbline.operators.bars import current_bars, usable_records
 from ebbline.operators.indicators import with_momentum
@@ -66,8 +65,9 @@ def recommend(
 ) -> DataFrame:
     """Apply saved Q-tables to each ticker's latest state, and write the `recommendations`."""
     tables = read_table(spark, q_tables_path, Q_TABLES)
-    latest = states.latest_states(feed_states(read_feed(spark, feed_path)), settings.as_of)
-    alerts = screen.alerting_bars(feed_history(spark, feed_path, listings_path, settings), settings)
+    feed = read_feed(spark, feed_path)
+    latest = states.latest_states(feed_states(feed), settings.as_of)
+    alerts = screen.alerting_bars(feed, read_listings(spark, listings_path), settings)
     advice = agents.recommendations(latest, tables, alerts)
     return write_table(advice, f"{output_dir}/recommendations")
 

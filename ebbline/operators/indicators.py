@@ -4,15 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import signals
-from ebbline.functions.numeric import denoised
+from ebbline.functions.numeric import com_decay, denoised, span_decay
 from ebbline.operators.series import BY_TICKER, Series
-from ebbline.operators.smoothing import (
-    com_decay,
-    rolling_mean,
-    span_decay,
-    with_decaying_means,
-    with_ewma,
-)
+from ebbline.operators.smoothing import rolling_mean, with_decaying_means, with_ewma
 from ebbline.settings import RSI_PERIOD, MacdSpans
 
 CHAIKIN_SHORT, CHAIKIN_LONG = 3, 10
@@ -88,8 +82,7 @@ def _mean_moves(period: int, series: Series) -> dict[str, Column]:
 
 
 def _rsi() -> Column:
-    gain, loss = F.col("avg_gain"), F.col("avg_loss")
-    return 100 * F.try_divide(gain, gain + loss)
+    return signals.relative_strength(F.col("avg_gain"), F.col("avg_loss"))
 
 
 def with_action_signal(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal, rows_literal
-from ebbline.functions.signals import gain
+from ebbline.functions.readings import last_rsi
+from ebbline.functions.signals import is_oversold
 from ebbline.operators import screen
 from ebbline.operators.bars import BAR_KEY, FEED_PRECEDENCE, feed_between, usable_records
 from ebbline.operators.newest import newest_per_key
 from ebbline.operators.series import Series
 from ebbline.operators.universe import only_eligible
-from ebbline.settings import OVERSOLD_RSI, RSI_PERIOD, ScreenSettings
+from ebbline.settings import RSI_PERIOD, ScreenSettings
 from ebbline.sources.schemas import ALERT_ARCHIVE
 
 # This many runs share one pass over the feed: one for each bit of a positive 64-bit integer.
@@ -47,29 +48,11 @@ def alerts_of_runs(
 def _alerts_from(
     feed: DataFrame, listings: DataFrame, vantages: Sequence[Row], settings: ScreenSettings
 ) -> DataFrame:
-    """The alerting bars at each of a few pairs of run date and start time.
-
-    Each ticker is shuffled once, not once per run. Its lookbacks are cut out of one row that holds
-    its versions, and only the few that may alert become rows again for the full set of indicators.
-    """
+    """The alerting bars at each of a few pairs of run date and start time, in one pass."""
     run_dates, start_times = zip(*sorted(vantages, key=lambda run: run.start_text))
-    run_bits = array_literal([1 << run for run in range(len(vantages))], "bigint")
-
-    def lookback(bit: Column) -> Column:
-        return F.filter("versions", lambda version: version["seen_by"].bitwiseAND(bit) != 0)
-
-    version = F.struct("date", "seen_by", *screen.SCREEN_VALUES)
-    series = screen.lookback_series(settings).split_by("run")
-    bars = (
-        _versions_seen(feed, listings, run_dates, start_times, settings)
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(version)).alias("versions"))
-        .select("ticker", F.posexplode(F.transform(run_bits, lookback)).alias("run", "bars"))
-        .where(_may_alert(F.col("bars"), settings))
-        .select(*series.keys, F.inline("bars"))
-    )
-    latest = series.latest_rows(screen.with_readings(bars, series))
-    return latest.where(screen.is_alert(settings)).select(
+    versions = _versions_seen(feed, listings, run_dates, start_times, settings)
+    readings = screen.final_readings(_oversold_lookbacks(versions, len(vantages)))
+    return readings.where(screen.is_alert(settings)).select(
         array_literal(run_dates, "date")[F.col("run")].alias("run_date"),
         array_literal(start_times, "string")[F.col("run")].alias("start_text"),
         "ticker",
@@ -113,21 +96,32 @@ def _versions_seen(
     return eligible.repartition("ticker").withColumn("seen_by", seen_by)
 
 
-def _may_alert(bars: Column, settings: ScreenSettings) -> Column:
-    """What any alert needs of a lookback's `bars`, as far as that is quick to check.
+def _oversold_lookbacks(versions: DataFrame, runs: int) -> DataFrame:
+    """The `bars` that each `run` saw of a ticker, if they end oversold. No others can alert.
 
-    The price is high enough, some day had enough volume, and gains make up no more of the recent
-    movement than an oversold RSI allows.
+    Repeating every bar for every run would multiply the work by the number of runs. So each ticker
+    becomes one row, whose last few versions tell for which runs it can be passed over.
     """
-    later = F.slice(bars, -RSI_PERIOD, RSI_PERIOD)["close"]
-    earlier = F.slice(bars, -RSI_PERIOD - 1, RSI_PERIOD)["close"]
-    excess_gain = F.aggregate(
-        F.zip_with(later, earlier, lambda close, before: close - before),
-        F.lit(0.0),
-        lambda total, change: total + 100 * gain(change) - OVERSOLD_RSI * F.abs(change),
+
+    def visible(array: str, run_bits: Column | int) -> Column:
+        return F.filter(array, lambda one: one["seen_by"].bitwiseAND(run_bits) == run_bits)
+
+    def lookback(run_bit: Column) -> Column:
+        rsi = last_rsi(visible("ending", run_bit)["close"])
+        return F.when(is_oversold(rsi), visible("versions", run_bit))
+
+    # Where all runs share enough bars for an RSI, no run needs an earlier one for its latest RSI.
+    shared = F.try_element_at(visible("versions", (1 << runs) - 1), F.lit(-RSI_PERIOD - 1))
+    skipped = F.coalesce(F.array_position("versions", shared), F.lit(1)).cast("int") - 1
+    version = F.struct("date", "seen_by", *screen.SCREEN_VALUES)
+    lookbacks = F.transform(array_literal([1 << run for run in range(runs)], "bigint"), lookback)
+    return (
+        versions.groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(version)).alias("versions"))
+        .withColumn("ending", F.slice("versions", skipped + 1, F.size("versions") - skipped))
+        .select("ticker", F.posexplode(lookbacks).alias("run", "bars"))
+        .where(F.col("bars").isNotNull())
     )
-    dear = F.try_element_at(later, F.lit(-1)) > settings.min_close
-    return dear & (excess_gain <= 0) & (F.array_max(bars["volume"]) > settings.min_volume)
 
 
 def last_runs(runs: DataFrame) -> DataFrame:

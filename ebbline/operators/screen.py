@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.grids import rows_literal
 from ebbline.functions.numeric import is_under, tie_key, truncated_mean, widened
-from ebbline.functions.signals import BUY, NO_SIGNAL, SELL, minimum_flag
+from ebbline.functions.readings import integer_mean, last_histogram, last_rsi
+from ebbline.functions.signals import BUY, NO_SIGNAL, SELL, action_signal, minimum_flag
 from ebbline.operators.bars import current_bars, feed_between
 from ebbline.operators.indicators import with_action_signal, with_chaikin
 from ebbline.operators.ranking import with_position
@@ -119,9 +121,38 @@ def weakest_first() -> list[Column]:
     return [tie_key(F.col("rsi")), tie_key(F.col("macd_hist")), F.col("ticker")]
 
 
-def alerting_bars(history: DataFrame, settings: ScreenSettings) -> DataFrame:
-    """The latest bar of each ticker, where it alerts. A ticker that stopped trading still can."""
-    return BY_TICKER.latest_rows(history).where(is_alert(settings))
+def final_readings(lookbacks: DataFrame) -> DataFrame:
+    """Replace the column `bars`, one lookback in date order, by the `READINGS` of its last bar."""
+    closes, last_bar = F.col("bars.close"), F.element_at("bars", -1)
+    reading = {
+        "date": last_bar["date"],
+        "close": last_bar["close"],
+        "rsi": last_rsi(closes),
+        "histogram": last_histogram(closes),
+        "mean_volume": integer_mean(F.col("bars.volume")),
+    }
+    keys = [name for name in lookbacks.columns if name != "bars"]
+    histogram = F.col("histogram.macd_hist")
+    signal = action_signal(F.col("rsi"), histogram, F.col("histogram.hist_delta"))
+    # Coming from a generator, the folds run once. Spark would copy plain columns into each filter.
+    return (
+        lookbacks.select(*keys, F.inline(rows_literal([reading])))
+        .withColumns({"macd_hist": histogram, "action_signal": signal})
+        .select(*keys, *READINGS)
+    )
+
+
+def latest_readings(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
+    """The `READINGS` of each ticker's own latest bar in the lookback, however old that is."""
+    in_order = F.sort_array(F.collect_list(F.struct("date", *SCREEN_VALUES))).alias("bars")
+    by_ticker = within_lookback(bars, settings).repartition("ticker").groupBy("ticker")
+    return final_readings(by_ticker.agg(in_order))
+
+
+def alerting_bars(feed: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
+    """The latest readings of the eligible tickers that alert, from the raw feed."""
+    readings = latest_readings(screened_bars(feed, listings, settings), settings)
+    return readings.where(is_alert(settings))
 
 
 def alerted_history(history: DataFrame, settings: ScreenSettings) -> DataFrame:
@@ -142,18 +173,17 @@ def alert_table(alerting: DataFrame, listings: DataFrame) -> DataFrame:
 
 def daily_alerts(feed: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
     """The whole screen, from the raw feed to the published alerts."""
-    history = signal_history(screened_bars(feed, listings, settings), settings)
-    return alert_table(alerting_bars(history, settings), listings)
+    return alert_table(alerting_bars(feed, listings, settings), listings)
 
 
-def funnel(history: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
+def funnel(readings: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
     """Each eligible symbol's latest readings, their age, and the first test that it fails."""
     outcome = F.when(F.col("date").isNull(), "no_history").when(F.col("rsi").isNull(), "no_rsi")
     for failure, passes in _tests(settings).items():
         outcome = outcome.when(~F.coalesce(passes, F.lit(False)), failure)
     return (
         eligible_tickers(listings, settings)
-        .join(BY_TICKER.latest_rows(history), "ticker", "left")
+        .join(readings.where(F.col("mean_volume").isNotNull()), "ticker", "left")
         .select(
             "ticker",
             "date",
@@ -184,17 +214,17 @@ def confirmed_alerts(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
 
 
 def most_oversold(
-    history: DataFrame, listings: DataFrame, settings: ScreenSettings, places: int = 5
+    readings: DataFrame, listings: DataFrame, settings: ScreenSettings, places: int = 5
 ) -> DataFrame:
     """The liquid stocks with the lowest latest RSI in each industry, alerting or not.
 
     Spark applies the limit on `place` in every task before the shuffle, so a large industry sends
     only a few rows per task.
     """
-    latest = BY_TICKER.latest_rows(history).where(F.col("rsi").isNotNull() & is_liquid(settings))
+    candidates = readings.where(F.col("rsi").isNotNull() & is_liquid(settings))
     place = F.row_number().over(Window.partitionBy("industry").orderBy(*weakest_first()))
     return (
-        with_industry(latest, listings, settings)
+        with_industry(candidates, listings, settings)
         .select("industry", place.alias("place"), "ticker", *READINGS)
         .where(F.col("place") <= places)
         .drop("mean_volume")

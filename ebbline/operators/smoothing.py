@@ -15,20 +15,12 @@ _BLOCK_LOG_RANGE = 600
 _NEGLIGIBLE_LOG_WEIGHT = 70
 
 
-def span_decay(span: float) -> float:
-    """The factor by which weights shrink per row in an exponential mean with this span."""
-    return (span - 1) / (span + 1)
-
-
-def com_decay(center_of_mass: float) -> float:
-    """The same factor, for an exponential mean given by its center of mass."""
-    return center_of_mass / (center_of_mass + 1)
-
-
 def rolling_mean(value: Column | str, rows: int, series: Series = BY_TICKER) -> Column:
     """The mean of the last `rows` values; null unless all of them exist."""
     recent = series.ordered.rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(recent) == rows, F.sum(value).over(recent) / rows)
+    # NaN, unlike null, spoils a sum. That saves Spark counting the values of every frame as well.
+    total = F.sum(F.coalesce(value, F.lit(math.nan))).over(recent)
+    return F.when(F.row_number().over(series.ordered) >= rows, F.nanvl(total / rows, F.lit(None)))
 
 
 def with_ewma(

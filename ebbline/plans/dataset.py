@@ -53,6 +53,10 @@ class Dataset:
         bars = screen.screened_bars(self.feed(), self.listings(), SCREEN, values)
         return bars.select(*BAR_KEY, *values)
 
+    def latest_readings(self) -> DataFrame:
+        """What the screen reads off the last of each ticker's bars in the lookback."""
+        return screen.latest_readings(self.screened_bars(), SCREEN)
+
     def signal_history(self) -> DataFrame:
         """The indicators and labels of the lookback."""
         return feed_history(self.spark, self.feed_path, self.listings_path, SCREEN)

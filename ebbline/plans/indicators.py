@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.functions.numeric import com_decay, span_decay
 from ebbline.operators import events, indicators, trend
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES, resample
-from ebbline.operators.smoothing import com_decay, rolling_mean, span_decay, with_ewma
+from ebbline.operators.smoothing import rolling_mean, with_ewma
 from ebbline.plans.dataset import Dataset
 from ebbline.settings import RSI_PERIOD, MacdSpans
 

@@ -52,7 +52,7 @@ def weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible symbol's latest readings, and the first test that it fails."""
     data = Dataset(spark, data_dir)
-    return screen.funnel(data.signal_history(), data.listings(), SCREEN)
+    return screen.funnel(data.latest_readings(), data.listings(), SCREEN)
 
 
 def volume_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def volume_confirmed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_oversold_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """A watch list of the five liquid stocks with the lowest RSI in each industry."""
     data = Dataset(spark, data_dir)
-    return screen.most_oversold(data.signal_history(), data.listings(), SCREEN)
+    return screen.most_oversold(data.latest_readings(), data.listings(), SCREEN)
 
 
 def daily_screen_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def screen_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers that alert, once each however often they are listed."""
-    return screen.alerting_bars(Dataset(spark, data_dir).signal_history(), SCREEN).select("ticker")
+    data = Dataset(spark, data_dir)
+    return screen.alerting_bars(data.feed(), data.listings(), SCREEN).select("ticker")
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:

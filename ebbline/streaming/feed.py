@@ -34,19 +34,16 @@ def refresh_alerts(
     Records with bad dates go to `rejected_records`.
     """
     listings = read_listings(spark, listings_path)
-    series = screen.lookback_series(settings)
     bars = _bar_table(spark, output_dir, ("date", "ticker"))
     lookback = f"{settings.first_day}_{settings.as_of}"
-    readings = KeyedTable(spark, f"{output_dir}/readings/{lookback}", series.keys)
+    readings = KeyedTable(spark, f"{output_dir}/readings/{lookback}", ("ticker",))
     publications = []
 
     def publish(batch: int) -> None:
         known = readings.batches()
         if batch not in known:
             touched = bars.keys_written_by(batch, "ticker") if batch - 1 in known else None
-            recent = screen.within_lookback(bars.read(touched), settings)
-            latest = series.latest_rows(screen.with_readings(recent, series))
-            readings.upsert(latest.select("ticker", *screen.READINGS), batch)
+            readings.upsert(screen.latest_readings(bars.read(touched), settings), batch)
         alerting = readings.read().where(screen.is_alert(settings))
         alerts = screen.alert_table(only_eligible(alerting, listings, settings), listings)
         publications.append(write_table(alerts, f"{output_dir}/alerts"))

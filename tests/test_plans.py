@@ -51,7 +51,7 @@ def test_raw_records_are_reduced_before_their_first_shuffle(spark, small_dir, pl
 
 def test_the_lookback_and_the_needed_columns_reach_the_scan(spark, small_dir, plan_of):
     data = Dataset(spark, small_dir)
-    plan = plan_of(screen.alerting_bars(data.signal_history(), SCREEN), "formatted")
+    plan = plan_of(screen.alerting_bars(data.feed(), data.listings(), SCREEN), "formatted")
     assert "GreaterThanOrEqual(date_text,2024-06-30), LessThan(date_text,2025-07-01)" in plan
     assert "high" not in plan
 

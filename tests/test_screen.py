@@ -6,12 +6,15 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from ebbline.operators import runs, screen
+from ebbline.operators.series import BY_TICKER
+from ebbline.plans.dataset import Dataset
 from ebbline.settings import AgentSettings, DigestSettings
 from tests.helpers import (
     AS_OF,
     FALLING,
     LEVELLING,
     SETTINGS,
+    assert_same_rows,
     evening,
     frame_of,
     listed,
@@ -51,9 +54,16 @@ def test_alerts_come_weakest_first_with_their_readings(market):
     assert [row.macd_hist for row in alerts] == pytest.approx([-1.142884, -1.142884, -0.710307])
 
 
+def test_latest_readings_equal_the_last_row_of_the_history(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    folded = data.latest_readings().dropna(subset="mean_volume")
+    last_rows = BY_TICKER.latest_rows(data.signal_history()).select(*folded.columns)
+    assert_same_rows(folded.toArrow(), last_rows.toArrow(), {"rsi": 1e-10, "macd_hist": 1e-10})
+
+
 def test_the_funnel_names_the_first_failed_test(market):
-    history = screen.signal_history(screen.screened_bars(*market, SETTINGS), SETTINGS)
-    funnel = screen.funnel(history, market[1], SETTINGS)
+    readings = screen.latest_readings(screen.screened_bars(*market, SETTINGS), SETTINGS)
+    funnel = screen.funnel(readings, market[1], SETTINGS)
     assert dict(funnel.select("ticker", "outcome").collect()) == {
         **dict.fromkeys(["BUY", "SELL", "STALE"], "alert"),
         "NONE": "no_history",
