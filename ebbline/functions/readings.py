@@ -1,4 +1,4 @@
-"""The indicators of only the last bar of a lookback, given as an array in date order.
+"""The indicators of only the last bar of a series, given as an array in date order.
 
 `operators.indicators` computes the same for every bar. When one bar is all that counts, a single
 fold over the array costs a fraction of those windows.
@@ -23,39 +23,57 @@ def last_rsi(closes: Column, period: int = RSI_PERIOD) -> Column:
     )
 
 
-def last_histogram(closes: Column, spans: MacdSpans = MacdSpans()) -> Column:
-    """A struct of `macd_hist` and `hist_delta` at the last close."""
-
-    def mean(value: Column, weight: Column) -> Column:
-        return F.struct(value.alias("value"), weight.alias("weight"))
-
-    def updated(old: Column, value: Column, span: int) -> Column:
-        weight = old["weight"] * span_decay(span) + 1
-        moved = F.coalesce(old["value"] + (value - old["value"]) / weight, value)
-        return F.when(value.isNull(), old).otherwise(mean(moved, weight))
-
-    def state(fast: Column, slow: Column, signal: Column, macd: Column) -> Column:
-        parts = {"fast": fast, "slow": slow, "signal": signal, "macd": macd}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
-
-    def next_macd(old: Column) -> tuple[Column, Column]:
-        macd = old["fast"]["value"] - old["slow"]["value"]
-        return updated(old["signal"], macd, spans.signal), macd
-
-    # MACD and its signal line run one bar behind the price means, and catch up at the end.
-    def step(old: Column, close: Column) -> Column:
-        fast = updated(old["fast"], close, spans.fast)
-        slow = updated(old["slow"], close, spans.slow)
-        return state(fast, slow, *next_macd(old))
+def empty_macd_state() -> Column:
+    """The state of MACD before any close: three means with their weights, and the last `macd`."""
+    nothing = F.lit(None).cast("double")
+    means = [
+        part
+        for name in ("fast", "slow", "signal")
+        for part in (nothing.alias(name), F.lit(0.0).alias(f"{name}_weight"))
+    ]
+    return F.struct(*means, nothing.alias("macd"))
+
+
+def fold_macd(start: Column, closes: Column, spans: MacdSpans = MacdSpans()) -> Column:
+    """The state `start` after taking in `closes`.
+
+    In a state, MACD and its signal line are one bar behind the price means. That keeps the previous
+    histogram at hand, and no step has to compute a mean twice.
+    """
+
+    def step(state: Column, close: Column) -> Column:
+        macd = state["fast"] - state["slow"]
+        means = (*_updated(state, "fast", close, spans), *_updated(state, "slow", close, spans))
+        return F.struct(*means, *_updated(state, "signal", macd, spans), macd.alias("macd"))
+
+    return F.aggregate(closes, start, step)
+
+
+def macd_lines(state: Column, spans: MacdSpans = MacdSpans()) -> dict[str, Column]:
+    """The columns of `with_macd`, for the last close that `state` took in."""
+    macd = state["fast"] - state["slow"]
+    signal_line, _ = _updated(state, "signal", macd, spans)
+    return {
+        "macd": macd,
+        "signal_line": signal_line,
+        "macd_hist": macd - signal_line,
+        "hist_delta": macd - signal_line - (state["macd"] - state["signal"]),
+    }
+
+
+def _updated(state: Column, name: str, value: Column, spans: MacdSpans) -> tuple[Column, Column]:
+    """One exponential mean and the sum of its weights, after taking in `value`, if not null."""
+    mean, weight = state[name], state[f"{name}_weight"]
+    grown = weight * span_decay(getattr(spans, name)) + 1
+    return (
+        F.coalesce(mean + (value - mean) / grown, mean, value).alias(name),
+        F.when(value.isNull(), weight).otherwise(grown).alias(f"{name}_weight"),
+    )
 
-    def finish(old: Column) -> Column:
-        signal, macd = next_macd(old)
-        histogram, previous = macd - signal["value"], old["macd"] - old["signal"]["value"]
-        return F.struct(histogram.alias("macd_hist"), (histogram - previous).alias("hist_delta"))
 
-    nothing = F.lit(None).cast("double")
-    empty = mean(nothing, F.lit(0.0))
-    return F.aggregate(closes, state(empty, empty, empty, nothing), step, finish)
+def computed_once(fold: Column) -> Column:
+    """`fold` as the output of a generator. Spark would copy a plain column into filters on it."""
+    return F.explode(F.array(fold))
 
 
 def integer_mean(counts: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ebbline.jobs.daily import post_digests
 from ebbline.operators.reports import digest_schedule
-from ebbline.operators.runs import alerts_of_runs, last_runs
+from ebbline.operators.runs import alerts_of_runs, in_passes, last_runs
 from ebbline.settings import DigestSettings, ScreenSettings
 from ebbline.sources import filesystem
 from ebbline.sources.inputs import read_feed, read_listings, read_runs
@@ -43,9 +43,10 @@ def backfill_alerts(
         kept = done.where(~F.col("run_id").isin(list(redo)))
         runs = pin(runs.join(kept, "run_id", "left_anti"))
     feed, listings = read_feed(spark, feed_path), read_listings(spark, listings_path)
-    alerts = alerts_of_runs(feed, listings, runs, settings)
-    rows = alerts.unionByName(runs, allowMissingColumns=True).select(*ALERT_ARCHIVE.names)
-    write_partitioned(rows.hint("rebalance", "run_id"), archive_dir, "run_id", keep_others=True)
+    for some in in_passes(runs):
+        alerts = alerts_of_runs(feed, listings, some, settings)
+        rows = alerts.unionByName(some, allowMissingColumns=True).select(*ALERT_ARCHIVE.names)
+        write_partitioned(rows.hint("rebalance", "run_id"), archive_dir, "run_id", keep_others=True)
     return read_archive(spark, archive_dir)
 
 

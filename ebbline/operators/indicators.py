@@ -91,14 +91,6 @@ def with_action_signal(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame
     return with_momentum(bars, series).withColumn("action_signal", signal)
 
 
-def latest_indicators(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """One row per series: its number of `bars`, and its latest bar's indicators and signal."""
-    history = with_action_signal(bars, series).withColumn("bars", series.ordinal() + 1)
-    indicators = ("macd", "signal_line", "macd_hist", "rsi", "action_signal")
-    latest = series.latest_rows(history)
-    return latest.select(*series.keys, "bars", series.order, "close", *indicators)
-
-
 def with_money_flow(bars: DataFrame) -> DataFrame:
     """Add each bar's `money_flow_volume`."""
     flow = signals.money_flow_volume(F.col("high"), F.col("low"), F.col("close"), F.col("volume"))

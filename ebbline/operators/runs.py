@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal, rows_literal
-from ebbline.functions.readings import last_rsi
+from ebbline.functions.readings import integer_mean, last_rsi
 from ebbline.functions.signals import is_oversold
 from ebbline.operators import screen
 from ebbline.operators.bars import BAR_KEY, FEED_PRECEDENCE, feed_between, usable_records
@@ -45,13 +45,23 @@ def alerts_of_runs(
     return alerts.select(*runs.columns, "ticker", *screen.READINGS)
 
 
+def in_passes(runs: DataFrame) -> list[DataFrame]:
+    """`runs` cut into parts that take one pass each, so that a long job can save as it goes."""
+    ids = sorted(run_id for (run_id,) in runs.select("run_id").collect())
+    parts = [ids[start : start + RUNS_PER_PASS] for start in range(0, len(ids), RUNS_PER_PASS)]
+    return [runs.where(F.col("run_id").between(part[0], part[-1])) for part in parts] or [runs]
+
+
 def _alerts_from(
     feed: DataFrame, listings: DataFrame, vantages: Sequence[Row], settings: ScreenSettings
 ) -> DataFrame:
     """The alerting bars at each of a few pairs of run date and start time, in one pass."""
     run_dates, start_times = zip(*sorted(vantages, key=lambda run: run.start_text))
     versions = _versions_seen(feed, listings, run_dates, start_times, settings)
-    readings = screen.final_readings(_oversold_lookbacks(versions, len(vantages)))
+    liquid = screen.is_liquid(
+        settings, F.try_element_at("bars", F.lit(-1))["close"], integer_mean(F.col("bars.volume"))
+    )
+    readings = screen.final_readings(_oversold_lookbacks(versions, len(vantages)).where(liquid))
     return readings.where(screen.is_alert(settings)).select(
         array_literal(run_dates, "date")[F.col("run")].alias("run_date"),
         array_literal(start_times, "string")[F.col("run")].alias("start_text"),

@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.grids import rows_literal
 from ebbline.functions.numeric import is_under, tie_key, truncated_mean, widened
-from ebbline.functions.readings import integer_mean, last_histogram, last_rsi
+from ebbline.functions.readings import (
+    computed_once,
+    empty_macd_state,
+    fold_macd,
+    integer_mean,
+    last_rsi,
+    macd_lines,
+)
 from ebbline.functions.signals import BUY, NO_SIGNAL, SELL, action_signal, minimum_flag
 from ebbline.operators.bars import current_bars, feed_between
 from ebbline.operators.indicators import with_action_signal, with_chaikin
@@ -104,10 +110,9 @@ def _tests(settings: ScreenSettings) -> dict[str, Column]:
     }
 
 
-def is_liquid(settings: ScreenSettings) -> Column:
-    """Whether a history row passes the price and volume thresholds."""
-    tests = _tests(settings)
-    return tests["price"] & tests["volume"]
+def is_liquid(settings: ScreenSettings, close: Column, volume: Column) -> Column:
+    """Whether a close and a mean volume both pass their thresholds."""
+    return (close > settings.min_close) & (volume > settings.min_volume)
 
 
 def is_alert(settings: ScreenSettings) -> Column:
@@ -123,30 +128,27 @@ def weakest_first() -> list[Column]:
 
 def final_readings(lookbacks: DataFrame) -> DataFrame:
     """Replace the column `bars`, one lookback in date order, by the `READINGS` of its last bar."""
-    closes, last_bar = F.col("bars.close"), F.element_at("bars", -1)
-    reading = {
-        "date": last_bar["date"],
-        "close": last_bar["close"],
-        "rsi": last_rsi(closes),
-        "histogram": last_histogram(closes),
-        "mean_volume": integer_mean(F.col("bars.volume")),
-    }
     keys = [name for name in lookbacks.columns if name != "bars"]
-    histogram = F.col("histogram.macd_hist")
-    signal = action_signal(F.col("rsi"), histogram, F.col("histogram.hist_delta"))
-    # Coming from a generator, the folds run once. Spark would copy plain columns into each filter.
+    closes = F.col("bars.close")
+    folded = F.struct(
+        last_rsi(closes).alias("rsi"),
+        fold_macd(empty_macd_state(), closes).alias("macd_state"),
+        integer_mean(F.col("bars.volume")).alias("mean_volume"),
+    )
+    signal = action_signal(F.col("rsi"), F.col("macd_hist"), F.col("hist_delta"))
     return (
-        lookbacks.select(*keys, F.inline(rows_literal([reading])))
-        .withColumns({"macd_hist": histogram, "action_signal": signal})
+        lookbacks.withColumns({"last": F.element_at("bars", -1), "folded": computed_once(folded)})
+        .select(*keys, "last.*", "folded.*")
+        .withColumns(macd_lines(F.col("macd_state")))
+        .withColumn("action_signal", signal)
         .select(*keys, *READINGS)
     )
 
 
 def latest_readings(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
     """The `READINGS` of each ticker's own latest bar in the lookback, however old that is."""
-    in_order = F.sort_array(F.collect_list(F.struct("date", *SCREEN_VALUES))).alias("bars")
-    by_ticker = within_lookback(bars, settings).repartition("ticker").groupBy("ticker")
-    return final_readings(by_ticker.agg(in_order))
+    recent = within_lookback(bars, settings)
+    return final_readings(BY_TICKER.as_arrays(recent, "bars", *SCREEN_VALUES))
 
 
 def alerting_bars(feed: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
@@ -221,7 +223,8 @@ def most_oversold(
     Spark applies the limit on `place` in every task before the shuffle, so a large industry sends
     only a few rows per task.
     """
-    candidates = readings.where(F.col("rsi").isNotNull() & is_liquid(settings))
+    liquid = is_liquid(settings, F.col("close"), F.col("mean_volume"))
+    candidates = readings.where(F.col("rsi").isNotNull() & liquid)
     place = F.row_number().over(Window.partitionBy("industry").orderBy(*weakest_first()))
     return (
         with_industry(candidates, listings, settings)

@@ -70,6 +70,12 @@ class Series:
         """The last row of each series, however long ago that series ended."""
         return frame.withColumn("_latest", self.is_latest()).where("_latest").drop("_latest")
 
+    def as_arrays(self, frame: DataFrame, name: str, *values: str) -> DataFrame:
+        """One row per series, with its `order` and `values` in the ordered array `name`."""
+        in_order = F.sort_array(F.collect_list(F.struct(self.order, *values)))
+        # Collecting makes nothing smaller, so it isn't worth starting before the shuffle.
+        return frame.repartition(*self.keys).groupBy(*self.keys).agg(in_order.alias(name))
+
     def align_by_position(self, frame: DataFrame, derived: DataFrame) -> DataFrame:
         """Add the columns of `derived`, whose rows are known only by keys and position `n`."""
         return frame.withColumn("n", self.ordinal()).join(derived, [*self.keys, "n"], "left")

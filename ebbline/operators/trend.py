@@ -150,13 +150,10 @@ def robust_trend(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     def fit(closes: pa.Array) -> pa.Array:
         return pa.array([_least_absolute_line(one.values.to_numpy()) for one in closes])
 
-    in_order = F.sort_array(F.collect_list(F.struct(series.order, "close")))
+    length = F.size("closes").cast("bigint")
     return (
-        bars.where(F.col("close").isNotNull())
-        .repartition(*series.keys)
-        .groupBy(*series.keys)
-        .agg(F.count("*").alias("bars"), in_order["close"].alias("closes"))
-        .select(*series.keys, "bars", fit("closes").alias("line"))
+        series.as_arrays(bars.where(F.col("close").isNotNull()), "closes", "close")
+        .select(*series.keys, length.alias("bars"), fit("closes.close").alias("line"))
         .select(*series.keys, "bars", "line.*")
     )
 

@@ -49,13 +49,17 @@ class KeyedTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return rows if len(batches) == 1 else newest_per_key(rows, self.keys, self.precedence)
 
-    def keys_written_by(self, batch: int, *columns: str) -> DataFrame:
-        """The distinct values of some key columns among the rows that `batch` changed."""
-        return self._rows([batch]).where(F.col("batch") == batch).select(*columns).distinct()
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that `batch` brought."""
+        return self._rows([batch]).where(F.col("batch") == batch)
+
+    def changed_keys(self, batch: int, *columns: str) -> DataFrame:
+        """The distinct values of some key columns among those rows."""
+        return self.changes(batch).select(*columns).distinct()
 
     def read_periods_of(self, batch: int, period: str) -> DataFrame:
         """The current rows of the calendar periods that `batch` touched. `period` is a date key."""
-        days = [f"DATE '{day}'" for (day,) in self.keys_written_by(batch, period).collect()]
+        days = [f"DATE '{day}'" for (day,) in self.changed_keys(batch, period).collect()]
         return self.read().where(f"{period} IN ({', '.join(days) or 'NULL'})")
 
     def upsert(self, changes: DataFrame, batch: int) -> None:

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators import market, quality, screen
+from ebbline.operators import market, quality, running, screen
 from ebbline.operators.bars import BAR_KEY, FEED_PRECEDENCE, current_bars, rejected_records
-from ebbline.operators.indicators import latest_indicators
 from ebbline.operators.universe import only_eligible, with_industry
 from ebbline.settings import ScreenSettings
 from ebbline.sources.inputs import read_listings
@@ -13,6 +12,7 @@ from ebbline.sources.keyed_table import KeyedTable
 from ebbline.sources.schemas import PRICE_FEED
 from ebbline.sources.tables import write_table
 from ebbline.streaming.landing import Landing
+from ebbline.workspace import stage
 
 
 def _bar_table(spark: SparkSession, output_dir: str, keys: tuple[str, ...]) -> KeyedTable:
@@ -42,7 +42,7 @@ def refresh_alerts(
     def publish(batch: int) -> None:
         known = readings.batches()
         if batch not in known:
-            touched = bars.keys_written_by(batch, "ticker") if batch - 1 in known else None
+            touched = bars.changed_keys(batch, "ticker") if batch - 1 in known else None
             readings.upsert(screen.latest_readings(bars.read(touched), settings), batch)
         alerting = readings.read().where(screen.is_alert(settings))
         alerts = screen.alert_table(only_eligible(alerting, listings, settings), listings)
@@ -60,16 +60,29 @@ def refresh_alerts(
 
 
 def refresh_latest_indicators(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
-    """Take in new records, and after each batch publish the `latest_indicators` they change."""
+    """Take in new records, and after each batch publish the `latest_indicators` they change.
+
+    A ticker whose new bars all follow its published one goes on from there. Only a ticker with a
+    late, repeated or corrected bar is computed again from its stored history.
+    """
     bars = _bar_table(spark, output_dir, BAR_KEY)
     latest = KeyedTable(spark, f"{output_dir}/latest_indicators", ("ticker",))
 
     def handle(feed: DataFrame, batch: int) -> None:
+        published = latest.batches()
+        if batch in published:
+            return
         bars.upsert(current_bars(feed, ["close"]), batch)
-        latest.upsert(latest_indicators(bars.read(bars.keys_written_by(batch, "ticker"))), batch)
+        pending, previous = bars.changes(batch), None
+        if published:
+            previous = latest.read()
+            void = stage(running.overtaken(previous, pending))
+            previous = previous.join(void, "ticker", "left_anti")
+            pending = pending.join(void, "ticker", "left_anti").unionByName(bars.read(void))
+        latest.upsert(running.latest_indicators(pending, previous), batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
-    return latest.read().drop("batch")
+    return latest.read().drop("memory", "batch")
 
 
 def refresh_industry_weeks(

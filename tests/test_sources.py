@@ -92,7 +92,7 @@ def test_a_keyed_table_keeps_the_newest_rows_of_complete_batches(spark, tmp_path
     upsert(2, "('c', 2)")
     assert upsert(3, "('b', 3)") == upsert(3, "('b', 3)") == {"a": 1, "b": 3, "c": 2}
     assert table.batches() == [3]
-    assert [row.key for row in table.keys_written_by(3, "key").collect()] == ["b"]
+    assert [row.key for row in table.changed_keys(3, "key").collect()] == ["b"]
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):

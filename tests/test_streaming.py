@@ -63,14 +63,15 @@ def test_corrections_create_and_withdraw_alerts_across_a_crash(
     assert refresh(landing, replace(SETTINGS, as_of=date(2025, 6, 29))) == ["A", "C", "B"]
 
 
-def test_a_late_bar_counts_in_date_order_and_republishes_only_its_ticker(spark, land, out):
-    complete, delayed = records("A", FALLING), records("B", FALLING)
-    feed.refresh_latest_indicators(spark, land(complete + delayed[:20] + delayed[21:]), out)
-    latest = feed.refresh_latest_indicators(spark, land(delayed[19:21]), out)
-    first, second = sorted(latest.collect())
-    assert first[1:] == second[1:]
+def test_bars_count_in_date_order_however_they_arrive(spark, land, out):
+    closes = [None, *FALLING[:8], None, *FALLING]
+    at_once, in_order, late = (records(ticker, closes) for ticker in "ABC")
+    feed.refresh_latest_indicators(spark, land(at_once + in_order[:33] + late[20:]), out)
+    latest = feed.refresh_latest_indicators(spark, land(in_order[33:] + late[:21]), out).collect()
+    assert len(latest) == 3 and len({row[1:] for row in latest}) == 1
+    assert (latest[0].bars, latest[0].action_signal) == (len(closes), "Buy")
     republished = spark.read.parquet(f"{out}/latest_indicators/batch=1")
-    assert [row.ticker for row in republished.collect()] == ["B"]
+    assert sorted(row.ticker for row in republished.collect()) == ["B", "C"]
 
 
 def test_a_correction_replaces_its_contribution_to_the_week(spark, land, listings, out):
