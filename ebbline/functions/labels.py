@@ -19,9 +19,11 @@ def report_name(ticker: Column, run_date: Column) -> Column:
     return F.concat(ticker, F.lit("_"), day_text(run_date), F.lit(".pdf"))
 
 
-def subject_line(run_date: Column, settings: DigestSettings) -> Column:
-    """The title of a day's digest."""
-    return F.concat(F.lit(settings.subject_prefix), day_text(run_date))
+def subject_line(run_date: Column, settings: DigestSettings, part: Column | int = 0) -> Column:
+    """The title of a day's digest. Messages after the first, which is `part` 0, are numbered."""
+    number = F.lit(part) + 1
+    suffix = F.when(number > 1, F.format_string(" (part %d)", number)).otherwise("")
+    return F.concat(F.lit(settings.subject_prefix), day_text(run_date), suffix)
 
 
 def is_due(run_date: Column, settings: DigestSettings) -> Column:

@@ -40,7 +40,7 @@ def relative_strength(gains: Column, losses: Column) -> Column:
 
 def money_flow_volume(high: Column, low: Column, close: Column, volume: Column) -> Column:
     """Volume, signed and scaled by where the close lies in the day's range; 0 without a range."""
-    position = F.try_divide((close - low) - (high - close), high - low)
+    position = F.try_divide(2 * close - high - low, high - low)
     return F.when(high == low, 0.0).otherwise(position * volume)
 
 

@@ -64,22 +64,16 @@ def run_screen(
     return write_table(alerts, f"{output_dir}/alerts")
 
 
-def _write_charts(spark: SparkSession, history_path: str, path: str, run_date: date) -> DataFrame:
-    history = partition_by(read_history_csv(spark, history_path), "ticker")
-    charts = reports.chart_series(history, run_date)
-    # Encoded, any ticker makes a valid folder name on any file system.
-    charts = charts.withColumn("report", F.url_encode("report_name"))
-    write_partitioned(charts, path, "report", keep_others=False)
-    return charts
-
-
 def run_chart_report(
     spark: SparkSession, history_path: str, output_dir: str, run_date: date
 ) -> DataFrame:
     """Write the `charts` of a history export, one folder per report; older reports disappear."""
-    path = f"{output_dir}/charts"
-    charts = _write_charts(spark, history_path, path, run_date)
-    return spark.read.schema(charts.schema).parquet(path).drop("report")
+    history = partition_by(read_history_csv(spark, history_path), "ticker")
+    charts = reports.chart_series(history, run_date)
+    # Encoded, any ticker makes a valid folder name on any file system.
+    in_folders = charts.withColumn("report", F.url_encode("report_name"))
+    write_partitioned(in_folders, f"{output_dir}/charts", "report", keep_others=False)
+    return charts
 
 
 def post_digests(digests: DataFrame, outbox_dir: str) -> None:
@@ -97,8 +91,7 @@ def run_daily(
 ) -> DataFrame:
     """Run the screen and the chart report, and put the day's digest into `outbox` if it is due."""
     alerts = run_screen(spark, listings_path, payloads_path, output_dir, settings)
-    history_path = f"{output_dir}/{HISTORY_FOLDER}"
-    charts = _write_charts(spark, history_path, f"{output_dir}/charts", settings.as_of)
-    digest = pin(reports.digest(alerts, charts, settings.as_of, digest_settings))
+    run_chart_report(spark, f"{output_dir}/{HISTORY_FOLDER}", output_dir, settings.as_of)
+    digest = pin(reports.digest(alerts, settings.as_of, digest_settings))
     post_digests(digest, f"{output_dir}/outbox")
     return digest

@@ -9,7 +9,6 @@ from ebbline.operators.revisions import revision_history
 from ebbline.settings import ScreenSettings
 from ebbline.sources.inputs import read_feed, read_listings, read_payloads, read_research_files
 from ebbline.sources.tables import write_table
-from ebbline.workspace import stage
 
 
 def ingest_feed(spark: SparkSession, feed_path: str, output_dir: str) -> DataFrame:
@@ -25,12 +24,14 @@ def ingest_revisions(spark: SparkSession, feed_path: str, output_dir: str) -> Da
 
 
 def ingest_payloads(spark: SparkSession, payloads_path: str, output_dir: str) -> DataFrame:
-    """Write the `payload_records` of all responses, and the `unreadable_payloads` without any."""
-    parsed = stage(payloads.parse_payloads(read_payloads(spark, payloads_path)).drop("fetched_at"))
-    is_record = F.col("record_no").isNotNull()
-    unreadable = payloads.payload_rejects(parsed.where(~is_record)).drop("record_no")
-    write_table(unreadable, f"{output_dir}/unreadable_payloads")
-    return write_table(parsed.where(is_record), f"{output_dir}/payload_records")
+    """Write all responses as `parsed_payloads`, and list what is unusable in `payload_rejects`.
+
+    The result holds the records, without the rows that stand for a response that has none.
+    """
+    parsed = payloads.parse_payloads(read_payloads(spark, payloads_path))
+    parsed = write_table(parsed, f"{output_dir}/parsed_payloads")
+    write_table(payloads.payload_rejects(parsed), f"{output_dir}/payload_rejects")
+    return parsed.where(F.col("record_no").isNotNull()).drop("fetched_at")
 
 
 def ingest_research_files(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Technical indicators. Each adds its columns to a table of bars and keeps all rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions import signals
 from ebbline.functions.numeric import com_decay, denoised, span_decay
+from ebbline.operators.bars import BAR_VALUES
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.smoothing import rolling_mean, with_decaying_means, with_ewma
 from ebbline.settings import RSI_PERIOD, MacdSpans
@@ -91,10 +94,9 @@ def with_action_signal(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame
     return with_momentum(bars, series).withColumn("action_signal", signal)
 
 
-def with_money_flow(bars: DataFrame) -> DataFrame:
-    """Add each bar's `money_flow_volume`."""
-    flow = signals.money_flow_volume(F.col("high"), F.col("low"), F.col("close"), F.col("volume"))
-    return bars.withColumn("money_flow_volume", flow)
+def with_money_flow(bars: DataFrame, columns: Sequence[str] = BAR_VALUES) -> DataFrame:
+    """Add each bar's `money_flow_volume`. `columns` names its high, low, close and volume."""
+    return bars.withColumn("money_flow_volume", signals.money_flow_volume(*map(F.col, columns)))
 
 
 def with_chaikin(
@@ -102,12 +104,13 @@ def with_chaikin(
     series: Series = BY_TICKER,
     short: int = CHAIKIN_SHORT,
     long: int = CHAIKIN_LONG,
+    columns: Sequence[str] = BAR_VALUES,
 ) -> DataFrame:
     """Add `money_flow_volume` and `ch_osc`: a short minus a long mean of the daily flows.
 
     The flows are not accumulated, and the two periods are centers of mass.
     """
-    flows = with_money_flow(bars)
+    flows = with_money_flow(bars, columns)
     return _with_oscillator(flows, "money_flow_volume", com_decay(short), com_decay(long), series)
 
 
@@ -116,10 +119,11 @@ def with_accumulated_chaikin(
     series: Series = BY_TICKER,
     short: int = CHAIKIN_SHORT,
     long: int = CHAIKIN_LONG,
+    columns: Sequence[str] = BAR_VALUES,
 ) -> DataFrame:
     """Add the textbook form: `ad_line`, the running total of flows, and its `ch_osc` by spans."""
     total = F.sum("money_flow_volume").over(series.running)
-    line = with_money_flow(bars).withColumn("ad_line", total)
+    line = with_money_flow(bars, columns).withColumn("ad_line", total)
     return _with_oscillator(line, "ad_line", span_decay(short), span_decay(long), series)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.functions import labels
 from ebbline.functions.grids import rows_literal
 from ebbline.functions.signals import signal_counts
+from ebbline.operators.ranking import with_position
 from ebbline.operators.series import BY_TICKER
 from ebbline.settings import DigestSettings
 
@@ -57,42 +58,53 @@ def _html_row(alerts: DataFrame) -> Column:
     return F.format_string(template, *map(cell, DIGEST_COLUMNS.values()))
 
 
-def digest(
-    alerts: DataFrame, charts: DataFrame, run_date: date, settings: DigestSettings
-) -> DataFrame:
-    """The day's message as a single row, also when there are no alerts.
+def digest(alerts: DataFrame, run_date: date, settings: DigestSettings) -> DataFrame:
+    """The day's message, with its table of alerts and the names of their reports.
 
-    The table rows are rendered in parallel. Only joining them into the one message is not.
+    There is one row even without alerts, and there are more only if one cannot hold them all.
     """
+    day = F.lit(run_date)
+    rows = alerts.select(
+        F.floor((F.col("alert_no") - 1) / settings.alerts_per_message).alias("part"),
+        F.struct("alert_no", _html_row(alerts).alias("html")).alias("row"),
+        labels.report_name(F.col("ticker"), day).alias("report_name"),
+    )
+    first_part = alerts.sparkSession.range(1).toDF("part")
     headings = "".join(f"<th>{heading}</th>" for heading in DIGEST_COLUMNS)
     page = f"<table>\n<thead>\n<tr>{headings}</tr>\n</thead>\n<tbody>\n%s</tbody>\n</table>"
-    rows = alerts.select(F.struct("alert_no", _html_row(alerts).alias("html")).alias("row"))
-    parts = rows.unionByName(charts.select("report_name"), allowMissingColumns=True)
-    body = F.array_join(F.sort_array(F.collect_list("row"))["html"], "")
-    day = F.lit(run_date)
-    return parts.agg(
-        day.alias("run_date"),
-        labels.subject_line(day, settings).alias("subject"),
-        F.count("row").alias("alert_count"),
-        F.sort_array(F.collect_set("report_name")).alias("report_names"),
-        labels.is_due(day, settings).alias("is_due"),
-        F.format_string(page, body).alias("html"),
+    return (
+        rows.unionByName(first_part, allowMissingColumns=True)
+        .groupBy("part")
+        .agg(F.collect_list("row").alias("rows"), F.collect_set("report_name").alias("reports"))
+        .select(
+            day.alias("run_date"),
+            labels.subject_line(day, settings, F.col("part")).alias("subject"),
+            F.size("rows").cast("bigint").alias("alert_count"),
+            F.sort_array("reports").alias("report_names"),
+            labels.is_due(day, settings).alias("is_due"),
+            F.format_string(page, F.array_join(F.sort_array("rows")["html"], "")).alias("html"),
+        )
     )
 
 
 def digest_schedule(alerts: DataFrame, runs: DataFrame, settings: DigestSettings) -> DataFrame:
-    """For each of `runs`: whether its digest goes out, under what subject and with what reports."""
+    """For each message of `runs`: whether it goes out, under what subject and with what reports."""
     run_date = F.col("run_date")
+    placed = with_position(alerts, ["run_id", "ticker"], "position")
+    starts = placed.groupBy("run_id").agg(F.min("position").alias("start"))
+    part = F.floor((F.col("position") - F.col("start")) / settings.alerts_per_message)
     reports = F.sort_array(F.collect_list(labels.report_name(F.col("ticker"), run_date)))
-    contents = alerts.groupBy("run_id").agg(
-        *signal_counts(F.col("action_signal")), reports.alias("report_names")
+    contents = (
+        placed.join(starts, "run_id")
+        .groupBy("run_id", part.alias("part"))
+        .agg(*signal_counts(F.col("action_signal")), reports.alias("report_names"))
     )
     return runs.join(contents, "run_id", "left").select(
         "run_date",
         "run_id",
         F.weekday(run_date).alias("weekday"),
         labels.is_due(run_date, settings).alias("is_due"),
-        labels.subject_line(run_date, settings).alias("subject"),
+        labels.subject_line(run_date, settings, F.col("part")).alias("subject"),
         F.coalesce("buys", F.lit(0)).alias("buys"),
         F.coalesce("sells", F.lit(0)).alias("sells"),
         F.coalesce("report_names", F.array()).alias("report_names"),

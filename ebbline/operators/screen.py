@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import is_under, tie_key, truncated_mean, widened
+from ebbline.functions.numeric import is_over, is_under, tie_key, truncated_mean, widened
 from ebbline.functions.readings import (
     computed_once,
     empty_macd_state,
@@ -14,7 +14,7 @@ from ebbline.functions.readings import (
     last_rsi,
     macd_lines,
 )
-from ebbline.functions.signals import BUY, NO_SIGNAL, SELL, action_signal, minimum_flag
+from ebbline.functions.signals import BUY, NO_SIGNAL, action_signal, minimum_flag
 from ebbline.operators.bars import current_bars, feed_between
 from ebbline.operators.indicators import with_action_signal, with_chaikin
 from ebbline.operators.ranking import with_position
@@ -204,7 +204,7 @@ def confirmed_alerts(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
     history = with_readings(within_lookback(bars, settings), series)
     flows = with_chaikin(alerted_history(history, settings), series)
     signal, oscillator = F.col("action_signal"), F.col("ch_osc")
-    agrees = ((signal == BUY) & (oscillator > 0)) | ((signal == SELL) & (oscillator < 0))
+    agrees = F.when(signal == BUY, is_over(oscillator, 0)).otherwise(is_under(oscillator, 0))
     return series.latest_rows(flows).select(
         "ticker",
         "date",

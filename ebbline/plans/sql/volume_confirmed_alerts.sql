@@ -1,6 +1,6 @@
 -- uses: screened_bars, screen_readings
 WITH bars AS (SELECT * FROM screened_bars)
 SELECT ticker, date, action_signal, ch_osc, volume / mean_volume AS volume_ratio,
-       coalesce(if(action_signal = 'Buy', ch_osc > 0, ch_osc < 0), false) AS confirmed
+       coalesce(if(action_signal = 'Buy', ch_osc > 1e-9, ch_osc < -1e-9), false) AS confirmed
 FROM screen_readings JOIN ($chaikin_of) USING (ticker, date)
 WHERE is_alert

@@ -11,9 +11,8 @@ from ebbline.operators.screen import READINGS, SCREEN_VALUES
 from ebbline.operators.series import BY_TICKER
 from ebbline.operators.states import AGENT_PRICE
 from ebbline.plans.dataset import SCREEN, Dataset
-from ebbline.plans.screen import NO_FRIDAYS_OR_SATURDAYS
+from ebbline.plans.screen import NO_FRIDAYS_OR_SATURDAYS, daily_alerts
 from ebbline.settings import AgentSettings, DigestSettings
-from ebbline.workspace import pin
 
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +82,7 @@ def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digest of the alerts on the stored feed."""
-    data = Dataset(spark, data_dir)
-    alerted = pin(screen.alerted_history(data.signal_history(), SCREEN))
-    alerts = screen.alert_table(BY_TICKER.latest_rows(alerted), data.listings())
-    charts = reports.chart_series(alerted, SCREEN.as_of)
-    return reports.digest(alerts, charts, SCREEN.as_of, DigestSettings())
+    return reports.digest(daily_alerts(spark, data_dir), SCREEN.as_of, DigestSettings())
 
 
 def weekday_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,23 @@ from datetime import date, datetime, timedelta
 from html.parser import HTMLParser
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbline.jobs import archive, bar_store, daily, ingest, training
 from ebbline.operators import models, reports
 from ebbline.settings import DigestSettings
-from tests.helpers import AS_OF, FALLING, LEVELLING, SETTINGS, evening, listed, records, save
+from ebbline.sources.history_csv import write_history_csv
+from tests.helpers import (
+    AS_OF,
+    FALLING,
+    LEVELLING,
+    SETTINGS,
+    assert_same_rows,
+    evening,
+    listed,
+    records,
+    save,
+)
 from tests.odd_market import body_of, walk
 
 
@@ -65,6 +77,29 @@ def test_parsing_a_digest_gives_its_alerts_back(query, defined, name, source):
                 assert cell == ("" if value is None else str(value))
 
 
+def test_alerts_that_overflow_a_message_continue_in_the_next(spark, defined):
+    alerts = spark.createDataFrame(defined("daily_alerts").sort_by("alert_no").slice(0, 3))
+    settings = DigestSettings(subject_prefix="", alerts_per_message=2)
+    subjects = ["2025-06-30", "2025-06-30 (part 2)"]
+    messages = sorted(reports.digest(alerts, AS_OF, settings).collect())
+    assert [(row.subject, row.alert_count) for row in messages] == [*zip(subjects, (2, 1))]
+    assert [len(TableReader(row.html).rows) for row in messages] == [3, 2]
+
+    of_run = alerts.withColumns({"run_id": F.lit(1), "run_date": F.lit(AS_OF)})
+    run = of_run.select("run_id", "run_date").distinct()
+    scheduled = sorted(reports.digest_schedule(of_run, run, settings).collect())
+    assert [(row.subject, row.buys + row.sells) for row in scheduled] == [*zip(subjects, (2, 1))]
+
+
+def test_every_ticker_gets_a_chart_folder_of_its_own(spark, defined, tmp_path):
+    history = defined("alerted_history_export")
+    write_history_csv(spark.createDataFrame(history), str(tmp_path / "history"))
+    daily.run_chart_report(spark, str(tmp_path / "history"), str(tmp_path), AS_OF)
+    written = spark.read.parquet(str(tmp_path / "charts")).drop("report")
+    assert_same_rows(written.toArrow(), defined("chart_series"))
+    assert len(folders(tmp_path / "charts")) == len(history["ticker"].unique())
+
+
 def test_the_daily_run_can_stop_and_be_rerun_on_other_data(spark, tmp_path, monkeypatch):
     listings = save(tmp_path / "listings", "listings", listed("A", "B", "BROKEN", "SILENT"))
     # The broken response is made up.
@@ -150,7 +185,7 @@ def test_ingestion_sets_unusable_input_aside(spark, tmp_path):
 
     landed = responses(tmp_path / "responses", A=body_of([1.0]), B="[]", C=None)
     assert ingest.ingest_payloads(spark, landed, str(tmp_path)).count() == 1
-    unreadable = rows_in(spark, tmp_path / "unreadable_payloads", "payload_id", "reason")
+    unreadable = rows_in(spark, tmp_path / "payload_rejects", "payload_id", "reason")
     assert unreadable == [(1, "no_data"), (2, "bad_payload")]
 
     undated = (1, "A", "N/A", 1.0, 1.0, 1.0, 1, datetime(2025, 1, 1))
