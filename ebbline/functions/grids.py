@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 def array_literal(values: Iterable[object], element_type: str) -> Column:
     """A constant array of any length. `F.lit` would make one call to the JVM per element."""
-    return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+    text = F.lit(json.dumps(list(values), default=str))
+    return F.from_json(text, f"array<{element_type}>", {"mode": "FAILFAST"})
 
 
 def rows_literal(rows: Iterable[Mapping[str, object]]) -> Column:

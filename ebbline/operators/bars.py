@@ -76,8 +76,10 @@ def resample(bars: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataF
         "close": F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))),
         "volume": F.try_sum("volume"),
     }
+    # A period's days lie in different tasks, so bars are gathered before they are multiplied.
     return (
-        bars.select("*", F.inline(periods))
+        bars.repartition("ticker")
+        .select("*", F.inline(periods))
         .groupBy("ticker", "frequency", "period_start")
         .agg(
             *(rule.alias(name) for name, rule in rules.items() if name in bars.columns),

@@ -9,6 +9,8 @@ from ebbline.workspace import stage
 
 MAX_GROUP_VALUES = 100_000
 _BUCKETS = 1024
+# Only a range with an infinite end fails to narrow in this many passes. Its median is still exact.
+_MAX_PASSES = 12
 
 
 def with_median_input(
@@ -34,9 +36,11 @@ def with_median_input(
     ranges = stage(extents.where(too_wide))
     if ranges.isEmpty():
         return frame.withColumn(name, number)
-    while not ranges.where(too_wide).isEmpty():
+    for _ in range(_MAX_PASSES):
         narrowed = _narrow(values.join(ranges.where(too_wide), keys), keys, value)
         ranges = stage(ranges.where(~too_wide).unionByName(narrowed))
+        if ranges.where(too_wide).isEmpty():
+            break
     clamped = F.when(number.isNotNull(), F.least(F.greatest(value, "_low"), "_high"))
     return frame.join(ranges, keys, "left").select(*frame.columns, clamped.alias(name))
 

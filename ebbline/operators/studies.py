@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.grids import rows_literal
+from ebbline.functions.grids import array_literal, rows_literal
 from ebbline.functions.numeric import is_over, is_under, share, simple_return
 from ebbline.functions.signals import action_signal, signal_counts
 from ebbline.operators.indicators import with_macd, with_rsi
@@ -59,9 +59,9 @@ def threshold_sweep(
     `max_rsi` takes the place of the signal's own RSI bound. A combination without hits stays.
     """
     thresholds = ["max_rsi", "min_close", "min_volume"]
-    grid = rows_literal(
-        {"max_rsi": rsi, "min_close": close, "min_volume": F.lit(volume).cast("bigint")}
-        for rsi, close, volume in product(max_rsis, min_closes, min_volumes)
+    grid = array_literal(
+        (dict(zip(thresholds, one)) for one in product(max_rsis, min_closes, min_volumes)),
+        "struct<max_rsi: int, min_close: int, min_volume: bigint>",
     )
 
     def passes(max_rsi: Column | int, min_close: Column | int, min_volume: Column | int) -> Column:

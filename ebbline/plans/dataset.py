@@ -44,11 +44,11 @@ class Dataset:
         return current_bars(self.feed(), values).select(*BAR_KEY, *values)
 
     def eligible_bars(self, *values: str) -> DataFrame:
-        """The same for the symbols that are screened."""
+        """The bars of the symbols that are screened, over all time."""
         return universe.only_eligible(self.bars(*values), self.listings(), SCREEN)
 
     def screened_bars(self, *more_values: str) -> DataFrame:
-        """Their bars within the lookback, with close and volume."""
+        """The eligible bars within the lookback, with close, volume and `more_values`."""
         values = (*screen.SCREEN_VALUES, *more_values)
         bars = screen.screened_bars(self.feed(), self.listings(), SCREEN, values)
         return bars.select(*BAR_KEY, *values)
@@ -66,7 +66,7 @@ class Dataset:
         return with_action_signal(self.eligible_bars("close"))
 
     def causal_history(self) -> DataFrame:
-        """The same, with the readings over each bar's own trailing year that an alert needs."""
+        """The signals of all years, with the readings over each bar's own trailing year."""
         return screen.causal_history(self.eligible_bars(*screen.SCREEN_VALUES), SCREEN)
 
     def market_states(self) -> DataFrame:

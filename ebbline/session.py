@@ -10,10 +10,13 @@ def get_session(app_name: str = "ebbline", **overrides: str) -> SparkSession:
     """
     settings = {
         "spark.sql.session.timeZone": "UTC",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every column makes building a plan several times slower.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Bars are small but take much work each, so even a small shuffle is worth spreading.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # One stack of indicators nearly fills the default cache of 100 compiled classes.
         "spark.sql.codegen.cache.maxEntries": "4000",
     }
