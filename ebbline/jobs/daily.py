@@ -10,21 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators import payloads, reports, screen
-from ebbline.operators.series import BY_TICKER
+from ebbline.operators.histories import signal_history
 from ebbline.operators.universe import eligible_tickers
 from ebbline.settings import DigestSettings, ScreenSettings
 from ebbline.sources.history_csv import read_history_csv, write_history_csv
 from ebbline.sources.inputs import read_listings, read_payloads
 from ebbline.sources.tables import partition_by, write_partitioned, write_table
-from ebbline.workspace import pin, stage
+from ebbline.workspace import pin
 
 HISTORY_FOLDER = "alerted_history"
 
 
-def _newest_records(spark: SparkSession, payloads_path: str, tickers: DataFrame) -> DataFrame:
+def _newest_responses(spark: SparkSession, payloads_path: str, tickers: DataFrame) -> DataFrame:
     newest = payloads.newest_payloads(read_payloads(spark, payloads_path), tickers)
-    parsed = payloads.parse_payloads(newest)
-    return parsed.select("payload_id", "ticker", "date", *screen.SCREEN_VALUES, "problem")
+    return payloads.judge_responses(payloads.parse_payloads(newest))
 
 
 def run_quarantine(
@@ -36,7 +35,7 @@ def run_quarantine(
 ) -> DataFrame:
     """Write the `quarantine` table alone: the symbols that the screen would have to skip."""
     tickers = eligible_tickers(read_listings(spark, listings_path), settings)
-    rejected = payloads.quarantine(_newest_records(spark, payloads_path, tickers), tickers)
+    rejected = payloads.quarantine(_newest_responses(spark, payloads_path, tickers), tickers)
     return write_table(rejected, f"{output_dir}/quarantine")
 
 
@@ -54,14 +53,13 @@ def run_screen(
     """
     listings = read_listings(spark, listings_path)
     tickers = eligible_tickers(listings, settings)
-    records = stage(_newest_records(spark, payloads_path, tickers))
-    rejected = write_table(payloads.quarantine(records, tickers), f"{output_dir}/quarantine")
-
-    history = screen.signal_history(records.join(rejected, "ticker", "left_anti"), settings)
-    alerted = pin(screen.alerted_history(history, settings))
-    write_history_csv(alerted, f"{output_dir}/{HISTORY_FOLDER}")
-    alerts = screen.alert_table(BY_TICKER.latest_rows(alerted), listings)
-    return write_table(alerts, f"{output_dir}/alerts")
+    screened = pin(screen.screen_series(_newest_responses(spark, payloads_path, tickers), settings))
+    write_table(payloads.quarantine(screened, tickers), f"{output_dir}/quarantine")
+
+    alerting = screened.where(F.col("reason").isNull() & F.col("bars").isNotNull())
+    history = signal_history(alerting.select("ticker", F.inline("bars")), settings)
+    write_history_csv(history, f"{output_dir}/{HISTORY_FOLDER}")
+    return write_table(screen.alert_table(alerting, listings), f"{output_dir}/alerts")
 
 
 def run_chart_report(

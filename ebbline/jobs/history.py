@@ -2,21 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.operators import screen
+from ebbline.operators.histories import alerted_history, signal_history
+from ebbline.operators.screen import screened_bars
 from ebbline.settings import ScreenSettings
 from ebbline.sources.history_csv import read_history_csv, write_history_csv
 from ebbline.sources.inputs import read_feed, read_listings
 from ebbline.sources.tables import write_table
 
 
-def feed_history(
-    spark: SparkSession, feed_path: str, listings_path: str, settings: ScreenSettings
-) -> DataFrame:
-    """The signal history of all eligible symbols, from the raw feed."""
-    feed, listings = read_feed(spark, feed_path), read_listings(spark, listings_path)
-    return screen.signal_history(screen.screened_bars(feed, listings, settings), settings)
-
-
 def write_signal_history(
     spark: SparkSession,
     feed_path: str,
@@ -25,8 +18,8 @@ def write_signal_history(
     settings: ScreenSettings,
 ) -> DataFrame:
     """Write the `signal_history` of all eligible symbols over the lookback."""
-    history = feed_history(spark, feed_path, listings_path, settings)
-    return write_table(history, f"{output_dir}/signal_history")
+    bars = screened_bars(read_feed(spark, feed_path), read_listings(spark, listings_path), settings)
+    return write_table(signal_history(bars, settings), f"{output_dir}/signal_history")
 
 
 def export_alerted_history(
@@ -37,7 +30,7 @@ def export_alerted_history(
     settings: ScreenSettings,
 ) -> DataFrame:
     """Replace the CSV folder `alerted_history` with the history of the tickers that alert."""
-    history = feed_history(spark, feed_path, listings_path, settings)
+    bars = screened_bars(read_feed(spark, feed_path), read_listings(spark, listings_path), settings)
     path = f"{output_dir}/alerted_history"
-    write_history_csv(screen.alerted_history(history, settings), path)
+    write_history_csv(alerted_history(bars, settings), path)
     return read_history_csv(spark, path)

@@ -19,11 +19,6 @@ from ebbline.sources.tables import read_table, write_table
 from ebbline.workspace import stage
 
 
-def feed_states(feed: DataFrame) -> DataFrame:
-    """The market states of every ticker in the raw feed."""
-    return states.market_states(detrend(current_bars(feed, ["close"])))
-
-
 def train_on_research_files(
     spark: SparkSession, files_path: str, output_dir: str, settings: AgentSettings = AgentSettings()
 ) -> DataFrame:
@@ -41,7 +36,7 @@ def write_action_log(
     spark: SparkSession, feed_path: str, output_dir: str, settings: AgentSettings = AgentSettings()
 ) -> DataFrame:
     """Train one agent per ticker of the feed, and write every decision to `action_log`."""
-    steps = agents.training_steps(feed_states(read_feed(spark, feed_path)), settings)
+    steps = agents.training_steps(states.feed_states(read_feed(spark, feed_path)), settings)
     return write_table(agents.action_log(steps, settings), f"{output_dir}/action_log")
 
 
@@ -50,7 +45,7 @@ def write_q_tables(
 ) -> DataFrame:
     """Train one agent per ticker of the feed, and write the final `q_tables`."""
     feed = read_feed(spark, feed_path)
-    steps = agents.training_steps(feed_states(feed), settings)
+    steps = agents.training_steps(states.feed_states(feed), settings)
     tables = agents.q_tables(steps, usable_records(feed), settings)
     return write_table(tables, f"{output_dir}/q_tables")
 
@@ -66,7 +61,7 @@ def recommend(
     """Apply saved Q-tables to each ticker's latest state, and write the `recommendations`."""
     tables = read_table(spark, q_tables_path, Q_TABLES)
     feed = read_feed(spark, feed_path)
-    latest = states.latest_states(feed_states(feed), settings.as_of)
+    latest = states.latest_states(states.feed_states(feed), settings.as_of)
     alerts = screen.alerting_bars(feed, read_listings(spark, listings_path), settings)
     advice = agents.recommendations(latest, tables, alerts)
     return write_table(advice, f"{output_dir}/recommendations")

@@ -97,11 +97,8 @@ def newest_payloads(payloads: DataFrame, tickers: DataFrame) -> DataFrame:
     return payloads.join(wanted, ["payload_id", "ticker"], "left_semi")
 
 
-def quarantine(parsed: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Those of `tickers` that cannot be screened, each with the first `reason` that applies.
-
-    `parsed` holds the rows of at most one response per ticker.
-    """
+def judge_responses(parsed: DataFrame) -> DataFrame:
+    """One row per response: its `bars` in date order, and the first `reason` against using them."""
 
     def has(problem: str) -> Column:
         return F.bool_or(F.col("problem") == problem)
@@ -112,12 +109,21 @@ def quarantine(parsed: DataFrame, tickers: DataFrame) -> DataFrame:
         .when(has("bad_date"), "bad_date")
         .when(has("bad_number"), "bad_number")
         .when(F.count("volume") == 0, "no_volume")
-        .when(F.count_distinct("date") < F.count("*"), "duplicate_date")
     )
-    verdicts = parsed.groupBy("ticker", "payload_id").agg(reason.alias("reason"))
-    verdict = F.when(F.col("payload_id").isNull(), "no_data").otherwise(F.col("reason"))
+    repeats_a_day = F.size(F.array_distinct("bars.date")) < F.size("bars")
+    bars = F.sort_array(F.collect_list(F.struct("date", "close", "volume")))
+    return (
+        parsed.groupBy("ticker", "payload_id")
+        .agg(bars.alias("bars"), reason.alias("reason"))
+        .withColumn("reason", F.coalesce("reason", F.when(repeats_a_day, "duplicate_date")))
+    )
+
+
+def quarantine(judged: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Those of `tickers` that cannot be screened, with the `reason`, given each one's response."""
+    reason = F.when(F.col("payload_id").isNull(), "no_data").otherwise(F.col("reason"))
     return (
-        tickers.join(verdicts, "ticker", "left")
-        .select("ticker", verdict.alias("reason"), "payload_id")
+        tickers.join(judged, "ticker", "left")
+        .select("ticker", reason.alias("reason"), "payload_id")
         .where(F.col("reason").isNotNull())
     )

@@ -61,7 +61,8 @@ def _alerts_from(
     liquid = screen.is_liquid(
         settings, F.try_element_at("bars", F.lit(-1))["close"], integer_mean(F.col("bars.volume"))
     )
-    readings = screen.final_readings(_oversold_lookbacks(versions, len(vantages)).where(liquid))
+    candidates = _oversold_lookbacks(versions, len(vantages)).where(liquid)
+    readings = screen.with_final_readings(candidates)
     return readings.where(screen.is_alert(settings)).select(
         array_literal(run_dates, "date")[F.col("run")].alias("run_date"),
         array_literal(start_times, "string")[F.col("run")].alias("start_text"),

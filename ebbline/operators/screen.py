@@ -1,11 +1,11 @@
-"""The momentum screen: from bars to a history of signals, and from that to the day's alerts."""
+"""The momentum screen: which tickers alert on their latest bar, and why the others don't."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import is_over, is_under, tie_key, truncated_mean, widened
+from ebbline.functions.numeric import is_over, is_under, tie_key
 from ebbline.functions.readings import (
     computed_once,
     empty_macd_state,
@@ -14,15 +14,13 @@ from ebbline.functions.readings import (
     last_rsi,
     macd_lines,
 )
-from ebbline.functions.signals import BUY, NO_SIGNAL, action_signal, minimum_flag
-from ebbline.operators.bars import current_bars, feed_between
-from ebbline.operators.indicators import with_action_signal, with_chaikin
+from ebbline.functions.signals import BUY, NO_SIGNAL, action_signal
+from ebbline.operators.bars import BAR_VALUES, current_bars, feed_between
+from ebbline.operators.indicators import with_chaikin
 from ebbline.operators.ranking import with_position
 from ebbline.operators.series import BY_TICKER, Series
-from ebbline.operators.smoothing import with_trailing_integer_mean, with_trailing_min
 from ebbline.operators.universe import eligible_tickers, only_eligible, with_company, with_industry
 from ebbline.settings import ScreenSettings
-from ebbline.sources.schemas import SIGNAL_HISTORY
 
 SCREEN_VALUES = ("close", "volume")
 # What an alert reports about its bar.
@@ -50,56 +48,6 @@ def screened_bars(
     return only_eligible(current_bars(recent, values), listings, settings)
 
 
-def mean_volume(series: Series = BY_TICKER) -> Column:
-    """The truncated mean volume of the whole series; null without any volume."""
-    whole = series.whole
-    total, count = F.sum(widened(F.col("volume"))).over(whole), F.count("volume").over(whole)
-    return truncated_mean(total, count)
-
-
-def with_readings(bars: DataFrame, series: Series) -> DataFrame:
-    """Add everything that the screen reads off a bar: indicators, labels and mean volume."""
-    flag = minimum_flag(F.col("macd_hist"), F.min("macd_hist").over(series.whole))
-    summaries = {"hist_min_flag": flag, "mean_volume": mean_volume(series)}
-    return with_action_signal(bars, series).withColumns(summaries)
-
-
-def signal_history(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
-    """Indicators and labels for every bar of the lookback, computed from those bars alone.
-
-    Tickers without any volume are left out. `mean_volume` and `hist_min_flag` describe the whole
-    lookback, so a row depends on later ones; use `causal_history` to study the past.
-    """
-    history = with_readings(within_lookback(bars, settings), lookback_series(settings))
-    return history.where(F.col("mean_volume").isNotNull()).select(*SIGNAL_HISTORY.names)
-
-
-def causal_history(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
-    """Indicators and labels for bars of any age, each computed from its own past only.
-
-    Mean volume and the histogram's minimum cover one lookback that ends at the bar.
-    `settings.as_of` plays no part.
-    """
-    days = settings.lookback_days
-    history = (
-        with_action_signal(bars)
-        .transform(with_trailing_min, "macd_hist", days, "_hist_min")
-        .transform(with_trailing_integer_mean, "volume", days, "mean_volume")
-    )
-    return history.select(
-        "ticker",
-        "date",
-        "close",
-        "macd_hist",
-        "hist_delta",
-        "rsi",
-        "action_signal",
-        "mean_volume",
-        minimum_flag(F.col("macd_hist"), F.col("_hist_min")).alias("hist_min_flag"),
-        F.coalesce(is_alert(settings), F.lit(False)).alias("would_alert"),
-    )
-
-
 def _tests(settings: ScreenSettings) -> dict[str, Column]:
     """What a bar must pass to alert, in order, each under the name of its failure."""
     return {
@@ -116,7 +64,7 @@ def is_liquid(settings: ScreenSettings, close: Column, volume: Column) -> Column
 
 
 def is_alert(settings: ScreenSettings) -> Column:
-    """Whether a history row passes all three thresholds and has a signal."""
+    """Whether a bar's `READINGS` pass all three thresholds and show a signal."""
     tests = _tests(settings)
     return tests["rsi"] & tests["price"] & tests["volume"] & tests["no_signal"]
 
@@ -126,9 +74,8 @@ def weakest_first() -> list[Column]:
     return [tie_key(F.col("rsi")), tie_key(F.col("macd_hist")), F.col("ticker")]
 
 
-def final_readings(lookbacks: DataFrame) -> DataFrame:
-    """Replace the column `bars`, one lookback in date order, by the `READINGS` of its last bar."""
-    keys = [name for name in lookbacks.columns if name != "bars"]
+def with_final_readings(lookbacks: DataFrame) -> DataFrame:
+    """Add the `READINGS` of the last of each row's `bars`, which are one lookback in date order."""
     closes = F.col("bars.close")
     folded = F.struct(
         last_rsi(closes).alias("rsi"),
@@ -136,19 +83,30 @@ def final_readings(lookbacks: DataFrame) -> DataFrame:
         integer_mean(F.col("bars.volume")).alias("mean_volume"),
     )
     signal = action_signal(F.col("rsi"), F.col("macd_hist"), F.col("hist_delta"))
+    last_bar = F.try_element_at("bars", F.lit(-1))
     return (
-        lookbacks.withColumns({"last": F.element_at("bars", -1), "folded": computed_once(folded)})
-        .select(*keys, "last.*", "folded.*")
+        lookbacks.withColumns({"last": last_bar, "folded": computed_once(folded)})
+        .select(*lookbacks.columns, "last.*", "folded.*")
         .withColumns(macd_lines(F.col("macd_state")))
         .withColumn("action_signal", signal)
-        .select(*keys, *READINGS)
+        .select(*lookbacks.columns, *READINGS)
     )
 
 
+def screen_series(series: DataFrame, settings: ScreenSettings) -> DataFrame:
+    """Screen tickers that come as one row each, with their `bars` in date order.
+
+    This adds the `READINGS`, and leaves in `bars` the lookback of those that alert and else null.
+    """
+    lookback = F.filter("bars", lambda bar: bar["date"].between(settings.first_day, settings.as_of))
+    readings = with_final_readings(series.withColumn("bars", lookback))
+    return readings.withColumn("bars", F.when(is_alert(settings), F.col("bars")))
+
+
 def latest_readings(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
     """The `READINGS` of each ticker's own latest bar in the lookback, however old that is."""
     recent = within_lookback(bars, settings)
-    return final_readings(BY_TICKER.as_arrays(recent, "bars", *SCREEN_VALUES))
+    return with_final_readings(BY_TICKER.as_arrays(recent, "bars", *SCREEN_VALUES)).drop("bars")
 
 
 def alerting_bars(feed: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
@@ -157,13 +115,12 @@ def alerting_bars(feed: DataFrame, listings: DataFrame, settings: ScreenSettings
     return readings.where(is_alert(settings))
 
 
-def alerted_history(history: DataFrame, settings: ScreenSettings) -> DataFrame:
-    """All rows of the tickers whose latest bar alerts.
-
-    A window does this within the history's own shuffle. A join would compute the history twice.
-    """
-    alerted = F.last(is_alert(settings)).over(BY_TICKER.whole)
-    return history.withColumn("_alerted", alerted).where("_alerted").drop("_alerted")
+def alerted_bars(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
+    """The lookback of each ticker that alerts, with the `alert`'s readings beside every bar."""
+    values = [name for name in BAR_VALUES if name in bars.columns]
+    series = BY_TICKER.as_arrays(within_lookback(bars, settings), "bars", *values)
+    alert = F.struct(*READINGS).alias("alert")
+    return screen_series(series, settings).select("ticker", F.inline("bars"), alert)
 
 
 def alert_table(alerting: DataFrame, listings: DataFrame) -> DataFrame:
@@ -201,16 +158,15 @@ def funnel(readings: DataFrame, listings: DataFrame, settings: ScreenSettings) -
 def confirmed_alerts(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
     """Each alerting bar, and whether the Chaikin oscillator points the same way as its signal."""
     series = lookback_series(settings)
-    history = with_readings(within_lookback(bars, settings), series)
-    flows = with_chaikin(alerted_history(history, settings), series)
-    signal, oscillator = F.col("action_signal"), F.col("ch_osc")
-    agrees = F.when(signal == BUY, is_over(oscillator, 0)).otherwise(is_under(oscillator, 0))
+    flows = with_chaikin(alerted_bars(bars, settings), series)
+    is_buy, oscillator = F.col("alert.action_signal") == BUY, F.col("ch_osc")
+    agrees = F.when(is_buy, is_over(oscillator, 0)).otherwise(is_under(oscillator, 0))
     return series.latest_rows(flows).select(
         "ticker",
         "date",
-        "action_signal",
+        "alert.action_signal",
         "ch_osc",
-        F.try_divide("volume", "mean_volume").alias("volume_ratio"),
+        F.try_divide("volume", "alert.mean_volume").alias("volume_ratio"),
         F.coalesce(agrees, F.lit(False)).alias("confirmed"),
     )
 

@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.signals import STATES, market_state
+from ebbline.operators.bars import current_bars
 from ebbline.operators.indicators import with_momentum
 from ebbline.operators.series import BY_TICKER, Series
+from ebbline.operators.trend import detrend
 from ebbline.operators.universe import with_industry
 from ebbline.settings import AgentSettings, ScreenSettings
 
@@ -44,6 +46,11 @@ def market_states(detrended: DataFrame, series: Series = BY_TICKER) -> DataFrame
     return steps.select(*series.keys, "step", series.order, *features)
 
 
+def feed_states(feed: DataFrame) -> DataFrame:
+    """The `market_states` of every ticker in the raw feed."""
+    return market_states(detrend(current_bars(feed, ["close"])))
+
+
 def latest_states(states: DataFrame, as_of: date) -> DataFrame:
     """Each ticker's last step on or before `as_of`."""
     return BY_TICKER.latest_rows(states.where(F.col("date") <= as_of))

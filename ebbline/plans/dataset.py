@@ -4,9 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.jobs.history import feed_history
-from ebbline.jobs.training import feed_states
-from ebbline.operators import screen, universe
+from ebbline.operators import histories, screen, states, universe
 from ebbline.operators.bars import BAR_KEY, current_bars
 from ebbline.operators.indicators import with_action_signal
 from ebbline.settings import ScreenSettings
@@ -59,7 +57,7 @@ class Dataset:
 
     def signal_history(self) -> DataFrame:
         """The indicators and labels of the lookback."""
-        return feed_history(self.spark, self.feed_path, self.listings_path, SCREEN)
+        return histories.signal_history(self.screened_bars(), SCREEN)
 
     def past_signals(self) -> DataFrame:
         """The indicators and signals of all years."""
@@ -67,11 +65,11 @@ class Dataset:
 
     def causal_history(self) -> DataFrame:
         """The signals of all years, with the readings over each bar's own trailing year."""
-        return screen.causal_history(self.eligible_bars(*screen.SCREEN_VALUES), SCREEN)
+        return histories.causal_history(self.eligible_bars(*screen.SCREEN_VALUES), SCREEN)
 
     def market_states(self) -> DataFrame:
         """What the agents see of every ticker."""
-        return feed_states(self.feed())
+        return states.feed_states(self.feed())
 
     def with_industry(self, frame: DataFrame) -> DataFrame:
         """`frame` with the industry of each row's ticker."""

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions import labels, signals
-from ebbline.operators import agents, bars, reports, runs, screen, states, trend, universe
+from ebbline.operators import (
+    agents,
+    bars,
+    histories,
+    reports,
+    runs,
+    screen,
+    states,
+    trend,
+    universe,
+)
 from ebbline.operators.bars import BAR_KEY
 from ebbline.operators.indicators import with_macd, with_momentum
 from ebbline.operators.screen import READINGS, SCREEN_VALUES
@@ -39,7 +49,7 @@ def universe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screened ticker's mean volume over the lookback."""
     recent = Dataset(spark, data_dir).screened_bars()
-    return recent.select("ticker", screen.mean_volume().alias("mean_volume")).distinct()
+    return recent.select("ticker", histories.mean_volume().alias("mean_volume")).distinct()
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +86,7 @@ def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart data of the tickers that alert on the stored feed."""
-    alerted = screen.alerted_history(Dataset(spark, data_dir).signal_history(), SCREEN)
+    alerted = histories.alerted_history(Dataset(spark, data_dir).screened_bars(), SCREEN)
     return reports.chart_series(alerted, SCREEN.as_of)
 
 

@@ -77,7 +77,7 @@ def similar_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day's alerts in groups that move together, so that one sector move reads as one idea."""
     data = Dataset(spark, data_dir)
-    alerted = screen.alerted_history(data.signal_history(), SCREEN)
+    alerted = screen.alerted_bars(data.screened_bars(), SCREEN)
     return comovement_groups(data.with_industry(alerted))
 
 
