@@ -28,7 +28,8 @@ def train_on_research_files(
     prices = detrend(research.parse_research_files(files), BY_FILE)
     steps = agents.training_steps(states.market_states(prices, BY_FILE), settings, BY_FILE)
     log = write_table(agents.action_log(steps, settings, BY_FILE), f"{output_dir}/action_log")
-    write_table(agents.q_tables(log, files, settings, BY_FILE), f"{output_dir}/q_tables")
+    tables = agents.q_tables(agents.logged_values(log, BY_FILE), files, settings, BY_FILE)
+    write_table(tables, f"{output_dir}/q_tables")
     return log
 
 
@@ -46,7 +47,8 @@ def write_q_tables(
     """Train one agent per ticker of the feed, and write the final `q_tables`."""
     feed = read_feed(spark, feed_path)
     steps = agents.training_steps(states.feed_states(feed), settings)
-    tables = agents.q_tables(steps, usable_records(feed), settings)
+    values = agents.trained_values(steps, [settings])
+    tables = agents.q_tables(values, usable_records(feed), settings)
     return write_table(tables, f"{output_dir}/q_tables")
 
 

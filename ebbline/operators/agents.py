@@ -201,18 +201,30 @@ def untrained_q_tables(
     )
 
 
+def logged_values(log: DataFrame, series: Series = BY_TICKER) -> DataFrame:
+    """The final values of every visited state, read off an `action_log` without training again."""
+
+    def last_value(action: str) -> Column:
+        return F.max_by("q_value", F.when(F.col("action") == action, F.col("step")))
+
+    return log.groupBy(*series.keys, "state").agg(
+        F.count("*").alias("visits"),
+        *(F.coalesce(last_value(a), F.lit(0.0)).alias(q) for a, q in zip(ACTIONS, ACTION_VALUES)),
+    )
+
+
 def q_tables(
-    steps: DataFrame,
+    values: DataFrame,
     agents: DataFrame,
     settings: AgentSettings = AgentSettings(),
     series: Series = BY_TICKER,
 ) -> DataFrame:
-    """The final values and exploration rates of all `agents`, trained on `steps` or not at all."""
+    """The `values` of visited states, completed to all states of all `agents`, with their rates."""
     cell = [*series.keys, "state"]
     return (
         untrained_q_tables(agents, settings, series)
         .select(*cell)
-        .join(trained_values(steps, [settings], series), cell, "left")
+        .join(values, cell, "left")
         .withColumns({name: F.coalesce(name, F.lit(0)) for name in ("visits", *ACTION_VALUES)})
         .withColumn("epsilon", epsilon_after(F.col("visits"), settings))
         .select(*cell, "visits", "epsilon", *ACTION_VALUES)

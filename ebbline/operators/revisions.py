@@ -27,7 +27,7 @@ def revision_history(feed: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> Dat
     if crowded.isEmpty():
         return _versions(records, BAR_KEY).select(*_COLUMNS)
     ordinary = _versions(records.join(crowded, "ticker", "left_anti"), BAR_KEY)
-    sliced = _sliced_versions(records.join(crowded, "ticker", "left_semi"))
+    sliced = _sliced_versions(records.distinct().join(crowded, "ticker", "left_semi"))
     return ordinary.select(*_COLUMNS).unionByName(sliced.select(*_COLUMNS))
 
 
@@ -48,7 +48,7 @@ def _versions(records: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sliced_versions(records: DataFrame) -> DataFrame:
     """Find the versions within even slices of the fetch order, then mend the seams between them."""
-    ranged = records.distinct().repartitionByRange(*BAR_KEY, *FEED_PRECEDENCE)
+    ranged = records.repartitionByRange(*BAR_KEY, *FEED_PRECEDENCE)
     slice_key = [*BAR_KEY, "slice"]
     local = pin(_versions(ranged.withColumn("slice", F.spark_partition_id()), slice_key))
 

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,10 +94,16 @@ def test_q_tables_hold_what_the_log_ends_with(query, defined):
         assert row["epsilon"] == pytest.approx(0.9 * 0.975 ** row["visits"])
 
 
+def test_values_read_off_the_log_equal_the_trained_ones(spark, query):
+    logged = agents.logged_values(spark.createDataFrame(query("action_log"))).toArrow()
+    visited = query("q_table").filter(pc.field("visits") > 0)
+    assert_same_rows(logged, visited.drop_columns("epsilon"))
+
+
 def test_an_agent_depends_on_its_settings_but_not_on_order_or_company(spark, query):
     log = query("action_log")
     ticker = Counter(log["ticker"].to_pylist()).most_common(1)[0][0]
-    own = log.filter(pa.compute.field("ticker") == ticker).sort_by("step")
+    own = log.filter(pc.field("ticker") == ticker).sort_by("step")
     steps = spark.createDataFrame(own.select(["ticker", *STEP_COLUMNS])).repartition(5)
     assert_same_rows(agents.action_log(steps).toArrow(), own)
 
@@ -145,7 +152,7 @@ def test_gains_follow_from_the_log(query):
 def test_recommendations_follow_from_the_q_tables(query, defined):
     tables = grouped(query("q_table"), "ticker", "state")
     alerts = {row["ticker"]: row["action_signal"] for row in defined("daily_alerts").to_pylist()}
-    known = defined("market_states").filter(pa.compute.field("date") <= AS_OF)
+    known = defined("market_states").filter(pc.field("date") <= AS_OF)
     expected = []
     for ticker, (*_, last) in grouped(known, "ticker", order="date").items():
         (cell,) = tables.get((ticker, last["state"]), [{"visits": 0}])

@@ -4,7 +4,7 @@ from collections import defaultdict
 from datetime import date
 from statistics import fmean
 
-import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,7 +43,7 @@ def test_the_shared_table_satisfies_the_bellman_equation_on_all_moves(query, def
 
 def test_every_ticker_with_a_state_gets_the_shared_advice(query, defined):
     table = {row["state"]: row["best_action"] for row in query("shared_agent_training").to_pylist()}
-    known = defined("market_states").filter(pa.compute.field("date") <= AS_OF)
+    known = defined("market_states").filter(pc.field("date") <= AS_OF)
     latest = {ticker: rows[-1] for ticker, rows in grouped(known, "ticker", order="date").items()}
     advice = query("shared_agent_advice").to_pylist()
     assert sorted((row["ticker"], row["date"], row["action"]) for row in advice) == sorted(
