@@ -1,6 +1,6 @@
 """Technical indicators. Each adds its columns to a table of bars and keeps all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ def with_macd(
     price: str = "close",
 ) -> DataFrame:
     """Add `macd`, its `signal_line`, their difference `macd_hist` and its change `hist_delta`."""
-    lines = _with_macd_lines(bars.withColumns(_macd_helpers(price, series)), price, spans, series)
+    helpers = _macd_helpers(price, series)
+    lines = _with_macd_lines(bars.withColumns(helpers), price, spans, series).drop(*helpers)
     return lines.withColumn("hist_delta", series.change("macd_hist"))
 
 
@@ -45,14 +46,36 @@ def with_momentum(
     Set `denoise` for a computed price, whose flat stretches aren't exactly flat.
     """
     change = denoised(series.change(price)) if denoise else series.change(price)
+    helpers = _macd_helpers(price, series)
     return (
-        bars.withColumns({**_macd_helpers(price, series), "price_change": change})
+        bars.withColumns({**helpers, "price_change": change})
         .transform(_with_macd_lines, price, MacdSpans(), series)
+        .drop(*helpers)
         .withColumns({"hist_delta": series.change("macd_hist"), **_mean_moves(RSI_PERIOD, series)})
         .withColumn("rsi", _rsi())
     )
 
 
+def with_variants(
+    bars: DataFrame, series: Series, spans: Mapping[str, MacdSpans], periods: Mapping[str, int]
+) -> DataFrame:
+    """Add several versions of both indicators of the close, sharing windows where they can.
+
+    Each entry of `spans` names a struct of `macd_hist` and `hist_delta`, each of `periods` an RSI.
+    """
+    shared = {**_macd_helpers("close", series), "price_change": series.change("close")}
+    work = bars.withColumns(shared)
+    for name, one in spans.items():
+        work = _with_macd_lines(work, "close", one, series).withColumnRenamed("macd_hist", name)
+    variants = {
+        name: F.struct(F.col(name).alias("macd_hist"), series.change(name).alias("hist_delta"))
+        for name in spans
+    }
+    for name, period in periods.items():
+        variants[name] = signals.relative_strength(*_mean_moves(period, series).values())
+    return work.withColumns(variants).select(*bars.columns, *variants)
+
+
 def _macd_helpers(price: str, series: Series) -> dict[str, Column]:
     running = series.running
     return {
@@ -72,7 +95,7 @@ def _with_macd_lines(bars: DataFrame, price: str, spans: MacdSpans, series: Seri
         .withColumn("macd", macd)
         .transform(with_decaying_means, "macd", signal_decay, "_bars", series)
         .withColumn("macd_hist", F.col("macd") - F.col("signal_line"))
-        .drop("_prices", "_bars", "_constant", *price_decays)
+        .drop(*price_decays)
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.grids import array_literal, rows_literal
 from ebbline.functions.numeric import is_over, is_under, share, simple_return
 from ebbline.functions.signals import action_signal, signal_counts
-from ebbline.operators.indicators import with_macd, with_rsi
+from ebbline.operators.indicators import with_variants
 from ebbline.operators.medians import with_median_input
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.settings import MacdSpans
@@ -96,30 +96,27 @@ def period_sweep(
 ) -> DataFrame:
     """Each series' signal counts and latest signal under every pairing of spans and RSI period.
 
-    Each indicator is computed once, as further columns of the same rows; no bar is repeated.
+    Each indicator is computed once. Bars are repeated per pairing only on their way into the sums.
     """
-    for period in rsi_periods:
-        bars = with_rsi(bars, series, period).withColumnRenamed("rsi", f"rsi_{period}")
-    for index, one in enumerate(spans):
-        names = {"macd_hist": f"hist_{index}", "hist_delta": f"delta_{index}"}
-        bars = with_macd(bars, series, one).withColumnsRenamed(names)
-
+    histograms = {f"histogram_{index}": one for index, one in enumerate(spans)}
+    strengths = {f"rsi_{period}": period for period in rsi_periods}
     settings = rows_literal(
         {
             "fast_span": one.fast,
             "slow_span": one.slow,
             "signal_span": one.signal,
             "rsi_period": period,
-            "rsi": F.col(f"rsi_{period}"),
-            "hist": F.col(f"hist_{index}"),
-            "delta": F.col(f"delta_{index}"),
+            "rsi": F.col(rsi),
+            "hist": F.col(f"{histogram}.macd_hist"),
+            "delta": F.col(f"{histogram}.hist_delta"),
         }
-        for (index, one), period in product(enumerate(spans), rsi_periods)
+        for (histogram, one), (rsi, period) in product(histograms.items(), strengths.items())
     )
     inputs = ("rsi", "hist", "delta")
     latest = action_signal(*(F.max_by(name, series.order) for name in inputs))
     return (
-        bars.select(*series.keys, series.order, F.inline(settings))
+        with_variants(bars, series, histograms, strengths)
+        .select(*series.keys, series.order, F.inline(settings))
         .groupBy(*series.keys, "fast_span", "slow_span", "signal_span", "rsi_period")
         .agg(*signal_counts(action_signal(*map(F.col, inputs))), latest.alias("latest_signal"))
     )

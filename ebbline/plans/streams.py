@@ -1,46 +1,48 @@
 """Queries that replay a stored table through an incremental job, and return where it ends up."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ebbline.plans.dataset import SCREEN, Dataset
-from ebbline.sources.schemas import PRICE_PAYLOADS
-from ebbline.sources.tables import read_table
+from ebbline.sources.schemas import PRICE_FEED, PRICE_PAYLOADS
 from ebbline.streaming import feed, payloads
 from ebbline.streaming.landing import Landing, replay
 from ebbline.workspace import scratch_folder
 
 
-def _replayed(table: DataFrame) -> tuple[Landing, str]:
-    """`table` as landed files, and a folder for the job that reads them."""
-    folder = scratch_folder(table.sparkSession, "stream")
-    return replay(table, f"{folder}/landing"), f"{folder}/output"
+def _replayed(spark: SparkSession, path: str, schema: StructType) -> tuple[Landing, str]:
+    """A table as landed files, and a folder for the job that reads them."""
+    folder = scratch_folder(spark, "stream")
+    return replay(spark, path, schema, f"{folder}/landing"), f"{folder}/output"
 
 
 def stream_alert_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts as last published, after all late and corrected bars have come in."""
     data = Dataset(spark, data_dir)
-    landing, output_dir = _replayed(data.feed())
+    landing, output_dir = _replayed(spark, data.feed_path, PRICE_FEED)
     return feed.refresh_alerts(spark, landing, data.listings_path, output_dir, SCREEN)
 
 
 def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's newest MACD, RSI and signal."""
-    return feed.refresh_latest_indicators(spark, *_replayed(Dataset(spark, data_dir).feed()))
+    landing, output_dir = _replayed(spark, Dataset(spark, data_dir).feed_path, PRICE_FEED)
+    return feed.refresh_latest_indicators(spark, landing, output_dir)
 
 
 def stream_industry_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly volume and traded value per industry."""
     data = Dataset(spark, data_dir)
-    landing, output_dir = _replayed(data.feed())
+    landing, output_dir = _replayed(spark, data.feed_path, PRICE_FEED)
     return feed.refresh_industry_weeks(spark, landing, data.listings_path, output_dir, SCREEN)
 
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's health, hour by hour."""
-    return feed.monitor_feed(spark, *_replayed(Dataset(spark, data_dir).feed()))
+    landing, output_dir = _replayed(spark, Dataset(spark, data_dir).feed_path, PRICE_FEED)
+    return feed.monitor_feed(spark, landing, output_dir)
 
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bars according to all vendor responses."""
-    responses = read_table(spark, Dataset(spark, data_dir).payloads_path, PRICE_PAYLOADS)
-    return payloads.ingest_landing_payloads(spark, *_replayed(responses))
+    landing, output_dir = _replayed(spark, Dataset(spark, data_dir).payloads_path, PRICE_PAYLOADS)
+    return payloads.ingest_landing_payloads(spark, landing, output_dir)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ebbline.sources.tables import read_table
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -43,9 +45,16 @@ class Landing:
             query.stop()
 
 
-def replay(table: DataFrame, landing_dir: str, batches: int = 3) -> Landing:
-    """Land a stored table in the new folder `landing_dir`, to be read in about `batches` parts."""
-    rows_per_file = math.ceil(table.count() / batches)
-    table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_dir)
-    files = table.sparkSession.read.schema(table.schema).parquet(landing_dir).inputFiles()
-    return Landing(landing_dir, files_per_batch=math.ceil(len(files) / batches))
+def replay(
+    spark: SparkSession, path: str, schema: StructType, landing_dir: str, batches: int = 3
+) -> Landing:
+    """The stored table at `path` as a landing place that is read in about `batches` parts.
+
+    A table with too few files for that is first cut up into the new folder `landing_dir`.
+    """
+    table = read_table(spark, path, schema)
+    if len(table.inputFiles()) < batches:
+        rows_per_file = math.ceil(table.count() / batches)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(landing_dir)
+        path, table = landing_dir, spark.read.schema(schema).parquet(landing_dir)
+    return Landing(path, files_per_batch=math.ceil(len(table.inputFiles()) / batches))

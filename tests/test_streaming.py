@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.operators import screen
+from ebbline.sources.schemas import PRICE_FEED
 from ebbline.streaming import feed, payloads
-from ebbline.streaming.landing import Landing
+from ebbline.streaming.landing import Landing, replay
 from tests.helpers import AS_OF, FALLING, LEVELLING, SETTINGS, listed, record, records, save
 from tests.odd_market import body_of
 
@@ -38,6 +39,16 @@ def listings(tmp_path):
     return save(tmp_path / "listings", "listings", listed("A", "B", "C"))
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_stored_table_is_replayed_whole_in_three_batches(spark, land, tmp_path, out, files):
+    stored, *_ = [land(records("A", [1.0] * (12 // files))) for _ in range(files)]
+    landing = replay(spark, stored.landing_dir, PRICE_FEED, str(tmp_path / "copy"))
+    sizes = []
+    landing.drain(spark, PRICE_FEED, out, lambda rows, _: sizes.append(rows.count()))
+    assert sizes == [4, 4, 4]
+    assert (tmp_path / "copy").exists() == (files == 1)
+
+
 def test_corrections_create_and_withdraw_alerts_across_a_crash(
     spark, land, listings, out, monkeypatch
 ):
