@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES, FEED_PRECEDENCE, usable_records
 from ebbline.workspace import pin, stage
 
-# A ticker with more rows than this may have a bar whose records are too many for one task.
+# A bar with more records than this is shared out over several tasks.
 MAX_TASK_ROWS = 100_000
 
 _COLUMNS = (*BAR_KEY, *BAR_VALUES, "version", "valid_from", "valid_to")
@@ -18,19 +18,26 @@ def revision_history(feed: DataFrame, max_task_rows: int = MAX_TASK_ROWS) -> Dat
     """One row per `version` of each bar, valid from its fetch until the next version's.
 
     A record starts a version if its values differ from those of the record before it. Unlike the
-    current bar, the versions cannot be found by an aggregate, so a constantly polled ticker takes a
-    path of its own that spreads even a single bar's records over many tasks.
+    current bar, the versions cannot be found by an aggregate, so a constantly polled bar takes a
+    path of its own that spreads its records over many tasks.
     """
-    # Stored as a table, this short list has a known size, by which Spark decides to broadcast it.
-    crowded = stage(feed.groupBy("ticker").count().where(F.col("count") > max_task_rows))
-    records = usable_records(feed)
+    records, key = usable_records(feed), list(BAR_KEY)
+    # Counting by ticker is cheap, and leaves few bars to count.
+    crowded = _keys_with_more(feed, ["ticker"], max_task_rows)
+    if not crowded.isEmpty():
+        crowded = _keys_with_more(records.join(crowded, "ticker", "left_semi"), key, max_task_rows)
     if crowded.isEmpty():
-        return _versions(records, BAR_KEY).select(*_COLUMNS)
-    ordinary = _versions(records.join(crowded, "ticker", "left_anti"), BAR_KEY)
-    sliced = _sliced_versions(records.distinct().join(crowded, "ticker", "left_semi"))
+        return _versions(records, key).select(*_COLUMNS)
+    ordinary = _versions(records.join(crowded, key, "left_anti"), key)
+    sliced = _sliced_versions(records.distinct().join(crowded, key, "left_semi"))
     return ordinary.select(*_COLUMNS).unionByName(sliced.select(*_COLUMNS))
 
 
+def _keys_with_more(frame: DataFrame, keys: list[str], rows: int) -> DataFrame:
+    """The keys of more than `rows` rows, stored so that Spark sees how cheap a broadcast is."""
+    return stage(frame.groupBy(*keys).count().where(F.col("count") > rows).drop("count"))
+
+
 def _versions(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(*FEED_PRECEDENCE)
     values = F.struct(*BAR_VALUES)
