@@ -1,7 +1,7 @@
 """The indicators of only the last bar of a series, given as an array in date order.
 
 `operators.indicators` computes the same for every bar. When one bar is all that counts, a single
-fold over the array costs a fraction of those windows.
+fold over the array costs about half as much as those windows.
 """
 
 from pyspark.sql import Column

@@ -43,11 +43,14 @@ class KeyedTable:
         `matching` holds some of the key columns, and restricts the read before rows are merged.
         Filters on key columns need no such help: Spark pushes them down to the files.
         """
-        batches = self._required_batches()
-        rows = self._rows(batches)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return rows if len(batches) == 1 else newest_per_key(rows, self.keys, self.precedence)
+        oldest, *later = self._required_batches()
+        if not later:
+            return self._rows([oldest], matching)
+        if self.precedence != ("batch",):
+            return self._merged(self._rows([oldest, *later], matching))
+        # Later batches always win, so the full copy needs no shuffle while the changes are few.
+        copy, changes = self._rows([oldest], matching), self._rows(later, matching)
+        return self._merged(changes).unionByName(copy.join(changes, list(self.keys), "left_anti"))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that `batch` brought."""
@@ -66,12 +69,15 @@ class KeyedTable:
         """Store `changes`, which has at most one row per key, as batch number `batch`."""
         rows = changes.withColumn("batch", F.lit(batch).cast("bigint"))
         if self._is_full_copy(batch) and (earlier := self._batches_before(batch)):
-            merged = self._rows(earlier).unionByName(rows)
-            rows = newest_per_key(merged, self.keys, self.precedence).orderBy(*self.keys)
+            rows = self._merged(self._rows(earlier).unionByName(rows)).orderBy(*self.keys)
         rows.write.mode("overwrite").option(_MARK_COMPLETE, "true").parquet(self._folder(batch))
 
-    def _rows(self, batches: list[int]) -> DataFrame:
-        return self.spark.read.parquet(*map(self._folder, batches))
+    def _rows(self, batches: list[int], matching: DataFrame | None = None) -> DataFrame:
+        rows = self.spark.read.parquet(*map(self._folder, batches))
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self.keys, self.precedence)
 
     def _required_batches(self) -> list[int]:
         if batches := self.batches():

@@ -156,7 +156,7 @@ def _research_files():
     return [
         ("LONG.csv", "Day,Volume,Close\n" + "".join(f"{day},5,{close}\n" for day, close in long)),
         ("LEVEL", "Date,Close,Volume\n2025-05-01,1,1\n2025-06-10,1,1"),
-        ("LEVEL.csv", '﻿"Date, UTC",Close,"Volume",Close\r\n"2025-06-30","1.5",7.0,9\r\n'),
+        ("LEVEL.csv", '\ufeff"Date, UTC",Close,"Volume",Close\r\n"2025-06-30","1.5",7.0,9\r\n'),
         ("HALTED.csv", "Date,Close,Volume\n2025-03-03,1,1\n2025-06-29,,1\n"),
         ("twice.csv.csv", 'Date,Note,Close,Volume\n2025-01-02,"a,""b"",c",2e1,"1,200"\n'),
         ("L.csv", "Date,Close,Volume\n2025-01-02,1,1\n\n2025-01-02,null\n2025-01-03,inf,7.5,x\n"),

@@ -1,19 +1,21 @@
 """Readers, writers and the shared folder."""
 
 import os
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbline import workspace
 from ebbline.sources import inputs
 from ebbline.sources.history_csv import read_history_csv, write_history_csv
 from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.schemas import SIGNAL_HISTORY
 from ebbline.sources.tables import SchemaError
-from tests.helpers import AS_OF, record, table_of
+from tests.helpers import AS_OF, assert_same_rows, record, table_of
 
 
 def test_a_table_with_wrong_columns_is_refused_by_name(spark, tmp_path):
@@ -75,6 +77,15 @@ def test_the_history_survives_csv_bit_for_bit_and_is_replaced_whole(spark, defin
     assert read_history_csv(spark, path).collect() == []
 
 
+def test_any_ticker_and_date_survive_csv(spark, tmp_path):
+    tickers = ["A\rB", "A\r\nB", "\n", "\\", '\\"', '"', '""', "#A", "\ufeffA", "null", "\t", ""]
+    rows = [(ticker, day) for ticker in tickers for day in (date(1, 1, 1), date(1582, 10, 10))]
+    schema = to_arrow_schema(SIGNAL_HISTORY)
+    history = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    write_history_csv(spark.createDataFrame(history), str(tmp_path / "history"))
+    assert_same_rows(read_history_csv(spark, str(tmp_path / "history")).toArrow(), history)
+
+
 def test_a_keyed_table_keeps_the_newest_rows_of_complete_batches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "table"), ("key",), full_copy_every=3)
 
