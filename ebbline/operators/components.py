@@ -16,7 +16,7 @@ MAX_TASK_EDGES = 200_000
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """Label each `node` of the edges (`left`, `right`) with some one node of its `component`.
 
-    Nodes are strings. Those that are linked only to themselves get no row.
+    Nodes are strings or integers. Those that are linked only to themselves get no row.
 
     Every pass merges each node into the neighbor with the smallest hash, which shrinks the graph by
     a constant share however long its chains are (Bögeholz, Brand and Todor, "In-database connected
@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
             edges = edges.join(moved, end).drop(end).withColumnRenamed("leader", end)
         edges = _distinct_edges(edges)
 
-    labels = edges.coalesce(1).mapInArrow(_label_edges, "node string, component string")
+    kind = edges.schema["left"].dataType.simpleString()
+    labels = edges.coalesce(1).mapInArrow(_label_edges, f"node {kind}, component {kind}")
     for leaders in reversed(merges):
         followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
         labels = pin(followed.select("node", F.coalesce("component", "leader").alias("component")))
