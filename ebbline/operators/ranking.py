@@ -22,10 +22,10 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) ->
     """
     # A range sort reads its input twice. Behind a shuffle the input is computed only once.
     ranged = frame.hint("rebalance").orderBy(*order)
-    numbered = pin(ranged.withColumn("_id", F.monotonically_increasing_id()))
-    partition = F.shiftright("_id", _ROW_BITS).cast("int")
+    numbered = pin(ranged.withColumn(name, F.monotonically_increasing_id()))
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(numbered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
     start = array_literal(starts, "bigint")[partition]
-    within_partition = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
-    return numbered.withColumn(name, start + within_partition).drop("_id")
+    within_partition = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return numbered.withColumn(name, start + within_partition)
