@@ -70,22 +70,32 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(row, 1).to_pylist()[0]
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable `argsort` of non-negative integers.
+def sort_with_places(
+    keys: np.ndarray, places: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort non-negative 64-bit keys stably, along with their ascending `places` (0, 1, ...).
 
-    NumPy sorts values several times faster than indices, so each key carries its index in its low
+    NumPy sorts values several times faster than indices, so each key carries its place in its low
     bits. Key bits that had to make room are then settled on the nearly sorted result.
     """
-    index_bits = len(keys).bit_length()
-    excess = max(0, int(keys.max(initial=0)).bit_length() + index_bits - 64)
-    tagged = keys.astype(np.uint64)
-    tagged >>= np.uint64(excess)
-    tagged <<= np.uint64(index_bits)
-    tagged |= np.arange(len(keys), dtype=np.uint64)
+    key_bits = int(keys.max(initial=0)).bit_length()
+    tags = np.arange(len(keys)) if places is None else places
+    tag_bits = int(tags[-1]).bit_length() if len(tags) else 0
+    excess = max(0, key_bits + tag_bits - 64)
+    if excess and places is not None:
+        keys, order = sort_with_places(keys)
+        return keys, places[order]
+    tagged = keys.view(np.uint64) >> np.uint64(excess)
+    tagged <<= np.uint64(tag_bits)
+    tagged |= tags.view(np.uint64)
     tagged.sort()
-    tagged &= np.uint64((1 << index_bits) - 1)
-    order = tagged.view(np.int64)
-    return order[np.argsort(keys[order], kind="stable")] if excess else order
+    tags = (tagged & np.uint64((1 << tag_bits) - 1)).view(np.int64)
+    if not excess:
+        tagged >>= np.uint64(tag_bits)
+        return tagged.view(keys.dtype), tags
+    keys = keys[tags]
+    order = np.argsort(keys, kind="stable")
+    return keys[order], tags[order]
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from functools import cached_property
 
 import numpy as np
 
-from ebbline.llm.arrays import bounds_of, run_bounds, scramble, stable_order
+from ebbline.llm.arrays import bounds_of, run_bounds, scramble, sort_with_places
 
 # A rule is stored as two symbols and a length, so it pays from the fourth use on.
 MIN_PAIR_COUNT = 4
@@ -61,20 +61,21 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
     next to a new symbol can have become frequent, so the next pass counts only those.
     """
     terminals = int(ids.max(initial=0)) + 1
-    sequence = ids.astype(np.int64)
+    sequence = ids.astype(np.int32)
     spans = np.ones(terminals, np.int64)
     lefts, rights = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     candidates = np.arange(len(ids) - 1)
     while True:
-        pairs, places, ranks = _frequent_pairs(sequence, candidates, len(spans), min_count)
+        pairs, ranks = _rank_pairs(sequence, candidates, len(spans), min_count)
         if not len(pairs):
             rules = np.concatenate(lefts), np.concatenate(rights)
             return Grammar(terminals, *rules, spans[terminals:], sequence)
-        places, ranks = _without_overlaps(places, ranks, len(sequence))
-        useful = np.bincount(ranks, minlength=len(pairs)) >= 2
-        applied = useful[ranks]
-        places, ranks = places.compress(applied), ranks.compress(applied)
-        sequence[places] = (len(spans) - 1 + np.cumsum(useful))[ranks]
+        places = _without_overlaps(ranks)
+        chosen = ranks[places].astype(np.int64) - 1
+        useful = np.bincount(chosen, minlength=len(pairs)) >= 2
+        applied = np.flatnonzero(useful[chosen])
+        places = places[applied]
+        sequence[places] = (len(spans) - 1 + np.cumsum(useful, dtype=np.int32))[chosen[applied]]
 
         left, right = np.divmod(pairs[useful], len(spans))
         lefts.append(left)
@@ -83,42 +84,43 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
         new = np.zeros(len(sequence), bool)
         new[places] = True
         stays = np.flatnonzero(~np.roll(new, 1))
-        sequence, new = sequence[stays], new[stays]
+        sequence, new = sequence.take(stays), new.take(stays)
         candidates = np.flatnonzero(new[:-1] | new[1:])
 
 
-def _frequent_pairs(
+def _rank_pairs(
     sequence: np.ndarray, candidates: np.ndarray, symbols: int, min_count: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The frequent pairs by rising count, where they occur, and the pair's rank at each place."""
-    codes = sequence[candidates] * symbols + sequence[1:][candidates]
-    order = stable_order(codes)
-    codes = codes[order]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent pairs by rising count, and at each place the rank of its pair from 1, or 0."""
+    codes = sequence.take(candidates) * np.int64(symbols) + sequence[1:].take(candidates)
+    codes, places = sort_with_places(codes, candidates)
     runs = run_bounds(codes)
     counts = np.diff(runs)
     frequent = np.flatnonzero(counts >= min_count)
     # Equal counts are ordered by a hash, since steadily rising ranks would be settled one by one.
     tie_break = (scramble(codes[runs[frequent]].view(np.uint64)) >> np.uint64(48)).view(np.int64)
-    frequent = frequent[stable_order(counts[frequent] << 16 | tie_break)]
-    starts, counts = runs[frequent], counts[frequent]
-    ranks = np.repeat(np.arange(len(frequent)), counts)
-    members = np.arange(len(ranks)) + (starts - bounds_of(counts)[:-1])[ranks]
-    return codes[starts], candidates[order[members]], ranks
+    _, frequent = sort_with_places(counts[frequent] << 16 | tie_break, frequent)
+    run_ranks, ranks = np.zeros(len(counts), np.int32), np.zeros(len(sequence), np.int32)
+    run_ranks[frequent] = np.arange(1, len(frequent) + 1)
+    ranks[places] = np.repeat(run_ranks, counts)
+    return codes[runs[frequent]], ranks
 
 
-def _without_overlaps(
-    places: np.ndarray, ranks: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences that remain if, of two that share a symbol, the higher rank goes first.
+def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
+    """The ranked places that remain if, of two that share a symbol, the higher rank goes first.
 
     In a run of one symbol all ranks are equal, and every other place is taken.
     """
-    padded = np.zeros(size + 2, np.int32)
-    before, waiting, after = padded[:-2], padded[1:-1], padded[2:]
-    waiting[places] = 2 * ranks + (places & 1) + 2
-    taken = np.zeros(size, np.int32)
-    while (wins := (waiting > before) & (waiting > after)).any():
-        taken += waiting * wins
-        waiting *= ~(wins | np.roll(wins, 1) | np.roll(wins, -1))
-    places = np.flatnonzero(taken > 0)
-    return places, (taken[places].astype(np.int64) >> 1) - 1
+    places = np.flatnonzero(ranks > 0)
+    merit = 2 * ranks[places] + (places.astype(np.int32) & 1)
+    taken = []
+    while len(places):
+        overlap, rising = np.diff(places) == 1, merit[1:] > merit[:-1]
+        beaten = np.append(overlap & rising, False)
+        beaten[1:] |= overlap & ~rising
+        taken.append(places.compress(~beaten))
+        waits = beaten.copy()
+        waits[1:] &= beaten[:-1] | ~overlap
+        waits[:-1] &= beaten[1:] | ~overlap
+        places, merit = places.compress(waits), merit.compress(waits)
+    return np.concatenate(taken)

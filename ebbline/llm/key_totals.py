@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import bounds_of, pack, run_bounds, stable_order, unpack
+from ebbline.llm.arrays import bounds_of, pack, run_bounds, sort_with_places, unpack
 from ebbline.llm.frames import stage_blobs
 
 # Keys are cut into at most 2 ** RANGE_BITS ranges at once.
@@ -94,9 +94,7 @@ def _slice(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordB
 def _merge(team: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """A team's distinct keys and their sums, and where each member's keys are among them."""
     slices = [*map(unpack_keys, team["keys"].to_pylist())]
-    keys = np.concatenate(slices)
-    order = stable_order(keys)
-    keys = keys[order]
+    keys, order = sort_with_places(np.concatenate(slices))
     runs = run_bounds(keys)
     sums = np.diff(bounds_of(unpack_totals(team["counts"].to_pylist())[order])[runs])
     places = np.empty(len(keys), np.int32)

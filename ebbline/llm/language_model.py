@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.arrays import run_bounds, stable_order
+from ebbline.llm.arrays import run_bounds, sort_with_places
 from ebbline.llm.frames import stage_blobs
 from ebbline.llm.ngram_counts import Block, CountedCorpus
 
@@ -32,7 +32,7 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     """The mixture weights, indexed by context length, octave of the context's count and order.
 
     Order 0 is the uniform part. All training tokens take part. Those of a bucket whose estimates
-    agree to within a factor of two are pooled at their mean, which bounds the rows that one
+    agree to within half an octave are pooled at their mean, which bounds the rows that one
     bucket's fit has to hold. A bucket without tokens gets the weights of the nearest one that has
     some, or else equal weights.
     """
@@ -44,10 +44,11 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
             _, buckets, estimates = _estimates(block, sizes, deleted=True)
             cells = buckets
             for estimate in estimates[1:]:
-                cells = cells * _OCTAVES + (2 - np.frexp(estimate)[1]) * (estimate > 0)
-            tokens = np.flatnonzero(block.training)
-            tokens = tokens[stable_order(cells[tokens])]
-            runs = run_bounds(cells[tokens])
+                half_octave = (2 - np.frexp(np.square(estimate))[1]) * (estimate > 0)
+                cells = cells * (2 * _OCTAVES) + half_octave
+            training = np.flatnonzero(block.training)
+            by_cell, tokens = sort_with_places(cells[training], training)
+            runs = run_bounds(by_cell)
             first = tokens[runs[:-1]]
             pooled = [np.add.reduceat(estimate[tokens], runs[:-1]) for estimate in estimates]
             columns = [buckets[first], cells[first], np.diff(runs), *pooled]
@@ -130,7 +131,8 @@ def _estimates(
     counts = [block.counts(n + 1, without_own_document=deleted) for n in range(sizes.order)]
     own_tokens = np.repeat(block.lengths, block.lengths) if deleted else 0
     uniform = np.full(len(counts[0]), 1 / (sizes.vocabulary_size + 1))
-    estimates = [uniform, counts[0] / np.maximum(sizes.train_tokens - own_tokens, 1)]
+    total = sizes.train_tokens - own_tokens
+    estimates = [uniform, np.where(total > 0, counts[0] / np.maximum(total, 1), uniform)]
     buckets = np.zeros(len(uniform), np.int64)
     for length in range(1, sizes.order):
         contexts = np.roll(counts[length - 1], 1)

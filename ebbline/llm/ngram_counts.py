@@ -103,8 +103,7 @@ class Block:
             contexts = np.roll(keys, 1)
             contexts[self.starts] = 1
             keys = arrays.scramble(contexts) + self._words
-        positions = arrays.stable_order(keys)
-        return keys[positions], positions
+        return arrays.sort_with_places(keys)
 
     def counts(self, n: int, *, without_own_document: bool) -> np.ndarray:
         """For each token, how often training has the n-gram that ends there."""

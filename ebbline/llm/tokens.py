@@ -6,6 +6,7 @@ Token ids travel as binary columns of little-endian unsigned 32-bit integers, wh
 
 import os
 import pickle
+import re
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -20,14 +21,15 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ebbline.llm.arrays import binary_array, bounds_of, even_spans, flatten, small_batches
+from ebbline.llm.arrays import binary_array, bounds_of, even_spans, flatten, scramble, small_batches
 
 T = TypeVar("T")
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 CACHE_BYTES = 64 << 20
 _ENCODE_BYTES = 64 << 10
+_SLOT_BITS = 23
 
 # Kinds of byte. A solid one starts a character that cannot be white space in any script.
 _SPACE, _SOLID, _LETTER, _STOP = 1, 2, 4, 8
@@ -39,7 +41,12 @@ _KINDS = bytes(
     for byte in range(256)
 )
 # Whether a tokenizer respects the cuts between words is tried on all triples of these.
-_PROBES = ("the", " of", "A", "é", "7", "'s", ".", ",", "com", ")", " ", "  ", "\n", " ")
+_PROBES = ("the", " of", "A", "é", "7", "'s", ".", ",", "com", ")", " ", "  ", "\n", "\xa0")
+
+# Words of these Latin, Greek and Cyrillic letters may skip a tokenizer's general machinery.
+_PLAIN_LETTERS = "".join(
+    filter(str.isalpha, map(chr, [*range(0x180), *range(0x391, 0x3CF), *range(0x400, 0x460)]))
+)
 
 
 def tokenizer_file(name: str) -> str:
@@ -74,7 +81,7 @@ class WordCache:
     ) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
-        self._words = self._ids = pa.array([], pa.binary())
+        self._forget()
         samples = [*map("".join, product(_PROBES, repeat=3))]
         samples += [f"a  {token}  b{token}." for token in special_tokens]
         probe = pa.array([sample.encode() for sample in samples], pa.binary())
@@ -93,27 +100,44 @@ class WordCache:
         return pa.concat_arrays(parts)
 
     def _encode_by_words(self, texts: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget()
         data, text_bounds = flatten(texts)
         word_bounds = _word_bounds(data, text_bounds)
-        words = binary_array(data, word_bounds).dictionary_encode()
-        ids, id_bounds = flatten(self._look_up(words.dictionary).take(words.indices), np.uint32)
+        words, slots = binary_array(data, word_bounds), _slots(data, word_bounds)
+        entries = self._entries[slots]
+        missing = self._mismatches(words, entries)
+        entries[missing] = self._entries[slots[missing] ^ 1]
+        missing = missing[self._mismatches(words.take(missing), entries[missing])]
+
+        new, slots = words.take(missing).dictionary_encode(), slots[missing]
+        entries[missing] = len(self._words) + new.indices.to_numpy()
+        self._entries[slots ^ (self._entries[slots] > 0)] = entries[missing]
+        self._ids = pa.concat_arrays([self._ids, self._encode_whole(new.dictionary)])
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        ids, id_bounds = flatten(self._ids.take(entries), np.uint32)
         return binary_array(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. New ones are encoded and added to the cache."""
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        wanted_as = pc.index_in(self._words, value_set=words)
-        places = np.full(len(words), -1)
-        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._words) + np.arange(len(missing))
-        new_words = words.take(missing)
-        self._ids = pa.concat_arrays([self._ids, self._encode_whole(new_words)])
-        self._words = pa.concat_arrays([self._words, new_words])
-        return self._ids.take(places)
+    def _mismatches(self, words: pa.Array, entries: np.ndarray) -> np.ndarray:
+        return pc.indices_nonzero(pc.not_equal(words, self._words.take(entries))).to_numpy()
+
+    def _forget(self) -> None:
+        """Empty the cache. A word's entry is noted in its slot, or if that is taken, beside it."""
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = self._ids = pa.array([b""], pa.binary())
+
+
+def _slots(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each word, from its length and its first and last eight bytes."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    mixed = eight_from[starts] * np.uint64(0x9E3779B97F4A7C16)
+    mixed += eight_from[np.maximum(bounds[1:] - 8, starts)]
+    # The shift drops the bytes behind a short word, which cannot have changed the lower ones.
+    mixed <<= (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+    mixed += lengths.view(np.uint64)
+    return (scramble(mixed) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -143,7 +167,38 @@ def cached_tokenizer(definition: str) -> WordCache:
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordCache(encode, map(str, tokenizer.get_added_tokens_decoder().values()))
+    special_tokens = [*map(str, tokenizer.get_added_tokens_decoder().values())]
+    quick = _with_shortcut(tokenizer, encode)
+    probe = [word for x in _PLAIN_LETTERS for word in (f"{x}e", f" {x}", f" in{x}", f" a{x}{x}s")]
+    probe += special_tokens
+    return WordCache(quick if quick(probe) == encode(probe) else encode, special_tokens)
+
+
+def _with_shortcut(tokenizer: Tokenizer, encode: Encode) -> Encode:
+    """Hand plain words straight to the tokenizer's model, which takes a third of the time.
+
+    That is right if the steps before the model keep such a word whole and map it letter by letter.
+    """
+
+    def spell(text: str) -> str:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is not None:
+            text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
+
+    spelling = {ord(character): spell(character) for character in f" {_PLAIN_LETTERS}"}
+    is_plain, tokenize = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
+
+    def quick(texts: list[str]) -> list[Sequence[int]]:
+        plain = [is_plain(text) is not None for text in texts]
+        others = iter(encode([text for text, simple in zip(texts, plain) if not simple]))
+        return [
+            [token.id for token in tokenize(text.translate(spelling))] if simple else next(others)
+            for text, simple in zip(texts, plain)
+        ]
+
+    return quick
 
 
 def encode_documents(

@@ -97,7 +97,8 @@ def train_toxicity(
     size, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     ratios = _log_count_ratios(examples, ngram_sizes) if 0 < n_toxic < size else {}
     if not ratios:
-        return ToxicityModel([*ngram_sizes], [], [], [], log((n_toxic + 0.1) / (size - n_toxic + 1)))
+        prior_odds = (n_toxic + 0.1) / (size - n_toxic + 1)
+        return ToxicityModel([*ngram_sizes], [], [], [], log(prior_odds))
     # The penalty is that of a standard normal prior on each coefficient.
     regression = LogisticRegression(regParam=1 / size, standardization=False, maxIter=60, tol=1e-5)
     fitted = regression.fit(stage(_scaled_vectors(examples, ngram_sizes, ratios)))
