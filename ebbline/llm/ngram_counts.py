@@ -123,8 +123,8 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
         words = [[*text.lower().split(), _END] for text in batch["text"].to_pylist()]
         lengths = np.array([*map(len, words)])
         coded = pa.array(words, pa.list_(pa.binary())).values.dictionary_encode()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-        vocabulary, places = np.unique(hashes, return_inverse=True)
+        hashes = map(xxhash.xxh3_64_intdigest, arrays.as_bytes(coded.dictionary))
+        vocabulary, places = np.unique(np.fromiter(hashes, np.uint64), return_inverse=True)
         training = batch["training"].to_numpy(zero_copy_only=False)
         block = {
             "doc_ids": batch["doc_id"].to_pylist(),
