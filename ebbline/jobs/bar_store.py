@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES, changed_bars, current_bars
-from ebbline.operators.payloads import parse_payloads, payload_bars, payload_rejects
+from ebbline.operators.payloads import parse_payloads, payload_bars, payload_rejects, sound_records
 from ebbline.sources.inputs import read_feed, read_payloads
-from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.keyed_table import TICKER_BUCKETS, KeyedTable, bar_table
 from ebbline.sources.tables import write_table
 from ebbline.workspace import stage
 
 
-def open_store(spark: SparkSession, store_dir: str) -> KeyedTable:
-    """The bars stored in `store_dir`."""
-    return KeyedTable(spark, f"{store_dir}/bars", keys=("date", "ticker"))
+def open_store(spark: SparkSession, store_dir: str, buckets: int = TICKER_BUCKETS) -> KeyedTable:
+    """The bars stored in `store_dir`. `buckets` matters only for a store that is still empty."""
+    return bar_table(spark, store_dir, ("batch",), buckets)
 
 
-def create_store(spark: SparkSession, feed_path: str, store_dir: str) -> DataFrame:
+def create_store(
+    spark: SparkSession, feed_path: str, store_dir: str, buckets: int = TICKER_BUCKETS
+) -> DataFrame:
     """Start the store from the feed's current bars, unless it has been started already."""
-    store = open_store(spark, store_dir)
+    store = open_store(spark, store_dir, buckets)
     if not store.batches():
         bars = current_bars(read_feed(spark, feed_path)).drop("record_id")
         store.upsert(bars.withColumn("outcome", F.lit("inserted")), batch=0)
@@ -28,7 +30,7 @@ def create_store(spark: SparkSession, feed_path: str, store_dir: str) -> DataFra
 def merge_payloads(spark: SparkSession, payloads_path: str, store_dir: str) -> DataFrame:
     """Merge responses into the store, and return all its bars with this merge's `outcome`.
 
-    Only the stored days that the responses cover are compared, and only changed bars are written.
+    Only the parts of the store that responses fall in are read, and only changed bars are written.
     What cannot be used goes to `rejects`.
     """
     store = open_store(spark, store_dir)
@@ -36,8 +38,7 @@ def merge_payloads(spark: SparkSession, payloads_path: str, store_dir: str) -> D
     parsed = stage(parse_payloads(read_payloads(spark, payloads_path)))
     write_table(payload_rejects(parsed), f"{store_dir}/rejects/batch={batch}")
 
-    span = parsed.agg(F.min("date").cast("string"), F.max("date").cast("string")).first()
-    covered = F.col("date").between(*(F.lit(day).cast("date") for day in span))
-    store.upsert(changed_bars(store.read().where(covered), payload_bars(parsed)), batch)
+    stored = store.read_parts_of(sound_records(parsed))
+    store.upsert(changed_bars(stored, payload_bars(parsed)), batch)
     outcome = F.when(F.col("batch") == batch, F.col("outcome")).otherwise("kept")
     return store.read().select(*BAR_KEY, *BAR_VALUES, outcome.alias("outcome"))

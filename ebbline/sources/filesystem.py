@@ -3,6 +3,9 @@
 PySpark has no wrapper for these, so this module alone talks to Hadoop's FileSystem class.
 """
 
+from contextlib import closing
+from datetime import datetime, timedelta
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +35,24 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(path)
     system.deleteOnExit(path)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, path = _resolve(spark, location)
+    with closing(system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path)) as stream:
+        stream.write(text.encode())
+
+
+def modified_at(spark: SparkSession, location: str) -> datetime:
+    """When a file was last written, in UTC."""
+    system, path = _resolve(spark, location)
+    age = timedelta(milliseconds=system.getFileStatus(path).getModificationTime())
+    return datetime(1970, 1, 1) + age

@@ -1,102 +1,198 @@
 """Upserts on plain Parquet: each batch of changed rows is a folder, and reads take the newest."""
 
+import json
 import re
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import asdict, dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbline.operators.newest import newest_per_key
 from ebbline.sources import filesystem
+from ebbline.workspace import stage
+
+# Enough for thousands of tickers. Choose about one bucket per gigabyte of a year's rows.
+TICKER_BUCKETS = 4
+# A period is named by this many leading characters of a date.
+YEAR, MONTH = len("YYYY"), len("YYYY-MM")
 
 _BATCH_FOLDER = re.compile(r"batch=(\d+)")
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+@dataclass(frozen=True)
+class _Contents:
+    """The table as of `batch`. `layers` lists, for each part, the batches that hold its rows."""
+
+    batch: int
+    buckets: int
+    schema: dict
+    layers: dict[str, list[int]]
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per `keys`: the one that is greatest in `precedence`.
 
-    A batch counts once Spark has marked its folder complete, and writing a batch again replaces
-    it. A writer that stops therefore never damages stored rows, and one that resumes doubles none.
-    Every `full_copy_every`-th batch holds the whole table, which limits how many folders a read
-    has to merge. Older folders are no longer read and can be expired.
+    The table is cut into parts by the `period` of the key `date_key` and by a hash of the key
+    `bucket_key`. A batch adds a layer to just the parts that it touches, and a read opens just the
+    parts that it asks for. A part that has `max_layers` is merged into one when it is next touched.
+    The first batch fixes the number of `buckets`.
+
+    A batch counts once its folder is marked complete, and writing a batch again replaces it. A
+    writer that stops therefore never damages stored rows, and one that resumes doubles none.
     """
 
     spark: SparkSession
     path: str
     keys: tuple[str, ...]
     precedence: tuple[str, ...] = ("batch",)
-    full_copy_every: int = 32
+    date_key: str | None = None
+    period: int = YEAR
+    bucket_key: str | None = None
+    buckets: int = TICKER_BUCKETS
+    max_layers: int = 16
 
     def batches(self) -> list[int]:
-        """The complete batches that make up the table, oldest first."""
-        return self._batches_before(float("inf"))
+        """The complete batches that make up the table, oldest first. Others can be expired."""
+        if contents := self._contents_before(float("inf")):
+            return sorted({contents.batch}.union(*contents.layers.values()))
+        return []
 
     def last_batch(self) -> int:
         """The newest complete batch."""
-        return self._required_batches()[-1]
+        return self._contents().batch
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, matching: DataFrame | None = None, days: tuple[date, date] | None = None
+    ) -> DataFrame:
         """The current rows, each with the `batch` that wrote it.
 
-        `matching` holds some of the key columns, and restricts the read before rows are merged.
-        Filters on key columns need no such help: Spark pushes them down to the files.
+        `matching` holds the wanted values of `bucket_key`, and `days` the first and last wanted
+        value of `date_key`.
         """
-        oldest, *later = self._required_batches()
-        if not later:
-            return self._rows([oldest], matching)
-        if self.precedence != ("batch",):
-            return self._merged(self._rows([oldest, *later], matching))
-        # Later batches always win, so the full copy needs no shuffle while the changes are few.
-        copy, changes = self._rows([oldest], matching), self._rows(later, matching)
-        return self._merged(changes).unionByName(copy.join(changes, list(self.keys), "left_anti"))
+        contents = self._contents()
+        parts = [*contents.layers]
+        if days is not None:
+            first, last = (day.isoformat()[: self.period] for day in days)
+            parts = [part for part in parts if first <= part[: self.period] <= last]
+        if matching is not None:
+            wanted = _distinct(matching, self._bucket(contents.buckets))
+            parts = [part for part in parts if part.rpartition("_")[2] in wanted]
+        rows = self._current(contents, parts, matching)
+        return rows if days is None else rows.where(F.col(self.date_key).between(*map(str, days)))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that `batch` brought."""
-        return self._rows([batch]).where(F.col("batch") == batch)
+        layers = [(part, batch) for part in self._written_parts(batch)]
+        return self._rows(self._contents(), layers).where(F.col("batch") == batch)
 
     def changed_keys(self, batch: int, *columns: str) -> DataFrame:
         """The distinct values of some key columns among those rows."""
         return self.changes(batch).select(*columns).distinct()
 
-    def read_periods_of(self, batch: int, period: str) -> DataFrame:
-        """The current rows of the calendar periods that `batch` touched. `period` is a date key."""
-        days = [f"DATE '{day}'" for (day,) in self.changed_keys(batch, period).collect()]
-        return self.read().where(f"{period} IN ({', '.join(days) or 'NULL'})")
+    def read_days_of(self, batch: int) -> DataFrame:
+        """The current rows that share their `date_key` with a row of `batch`."""
+        days, day = self.changed_keys(batch, self.date_key), F.col(self.date_key)
+        span = days.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
+        rows = self._current(self._contents(), self._written_parts(batch), days)
+        # Files are sorted, so the span lets Parquet skip most of a part.
+        return rows.where(day.between(*span))
+
+    def read_parts_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the parts in which `rows` would be stored."""
+        contents = self._contents()
+        parts = _distinct(rows, self._part(contents.buckets))
+        return self._current(contents, parts & contents.layers.keys())
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store `changes`, which has at most one row per key, as batch number `batch`."""
         rows = changes.withColumn("batch", F.lit(batch).cast("bigint"))
-        if self._is_full_copy(batch) and (earlier := self._batches_before(batch)):
-            rows = self._merged(self._rows(earlier).unionByName(rows)).orderBy(*self.keys)
-        rows.write.mode("overwrite").option(_MARK_COMPLETE, "true").parquet(self._folder(batch))
+        schema, folder = rows.schema.jsonValue(), self._folder(batch)
+        before = self._contents_before(batch) or _Contents(batch, self.buckets, schema, {})
+        part = self._part(before.buckets)
+        merged = {name for name, own in before.layers.items() if len(own) >= self.max_layers}
+        if merged:
+            rows = stage(rows)
+            merged &= _distinct(rows, part)
+            stored = self._rows(before, [(name, n) for name in merged for n in before.layers[name]])
+            rewritten = self._newest(stored.unionByName(rows.where(part.isin([*merged]))))
+            rows = rows.where(~part.isin([*merged])).unionByName(rewritten)
+        placed = rows.withColumn("part", part).hint("rebalance", F.col("part"))
+        writer = placed.sortWithinPartitions("part", *self.keys).write.partitionBy("part")
+        writer.mode("overwrite").option(_MARK_COMPLETE, "false").parquet(folder)
+
+        layers = {name: own for name, own in before.layers.items() if name not in merged}
+        layers |= {name: [*layers.get(name, ()), batch] for name in self._written_parts(batch)}
+        contents = json.dumps(asdict(_Contents(batch, before.buckets, schema, layers)))
+        filesystem.write_text(self.spark, f"{folder}/_contents.json", contents)
+        filesystem.write_text(self.spark, f"{folder}/_SUCCESS", "")
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_key or F.lit(0)), F.lit(buckets)).cast("string")
+
+    def _part(self, buckets: int) -> Column:
+        day = F.col(self.date_key).cast("string") if self.date_key else F.lit("all")
+        return F.concat_ws("_", F.substring(day, 1, self.period), self._bucket(buckets))
+
+    def _current(
+        self, contents: _Contents, parts: Collection[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        def rows_of(layers: list[tuple[str, int]]) -> DataFrame:
+            rows = self._rows(contents, layers)
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
+        oldest = [(part, contents.layers[part][0]) for part in parts]
+        later = [(part, batch) for part in parts for batch in contents.layers[part][1:]]
+        if not later:
+            return rows_of(oldest)
+        if self.precedence != ("batch",):
+            return self._newest(rows_of(oldest + later))
+        # Later batches always win, so the oldest layers need no shuffle while the changes are few.
+        unchanged = rows_of(oldest).join(rows_of(later), list(self.keys), "left_anti")
+        return self._newest(rows_of(later)).unionByName(unchanged)
 
-    def _rows(self, batches: list[int], matching: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.parquet(*map(self._folder, batches))
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+    def _rows(self, contents: _Contents, layers: Iterable[tuple[str, int]]) -> DataFrame:
+        folders = [f"{self._folder(batch)}/part={part}" for part, batch in layers]
+        return self.spark.read.schema(StructType.fromJson(contents.schema)).parquet(*folders)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, self.precedence)
 
-    def _required_batches(self) -> list[int]:
-        if batches := self.batches():
-            return batches
+    def _written_parts(self, batch: int) -> list[str]:
+        names = filesystem.child_names(self.spark, self._folder(batch))
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
+    def _contents(self) -> _Contents:
+        if contents := self._contents_before(float("inf")):
+            return contents
         raise FileNotFoundError(f"nothing has been stored in {self.path} yet")
 
-    def _batches_before(self, limit: float) -> list[int]:
+    def _contents_before(self, limit: float) -> _Contents | None:
         names = filesystem.child_names(self.spark, self.path)
         numbers = [int(match[1]) for match in map(_BATCH_FOLDER.fullmatch, names) if match]
-        batches = []
         for batch in sorted(numbers, reverse=True):
-            if batch < limit and filesystem.exists(self.spark, f"{self._folder(batch)}/_SUCCESS"):
-                batches.insert(0, batch)
-                if self._is_full_copy(batch):
-                    break
-        return batches
-
-    def _is_full_copy(self, batch: int) -> bool:
-        return batch % self.full_copy_every == 0
+            folder = self._folder(batch)
+            if batch < limit and filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+                text = filesystem.read_text(self.spark, f"{folder}/_contents.json")
+                return _Contents(**json.loads(text))
+        return None
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
+
+
+def bar_table(
+    spark: SparkSession, folder: str, precedence: tuple[str, ...], buckets: int = TICKER_BUCKETS
+) -> KeyedTable:
+    """The table `bars` of a job's folder: a row per ticker and date, cut by year and ticker."""
+    layout = {"date_key": "date", "bucket_key": "ticker", "buckets": buckets}
+    return KeyedTable(spark, f"{folder}/bars", ("ticker", "date"), precedence, **layout)
+
+
+def _distinct(rows: DataFrame, name: Column) -> set[str]:
+    """Names of parts or buckets. There are no more of them than the table has folders."""
+    return {value for (value,) in rows.select(name).distinct().collect()}

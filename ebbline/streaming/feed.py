@@ -1,23 +1,24 @@
 """Incremental jobs on the vendor's price records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators import market, quality, running, screen
-from ebbline.operators.bars import BAR_KEY, FEED_PRECEDENCE, current_bars, rejected_records
+from ebbline.operators.bars import FEED_PRECEDENCE, current_bars, rejected_records
 from ebbline.operators.universe import only_eligible, with_industry
 from ebbline.settings import ScreenSettings
 from ebbline.sources.inputs import read_listings
-from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.keyed_table import MONTH, TICKER_BUCKETS, KeyedTable, bar_table
 from ebbline.sources.schemas import PRICE_FEED
 from ebbline.sources.tables import write_table
 from ebbline.streaming.landing import Landing
 from ebbline.workspace import stage
 
 
-def _bar_table(spark: SparkSession, output_dir: str, keys: tuple[str, ...]) -> KeyedTable:
-    """The bars received so far. The order of `keys` says by what they are mostly looked up."""
-    return KeyedTable(spark, f"{output_dir}/bars", keys, FEED_PRECEDENCE)
+def _ticker_table(spark: SparkSession, path: str, buckets: int) -> KeyedTable:
+    return KeyedTable(spark, path, ("ticker",), bucket_key="ticker", buckets=buckets)
 
 
 def refresh_alerts(
@@ -26,6 +27,7 @@ def refresh_alerts(
     listings_path: str,
     output_dir: str,
     settings: ScreenSettings,
+    buckets: int = TICKER_BUCKETS,
 ) -> DataFrame:
     """Take in new records, and after each batch replace the published `alerts`.
 
@@ -34,16 +36,17 @@ def refresh_alerts(
     Records with bad dates go to `rejected_records`.
     """
     listings = read_listings(spark, listings_path)
-    bars = _bar_table(spark, output_dir, ("date", "ticker"))
+    bars = bar_table(spark, output_dir, FEED_PRECEDENCE, buckets)
     lookback = f"{settings.first_day}_{settings.as_of}"
-    readings = KeyedTable(spark, f"{output_dir}/readings/{lookback}", ("ticker",))
+    readings = _ticker_table(spark, f"{output_dir}/readings/{lookback}", buckets)
     publications = []
 
     def publish(batch: int) -> None:
         known = readings.batches()
         if batch not in known:
             touched = bars.changed_keys(batch, "ticker") if batch - 1 in known else None
-            readings.upsert(screen.latest_readings(bars.read(touched), settings), batch)
+            recent = bars.read(touched, settings.lookback)
+            readings.upsert(screen.latest_readings(recent, settings), batch)
         alerting = readings.read().where(screen.is_alert(settings))
         alerts = screen.alert_table(only_eligible(alerting, listings, settings), listings)
         publications.append(write_table(alerts, f"{output_dir}/alerts"))
@@ -59,14 +62,16 @@ def refresh_alerts(
     return publications[-1]
 
 
-def refresh_latest_indicators(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
+def refresh_latest_indicators(
+    spark: SparkSession, landing: Landing, output_dir: str, buckets: int = TICKER_BUCKETS
+) -> DataFrame:
     """Take in new records, and after each batch publish the `latest_indicators` they change.
 
     A ticker whose new bars all follow its published one goes on from there. Only a ticker with a
     late, repeated or corrected bar is computed again from its stored history.
     """
-    bars = _bar_table(spark, output_dir, BAR_KEY)
-    latest = KeyedTable(spark, f"{output_dir}/latest_indicators", ("ticker",))
+    bars = bar_table(spark, output_dir, FEED_PRECEDENCE, buckets)
+    latest = _ticker_table(spark, f"{output_dir}/latest_indicators", buckets)
 
     def handle(feed: DataFrame, batch: int) -> None:
         published = latest.batches()
@@ -75,7 +80,7 @@ def refresh_latest_indicators(spark: SparkSession, landing: Landing, output_dir:
         bars.upsert(current_bars(feed, ["close"]), batch)
         pending, previous = bars.changes(batch), None
         if published:
-            previous = latest.read()
+            previous = latest.read_parts_of(pending)
             void = stage(running.overtaken(previous, pending))
             previous = previous.join(void, "ticker", "left_anti")
             pending = pending.join(void, "ticker", "left_anti").unionByName(bars.read(void))
@@ -97,13 +102,14 @@ def refresh_industry_weeks(
     A week is summed again from its current bars, so a correction replaces the earlier contribution.
     """
     listings = read_listings(spark, listings_path)
-    bars = _bar_table(spark, output_dir, ("week_start", "date", "ticker"))
-    weeks = KeyedTable(spark, f"{output_dir}/industry_weeks", ("week_start", "industry"))
+    by_week = partial(KeyedTable, spark, date_key="week_start")
+    bars = by_week(f"{output_dir}/bars", ("week_start", "date", "ticker"), FEED_PRECEDENCE)
+    weeks = by_week(f"{output_dir}/industry_weeks", ("week_start", "industry"))
 
     def handle(feed: DataFrame, batch: int) -> None:
         arrived = current_bars(feed, screen.SCREEN_VALUES)
         bars.upsert(arrived.withColumn("week_start", F.trunc("date", "week")), batch)
-        touched = with_industry(bars.read_periods_of(batch, "week_start"), listings, settings)
+        touched = with_industry(bars.read_days_of(batch), listings, settings)
         weeks.upsert(market.industry_weeks(touched), batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
@@ -113,12 +119,13 @@ def refresh_industry_weeks(
 def monitor_feed(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
     """Take in new records, and after each batch update `feed_health` for their days of fetching."""
     hour = ("fetch_date", "fetch_hour")
-    deliveries = KeyedTable(spark, f"{output_dir}/deliveries", (*hour, "record_id"))
-    health = KeyedTable(spark, f"{output_dir}/feed_health", hour)
+    by_day = partial(KeyedTable, spark, date_key="fetch_date", period=MONTH)
+    deliveries = by_day(f"{output_dir}/deliveries", (*hour, "record_id"))
+    health = by_day(f"{output_dir}/feed_health", hour)
 
     def handle(feed: DataFrame, batch: int) -> None:
         deliveries.upsert(quality.delivery_facts(feed), batch)
-        health.upsert(quality.hourly_health(deliveries.read_periods_of(batch, "fetch_date")), batch)
+        health.upsert(quality.hourly_health(deliveries.read_days_of(batch)), batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
     return health.read().drop("batch")

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import payloads
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES
-from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.keyed_table import TICKER_BUCKETS, bar_table
 from ebbline.sources.schemas import PRICE_PAYLOADS
 from ebbline.sources.tables import spread, write_table
 from ebbline.streaming.landing import Landing
 from ebbline.workspace import stage
 
 
-def ingest_landing_payloads(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
+def ingest_landing_payloads(
+    spark: SparkSession, landing: Landing, output_dir: str, buckets: int = TICKER_BUCKETS
+) -> DataFrame:
     """Parse new responses into the table of `bars`; what cannot be used goes to `rejects`.
 
     The newest fetch of a bar stands whenever it arrives, and no response ever deletes one.
     """
-    bars = KeyedTable(spark, f"{output_dir}/bars", BAR_KEY, payloads.RECORD_PRECEDENCE)
+    bars = bar_table(spark, output_dir, payloads.RECORD_PRECEDENCE, buckets)
 
     def handle(responses: DataFrame, batch: int) -> None:
         parsed = stage(payloads.parse_payloads(spread(responses, "payload_id")))

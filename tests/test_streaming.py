@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.operators import screen
+from ebbline.sources.keyed_table import KeyedTable
 from ebbline.sources.schemas import PRICE_FEED
 from ebbline.streaming import feed, payloads
 from ebbline.streaming.landing import Landing, replay
@@ -39,6 +40,25 @@ def listings(tmp_path):
     return save(tmp_path / "listings", "listings", listed("A", "B", "C"))
 
 
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Run a job until it has stored the first table of a batch, stop it there, and run it again."""
+    upsert = KeyedTable.upsert
+
+    def upsert_and_crash(*arguments):
+        upsert(*arguments)
+        raise OSError("a made-up failure")
+
+    def run(job, *arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(KeyedTable, "upsert", upsert_and_crash)
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                job(*arguments)
+        return job(*arguments)
+
+    return run
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_a_stored_table_is_replayed_whole_in_three_batches(spark, land, tmp_path, out, files):
     stored, *_ = [land(records("A", [1.0] * (12 // files))) for _ in range(files)]
@@ -74,40 +94,41 @@ def test_corrections_create_and_withdraw_alerts_across_a_crash(
     assert refresh(landing, replace(SETTINGS, as_of=date(2025, 6, 29))) == ["A", "C", "B"]
 
 
-def test_bars_count_in_date_order_however_they_arrive(spark, land, out):
+def test_bars_count_in_date_order_however_they_arrive(spark, land, out, stop_once):
     closes = [None, *FALLING[:8], None, *FALLING]
     at_once, in_order, late = (records(ticker, closes) for ticker in "ABC")
     feed.refresh_latest_indicators(spark, land(at_once + in_order[:33] + late[20:]), out)
-    latest = feed.refresh_latest_indicators(spark, land(in_order[33:] + late[:21]), out).collect()
+    landing = land(in_order[33:] + late[:21])
+    latest = stop_once(feed.refresh_latest_indicators, spark, landing, out).collect()
     assert len(latest) == 3 and len({row[1:] for row in latest}) == 1
     assert (latest[0].bars, latest[0].action_signal) == (len(closes), "Buy")
     republished = spark.read.parquet(f"{out}/latest_indicators/batch=1")
     assert sorted(row.ticker for row in republished.collect()) == ["B", "C"]
 
 
-def test_a_correction_replaces_its_contribution_to_the_week(spark, land, listings, out):
+def test_a_correction_replaces_its_contribution_to_the_week(spark, land, listings, out, stop_once):
     landing = land(records("A", [1.0] * 3, volume=10))
     feed.refresh_industry_weeks(spark, landing, listings, out, SETTINGS)
     landing = land([record("A", date(2025, 6, 29), 2.0, volume=50, fetched_at=LATER)])
-    weeks = feed.refresh_industry_weeks(spark, landing, listings, out, SETTINGS)
+    weeks = stop_once(feed.refresh_industry_weeks, spark, landing, listings, out, SETTINGS)
     assert sorted(map(tuple, weeks.collect())) == [
         ("Banks", date(2025, 6, 23), 2, 1, 60, 110.0),
         ("Banks", date(2025, 6, 30), 1, 1, 10, 10.0),
     ]
 
 
-def test_a_record_that_lands_again_is_counted_once(spark, land, out):
+def test_a_record_that_lands_again_is_counted_once(spark, land, out, stop_once):
     late, blank = (record("A", AS_OF, close, fetched_at=LATER) for close in (1.0, None))
     feed.monitor_feed(spark, land([late, late]), out)
-    (hour,) = feed.monitor_feed(spark, land([late, blank]), out).collect()
+    (hour,) = stop_once(feed.monitor_feed, spark, land([late, blank]), out).collect()
     assert tuple(hour) == (LATER.date(), 12, 2, 0, 1, 2, 9)
 
 
-def test_an_older_or_failed_response_replaces_nothing(spark, land, out):
+def test_an_older_or_failed_response_replaces_nothing(spark, land, out, stop_once):
     first = [(1, "A", LATER, body_of([1.0, "n/a"]))]
     second = [(2, "A", EARLIER, body_of([7.0, 8.0])), (3, "A", LATER, None)]
     payloads.ingest_landing_payloads(spark, land(first, "price_payloads"), out)
-    bars = payloads.ingest_landing_payloads(spark, land(second, "price_payloads"), out)
+    bars = stop_once(payloads.ingest_landing_payloads, spark, land(second, "price_payloads"), out)
     assert [(row.close, row.payload_id) for row in sorted(bars.collect())] == [(1, 1), (8, 2)]
     rejects = spark.read.parquet(f"{out}/rejects").select("payload_id", "reason").collect()
     assert sorted(map(tuple, rejects)) == [(1, "bad_number"), (3, "bad_payload")]
