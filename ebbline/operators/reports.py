@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ebbline.functions import labels
 from ebbline.functions.grids import rows_literal
 from ebbline.functions.signals import signal_counts
-from ebbline.operators.ranking import with_position
 from ebbline.operators.series import BY_TICKER
 from ebbline.settings import DigestSettings
 
 # The pages of a chart report, in order, with the history columns that each one shows.
 PANELS = {"rsi": ("close", "rsi"), "macd": ("close", "macd", "signal_line")}
 BARS_PER_TICK = 20
+# Spark holds a row in one array of under 2 GiB, and needs some of that for its bookkeeping.
+MAX_DIGEST_BYTES = 1_700_000_000
 
 # The headings of the digest's table, in order, with the alert columns under them.
 DIGEST_COLUMNS = {
@@ -61,24 +62,24 @@ def _html_row(alerts: DataFrame) -> Column:
 def digest(alerts: DataFrame, run_date: date, settings: DigestSettings) -> DataFrame:
     """The day's message, with its table of alerts and the names of their reports.
 
-    There is one row even without alerts, and there are more only if one cannot hold them all.
+    There is exactly one row, also without alerts. A row cannot exceed `MAX_DIGEST_BYTES`, so more
+    alerts than that are refused with a `ValueError` before they are gathered.
     """
     day = F.lit(run_date)
     rows = alerts.select(
-        F.floor((F.col("alert_no") - 1) / settings.alerts_per_message).alias("part"),
         F.struct("alert_no", _html_row(alerts).alias("html")).alias("row"),
         labels.report_name(F.col("ticker"), day).alias("report_name"),
     )
-    first_part = alerts.sparkSession.range(1).toDF("part")
+    (size,) = rows.agg(F.sum(F.octet_length("row.html") + F.octet_length("report_name"))).first()
+    if size and size > MAX_DIGEST_BYTES:
+        raise ValueError(f"the alerts of {run_date} take {size} bytes, too many for one message")
     headings = "".join(f"<th>{heading}</th>" for heading in DIGEST_COLUMNS)
     page = f"<table>\n<thead>\n<tr>{headings}</tr>\n</thead>\n<tbody>\n%s</tbody>\n</table>"
     return (
-        rows.unionByName(first_part, allowMissingColumns=True)
-        .groupBy("part")
-        .agg(F.collect_list("row").alias("rows"), F.collect_set("report_name").alias("reports"))
+        rows.agg(F.collect_list("row").alias("rows"), F.collect_set("report_name").alias("reports"))
         .select(
             day.alias("run_date"),
-            labels.subject_line(day, settings, F.col("part")).alias("subject"),
+            labels.subject_line(day, settings).alias("subject"),
             F.size("rows").cast("bigint").alias("alert_count"),
             F.sort_array("reports").alias("report_names"),
             labels.is_due(day, settings).alias("is_due"),
@@ -88,23 +89,18 @@ def digest(alerts: DataFrame, run_date: date, settings: DigestSettings) -> DataF
 
 
 def digest_schedule(alerts: DataFrame, runs: DataFrame, settings: DigestSettings) -> DataFrame:
-    """For each message of `runs`: whether it goes out, under what subject and with what reports."""
+    """For each run: whether its digest goes out, under what subject and with what reports."""
     run_date = F.col("run_date")
-    placed = with_position(alerts, ["run_id", "ticker"], "position")
-    starts = placed.groupBy("run_id").agg(F.min("position").alias("start"))
-    part = F.floor((F.col("position") - F.col("start")) / settings.alerts_per_message)
     reports = F.sort_array(F.collect_list(labels.report_name(F.col("ticker"), run_date)))
-    contents = (
-        placed.join(starts, "run_id")
-        .groupBy("run_id", part.alias("part"))
-        .agg(*signal_counts(F.col("action_signal")), reports.alias("report_names"))
+    contents = alerts.groupBy("run_id").agg(
+        *signal_counts(F.col("action_signal")), reports.alias("report_names")
     )
     return runs.join(contents, "run_id", "left").select(
         "run_date",
         "run_id",
         F.weekday(run_date).alias("weekday"),
         labels.is_due(run_date, settings).alias("is_due"),
-        labels.subject_line(run_date, settings, F.col("part")).alias("subject"),
+        labels.subject_line(run_date, settings).alias("subject"),
         F.coalesce("buys", F.lit(0)).alias("buys"),
         F.coalesce("sells", F.lit(0)).alias("sells"),
         F.coalesce("report_names", F.array()).alias("report_names"),

@@ -36,22 +36,20 @@ class ScreenSettings:
         """The oldest day of the lookback. Both this day and `as_of` are included."""
         return self.as_of - timedelta(days=self.lookback_days)
 
+    @property
+    def lookback(self) -> tuple[date, date]:
+        """The first and the last day of the lookback."""
+        return self.first_day, self.as_of
+
 
 @dataclass(frozen=True)
 class DigestSettings:
-    """How a digest is titled, and the weekdays (Monday is 0) on which none goes out.
-
-    A day with more than `alerts_per_message` alerts continues in further messages. The standard
-    value is about what one row of a table can hold.
-    """
+    """How a digest is titled, and the weekdays (Monday is 0) on which none goes out."""
 
     subject_prefix: str = "Momentum Alert, "
     skip_weekdays: tuple[int, ...] = ()
-    alerts_per_message: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if self.alerts_per_message < 1:
-            raise ValueError(f"a message must hold an alert, got {self.alerts_per_message}")
         if not set(self.skip_weekdays) <= set(range(7)):
             raise ValueError(f"weekdays run from 0 to 6, got {self.skip_weekdays}")
 
