@@ -22,16 +22,16 @@ def denoised(value: Column) -> Column:
     return F.when(F.abs(value) <= TOLERANCE, 0.0).otherwise(value)
 
 
-def tie_key(value: Column) -> Column:
-    """A sort key in units of the tolerance, under which values that differ by noise tie."""
-    return F.rint(value / TOLERANCE)
-
-
 def widened(count: Column) -> Column:
     """A 64-bit integer as a decimal, so that sums of it are exact and cannot overflow."""
     return count.cast("decimal(20,0)")
 
 
+def exact_sum(count: str) -> Column:
+    """Aggregate: the sum of 64-bit integers in any order; null only if the total doesn't fit."""
+    return F.sum(widened(F.col(count))).try_cast("bigint")
+
+
 def truncated_mean(total: Column, count: Column) -> Column:
     """`total / count` truncated towards zero, exactly; null when the count is 0."""
     return F.when(count > 0, F.call_function("div", total, count))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import rows_literal
+from ebbline.functions.numeric import exact_sum
 from ebbline.functions.parsing import checked_day, finite, leading_day
 from ebbline.operators.newest import newest_per_key
 
@@ -65,16 +66,17 @@ def delay_days() -> Column:
 
 def resample(bars: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
     """Roll daily bars up to each of `frequencies`. Weeks start on Monday; nulls are ignored."""
-    if unknown := set(frequencies) - set(FREQUENCIES):
-        raise ValueError(f"frequencies must be among {FREQUENCIES}, got {sorted(unknown)}")
+    starts = {"day": F.col("date")} | {unit: F.trunc("date", unit) for unit in FREQUENCIES}
+    if not frequencies or not set(frequencies) <= set(starts):
+        raise ValueError(f"frequencies must be among {[*starts]}, got {[*frequencies]}")
     periods = rows_literal(
-        {"frequency": unit, "period_start": F.trunc("date", unit)} for unit in frequencies
+        {"frequency": unit, "period_start": starts[unit]} for unit in dict.fromkeys(frequencies)
     )
     rules = {
         "high": F.max("high"),
         "low": F.min("low"),
         "close": F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))),
-        "volume": F.try_sum("volume"),
+        "volume": exact_sum("volume"),
     }
     # A period's days lie in different tasks, so bars are gathered before they are multiplied.
     return (

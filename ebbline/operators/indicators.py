@@ -13,6 +13,8 @@ from ebbline.operators.smoothing import rolling_mean, with_decaying_means, with_
 from ebbline.settings import RSI_PERIOD, MacdSpans
 
 CHAIKIN_SHORT, CHAIKIN_LONG = 3, 10
+# Rounding can move a mean by this share of its size, so a smaller gap between two has no sign.
+_MEAN_PRECISION = 1e-14
 
 
 def with_macd(
@@ -155,4 +157,6 @@ def _with_oscillator(
 ) -> DataFrame:
     decays = {"_short": short_decay, "_long": long_decay}
     means = with_ewma(frame, value, decays, series, nulls_age=True)
-    return means.withColumn("ch_osc", F.col("_short") - F.col("_long")).drop(*decays)
+    gap = F.col("_short") - F.col("_long")
+    oscillator = F.when(F.abs(gap) < _MEAN_PRECISION * F.abs("_long"), 0.0).otherwise(gap)
+    return means.withColumn("ch_osc", oscillator).drop(*decays)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import rows_literal
-from ebbline.functions.numeric import is_over
+from ebbline.functions.numeric import exact_sum, is_over
 from ebbline.functions.signals import NO_SIGNAL, is_oversold, signal_counts
 from ebbline.operators.medians import with_median_input
 from ebbline.operators.series import BY_TICKER
@@ -43,7 +43,7 @@ def industry_weeks(bars: DataFrame) -> DataFrame:
     return bars.groupBy("industry", F.trunc("date", "week").alias("week_start")).agg(
         F.count("*").alias("bars"),
         F.count_distinct("ticker").alias("tickers"),
-        F.try_sum("volume").alias("volume"),
+        exact_sum("volume").alias("volume"),
         F.sum(F.col("close") * F.col("volume")).alias("traded_value"),
     )
 

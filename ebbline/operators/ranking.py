@@ -1,12 +1,13 @@
 """Numbering all rows of a table without moving them into one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal
+from ebbline.functions.numeric import TOLERANCE
 from ebbline.workspace import pin
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits, and holds
@@ -20,12 +21,77 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) ->
     A range sort numbers the rows within each partition, and only the partitions' sizes are
     collected. The checkpoint keeps those numbers valid if an executor is lost in between.
     """
+    numbered = _range_sorted(frame, order, name)
+    return _counted_through(numbered, name, dict(numbered.groupBy(_range(name)).count().collect()))
+
+
+def with_tied_position(
+    frame: DataFrame, order: Sequence[str], inexact: Sequence[str], name: str
+) -> DataFrame:
+    """Like `with_position`, but in the `inexact` columns of `order` near values tie.
+
+    Among rows that tie in all earlier columns, a new tie group starts only where the gap to the
+    next smaller value exceeds the tolerance. If a sort shows unequal values in one group, they are
+    all set to the group's smallest and sorted again. That happens at most once per column.
+    """
+    keys = {column: f"_tied_{column}" for column in inexact}
+    order = [keys.get(column, column) for column in order]
+    ties = {key: _tie_state(order[: order.index(key)], key, name) for key in keys.values()}
+    frame = frame.withColumns({key: F.col(column) for column, key in keys.items()})
+    ends = [
+        F.struct(F.min_by(key, name), F.max_by(key, name), F.bool_or(f"{key}.blurred")).alias(key)
+        for key in ties
+    ]
+    while True:
+        frame = _range_sorted(frame, order, name).withColumn("_range", _range(name))
+        states = frame.withColumns(ties).groupBy("_range")
+        ranges = sorted(states.agg(F.count("*"), *ends).collect())
+        for key, state in ties.items():
+            if openings := _opening_values({row[0]: row[key] for row in ranges}):
+                opening = array_literal(openings, "double")[F.col("_range")]
+                frame = frame.withColumn(key, F.coalesce(state["smallest"], opening))
+                break
+        else:
+            sizes = {row[0]: row[1] for row in ranges}
+            return _counted_through(frame, name, sizes).drop("_range", *ties)
+
+
+def _range_sorted(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     # A range sort reads its input twice. Behind a shuffle the input is computed only once.
     ranged = frame.hint("rebalance").orderBy(*order)
-    numbered = pin(ranged.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(numbered.groupBy(partition).count().collect())
+    return pin(ranged.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _range(name: str) -> Column:
+    return F.shiftright(name, _ROW_BITS).cast("int")
+
+
+def _counted_through(numbered: DataFrame, name: str, sizes: Mapping[int, int]) -> DataFrame:
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = array_literal(starts, "bigint")[partition]
-    within_partition = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
-    return numbered.withColumn(name, start + within_partition)
+    within_range = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    return numbered.withColumn(name, array_literal(starts, "bigint")[_range(name)] + within_range)
+
+
+def _tie_state(earlier: Sequence[str], key: str, name: str) -> Column:
+    """A row's place in its tie group. `smallest` is null in the group that opens its range."""
+    in_range = Window.partitionBy("_range").orderBy(name)
+    prefix, value = F.struct(F.lit(0), *earlier), F.col(key)
+    gap = value - F.lag(value).over(in_range)
+    starts = (prefix != F.lag(prefix).over(in_range)) | (gap > TOLERANCE)
+    return F.struct(
+        prefix.alias("prefix"),
+        value.alias("value"),
+        F.last(F.when(starts, value), ignorenulls=True).over(in_range).alias("smallest"),
+        (~starts & (gap > 0)).alias("blurred"),
+    )
+
+
+def _opening_values(ends: Mapping[int, Row]) -> list[float | None]:
+    """The smallest value of the tie group that opens each range; nothing if all ties are exact."""
+    openings, any_blurred, before, smallest = {}, False, None, None
+    for index, (first, last, blurred) in ends.items():
+        joins = before and before.prefix == first.prefix and first.value - before.value <= TOLERANCE
+        openings[index] = smallest if joins else first.value
+        any_blurred = any_blurred or blurred or (joins and first.value > before.value)
+        before, smallest = last, openings[index] if last.smallest is None else last.smallest
+    return [*map(openings.get, range(max(openings) + 1))] if any_blurred else []

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import is_over, is_under, tie_key
+from ebbline.functions.numeric import is_under
 from ebbline.functions.readings import (
     computed_once,
     empty_macd_state,
@@ -17,7 +17,7 @@ from ebbline.functions.readings import (
 from ebbline.functions.signals import BUY, NO_SIGNAL, action_signal
 from ebbline.operators.bars import BAR_VALUES, current_bars, feed_between
 from ebbline.operators.indicators import with_chaikin
-from ebbline.operators.ranking import with_position
+from ebbline.operators.ranking import with_tied_position
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.universe import eligible_tickers, only_eligible, with_company, with_industry
 from ebbline.settings import ScreenSettings
@@ -25,6 +25,8 @@ from ebbline.settings import ScreenSettings
 SCREEN_VALUES = ("close", "volume")
 # What an alert reports about its bar.
 READINGS = ("date", "close", "rsi", "macd_hist", "mean_volume", "action_signal")
+# Stocks are ranked by these readings, lowest first. Values within the tolerance tie.
+WEAKNESS = ("rsi", "macd_hist")
 
 
 def lookback_series(settings: ScreenSettings) -> Series:
@@ -69,11 +71,6 @@ def is_alert(settings: ScreenSettings) -> Column:
     return tests["rsi"] & tests["price"] & tests["volume"] & tests["no_signal"]
 
 
-def weakest_first() -> list[Column]:
-    """The order of alerts: ascending RSI, then histogram, then ticker."""
-    return [tie_key(F.col("rsi")), tie_key(F.col("macd_hist")), F.col("ticker")]
-
-
 def with_final_readings(lookbacks: DataFrame) -> DataFrame:
     """Add the `READINGS` of the last of each row's `bars`, which are one lookback in date order."""
     closes = F.col("bars.close")
@@ -126,7 +123,8 @@ def alerted_bars(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
 def alert_table(alerting: DataFrame, listings: DataFrame) -> DataFrame:
     """The published form of alerting bars: with company details, numbered from the weakest."""
     described = with_company(alerting.select("ticker", *READINGS), listings)
-    numbered = with_position(described, [*weakest_first(), "listing_id"], "alert_no")
+    order = [*WEAKNESS, "ticker", "listing_id"]
+    numbered = with_tied_position(described, order, WEAKNESS, "alert_no")
     return numbered.select("alert_no", "ticker", "company_name", "industry", *READINGS)
 
 
@@ -160,7 +158,7 @@ def confirmed_alerts(bars: DataFrame, settings: ScreenSettings) -> DataFrame:
     series = lookback_series(settings)
     flows = with_chaikin(alerted_bars(bars, settings), series)
     is_buy, oscillator = F.col("alert.action_signal") == BUY, F.col("ch_osc")
-    agrees = F.when(is_buy, is_over(oscillator, 0)).otherwise(is_under(oscillator, 0))
+    agrees = F.when(is_buy, oscillator > 0).otherwise(oscillator < 0)
     return series.latest_rows(flows).select(
         "ticker",
         "date",
@@ -180,10 +178,10 @@ def most_oversold(
     only a few rows per task.
     """
     liquid = is_liquid(settings, F.col("close"), F.col("mean_volume"))
-    candidates = readings.where(F.col("rsi").isNotNull() & liquid)
-    place = F.row_number().over(Window.partitionBy("industry").orderBy(*weakest_first()))
+    candidates = with_industry(readings.where(F.isnotnull("rsi") & liquid), listings, settings)
+    place = F.row_number().over(Window.partitionBy("industry").orderBy("position"))
     return (
-        with_industry(candidates, listings, settings)
+        with_tied_position(candidates, ["industry", *WEAKNESS, "ticker"], WEAKNESS, "position")
         .select("industry", place.alias("place"), "ticker", *READINGS)
         .where(F.col("place") <= places)
         .drop("mean_volume")

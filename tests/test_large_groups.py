@@ -8,10 +8,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.operators.bars import resample
 from ebbline.operators.comovement import comovement_groups
 from ebbline.operators.components import connected_components
+from ebbline.operators.market import industry_weeks
 from ebbline.operators.medians import with_median_input
-from ebbline.operators.ranking import with_position
+from ebbline.operators.ranking import with_position, with_tied_position
 from ebbline.operators.revisions import revision_history
 from tests.helpers import AS_OF, assert_same_rows, evening, frame_of, grouped, record, records
 
@@ -26,6 +28,29 @@ def test_positions_run_through_all_partitions(spark, size):
     assert [row.position for row in in_order] == list(range(1, size + 1))
 
 
+def test_chains_of_near_values_tie_across_partitions(spark):
+    # Steps of 4e-10 chain 300 rows into one tie group, and the groups lie 1 apart.
+    first, second = F.floor(F.col("id") / 300), F.col("id") % 2
+    drift = F.col("id") * 4e-10
+    columns = {"a": first + drift, "b": second + drift, "c": F.hash("id")}
+    rows = spark.range(900).withColumns(columns)
+    placed = with_tied_position(rows, ["a", "b", "c"], ["a", "b"], "position").collect()
+    in_order = sorted(placed, key=lambda row: (row.id // 300, row.id % 2, row.c))
+    assert [row.position for row in in_order] == list(range(1, 901))
+
+
+def test_volumes_that_overflow_on_the_way_still_add_up(spark):
+    volumes = {"A": [2**62, 2**62, -(2**62)], "B": [2**62, 2**62]}
+    rows = [
+        (ticker, ticker, AS_OF + timedelta(days=day), 1.0, volume)
+        for ticker in volumes
+        for day, volume in enumerate(volumes[ticker])
+    ]
+    frame = spark.createDataFrame(rows, ["ticker", "industry", "date", "close", "volume"])
+    for weeks in (resample(frame.coalesce(1), ["week"]), industry_weeks(frame.coalesce(1))):
+        assert {row[0]: row.volume for row in weeks.collect()} == {"A": 2**62, "B": None}
+
+
 def test_narrowed_groups_keep_their_exact_median(spark):
     random = np.random.default_rng(0)
     groups = {

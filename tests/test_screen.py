@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from ebbline.operators import runs, screen
+from ebbline.operators.bars import current_bars
 from ebbline.operators.series import BY_TICKER
 from ebbline.plans.dataset import Dataset
 from ebbline.settings import AgentSettings, DigestSettings
@@ -54,6 +55,29 @@ def test_alerts_come_weakest_first_with_their_readings(market):
     assert [row.macd_hist for row in alerts] == pytest.approx([-1.142884, -1.142884, -0.710307])
 
 
+def test_readings_within_the_tolerance_tie_also_for_the_last_place(spark):
+    readings = {name: (1.0, -1.0) for name in "WXYZ"} | {"C": (5.000000002, -9.0)}
+    readings |= {"A": (5.0000000006, -1 + 2e-12), "B": (5.0000000004, -1.0)}
+    rows = [(name, AS_OF, 20.0, *values, 600_000, "Buy") for name, values in readings.items()]
+    frame = spark.createDataFrame(rows, ["ticker", *screen.READINGS])
+    listings = frame_of(spark, "listings", listed(*readings))
+    for table, expected in (
+        (screen.alert_table(frame, listings), "WXYZABC"),
+        (screen.most_oversold(frame, listings, SETTINGS), "WXYZA"),
+    ):
+        assert "".join(row.ticker for row in sorted(table.collect())) == expected
+
+
+def test_the_smallest_real_money_flow_confirms_a_buy(spark):
+    *earlier, last = records("A", FALLING)
+    # Only the last bar has a range. It closes a hair above its middle, on a single share.
+    feed = [(*row[:3], row[5], row[5], *row[5:]) for row in earlier]
+    feed.append((*last[:3], last[5] + 1, last[5] - 1 - 6e-10, last[5], 1, last[7]))
+    bars = current_bars(frame_of(spark, "price_feed", feed))
+    (alert,) = screen.confirmed_alerts(bars, SETTINGS).collect()
+    assert 0 < alert.ch_osc < 1e-9 and alert.confirmed
+
+
 def test_latest_readings_equal_the_last_row_of_the_history(spark, data_dir):
     data = Dataset(spark, data_dir)
     folded = data.latest_readings().dropna(subset="mean_volume")
