@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators import payloads, reports, screen
+from ebbline.operators import payloads, reports, screen, splits
 from ebbline.operators.histories import signal_history
 from ebbline.operators.universe import eligible_tickers
 from ebbline.settings import DigestSettings, ScreenSettings
@@ -21,9 +21,11 @@ from ebbline.workspace import pin
 HISTORY_FOLDER = "alerted_history"
 
 
-def _newest_responses(spark: SparkSession, payloads_path: str, tickers: DataFrame) -> DataFrame:
+def _newest_responses(
+    spark: SparkSession, payloads_path: str, tickers: DataFrame, *, with_splits: bool = False
+) -> DataFrame:
     newest = payloads.newest_payloads(read_payloads(spark, payloads_path), tickers)
-    return payloads.judge_responses(payloads.parse_payloads(newest))
+    return payloads.judge_responses(newest, with_splits=with_splits)
 
 
 def run_quarantine(
@@ -62,6 +64,27 @@ def run_screen(
     return write_table(screen.alert_table(alerting, listings), f"{output_dir}/alerts")
 
 
+def run_split_adjustment(
+    spark: SparkSession,
+    listings_path: str,
+    payloads_path: str,
+    output_dir: str,
+    settings: ScreenSettings,
+) -> DataFrame:
+    """Write the `adjusted_history` of the screened responses, by the vendor's split factors.
+
+    `split_alerts` lists the alerts that the adjustment adds, withdraws or flips. Symbols with an
+    unusable response go to `quarantine`.
+    """
+    tickers = eligible_tickers(read_listings(spark, listings_path), settings)
+    judged = pin(_newest_responses(spark, payloads_path, tickers, with_splits=True))
+    write_table(payloads.quarantine(judged, tickers), f"{output_dir}/quarantine")
+    bars = judged.where(F.col("reason").isNull()).select("ticker", F.inline("bars"))
+    history = write_table(splits.adjusted_history(bars, settings), f"{output_dir}/adjusted_history")
+    write_table(splits.changed_alerts(history), f"{output_dir}/split_alerts")
+    return history
+
+
 def run_chart_report(
     spark: SparkSession, history_path: str, output_dir: str, run_date: date
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from ebbline.operators.revisions import revision_history
 from ebbline.settings import ScreenSettings
 from ebbline.sources.inputs import read_feed, read_listings, read_payloads, read_research_files
 from ebbline.sources.tables import write_table
+from ebbline.workspace import stage
 
 
 def ingest_feed(spark: SparkSession, feed_path: str, output_dir: str) -> DataFrame:
@@ -36,9 +37,9 @@ def ingest_payloads(spark: SparkSession, payloads_path: str, output_dir: str) ->
 
 def ingest_research_files(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
     """Write the `research_prices` of all CSV files, and the `research_rejects` among them."""
-    files = read_research_files(spark, files_path)
-    write_table(research.research_rejects(files), f"{output_dir}/research_rejects")
-    return write_table(research.parse_research_files(files), f"{output_dir}/research_prices")
+    lines = stage(research.tagged_lines(read_research_files(spark, files_path)))
+    write_table(research.research_rejects(lines), f"{output_dir}/research_rejects")
+    return write_table(research.research_prices(lines), f"{output_dir}/research_prices")
 
 
 def ingest_listings(

@@ -24,8 +24,9 @@ def train_on_research_files(
 ) -> DataFrame:
     """Train one agent per CSV file; write the `action_log`, `q_tables` and `research_rejects`."""
     files = read_research_files(spark, files_path)
-    write_table(research.research_rejects(files), f"{output_dir}/research_rejects")
-    prices = detrend(research.parse_research_files(files), BY_FILE)
+    lines = stage(research.tagged_lines(files))
+    write_table(research.research_rejects(lines), f"{output_dir}/research_rejects")
+    prices = detrend(research.research_prices(lines.repartition("file_name")), BY_FILE)
     steps = agents.training_steps(states.market_states(prices, BY_FILE), settings, BY_FILE)
     log = write_table(agents.action_log(steps, settings, BY_FILE), f"{output_dir}/action_log")
     tables = agents.q_tables(agents.logged_values(log, BY_FILE), files, settings, BY_FILE)

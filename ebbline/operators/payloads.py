@@ -2,17 +2,19 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbline.functions.parsing import JSON_NUMBER, finite_number, leading_day, whole_number
+from ebbline.functions.readings import computed_once
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES, PRICES
 from ebbline.operators.newest import newest_per_key
-from ebbline.sources.schemas import PAYLOAD_RECORD
+from ebbline.sources.schemas import PAYLOAD_RECORD, SPLIT_RECORD
 
 PAYLOAD_PRECEDENCE = ("fetched_at", "payload_id")
 RECORD_PRECEDENCE = (*PAYLOAD_PRECEDENCE, "record_no")
 
-_END_MARK = "end of the response body"
-_ENVELOPE = f"parts array<array<{PAYLOAD_RECORD.simpleString()}>>, damage string"
+# A bare volume with a fraction or an exponent, which Spark would read through a double.
+_DECIMAL_VOLUME = r'("volume"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)'
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,21 +22,33 @@ _STRICT_JSON = {
 }
 
 
-def _records(body: Column) -> Column:
+def _records(body: Column, record: StructType = PAYLOAD_RECORD) -> Column:
     """The elements of `body` if it is one complete JSON array of objects, else null.
 
     On its own, `from_json` would take a lone object for an array of one, ignore any text after the
-    array and skip over some syntax errors. An envelope that ends in a mark exposes all three.
+    array and skip over some syntax errors. An envelope that ends in a mark exposes all three. The
+    mark is the body's hash, so that the body cannot imitate it.
     """
-    wrapped = F.concat(F.lit('{"parts":['), body, F.lit(f',[{{"date":"{_END_MARK}"}}]]}}'))
+    end_mark = F.xxhash64(body).cast("string")
+    exact = F.regexp_replace(body, _DECIMAL_VOLUME, '$1"$2"')
+    wrapped = F.concat(F.lit('{"parts":['), exact, F.lit(',[{"date":"'), end_mark, F.lit('"}]]}'))
+    schema = f"parts array<array<{record.simpleString()}>>, damage string"
 
     def checked(envelope: Column) -> Column:
         records, mark = F.get(envelope["parts"], 0), F.get(F.get(envelope["parts"], 1), 0)
-        complete = envelope["damage"].isNull() & (mark["date"] == _END_MARK)
-        return F.when(complete & F.forall(records, lambda record: record.isNotNull()), records)
+        complete = envelope["damage"].isNull() & (mark["date"] == end_mark)
+        return F.when(complete & F.forall(records, lambda one: one.isNotNull()), records)
 
     # Going through a lambda makes Spark parse the body once, however often `checked` uses it.
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)), checked)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), checked)[0]
+
+
+def _typed(raw: Column) -> dict[str, Column]:
+    return {
+        "date": leading_day(raw["date"]),
+        **{name: finite_number(raw[name], JSON_NUMBER) for name in PRICES},
+        "volume": whole_number(raw["volume"], JSON_NUMBER),
+    }
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -50,13 +64,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         F.col("records").isNull().alias("unreadable"),
         F.posexplode_outer("records").alias("record_no", "raw"),
     )
-    typed = elements.withColumns(
-        {
-            "date": leading_day(F.col("raw.date")),
-            **{name: finite_number(F.col("raw")[name], JSON_NUMBER) for name in PRICES},
-            "volume": whole_number(F.col("raw.volume"), JSON_NUMBER),
-        }
-    )
+    typed = elements.withColumns(_typed(F.col("raw")))
 
     def is_bad(name: str) -> Column:
         return F.col("raw")[name].isNotNull() & F.col(name).isNull()
@@ -97,25 +105,40 @@ def newest_payloads(payloads: DataFrame, tickers: DataFrame) -> DataFrame:
     return payloads.join(wanted, ["payload_id", "ticker"], "left_semi")
 
 
-def judge_responses(parsed: DataFrame) -> DataFrame:
-    """One row per response: its `bars` in date order, and the first `reason` against using them."""
+def judge_responses(payloads: DataFrame, *, with_splits: bool = False) -> DataFrame:
+    """One row per response: its `bars` in date order, and the first `reason` against using them.
+
+    A response is judged within its row, so its records are never shuffled. `with_splits` gives the
+    bars a `split_factor` as well, which is 1 unless the record has a positive one.
+    """
+    record = SPLIT_RECORD if with_splits else PAYLOAD_RECORD
+
+    def as_bar(raw: Column) -> Column:
+        typed = _typed(raw)
+        fields = [typed[name].alias(name) for name in ("date", "close", "volume")]
+        if with_splits:
+            factor = finite_number(raw["splitFactor"], JSON_NUMBER)
+            fields.append(F.when(factor > 0, factor).otherwise(1.0).alias("split_factor"))
+        return F.struct(*fields)
+
+    def present(values: str) -> Column:
+        return F.size(F.array_compact(values))
 
-    def has(problem: str) -> Column:
-        return F.bool_or(F.col("problem") == problem)
+    def lost(name: str) -> Column:
+        return present(f"bars.{name}") < present(f"records.{name}")
 
     reason = (
-        F.when(has("no_data"), "no_data")
-        .when(has("bad_payload"), "bad_payload")
-        .when(has("bad_date"), "bad_date")
-        .when(has("bad_number"), "bad_number")
-        .when(F.count("volume") == 0, "no_volume")
+        F.when(F.col("records").isNull(), "bad_payload")
+        .when(F.size("bars") == 0, "no_data")
+        .when(present("bars.date") < F.size("bars"), "bad_date")
+        .when(lost("close") | lost("volume"), "bad_number")
+        .when(present("bars.volume") == 0, "no_volume")
+        .when(F.size(F.array_distinct("bars.date")) < F.size("bars"), "duplicate_date")
     )
-    repeats_a_day = F.size(F.array_distinct("bars.date")) < F.size("bars")
-    bars = F.sort_array(F.collect_list(F.struct("date", "close", "volume")))
     return (
-        parsed.groupBy("ticker", "payload_id")
-        .agg(bars.alias("bars"), reason.alias("reason"))
-        .withColumn("reason", F.coalesce("reason", F.when(repeats_a_day, "duplicate_date")))
+        payloads.withColumn("records", computed_once(_records(F.col("body"), record)))
+        .withColumn("bars", computed_once(F.transform("records", as_bar)))
+        .select("ticker", "payload_id", F.sort_array("bars").alias("bars"), reason.alias("reason"))
     )
 
 

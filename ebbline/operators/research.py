@@ -40,57 +40,55 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _has_columns() -> Column:
-    return (F.col("close_at") > 0) & (F.col("volume_at") > 0)
+def tagged_lines(files: DataFrame) -> DataFrame:
+    """Split each file once into its lines, which have typed values or else a `reason`.
 
-
-def _data_lines(files: DataFrame) -> DataFrame:
-    """The lines below the header in files that have both columns, each with its `date` or null."""
-    line = F.posexplode(F.split("body", r"\r?\n")).alias("line_index", "line")
+    Blank lines and the header are left out. A file that is unusable as a whole gives one row with
+    its reason and no `line_no`. The text of a `line` is kept only if it is rejected.
+    """
+    has_columns = (F.col("close_at") > 0) & (F.col("volume_at") > 0)
+    file_reason = (
+        F.when(F.col("body") == "", "empty_file")
+        .when(~has_columns, "missing_column")
+        .when(~F.col("body").rlike(r"\n[^\r\n]"), "no_lines")
+    )
+    lines = F.when(F.col("reason").isNull(), F.split("body", r"\r?\n"))
+    parsers = {"close": finite_number, "volume": whole_number}
+    undated = F.col("date").isNull()
     return (
-        files.where(_has_columns())
-        .select("file_name", "close_at", "volume_at", line)
-        .where(F.col("line_index") > 0)
-        .withColumn("date", first_field_day(F.col("line")))
+        _with_layout(files)
+        .withColumn("reason", file_reason)
+        .select("*", F.posexplode_outer(lines).alias("index", "line"))
+        .where(F.col("index").isNull() | ((F.col("index") > 0) & (F.col("line") != "")))
+        .withColumns({"date": first_field_day(F.col("line")), "fields": csv_fields(F.col("line"))})
+        .withColumns({name: F.get("fields", F.col(f"{name}_at") - 1) for name in parsers})
+        .withColumns({name: unquote(F.col(name)) for name in parsers})
+        .select(
+            "file_name",
+            F.coalesce("reason", F.when(undated, "bad_date")).alias("reason"),
+            (F.col("index") + 1).alias("line_no"),
+            F.when(undated, F.col("line")).alias("line"),
+            "date",
+            *(parse(F.col(name), DECIMAL_NUMBER).alias(name) for name, parse in parsers.items()),
+        )
     )
 
 
-def parse_research_files(files: DataFrame) -> DataFrame:
-    """One typed row per file and date. Of several lines with one date, the last stands."""
-    parsers = {"close": finite_number, "volume": whole_number}
+def research_prices(lines: DataFrame) -> DataFrame:
+    """One typed row per file and date of `tagged_lines`. Of several lines, the last stands."""
     return (
-        _data_lines(_with_layout(files))
-        .where(F.col("date").isNotNull())
-        .withColumn("fields", csv_fields(F.col("line")))
-        .withColumns({name: F.try_element_at("fields", f"{name}_at") for name in parsers})
-        .withColumns({name: unquote(F.col(name)) for name in parsers})
-        .withColumns({name: parse(F.col(name), DECIMAL_NUMBER) for name, parse in parsers.items()})
+        lines.where(F.col("date").isNotNull())
         .groupBy("file_name", "date")
-        .agg(*(F.max_by(name, "line_index").alias(name) for name in parsers))
-        .select("file_name", _ticker(), "date", *parsers)
+        .agg(*(F.max_by(name, "line_no").alias(name) for name in ("close", "volume")))
+        .select("file_name", _ticker(), "date", "close", "volume")
     )
 
 
-def research_rejects(files: DataFrame) -> DataFrame:
-    """The files and the non-blank lines that give no row, each with a `reason`.
+def research_rejects(lines: DataFrame) -> DataFrame:
+    """The `tagged_lines` that give no row. `line_no` counts from 1, the header included."""
+    return lines.where(F.col("date").isNull()).select("file_name", "reason", "line_no", "line")
 
-    `line_no` counts from 1, the header included, and is null where a whole file is rejected.
-    """
-    laid_out = _with_layout(files)
-    file_reason = (
-        F.when(F.col("body") == "", "empty_file")
-        .when(~_has_columns(), "missing_column")
-        .when(~F.col("body").rlike(r"\n[^\r\n]"), "no_lines")
-    )
-    bad_files = laid_out.select("file_name", file_reason.alias("reason")).dropna(subset="reason")
-    bad_lines = (
-        _data_lines(laid_out)
-        .where(F.col("date").isNull() & (F.col("line") != ""))
-        .select(
-            "file_name",
-            F.lit("bad_date").alias("reason"),
-            (F.col("line_index") + 1).alias("line_no"),
-            "line",
-        )
-    )
-    return bad_files.unionByName(bad_lines, allowMissingColumns=True)
+
+def parse_research_files(files: DataFrame) -> DataFrame:
+    """The `research_prices` of files, for callers that don't need the rejects."""
+    return research_prices(tagged_lines(files))

@@ -1,6 +1,7 @@
 """The declared layout of every table and file that the library reads."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -36,6 +37,7 @@ PRICE_PAYLOADS = _schema(payload_id=_BIGINT, ticker=_TEXT, fetched_at=_UTC_TIME,
 
 # One element of a response. Fields are read as text, to tell a bad value from a missing one.
 PAYLOAD_RECORD = _schema(date=_TEXT, high=_TEXT, low=_TEXT, close=_TEXT, volume=_TEXT)
+SPLIT_RECORD = _schema(**dict.fromkeys([*PAYLOAD_RECORD.names, "splitFactor"], _TEXT))
 
 # The sheet of companies. Prices are requested by `symbol`; details are looked up by `ticker`.
 LISTINGS = _schema(
@@ -87,3 +89,15 @@ Q_TABLES = _schema(
     q_sell=_DOUBLE,
     q_hold=_DOUBLE,
 )
+
+# The published chart data: one row per ticker, bar frequency and period.
+CHARTS = _schema(
+    ticker=_TEXT,
+    frequency=_TEXT,
+    period_start=_DATE,
+    close=_DOUBLE,
+    volume=_BIGINT,
+    **dict.fromkeys(["macd", "signal_line", "macd_hist", "rsi", "ch_osc"], _DOUBLE),
+    action_signal=_TEXT,
+    is_alert=BooleanType(),
+)

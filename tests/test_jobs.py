@@ -1,10 +1,11 @@
 """What the batch jobs leave in their folders, also after a stop or a rerun."""
 
+import os
 from datetime import date, datetime, timedelta
 from html.parser import HTMLParser
+from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from ebbline.jobs import archive, bar_store, daily, ingest, training
 from ebbline.operators import models, reports
@@ -77,18 +78,30 @@ def test_parsing_a_digest_gives_its_alerts_back(query, defined, name, source):
                 assert cell == ("" if value is None else str(value))
 
 
-def test_alerts_that_overflow_a_message_continue_in_the_next(spark, defined):
+def test_a_digest_is_one_row_or_an_error(spark, defined, monkeypatch):
     alerts = spark.createDataFrame(defined("daily_alerts").sort_by("alert_no").slice(0, 3))
-    settings = DigestSettings(subject_prefix="", alerts_per_message=2)
-    subjects = ["2025-06-30", "2025-06-30 (part 2)"]
-    messages = sorted(reports.digest(alerts, AS_OF, settings).collect())
-    assert [(row.subject, row.alert_count) for row in messages] == [*zip(subjects, (2, 1))]
-    assert [len(TableReader(row.html).rows) for row in messages] == [3, 2]
-
-    of_run = alerts.withColumns({"run_id": F.lit(1), "run_date": F.lit(AS_OF)})
-    run = of_run.select("run_id", "run_date").distinct()
-    scheduled = sorted(reports.digest_schedule(of_run, run, settings).collect())
-    assert [(row.subject, row.buys + row.sells) for row in scheduled] == [*zip(subjects, (2, 1))]
+    (empty,) = reports.digest(alerts.limit(0), AS_OF, DigestSettings()).collect()
+    assert (empty.alert_count, empty.report_names) == (0, [])
+    monkeypatch.setattr(reports, "MAX_DIGEST_BYTES", 200)
+    with pytest.raises(ValueError, match="too many for one message"):
+        reports.digest(alerts, AS_OF, DigestSettings())
+
+
+def test_an_empty_file_is_a_failed_download(spark, tmp_path):
+    for ticker, name, body in [*product("AB", ["old"], [body_of(FALLING)]), ("A", "ne w", "")]:
+        path = tmp_path / "landing" / f"ticker={ticker}" / f"{name}.json"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+        os.utime(path, (0, 1000 if body else 2000))
+    sheet, out = save(tmp_path / "sheet", "listings", listed("A", "B")), str(tmp_path / "out")
+    alerts = daily.run_screen(spark, sheet, f"{tmp_path}/landing/*.json", out, SETTINGS)
+    assert [row.ticker for row in alerts.collect()] == ["B"]
+    assert rows_in(spark, f"{out}/quarantine", "ticker", "reason") == [("A", "bad_payload")]
+
+    (tmp_path / "C.csv").touch()
+    ingest.ingest_research_files(spark, f"{tmp_path}/*.csv", out)
+    rejects = rows_in(spark, f"{out}/research_rejects", "file_name", "reason")
+    assert rejects == [("C.csv", "empty_file")]
 
 
 def test_every_ticker_gets_a_chart_folder_of_its_own(spark, defined, tmp_path):

@@ -77,6 +77,7 @@ def test_only_complete_json_arrays_of_objects_give_records(spark):
     bodies += [whole + tail for tail in (" \n", "x", "]", ",[]", ",[]]", whole, ",", "//")]
     bodies += ["[]", "[{}]", "{}", "null", "[null]", "[[]]", "[{},1]", '[{},""]', '""', "[{},]"]
     bodies += ["[{'close':1}]", '[{"close":NaN}]', '[{"close":01}]', '[{"a":"\t"}]', "[[{}]]"]
+    bodies += [whole + ',[{"date":"end of the response body"}]', '[{"volume":7.0.1}]']
 
     def elements(body):
         def refuse(constant):
@@ -100,6 +101,19 @@ def test_only_complete_json_arrays_of_objects_give_records(spark):
             assert [row["problem"] for row in found[number]] == [problem], body
 
 
+def test_bare_decimal_volumes_are_read_exactly(spark):
+    expected = {
+        f"{2**53 + 1}.0": (2**53 + 1, None),
+        f"{2**63 - 1}.0": (2**63 - 1, None),
+        "9.007199254740993E15": (2**53 + 1, None),
+        "7.00000000000000001": (None, "bad_number"),
+        "1e-400": (None, "bad_number"),
+    }
+    rows = [(0, n, evening(AS_OF), f'[{{"date":"{AS_OF}","volume" : {n}}}]') for n in expected]
+    parsed = payloads.parse_payloads(frame_of(spark, "price_payloads", rows)).collect()
+    assert {row.ticker: (row.volume, row.problem) for row in parsed} == expected
+
+
 def test_rejected_records_keep_their_text_and_get_a_reason(spark):
     good = record("A", AS_OF, 1.0)
     rows = [good, *((*good[:2], text, *good[3:]) for text in (None, "06/30/2025"))]
@@ -115,7 +129,8 @@ def test_rejected_files_and_lines_get_a_reason(spark):
         ("LAST.csv", "Date,Last,Volume\n2025-01-02,1,1\n"),
         ("FOOTER.csv", "Date,Close,Volume\n2025-01-02,1,1\n\nEnd of export\n"),
     ]
-    rejects = research.research_rejects(frame_of(spark, "research_files", files))
+    lines = research.tagged_lines(frame_of(spark, "research_files", files))
+    rejects = research.research_rejects(lines)
     assert sorted(map(tuple, rejects.collect())) == [
         ("EMPTY.csv", "empty_file", None, None),
         ("FOOTER.csv", "bad_date", 4, "End of export"),
