@@ -26,11 +26,13 @@ from ebbline.functions.signals import (
     best_action,
 )
 from ebbline.operators.series import BY_TICKER, Series
-from ebbline.operators.states import moves, state_index
+from ebbline.operators.states import moves, state_index, state_name
 from ebbline.settings import AgentSettings
 
 # How an action came about: among equal values, against the best one, or as the best one.
 ACTION_CHOICES = ("random", "explore", "greedy")
+# The shares held after each of `ACTIONS`, under the rules whose reward depends on the action.
+POSITIONS = (1, -1, 0)
 # The settings that tell the variants of one training run apart in its results.
 VARIANT_COLUMNS = ("seed", "learning_rate", "discount", "epsilon_decay")
 
@@ -150,6 +152,11 @@ def _uniform_pair(draw_keys: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray,
     return (bits >> 32) / 2**32, (bits & 0xFFFFFFFF) / 2**32
 
 
+def _setting_arrays(variants: Sequence[AgentSettings]) -> list[np.ndarray]:
+    names = "seed", "learning_rate", "discount", "initial_epsilon", "epsilon_decay"
+    return [np.array([getattr(variant, name) for variant in variants]) for name in names]
+
+
 def _train(
     values: np.ndarray,
     rewards: pa.ListArray,
@@ -161,10 +168,7 @@ def _train(
     Yields the flat positions of those visits, and for each variant the action, the choice and the
     new value.
     """
-    seeds, rate, discount, epsilon, decay = (
-        np.array([getattr(variant, name) for variant in variants])
-        for name in ("seed", "learning_rate", "discount", "initial_epsilon", "epsilon_decay")
-    )
+    seeds, rate, discount, epsilon, decay = _setting_arrays(variants)
     offsets, each_variant = _offsets(rewards), np.arange(len(variants))
     lengths = np.diff(offsets)
     reward, draw_key = rewards.flatten().to_numpy(), draw_keys.flatten().to_numpy()
@@ -264,39 +268,115 @@ def next_state_values(states: DataFrame, settings: AgentSettings = AgentSettings
     Every move updates all three actions: buying earns the next reward, selling its opposite and
     holding nothing. States now depend on one another, so a whole series trains in sequence.
     """
+    untrained = {"updates": F.lit(0).cast("bigint"), **dict.fromkeys(ACTION_VALUES, 0.0)}
 
-    def train(rows: pa.Table) -> pa.Table:
-        source, target, reward = (column.to_numpy() for column in rows.sort_by("step").columns[2:])
-        values = [[0.0] * len(ACTIONS) for _ in STATES]
-        for state, next_state, gain in zip(source.tolist(), target.tolist(), reward.tolist()):
-            future = settings.discount * max(values[next_state])
-            values[state] = [
-                q + settings.learning_rate * (earned + future - q)
-                for q, earned in zip(values[state], (gain, -gain, 0.0))
-            ]
-        seen, updates = np.unique(source, return_counts=True)
-        return pa.table(
-            {
-                "ticker": pa.repeat(rows["ticker"][0], len(seen)),
-                "state": [STATES[index] for index in seen],
-                "updates": updates,
-                **dict(zip(ACTION_VALUES, np.array(values)[seen].T)),
-            }
-        )
+    def learn(table: Column, move: Column) -> Column:
+        arrival, gain = table[move["target"]], move["next_reward"]
+        future = settings.discount * F.greatest(*(arrival[name] for name in ACTION_VALUES))
+
+        def updated(row: Column, state: Column) -> Column:
+            values = (
+                (row[name] + settings.learning_rate * (earned + future - row[name])).alias(name)
+                for name, earned in zip(ACTION_VALUES, (gain, -gain, 0.0))
+            )
+            learned = F.struct((row["updates"] + 1).alias("updates"), *values)
+            return F.when(state == move["source"], learned).otherwise(row)
+
+        return F.transform(table, updated)
 
-    indexed = moves(states).select(
-        "ticker",
-        "step",
-        state_index("state").alias("source"),
-        state_index("next_state").alias("target"),
-        "next_reward",
+    indexed = moves(states).withColumns(
+        {"source": state_index("state"), "target": state_index("next_state")}
     )
-    value_types = ", ".join(f"{name} double" for name in ACTION_VALUES)
-    return indexed.groupBy("ticker").applyInArrow(
-        train, f"ticker string, state string, updates bigint, {value_types}"
+    in_order = F.sort_array(F.collect_list(F.struct("step", "source", "target", "next_reward")))
+    return (
+        indexed.groupBy("ticker")
+        .agg(F.aggregate(in_order, rows_literal([untrained] * len(STATES)), learn).alias("table"))
+        .select("ticker", F.posexplode_outer("table").alias("index", "row"))
+        .where(F.col("row.updates") > 0)
+        .select("ticker", state_name("index"), "row.*")
     )
 
 
+def yearly_policies(states: DataFrame, variants: Sequence[AgentSettings]) -> DataFrame:
+    """What each ticker's agents would do in each `state` as each of its calendar years begins.
+
+    One pass over the whole series trains an agent per variant. It takes its best action, or a
+    random one at the state's exploration rate, and updates that action by the bounded next-state
+    rule. Before a `year`'s first step the best `actions` are noted, one index into `ACTIONS` per
+    variant, with the state's `visits` so far. An agent holds unless another action is worth more.
+    """
+
+    @F.arrow_udf("array<array<struct<visits: bigint, actions: array<int>>>>")
+    def train(tickers: pa.Array) -> pa.Array:
+        visits, actions, year_offsets = _train_by_year(tickers, variants)
+        cell_offsets = np.arange(visits.size + 1) * len(variants)
+        choices = pa.ListArray.from_arrays(cell_offsets, actions.ravel())
+        cells = pa.StructArray.from_arrays([visits.ravel(), choices], ["visits", "actions"])
+        years = pa.ListArray.from_arrays(np.arange(len(visits) + 1) * len(STATES), cells)
+        return pa.ListArray.from_arrays(year_offsets, years)
+
+    target, year = F.coalesce(state_index("state"), F.lit(-1)), F.year("date")
+    step = {
+        "step": F.col("step"),
+        "source": F.coalesce(BY_TICKER.previous(target), F.lit(-1)),
+        "target": target,
+        "reward": F.coalesce("reward", F.lit(0.0)),
+        "draw_key": F.xxhash64("ticker", "step"),
+        "opens_year": ~year.eqNullSafe(BY_TICKER.previous(year)),
+    }
+    return (
+        states.withColumns(step)
+        .groupBy("ticker")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(*step))).alias("steps"),
+            F.sort_array(F.collect_set(year)).alias("years"),
+        )
+        .withColumn("policies", train("steps"))
+        .select("ticker", F.inline_outer(F.arrays_zip("years", "policies")).alias("year", "policy"))
+        .select("ticker", "year", F.posexplode("policy").alias("index", "cell"))
+        .select("ticker", "year", state_name("index"), "cell.*")
+    )
+
+
+def _train_by_year(
+    tickers: pa.ListArray, variants: Sequence[AgentSettings]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Take every ticker's k-th step at once, and note the policies as each year opens.
+
+    Returns visits by (year, state), actions by (year, state, variant) and each ticker's first year.
+    """
+    seeds, rate, discount, epsilon, decay = _setting_arrays(variants)
+    _, source, target, reward, draw_key, opens = map(np.asarray, tickers.flatten().flatten())
+    offsets, years_before = _offsets(tickers), np.append(0, np.cumsum(opens))
+    lengths, each_variant = np.diff(offsets), np.arange(len(variants))
+    values = np.zeros((len(tickers), len(STATES), len(variants), len(ACTIONS)))
+    visits = np.zeros(values.shape[:2], np.int64)
+    noted_visits = np.empty((years_before[-1], len(STATES)), np.int64)
+    noted_actions = np.empty((*noted_visits.shape, len(variants)), np.int32)
+
+    def best(rows: np.ndarray) -> np.ndarray:
+        return len(ACTIONS) - 1 - rows[..., ::-1].argmax(axis=-1)
+
+    for position in range(lengths.max(initial=0)):
+        agents = np.flatnonzero(lengths > position)
+        rows = offsets[agents] + position
+        opening, years = agents[opens[rows]], years_before[rows[opens[rows]]]
+        noted_visits[years], noted_actions[years] = visits[opening], best(values[opening])
+
+        moved = (source[rows] >= 0) & (target[rows] >= 0)
+        agents, rows = agents[moved], rows[moved]
+        chance, pick = _uniform_pair(draw_key[rows], seeds)
+        explores = chance < epsilon * decay ** visits[agents, source[rows], None]
+        greedy = best(values[agents, source[rows]])
+        action = np.where(explores, (pick * len(ACTIONS)).astype(int), greedy)
+        earned = np.take(POSITIONS, action) * reward[rows, None]
+        future = discount * values[agents, target[rows]].max(axis=-1)
+        cell = agents[:, None], source[rows, None], each_variant, action
+        values[cell] += rate * (earned + future - values[cell])
+        visits[agents, source[rows]] += 1
+    return noted_visits, noted_actions, years_before[offsets]
+
+
 def recommendations(latest_states: DataFrame, tables: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each ticker's best action in its latest state, beside the screen's signal if it alerts.
 

@@ -6,10 +6,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import simple_return
-from ebbline.functions.signals import ACTION_VALUES, ACTIONS, best_action, is_jump
-from ebbline.operators.agents import trained_values
-from ebbline.operators.series import BY_TICKER
+from ebbline.functions.grids import rows_literal
+from ebbline.functions.signals import ACTION_VALUES, best_action, is_jump
+from ebbline.operators.agents import POSITIONS, yearly_policies
 from ebbline.operators.states import moves, state_values, with_next_step
 from ebbline.settings import AgentSettings
 from ebbline.workspace import pin, stage
@@ -22,9 +21,14 @@ CANDIDATES = tuple(
 
 
 def _next_return() -> Column:
-    """The return to the next step's price; null across a split or a bad print."""
-    price, next_price = F.col("price"), F.col("next_price")
-    return F.when(~is_jump(price, next_price), simple_return(price, next_price))
+    """What holding until the next step earns. A price of 0 or less is a total loss, or no entry."""
+    price, next_price = F.col("price"), F.greatest("next_price", F.lit(0.0))
+    return F.when(price > 0, next_price / price - 1).otherwise(0.0)
+
+
+def _relative_reward() -> Column:
+    scale = F.greatest(F.abs("price"), F.abs("next_price"))
+    return F.coalesce(F.try_divide("next_reward", scale), F.lit(0.0))
 
 
 def shared_q_table(states: DataFrame, settings: AgentSettings = AgentSettings()) -> DataFrame:
@@ -33,16 +37,15 @@ def shared_q_table(states: DataFrame, settings: AgentSettings = AgentSettings())
     Updating a single table step by step could not be distributed, and would depend on the order of
     the tickers. This computes what such next-state updates converge to: the moves are summed up per
     pair of states, and the Bellman equation is solved on those 64 sums. Buying earns the next
-    reward, selling its opposite and holding nothing. Rewards are taken relative to the price, so
-    that dear stocks don't outweigh cheap ones, and moves across splits or bad prints teach nothing.
+    reward, selling its opposite and holding nothing. Every move counts. Its reward is taken
+    relative to the larger of its two prices, so that neither dear stocks nor bad prints dominate.
     """
     per_ticker = (
         moves(states)
-        .where(_next_return().isNotNull())
         .groupBy("ticker", "state", "next_state")
         .agg(
             F.count("*").alias("steps"),
-            F.sum(F.col("next_reward") / F.col("price")).alias("reward"),
+            F.sum(_relative_reward()).alias("reward"),
         )
     )
     pair_no = F.row_number().over(Window.partitionBy("ticker", "state").orderBy("next_state"))
@@ -81,64 +84,65 @@ def shared_q_table(states: DataFrame, settings: AgentSettings = AgentSettings())
     )
 
 
-def shared_advice(latest_states: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shared table's best action in each ticker's latest state, however short its history."""
+def shared_advice(tickers: DataFrame, latest_states: DataFrame, shared: DataFrame) -> DataFrame:
+    """The shared table's best action in each ticker's latest state, however short its history.
+
+    Each of `tickers` gets a row. One that is still in its warm-up has no state and no action.
+    """
     policy = shared.select(
         "state", F.col("best_action").alias("action"), F.greatest(*ACTION_VALUES).alias("q_value")
     )
     # The shared table has at most one row for each of the eight states.
-    advised = latest_states.join(F.broadcast(policy), "state", "left")
+    known = tickers.join(latest_states, "ticker", "left")
+    advised = known.join(F.broadcast(policy), "state", "left")
     return advised.select("ticker", "date", "step", "state", "action", "q_value")
 
 
 def walk_forward_scores(
-    states: DataFrame, candidates: Sequence[AgentSettings] = CANDIDATES, training_years: int = 3
+    states: DataFrame, candidates: Sequence[AgentSettings] = CANDIDATES
 ) -> DataFrame:
-    """Score each candidate in every `test_year`, after training only on the years before it.
-
-    Every ticker's agent is trained afresh on the preceding `training_years` calendar years, which
-    take the place of its horizon. It then follows its best action for each state that it knows:
-    long after B, short after S, out after H. `mean_return` is what that earned per decision over
-    the next bar, `hold_return` what staying long would have, and `hit_rate` the share of positions
-    that won. `states` has to come from `detrend_causally`, or the past would know the future.
+    """Score each candidate in every `test_year`, after training on all the years before it.
+
+    Through the year each ticker's agent keeps to its entry of `yearly_policies`: long after B,
+    short after S, out after H. Every step with a state and a next price is a decision, however far
+    the price then moves; `jumps` counts those that look like splits or bad prints. `mean_return` is
+    what a decision earned, `hold_return` what staying long would have, and `hit_rate` the share of
+    positions that won. `states` has to come from `detrend_causally`, or the past would know the
+    future.
     """
-    year, fold = F.year("date"), BY_TICKER.split_by("test_year")
-    steps = stage(
-        with_next_step(states)
-        .withColumns({"last_year": F.max(year).over(BY_TICKER.whole), "gain": _next_return()})
-        .dropna(subset=["state", "reward"])
-        .select("ticker", "step", "date", "state", "reward", "gain", "last_year")
-    )
-    test_years = F.sequence(year + 1, F.least(year + training_years, F.col("last_year")))
-    past = steps.where(year < F.col("last_year")).withColumn("test_year", F.explode(test_years))
+    steps = stage(states.select("ticker", "step", "date", "price", "reward", "state"))
     outcomes = (
-        steps.where(F.col("gain").isNotNull())
-        .groupBy("ticker", year.alias("test_year"), "state")
+        with_next_step(steps)
+        .dropna(subset=["state", "next_price"])
+        .withColumn("gain", _next_return())
+        .groupBy("ticker", F.year("date").alias("year"), "state")
         .agg(
             F.count("*").alias("decisions"),
-            F.sum("gain").alias("gain"),
+            F.count_if(is_jump(F.col("price"), F.col("next_price"))).alias("jumps"),
             F.count_if(F.col("gain") > 0).alias("ups"),
             F.count_if(F.col("gain") < 0).alias("downs"),
+            F.sum("gain").alias("gain"),
         )
     )
-    buy, sell, _ = ACTIONS
-    long, short = F.col("action") == buy, F.col("action") == sell
-    earned = F.when(long, F.col("gain")).when(short, -F.col("gain")).otherwise(0.0)
-    hits = F.when(long, F.col("ups")).when(short, F.col("downs"))
-    positions = F.sum(F.when(long | short, F.col("decisions")).otherwise(0))
+    labels = rows_literal({name: getattr(c, name) for name in TUNED_SETTINGS} for c in candidates)
+    position = F.lit(list(POSITIONS))[F.col("action")]
+    hits = F.when(position > 0, F.col("ups")).when(position < 0, F.col("downs"))
+    positions = F.sum(F.abs(position) * F.col("decisions"))
     return (
-        trained_values(past, candidates, fold)
-        .withColumn("action", best_action())
-        .join(outcomes, [*fold.keys, "state"])
-        .groupBy("test_year", *TUNED_SETTINGS)
+        yearly_policies(steps, candidates)
+        .join(outcomes, ["ticker", "year", "state"], "left")
+        .select("*", F.inline(F.arrays_zip(labels, "actions")).alias("candidate", "action"))
+        .groupBy(F.col("year").alias("test_year"), *(f"candidate.{n}" for n in TUNED_SETTINGS))
         .agg(
             F.sum("visits").alias("training_steps"),
             F.sum("decisions").alias("decisions"),
+            F.sum("jumps").alias("jumps"),
             positions.alias("positions"),
             F.try_divide(F.sum(hits), positions).alias("hit_rate"),
-            (F.sum(earned) / F.sum("decisions")).alias("mean_return"),
+            (F.sum(position * F.col("gain")) / F.sum("decisions")).alias("mean_return"),
             (F.sum("gain") / F.sum("decisions")).alias("hold_return"),
         )
+        .where(F.col("decisions") > 0)
     )
 
 

@@ -73,6 +73,11 @@ def state_index(state: str) -> Column:
     return F.array_position(F.lit(list(STATES)), F.col(state)) - 1
 
 
+def state_name(index: str) -> Column:
+    """The `state` whose position is in column `index`."""
+    return F.lit(list(STATES))[F.col(index)].alias("state")
+
+
 def transitions(states: DataFrame) -> DataFrame:
     """How often each ticker moved from one state to another, and the mean reward on arrival."""
     leaving = F.sum("transitions").over(Window.partitionBy("ticker", "from_state"))
@@ -89,34 +94,33 @@ def transitions(states: DataFrame) -> DataFrame:
 def state_values(observed: DataFrame, settings: AgentSettings = AgentSettings()) -> DataFrame:
     """The discounted future reward of holding a ticker in each state of its `transitions`.
 
-    Each ticker's values are the exact solution of eight linear equations.
+    Each ticker's values are the exact solution of eight linear equations. The equations of all the
+    tickers in a batch are stacked and solved in one call.
     """
-
-    def solve(rows: pa.Table) -> pa.Table:
-        source, target, chance, reward = (column.to_numpy() for column in rows.columns[1:])
-        chain = np.zeros((len(STATES), len(STATES)))
-        chain[source, target] = chance
-        next_reward = np.bincount(source, chance * reward, len(STATES))
-        values = np.linalg.solve(np.eye(len(STATES)) - settings.discount * chain, next_reward)
-        seen = np.union1d(source, target)
-        return pa.table(
-            {
-                "ticker": pa.repeat(rows["ticker"][0], len(seen)),
-                "state": [STATES[index] for index in seen],
-                "next_reward": next_reward[seen],
-                "state_value": values[seen],
-            }
+    size = len(STATES)
+
+    @F.arrow_udf("array<struct<seen: boolean, next_reward: double, state_value: double>>")
+    def solve(tickers: pa.Array) -> pa.Array:
+        owner = np.repeat(np.arange(len(tickers)), tickers.value_lengths())
+        source, target, chance, reward = map(np.asarray, tickers.flatten().flatten())
+        chains, rewards = np.zeros((2, len(tickers), size, size))
+        chains[owner, source, target], rewards[owner, source, target] = chance, chance * reward
+        next_reward = rewards.sum(axis=2, keepdims=True)
+        values = np.linalg.solve(np.eye(size) - settings.discount * chains, next_reward)
+        seen = chains.any(axis=1) | chains.any(axis=2)
+        rows = pa.StructArray.from_arrays(
+            [seen.ravel(), next_reward.ravel(), values.ravel()],
+            ["seen", "next_reward", "state_value"],
         )
+        return pa.ListArray.from_arrays(np.arange(len(tickers) + 1) * size, rows)
 
-    indexed = observed.select(
-        "ticker",
-        state_index("from_state").alias("source"),
-        state_index("to_state").alias("target"),
-        "probability",
-        "mean_reward",
-    )
-    return indexed.groupBy("ticker").applyInArrow(
-        solve, "ticker string, state string, next_reward double, state_value double"
+    move = F.struct(*map(state_index, ("from_state", "to_state")), "probability", "mean_reward")
+    return (
+        observed.groupBy("ticker")
+        .agg(F.collect_list(move).alias("moves"))
+        .select("ticker", F.posexplode_outer(solve("moves")).alias("index", "row"))
+        .where("row.seen")
+        .select("ticker", state_name("index"), "row.next_reward", "row.state_value")
     )
 
 

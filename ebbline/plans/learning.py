@@ -96,7 +96,8 @@ def shared_agent_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared Q-table's advice for every ticker, also for those too young to train alone."""
     steps = stage(market_states(spark, data_dir).drop("rsi", "macd_hist"))
     latest = states.latest_states(steps, SCREEN.as_of)
-    return policies.shared_advice(latest, policies.shared_q_table(steps))
+    tickers = Dataset(spark, data_dir).feed().select("ticker").distinct()
+    return policies.shared_advice(tickers, latest, policies.shared_q_table(steps))
 
 
 def agent_walk_forward_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 import math
 from collections import Counter, defaultdict
 
+import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from ebbline.functions.signals import ACTION_VALUES, STATES, best_action, market_state
-from ebbline.operators import agents, states, trend
-from ebbline.operators.research import BY_FILE
+from ebbline.operators import agents
+from ebbline.plans.definitions import definition, prerequisites
 from ebbline.settings import AgentSettings
 from tests.helpers import AS_OF, assert_same_rows, grouped
 
@@ -113,11 +114,18 @@ def test_an_agent_depends_on_its_settings_but_not_on_order_or_company(spark, que
     replay(agents.action_log(steps, gentle).toArrow(), settings=gentle)
 
 
-def test_research_agents_train_on_their_own_files(spark, query, defined):
-    prices = trend.detrend(spark.createDataFrame(defined("parse_research_csv")), BY_FILE)
-    steps = agents.training_steps(states.market_states(prices, BY_FILE), series=BY_FILE)
+def test_research_agents_train_on_their_own_files(query, defined):
+    # The SQL for the feed's steps gives those of the files, if each file stands in for a ticker.
+    database = duckdb.connect()
+    prices = database.from_arrow(defined("parse_research_csv"))
+    prices.select("file_name AS ticker, date, close").to_table("current_bars")
+    upstream = {*prerequisites("current_bars"), "current_bars"}
+    for name in (step for step in prerequisites("training_steps") if step not in upstream):
+        database.execute(f"CREATE TABLE {name} AS {definition(name)}")
+    steps = database.sql(definition("training_steps")).to_arrow_table()
     log, columns = query("research_training_job"), ["file_name", *STEP_COLUMNS]
-    assert_same_rows(log.select(columns), steps.select(*columns).toArrow())
+    expected = steps.rename_columns({"ticker": "file_name"})
+    assert_same_rows(log.select(columns), expected.select(columns))
     replay(log, agent="file_name")
 
 

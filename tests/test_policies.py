@@ -1,33 +1,28 @@
 """The shared Q-table and the walk-forward tuning, against step-by-step versions."""
 
-from collections import defaultdict
-from datetime import date
+from collections import Counter, defaultdict
 from statistics import fmean
 
+import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from ebbline.functions.signals import ACTION_VALUES
 from ebbline.operators import agents, policies, states, trend
-from ebbline.operators.series import BY_TICKER
 from ebbline.settings import AgentSettings
 from tests.helpers import AS_OF, closes_frame, grouped
 from tests.odd_market import walk
-from tests.test_agents import best_of, replay, values_of
-
-
-def is_ordinary(row, following):
-    low, high = sorted((row["price"], following["price"]))
-    return low > 0 and high <= 1.5 * low + 1e-9
+from tests.test_agents import best_of, values_of
 
 
 def test_the_shared_table_satisfies_the_bellman_equation_on_all_moves(query, defined):
     moves = defaultdict(list)
     for rows in grouped(defined("market_states"), "ticker", order="step").values():
         for row, following in zip(rows, rows[1:]):
-            if row["state"] and following["state"] and is_ordinary(row, following):
-                reward = following["reward"] / row["price"]
+            if row["state"] and following["state"]:
+                scale = max(abs(row["price"]), abs(following["price"]))
+                reward = following["reward"] / scale if scale else 0
                 moves[row["state"]].append((row["ticker"], reward, following["state"]))
     table = {row["state"]: row for row in query("shared_agent_training").to_pylist()}
     best = {state: max(values_of(row).values()) for state, row in table.items()}
@@ -41,35 +36,52 @@ def test_the_shared_table_satisfies_the_bellman_equation_on_all_moves(query, def
             assert row[name] == pytest.approx(target, abs=1e-10)
 
 
-def test_every_ticker_with_a_state_gets_the_shared_advice(query, defined):
+def test_every_ticker_gets_the_shared_advice(query, defined):
     table = {row["state"]: row["best_action"] for row in query("shared_agent_training").to_pylist()}
     known = defined("market_states").filter(pc.field("date") <= AS_OF)
-    latest = {ticker: rows[-1] for ticker, rows in grouped(known, "ticker", order="date").items()}
-    advice = query("shared_agent_advice").to_pylist()
-    assert sorted((row["ticker"], row["date"], row["action"]) for row in advice) == sorted(
-        (ticker, row["date"], table.get(row["state"])) for ticker, row in latest.items()
-    )
-
-
-def test_a_year_is_scored_by_agents_trained_on_the_years_before_it(spark):
-    closes = closes_frame(spark, A=walk(1, 1500), B=[*walk(2, 700), 900.0, *walk(3, 300)], C=[1.0])
-    steps = states.market_states(trend.detrend_causally(closes)).toArrow()
-    frame = spark.createDataFrame(steps)
+    expected = dict.fromkeys(defined("typed_feed")["ticker"].unique().to_pylist(), (None, None))
+    for ticker, rows in grouped(known, "ticker", order="date").items():
+        expected[ticker] = rows[-1]["date"], table.get(rows[-1]["state"])
+    advice = grouped(query("shared_agent_advice"), "ticker")
+    assert {ticker: (row["date"], row["action"]) for ticker, (row,) in advice.items()} == expected
+
+
+def positions_by_year(rows, settings):
+    """Train through one ticker's steps, and give each year's opening position in each state."""
+    values, visits, years = defaultdict(lambda: {0: 0.0, -1: 0.0, 1: 0.0}), Counter(), {}
+    for before, row in zip([{"state": None}, *rows], rows):
+        best = {state: max(own, key=own.get) for state, own in values.items()}
+        years.setdefault(row["date"].year, (best, visits.total()))
+        if (state := before["state"]) and row["state"]:
+            draws = agents._uniform_pair(np.array([row["draw_key"]]), np.array([settings.seed]))
+            chance, pick = (draw.item() for draw in draws)
+            explores = chance < settings.initial_epsilon * settings.epsilon_decay ** visits[state]
+            side = (1, -1, 0)[int(3 * pick)] if explores else best.get(state, 0)
+            target = side * row["reward"] + settings.discount * max(values[row["state"]].values())
+            values[state][side] += settings.learning_rate * (target - values[state][side])
+            visits[state] += 1
+    return years
+
+
+def test_every_decision_is_scored_by_agents_trained_on_all_earlier_years(spark):
+    crash = [*walk(2, 700), *(close / 10 for close in walk(3, 300))]
+    closes = closes_frame(spark, A=walk(1, 9000), B=crash, C=[1.0], D=walk(4, 300))
+    frame = spark.createDataFrame(states.market_states(trend.detrend_causally(closes)).toArrow())
     settings = AgentSettings(learning_rate=0.3, epsilon_decay=0.9)
-    scores = policies.walk_forward_scores(frame, [AgentSettings(), settings], training_years=2)
+    scores = policies.walk_forward_scores(frame, [AgentSettings(), settings])
     score = scores.where("test_year = 2024 AND learning_rate = 0.3").first()
 
-    past = frame.where(F.col("date").between(date(2022, 1, 1), date(2023, 12, 31))).dropna()
-    past = past.withColumns({"test_year": F.lit(2024), "epsilon": F.lit(0.0)})
-    log = agents.action_log(past, settings, BY_TICKER.split_by("test_year")).toArrow()
-    values, earned = replay(log, settings=settings), []
-    for ticker, rows in grouped(steps, "ticker", order="step").items():
+    steps = frame.withColumn("draw_key", F.xxhash64("ticker", "step")).toArrow()
+    earned, trained = [], 0
+    for rows in grouped(steps, "ticker", order="step").values():
+        positions, visits = positions_by_year(rows, settings)[2024]
+        trained += visits
         for row, following in zip(rows, rows[1:]):
-            cell = ticker, row["state"]
-            if row["date"].year == 2024 and cell in values and is_ordinary(row, following):
-                side = {"B": 1, "S": -1, "H": 0}[best_of(values[cell])]
+            if row["date"].year == 2024 and row["state"]:
+                side = positions.get(row["state"], 0)
                 earned.append((side, side * (following["price"] / row["price"] - 1)))
-    assert score.decisions == len(earned)
+    assert (score.decisions, score.training_steps) == (len(earned), trained)
+    assert trained > 5000 and score.jumps >= 1
     assert score.mean_return == pytest.approx(fmean(gain for _, gain in earned))
     assert score.hit_rate == pytest.approx(fmean(gain > 0 for side, gain in earned if side))
 
