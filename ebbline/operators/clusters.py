@@ -1,5 +1,6 @@
 """Kinds of stock: k-means on each ticker's momentum, signal frequency and liquidity."""
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -61,6 +62,8 @@ def with_cluster(profiles: DataFrame, clusters: int = 5, seed: int = 42) -> Data
         if moved.shape == centers.shape and np.abs(moved - centers).max() < _SETTLED:
             break
         centers = moved
+    else:
+        warnings.warn(f"the clusters were still moving after {_MAX_PASSES} passes", stacklevel=2)
     return profiles.withColumn("cluster", _nearest_center(axes, centers))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numeric import simple_return
 from ebbline.operators.components import connected_components, smallest_connected
 from ebbline.operators.series import BY_TICKER
-from ebbline.workspace import pin
+from ebbline.workspace import pin, stage
 
 BLOCK_TICKERS = 1024
 
@@ -38,7 +38,8 @@ def comovement_groups(
         .agg(F.collect_list(F.when(F.col("gain").isNotNull(), day)).alias("returns"))
     )
 
-    def link(key: tuple, tile: pa.Table) -> pa.Table:
+    def link(key: tuple, pair: pa.Table) -> pa.Table:
+        tile = pa.Table.from_struct_array(pc.list_flatten(pair["members"]))
         blocks, tickers = tile["block"].to_numpy(), tile["ticker"]
         first, second = (np.flatnonzero(blocks == block.as_py()) for block in key[1:])
         returns = _by_day(tile["day"], tile["gain"])
@@ -53,8 +54,10 @@ def comovement_groups(
             }
         )
 
+    varies = F.array_min("returns.gain") < F.array_max("returns.gain")
+    can_link = (F.size("returns") >= min_common_days) & varies
     found = pin(
-        _tiles(stocks, block_tickers)
+        _tiles(stocks.where(can_link), block_tickers)
         .groupBy("industry", "first_block", "second_block")
         .applyInArrow(link, "left string, right string, links bigint")
     )
@@ -62,7 +65,8 @@ def comovement_groups(
     labels = connected_components(found).withColumnRenamed("node", "ticker")
     members = pin(
         stocks.select("ticker", "industry")
-        .join(links, "ticker")
+        .join(links, "ticker", "left")
+        .fillna({"links": 0})
         .join(labels, "ticker", "left")
         .withColumn("component", F.coalesce("component", "ticker"))
     )
@@ -73,20 +77,20 @@ def comovement_groups(
 
 
 def _tiles(stocks: DataFrame, block_tickers: int) -> DataFrame:
-    """Each stock once for every pair of its industry's blocks that includes its own `block`."""
+    """Each block of `members` as one row, once for every block of its industry that it meets."""
     sizes = stocks.groupBy("industry").agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
+    member = F.struct("block", "ticker", *(F.col("returns")[n].alias(n) for n in ("day", "gain")))
     return (
-        stocks.join(pin(sizes), "industry")
+        stocks.join(stage(sizes), "industry")
         .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
+        .groupBy("industry", "blocks", "block")
+        .agg(F.collect_list(member).alias("members"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "industry",
             F.least("block", "partner").alias("first_block"),
             F.greatest("block", "partner").alias("second_block"),
-            "block",
-            "ticker",
-            "returns.day",
-            "returns.gain",
+            "members",
         )
     )
 

@@ -1,6 +1,5 @@
 """Stocks whose recent charts look alike: an approximate nearest-neighbor search on their shapes."""
 
-import logging
 import math
 from collections.abc import Iterator
 
@@ -12,19 +11,17 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import TOLERANCE, share
 from ebbline.operators.ranking import with_position
-from ebbline.workspace import pin
+from ebbline.workspace import stage
 
-BLOCK_SHAPES = 2048
+BLOCK_SHAPES = 256
 TARGET_RECALL = 0.9
+MAX_PASSES = 64
 
 _ORDERS_PER_PASS = 4
-_MAX_PASSES = 64
 _CODE_BITS = 40
 _AUDITED_SHAPES = 400
 _FOUND = "ticker string, neighbor string, distance double"
 
-_log = logging.getLogger(__name__)
-
 
 def chart_shapes(bars: DataFrame, length: int = 60) -> DataFrame:
     """Each ticker's last `length` closes in one lookback, scaled to mean 0 and deviation 1.
@@ -54,34 +51,49 @@ def nearest_shapes(
     neighbors: int = 5,
     block_shapes: int = BLOCK_SHAPES,
     target_recall: float = TARGET_RECALL,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """The `neighbors` nearest other shapes of each ticker, with their true Euclidean `distance`.
 
-    Shapes are sorted by the sides that they take of random hyperplanes, which puts similar ones
-    close together, and searched within blocks of that order. Blocks are cut by position, so they
-    are equally large even if many shapes are the same, and the work is linear in the tickers. More
-    orders are added until an exact search for a sample of tickers confirms `target_recall`.
+    Tickers are sorted by the sides that their shapes take of random hyperplanes, which puts similar
+    ones close together, and searched within blocks of that order. Blocks are cut by position, so
+    they are equally large even if many shapes are the same. Further passes try new orders and the
+    neighbors' neighbors, until an exact search for a sample of tickers confirms `target_recall`. A
+    pass takes linear work, and their number grows slowly with the tickers. A search that cannot
+    reach the target raises a `RuntimeError`.
     """
     if block_shapes < 2 * (neighbors + 1):
         raise ValueError(f"blocks of {block_shapes} shapes are too small for {neighbors} neighbors")
-    shapes = pin(shapes)
-    count = shapes.count()
-    if count <= block_shapes:
-        return _best(_search_blocks(shapes.withColumn("block", F.lit(0)), neighbors), neighbors)
-
-    radii = pin(_true_radii(shapes, neighbors))
-    best = None
-    for number in range(_MAX_PASSES):
+    shapes = stage(shapes)
+    count = max(shapes.count(), 1)
+    radii = stage(_true_radii(shapes, neighbors))
+    best = recall = None
+    for number in range(max_passes):
         found = _search_blocks(_blocks(shapes, count, block_shapes, seed=number), neighbors)
         if best is not None:
-            found = found.unionByName(best.drop("place"))
-        best = pin(_best(found, neighbors))
+            found = found.union(best.drop("place")).union(_second_neighbors(best, shapes))
+        best = stage(_best(found, neighbors))
         is_true = F.col("distance") <= F.col("radius") + TOLERANCE
         recall = best.join(radii, "ticker").agg(share(is_true)).first()[0]
-        if recall >= target_recall:
+        if recall is None or recall >= target_recall:
             return best
-    _log.warning("the shape search ended at a recall of %.2f, short of %.2f", recall, target_recall)
-    return best
+    raise RuntimeError(f"the shape search ended at a recall of {recall}, short of {target_recall}")
+
+
+def _second_neighbors(best: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The distance from each ticker to the neighbors of its neighbors."""
+    links = best.select("ticker", "neighbor")
+    paths = links.toDF("ticker", "via").join(links.toDF("via", "neighbor"), "via")
+    gaps = F.zip_with("shape", "other", lambda own, other: own - other)
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    return (
+        paths.where(F.col("ticker") != F.col("neighbor"))
+        .select("ticker", "neighbor")
+        .distinct()
+        .join(shapes.toDF("neighbor", "other"), "neighbor")
+        .join(shapes, "ticker")
+        .select("ticker", "neighbor", distance.alias("distance"))
+    )
 
 
 def _blocks(shapes: DataFrame, count: int, block_shapes: int, seed: int) -> DataFrame:
@@ -95,13 +107,13 @@ def _blocks(shapes: DataFrame, count: int, block_shapes: int, seed: int) -> Data
         return pa.array(list(sides @ (1 << np.arange(_CODE_BITS))))
 
     coded = shapes.withColumn("codes", hyperplane_codes("shape")).select(
-        "ticker", "shape", F.posexplode_outer("codes").alias("order", "code")
+        "ticker", F.posexplode_outer("codes").alias("order", "code")
     )
     # Every order holds `count` positions, so no block reaches from one order into the next.
     scaled_position = (F.col("position") - 1) * math.ceil(count / block_shapes)
     block = F.call_function("div", scaled_position, F.lit(count))
     placed = with_position(coded, ["order", "code", "ticker"], "position")
-    return placed.select("ticker", "shape", block.alias("block"))
+    return placed.select("ticker", block.alias("block")).join(shapes, "ticker")
 
 
 def _search_blocks(shapes: DataFrame, neighbors: int) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions import labels, signals
+from ebbline.functions.numeric import truncated_mean, widened
 from ebbline.operators import (
     agents,
     bars,
@@ -17,12 +18,14 @@ from ebbline.operators import (
 )
 from ebbline.operators.bars import BAR_KEY
 from ebbline.operators.indicators import with_macd, with_momentum
+from ebbline.operators.newest import newest_per_key
 from ebbline.operators.screen import READINGS, SCREEN_VALUES
 from ebbline.operators.series import BY_TICKER
 from ebbline.operators.states import AGENT_PRICE
 from ebbline.plans.dataset import SCREEN, Dataset
 from ebbline.plans.screen import NO_FRIDAYS_OR_SATURDAYS, daily_alerts
 from ebbline.settings import AgentSettings, DigestSettings
+from ebbline.workspace import stage
 
 
 def normalize_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +52,13 @@ def universe_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def mean_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screened ticker's mean volume over the lookback."""
     recent = Dataset(spark, data_dir).screened_bars()
-    return recent.select("ticker", histories.mean_volume().alias("mean_volume")).distinct()
+    mean = truncated_mean(F.sum(widened(F.col("volume"))), F.count("volume"))
+    return recent.groupBy("ticker").agg(mean.alias("mean_volume"))
 
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar that the screen judges each ticker by."""
-    return BY_TICKER.latest_rows(Dataset(spark, data_dir).screened_bars())
+    return newest_per_key(Dataset(spark, data_dir).screened_bars(), ["ticker"], ["date"])
 
 
 def enrich_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +115,7 @@ def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detrended series, matched back to the closes and volumes by position."""
-    priced = Dataset(spark, data_dir).bars(*SCREEN_VALUES).dropna(subset="close")
+    priced = stage(Dataset(spark, data_dir).bars(*SCREEN_VALUES).dropna(subset="close"))
     residuals = trend.detrend(priced).select("ticker", "n", "detrended_price")
     return BY_TICKER.align_by_position(priced, residuals)
 

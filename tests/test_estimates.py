@@ -86,6 +86,33 @@ def test_the_search_in_small_blocks_finds_most_true_neighbors(spark, walks, copi
     assert recall(neighbors.nearest_shapes(frame, block_shapes=100).toArrow(), shapes) >= 0.85
 
 
+def test_a_search_that_misses_its_target_says_so(spark):
+    shapes = [*map(scaled, np.random.default_rng(0).normal(size=(500, 60)))]
+    frame = spark.createDataFrame(pa.table({"ticker": [*map(str, range(500))], "shape": shapes}))
+    with pytest.raises(RuntimeError, match="short of 0.9"):
+        neighbors.nearest_shapes(frame, block_shapes=12, max_passes=1)
+
+
+def squared_error(points, labels):
+    return sum(points[labels == n].var(axis=0).sum() * (labels == n).sum() for n in set(labels))
+
+
+def test_clusters_are_nearly_as_tight_as_the_best_of_many_restarts(spark):
+    random = np.random.default_rng(1)
+    columns = random.normal(size=700), random.exponential(size=700), random.standard_t(2, 700)
+    profiles = spark.createDataFrame(pa.table(dict(zip(clusters.PROFILE, columns))))
+    found = clusters.with_cluster(profiles).toArrow()
+    points = np.column_stack([scaled(found[name].to_numpy()) for name in clusters.PROFILE])
+    rivals = []
+    for _ in range(60):
+        centers = random.permutation(points)[:5]
+        for _ in range(25):
+            labels = np.linalg.norm(points[:, None] - centers, axis=2).argmin(axis=1)
+            centers = np.array([points[labels == n].mean(axis=0) for n in set(labels)])
+        rivals.append(squared_error(points, labels))
+    assert squared_error(points, found["cluster"].to_numpy()) <= 1.05 * min(rivals)
+
+
 def test_clusters_of_the_market_describe_each_ticker(query, defined):
     expected = []
     for ticker, rows in grouped(defined("signal_history"), "ticker").items():
@@ -165,3 +192,17 @@ def test_the_classifier_learns_mean_reversion_for_a_held_out_year(spark):
     later = examples.where("year(date) = 2025 AND label IS NOT NULL")
     held_out = models.direction_scores(model, later).collect()
     assert np.mean([(row.probability > 0.5) == row.label for row in held_out]) > 0.7
+
+    labels, chances = (np.array([row[n] for row in held_out]) for n in ("label", "probability"))
+    share = examples.where("year(date) < 2025").agg({"label": "avg"}).first()[0]
+    assert log_loss(labels, chances) < log_loss(labels, share)
+    by_rsi = area_under_roc(*np.array(later.select("label", "rsi").collect()).T)
+    assert area_under_roc(labels, chances) >= max(by_rsi, 1 - by_rsi) - 0.015
+
+
+def log_loss(labels, chances):
+    return -np.log(np.where(labels == 1, chances, 1 - chances)).mean()
+
+
+def area_under_roc(labels, scores):
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2

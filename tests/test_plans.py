@@ -3,7 +3,7 @@
 import pytest
 
 from ebbline.operators import screen
-from ebbline.operators.payloads import parse_payloads, sound_records
+from ebbline.operators.payloads import judge_responses, parse_payloads, sound_records
 from ebbline.operators.research import BY_FILE, parse_research_files
 from ebbline.operators.trend import detrend
 from ebbline.plans.catalog import QUERIES
@@ -33,6 +33,7 @@ def plan_of(capsys):
         "series_breaks",
         "state_transitions",
         "training_steps",
+        "q_learning_next_state",
     ],
 )
 def test_one_shuffle_makes_bars_and_one_serves_all_windows(spark, small_dir, plan_of, name):
@@ -66,12 +67,28 @@ def test_a_response_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(sound_records(parse_payloads(responses))).count("from_json") == 1
 
 
+def test_responses_are_judged_without_a_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(judge_responses(spark.read.parquet(Dataset(spark, small_dir).payloads_path)))
+    assert plan.count("from_json") == 1 and "Exchange" not in plan
+
+
+def test_bars_are_aligned_without_reading_the_feed_again(spark, small_dir, plan_of):
+    assert "record_id" not in plan_of(QUERIES["align_by_position"](spark, small_dir))
+
+
+@pytest.mark.parametrize("name", ["mean_volume", "latest_bar"])
+def test_one_row_per_ticker_needs_no_window(spark, small_dir, plan_of, name):
+    assert "Window" not in plan_of(QUERIES[name](spark, small_dir))
+
+
 def test_research_files_are_shuffled_once(spark, small_dir, plan_of):
     files = read_research_files(spark, Dataset(spark, small_dir).files_path)
     assert plan_of(detrend(parse_research_files(files), BY_FILE)).count("Exchange") == 1
 
 
-@pytest.mark.parametrize("name", ["agent_gain_report", "agent_seed_stability", "robust_trend"])
+@pytest.mark.parametrize(
+    "name", ["agent_gain_report", "agent_seed_stability", "robust_trend", "state_values"]
+)
 def test_numpy_runs_once_on_the_partitions_of_the_series(spark, small_dir, plan_of, name):
     _, its_input = plan_of(QUERIES[name](spark, small_dir)).split("ArrowEvalPython")
     assert its_input.count("Exchange") == 2
