@@ -6,7 +6,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from ebbline.jobs import archive, bar_store, daily, history, ingest, training
+from ebbline.jobs import archive, backtest, bar_store, chart_store, daily, history, ingest, training
 from ebbline.plans.catalog import QUERIES
 from ebbline.session import get_session
 from ebbline.sources.tables import write_table
@@ -17,6 +17,10 @@ JOBS = {
     "screen": daily.run_screen,
     "charts": daily.run_chart_report,
     "quarantine": daily.run_quarantine,
+    "adjust-splits": daily.run_split_adjustment,
+    "publish-charts": chart_store.publish_charts,
+    "fetch-chart": chart_store.fetch_chart,
+    "backtest": backtest.run_backtest,
     "history": history.write_signal_history,
     "export-history": history.export_alerted_history,
     "backfill": archive.backfill_alerts,
@@ -47,6 +51,7 @@ _OPTION_TYPES = {
     int | None: {"type": int},
     float: {"type": float},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    tuple[str, ...]: {"nargs": "+"},
     tuple[int, ...]: {"type": int, "nargs": "*"},
 }
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.jobs import archive, daily, history
+from ebbline.jobs import archive, backtest, chart_store, daily, history
 from ebbline.operators import runs, screen
 from ebbline.operators.bars import resample
 from ebbline.operators.indicators import with_action_signal
@@ -86,6 +86,25 @@ def daily_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.run_daily(spark, data.listings_path, data.payloads_path, output_dir, SCREEN)
 
 
+def split_adjustment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split-adjusted histories, with the signals and alerts that a split created or hid."""
+    data, output_dir = Dataset(spark, data_dir), scratch_folder(spark, "splits")
+    paths = data.listings_path, data.payloads_path
+    return daily.run_split_adjustment(spark, *paths, output_dir, SCREEN)
+
+
+def chart_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stock's daily and weekly chart data, as published for fetching one by one."""
+    data, output_dir = Dataset(spark, data_dir), scratch_folder(spark, "chart-store")
+    return chart_store.publish_charts(spark, data.feed_path, data.listings_path, output_dir, SCREEN)
+
+
+def portfolio_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily value, profit and drawdown of a portfolio that trades every past alert."""
+    data, output_dir = Dataset(spark, data_dir), scratch_folder(spark, "backtest")
+    return backtest.run_backtest(spark, data.feed_path, data.listings_path, output_dir, SCREEN)
+
+
 def alert_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts of every logged run, from the prices that it could have seen."""
     data, archive_dir = Dataset(spark, data_dir), f"{scratch_folder(spark, 'backfill')}/archive"
