@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,13 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every machine can reach. Only a local session may leave it unset."""
+    """The folder that every machine can reach. A local session without one uses its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ebbline-")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

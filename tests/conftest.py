@@ -22,7 +22,7 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = get_session(
         "ebbline-tests",
         **{
@@ -30,6 +30,7 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the time zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
