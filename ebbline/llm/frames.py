@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.grids import array_literal
 from ebbline.workspace import scratch_folder, stage
 
 # A sieve has at most this many 64-bit words, so that it can always be broadcast.
@@ -39,6 +40,17 @@ def unused_name(frame: DataFrame, name: str) -> str:
     return name
 
 
+def count_below(ascending: Sequence[int], value: Column) -> Column:
+    """How many of the constants are less than `value`, by binary search."""
+    constants = array_literal(ascending, "bigint")
+    steps = array_literal((1 << bit for bit in reversed(range(len(ascending).bit_length()))), "int")
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(constants, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def write_blobs(frame: DataFrame, path: str) -> DataFrame:
     """Write large, compressed rows to a new Parquet table, and return them as stored."""
     frame.write.options(**_BLOB_OPTIONS).parquet(path)

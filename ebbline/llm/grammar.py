@@ -4,8 +4,9 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 
-from ebbline.llm.arrays import bounds_of, run_bounds, scramble, sort_with_places
+from ebbline.llm.arrays import binary_array, bounds_of, flatten, scramble, sort_with_places
 
 # A rule is stored as two symbols and a length, so it pays from the fourth use on.
 MIN_PAIR_COUNT = 4
@@ -37,21 +38,27 @@ class Grammar:
         """The ids from `start` up to `stop`. Only symbols that overlap the range are expanded."""
         if not 0 <= start <= stop <= self._bounds[-1]:
             raise IndexError(f"{start} to {stop} is not within {self._bounds[-1]} ids")
-        ids = np.empty(stop - start, np.uint32)
         first = np.searchsorted(self._bounds, start, side="right") - 1
-        last = np.searchsorted(self._bounds, stop)
-        symbols, places = self.sequence[first:last], self._bounds[first:last] - start
+        symbols = self.sequence[first : np.searchsorted(self._bounds, stop)]
+        used = np.zeros(len(self._spans), bool)
+        used[symbols] = True
+        ids, _ = flatten(self._expansions(used).take(symbols), np.uint32)
+        return ids[start - self._bounds[first] : stop - self._bounds[first]]
+
+    def _expansions(self, used: np.ndarray) -> pa.Array:
+        """The ids of each symbol that is `used`. Expansion lengths say where each half goes."""
+        bounds = bounds_of(self._spans * used)
+        ids = np.empty(bounds[-1], np.uint32)
+        symbols = np.flatnonzero(used)
+        places = bounds[symbols]
         while len(symbols):
-            if places.min() < 0 or places.max() >= len(ids):
-                inside = (places < len(ids)) & (places + self._spans[symbols] > 0)
-                symbols, places = symbols.compress(inside), places.compress(inside)
             final = symbols < self.terminals
             ids[places.compress(final)] = symbols.compress(final)
             rules, places = symbols.compress(~final) - self.terminals, places.compress(~final)
             left = self.left[rules]
             symbols = np.concatenate([left, self.right[rules]])
             places = np.concatenate([places, places + self._spans[left]])
-        return ids
+        return binary_array(ids, bounds)
 
 
 def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
@@ -70,57 +77,79 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
         if not len(pairs):
             rules = np.concatenate(lefts), np.concatenate(rights)
             return Grammar(terminals, *rules, spans[terminals:], sequence)
-        places = _without_overlaps(ranks)
-        chosen = ranks[places].astype(np.int64) - 1
+        winners = _without_overlaps(candidates, ranks)
+        chosen = ranks.take(winners).astype(np.int64) - 1
         useful = np.bincount(chosen, minlength=len(pairs)) >= 2
-        applied = np.flatnonzero(useful[chosen])
-        places = places[applied]
-        sequence[places] = (len(spans) - 1 + np.cumsum(useful, dtype=np.int32))[chosen[applied]]
+        symbols = (len(spans) - 1 + np.cumsum(useful, dtype=np.int32)) * useful
+        replacements = symbols.take(chosen)
+        places = candidates.take(winners.compress(replacements > 0))
+        sequence[places] = replacements.compress(replacements > 0)
+        sequence, candidates = _close_gaps(sequence, places)
 
         left, right = np.divmod(pairs[useful], len(spans))
         lefts.append(left)
         rights.append(right)
         spans = np.concatenate([spans, spans[left] + spans[right]])
-        new = np.zeros(len(sequence), bool)
-        new[places] = True
-        stays = np.flatnonzero(~np.roll(new, 1))
-        sequence, new = sequence.take(stays), new.take(stays)
-        candidates = np.flatnonzero(new[:-1] | new[1:])
 
 
 def _rank_pairs(
     sequence: np.ndarray, candidates: np.ndarray, symbols: int, min_count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent pairs by rising count, and at each place the rank of its pair from 1, or 0."""
-    codes = sequence.take(candidates) * np.int64(symbols) + sequence[1:].take(candidates)
-    codes, places = sort_with_places(codes, candidates)
-    runs = run_bounds(codes)
-    counts = np.diff(runs)
+    """The frequent pairs by rising count, and for each candidate its pair's rank from 1, or 0."""
+    codes = sequence.take(candidates) * np.int64(symbols)
+    codes += sequence[1:].take(candidates)
+    examples = _examples(codes)
+    counts = np.bincount(examples)
     frequent = np.flatnonzero(counts >= min_count)
     # Equal counts are ordered by a hash, since steadily rising ranks would be settled one by one.
-    tie_break = (scramble(codes[runs[frequent]].view(np.uint64)) >> np.uint64(48)).view(np.int64)
+    tie_break = (scramble(codes[frequent].view(np.uint64)) >> np.uint64(48)).view(np.int64)
     _, frequent = sort_with_places(counts[frequent] << 16 | tie_break, frequent)
-    run_ranks, ranks = np.zeros(len(counts), np.int32), np.zeros(len(sequence), np.int32)
-    run_ranks[frequent] = np.arange(1, len(frequent) + 1)
-    ranks[places] = np.repeat(run_ranks, counts)
-    return codes[runs[frequent]], ranks
+    ranks = np.zeros(len(codes), np.int32)
+    ranks[frequent] = np.arange(1, len(frequent) + 1)
+    return codes[frequent], ranks.take(examples)
 
 
-def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
-    """The ranked places that remain if, of two that share a symbol, the higher rank goes first.
+def _examples(codes: np.ndarray) -> np.ndarray:
+    """For each code, the index of the one occurrence that stands for all of them.
 
-    In a run of one symbol all ranks are equal, and every other place is taken.
+    Every occurrence writes its index into a hash table. Codes that lose their slot try again.
     """
-    places = np.flatnonzero(ranks > 0)
-    merit = 2 * ranks[places] + (places.astype(np.int32) & 1)
-    taken = []
-    while len(places):
-        overlap, rising = np.diff(places) == 1, merit[1:] > merit[:-1]
-        beaten = np.append(overlap & rising, False)
-        beaten[1:] |= overlap & ~rising
-        taken.append(places.compress(~beaten))
-        waits = beaten.copy()
-        waits[1:] &= beaten[:-1] | ~overlap
-        waits[:-1] &= beaten[1:] | ~overlap
-        places, merit = places.compress(waits), merit.compress(waits)
-    return np.concatenate(taken)
+    bits = len(codes).bit_length()
+    slots = codes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    slots >>= np.uint64(64 - bits)
+    table = np.empty(1 << bits, np.int32)
+    table[slots.view(np.int64)] = np.arange(len(codes), dtype=np.int32)
+    examples = table.take(slots.view(np.int64)).astype(np.int64)
+    if len(lost := np.flatnonzero(codes.take(examples) != codes)):
+        examples[lost] = lost[_examples(scramble(codes[lost].view(np.uint64)))]
+    return examples
+
+
+def _without_overlaps(candidates: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which ranked candidates remain if, of two that share a symbol, the higher rank goes first.
+
+    In a run of one symbol all ranks are equal, and every other candidate is taken.
+    """
+    merit = 2 * ranks
+    merit[::2] += 1
+    overlap, rising = np.diff(candidates) == 1, merit[1:] > merit[:-1]
+    yields_to_next, yields_to_previous = overlap & rising, overlap & ~rising
+    waiting, taken = ranks > 0, np.zeros(len(ranks), bool)
+    while waiting.any():
+        wins = waiting.copy()
+        wins[:-1] &= ~(yields_to_next & waiting[1:])
+        wins[1:] &= ~(yields_to_previous & waiting[:-1])
+        taken |= wins
+        waiting &= ~wins
+        waiting[:-1] &= ~(overlap & wins[1:])
+        waiting[1:] &= ~(overlap & wins[:-1])
+    return np.flatnonzero(taken)
+
+
+def _close_gaps(sequence: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Remove the symbol after each of the ascending `places`, and list the pairs beside those."""
+    stays = np.ones(len(sequence), bool)
+    stays[1:][places] = False
+    beside = np.zeros(len(sequence) - len(places), bool)
+    beside[places - np.arange(len(places))] = True
+    return sequence[stays], np.flatnonzero(beside[:-1] | beside[1:])

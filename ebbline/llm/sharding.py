@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal
-from ebbline.llm.frames import unused_name
+from ebbline.llm.frames import count_below, unused_name
 from ebbline.operators.ranking import with_position
 
 VIRTUAL_NODES = 256
@@ -53,11 +53,11 @@ def assign_shards(
     hashed = rows.withColumn(angle, F.xxhash64(key_col))
     numbered = with_position(hashed, [angle, id_col], number)
 
-    arcs = numbered.groupBy(_count_below(points, F.col(angle)).alias("arc")).count()
+    arcs = numbered.groupBy(count_below(points, F.col(angle)).alias("arc")).count()
     counts = dict(arcs.collect())
     runs = _walk([counts.get(arc, 0) for arc in range(len(points) + 1)], owners, shards)
 
-    located = numbered.withColumn(run, _count_below([r.first_row for r in runs], F.col(number)) - 1)
+    located = numbered.withColumn(run, count_below([r.first_row for r in runs], F.col(number)) - 1)
     shard = array_literal((r.shard for r in runs), "int")[F.col(run)]
     shift = array_literal((r.first_slot - r.first_row - 1 for r in runs), "bigint")[F.col(run)]
     placed = located.withColumns({"shard": shard, "slot": F.col(number) + shift})
@@ -106,14 +106,3 @@ def _walk(counts: Sequence[int], owners: Sequence[int], shards: int) -> list[_Ru
             point += 1
             offer(arc, point)
     return sorted(runs)
-
-
-def _count_below(ascending: Sequence[int], value: Column) -> Column:
-    """How many of the constants are less than `value`, by binary search."""
-    constants = array_literal(ascending, "bigint")
-    steps = array_literal((1 << bit for bit in reversed(range(len(ascending).bit_length()))), "int")
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(constants, count + step - 1) < value, count + step).otherwise(count)
-
-    return F.aggregate(steps, F.lit(0), advance)

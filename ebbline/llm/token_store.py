@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ebbline.llm.arrays import binary_array, bounds_of, even_spans, pack, rows_of, unpack
-from ebbline.llm.frames import text_rows, write_blobs
+from ebbline.llm.frames import count_below, text_rows, write_blobs
 from ebbline.llm.grammar import MIN_PAIR_COUNT, Grammar, compress
 from ebbline.llm.tokens import PerWorker, WordCache, encode_documents, load_tokenizer
 
@@ -56,7 +56,7 @@ def write_token_store(
         shard_tokens=shard_tokens,
         min_count=min_pair_count,
     )
-    ordered = text_rows(docs, id_col, text_col).orderBy("doc_id", F.xxhash64("text"))
+    ordered = _in_id_order(text_rows(docs, id_col, text_col))
     shards = write_blobs(ordered.mapInArrow(work, from_arrow_schema(_SHARD)), f"{path}/shards")
     # This window holds one row per writing task.
     sizes = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
@@ -95,6 +95,15 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
     return touched.mapInArrow(expand, "start bigint, ids binary")
 
 
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    """A range sort whose ranges come from the ids alone. `orderBy` would read all texts twice."""
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [part / parts for part in range(parts)]
+    (cuts,) = rows.agg(F.percentile_approx("doc_id", shares, accuracy=20 * parts)).first()
+    part = count_below((cuts or [])[1:], F.col("doc_id"))
+    return rows.repartitionById(parts, part).sortWithinPartitions("doc_id", F.xxhash64("text"))
+
+
 def _shards(spark: SparkSession, path: str) -> DataFrame:
     shards = spark.read.schema(from_arrow_schema(_SHARD)).parquet(f"{path}/shards")
     # There is one part per file, and Spark holds the list of files in one place anyway.

@@ -21,7 +21,14 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from ebbline.llm.arrays import binary_array, bounds_of, even_spans, flatten, scramble, small_batches
+from ebbline.llm.arrays import (
+    as_bytes,
+    binary_array,
+    bounds_of,
+    even_spans,
+    flatten,
+    small_batches,
+)
 
 T = TypeVar("T")
 Encode = Callable[[list[str]], Sequence[Sequence[int]]]
@@ -68,12 +75,38 @@ class PerWorker(Generic[T]):
         return state["object"]
 
 
+class _Entries:
+    """Binary values, starting with an empty one, in buffers that have room to grow."""
+
+    def __init__(self) -> None:
+        self._data, self._bounds = np.empty(0, np.uint8), np.zeros(2, np.int32)
+        self.count, self.nbytes = 1, 0
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = flatten(values)
+        self._data = _written_at(self._data, self.nbytes, data)
+        self._bounds = _written_at(self._bounds, self.count, bounds + self.nbytes)
+        self.count, self.nbytes = self.count + len(values), self.nbytes + len(data)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers).take(entries)
+
+
+def _written_at(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    stop = start + len(values)
+    if stop > len(buffer):
+        buffer = np.pad(buffer, (0, 2 * stop - len(buffer)))
+    buffer[start:stop] = values
+    return buffer
+
+
 class WordCache:
     """Encodes texts word by word, and remembers the ids of up to `max_bytes` of words.
 
-    Most tokenizers never merge across the last blank before a word, or between a letter and a full
-    stop or comma. One that does, as a probe shows, is given whole texts instead. `special_tokens`
-    are further strings for that probe.
+    Texts are cut before the last blank ahead of a word, around a line break in that place, and
+    between a letter and a full stop or comma. A tokenizer that merges across such cuts, as a probe
+    shows, is given whole texts instead. `special_tokens` are further strings for that probe.
     """
 
     def __init__(
@@ -94,7 +127,7 @@ class WordCache:
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.binary())]
         for span in even_spans(flatten(texts)[1], _ENCODE_BYTES):
-            ids = self._encode([text.decode(errors="replace") for text in texts[span].to_pylist()])
+            ids = self._encode([text.decode(errors="replace") for text in as_bytes(texts[span])])
             flat = np.fromiter(chain.from_iterable(ids), np.uint32)
             parts.append(binary_array(flat, bounds_of([*map(len, ids)])))
         return pa.concat_arrays(parts)
@@ -111,10 +144,10 @@ class WordCache:
         missing = missing[self._mismatches(words.take(missing), entries[missing])]
 
         new, slots = words.take(missing).dictionary_encode(), slots[missing]
-        entries[missing] = len(self._words) + new.indices.to_numpy()
+        entries[missing] = self._words.count + new.indices.to_numpy()
         self._entries[slots ^ (self._entries[slots] > 0)] = entries[missing]
-        self._ids = pa.concat_arrays([self._ids, self._encode_whole(new.dictionary)])
-        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._ids.extend(self._encode_whole(new.dictionary))
+        self._words.extend(new.dictionary)
         ids, id_bounds = flatten(self._ids.take(entries), np.uint32)
         return binary_array(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
@@ -124,7 +157,7 @@ class WordCache:
     def _forget(self) -> None:
         """Empty the cache. A word's entry is noted in its slot, or if that is taken, beside it."""
         self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._words = self._ids = pa.array([b""], pa.binary())
+        self._words, self._ids = _Entries(), _Entries()
 
 
 def _slots(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -137,7 +170,10 @@ def _slots(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     # The shift drops the bytes behind a short word, which cannot have changed the lower ones.
     mixed <<= (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
     mixed += lengths.view(np.uint64)
-    return (scramble(mixed) >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0x9E3779B97F4A7C15)
+    mixed >>= np.uint64(64 - _SLOT_BITS)
+    return mixed.view(np.int64)
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -146,6 +182,7 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[:-2] = (before & _SPACE > 0) & (after & _SOLID > 0)
     cuts[text_bounds - 1] = False
+    cuts[1:] |= cuts[:-1] & (data == ord("\n"))
     cuts[1:-1] |= (before & _LETTER > 0) & (after & _STOP > 0)
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
@@ -187,7 +224,7 @@ def _with_shortcut(tokenizer: Tokenizer, encode: Encode) -> Encode:
             text = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
         return text
 
-    spelling = {ord(character): spell(character) for character in f" {_PLAIN_LETTERS}"}
+    spelling = [spell(chr(code)) for code in range(ord(_PLAIN_LETTERS[-1]) + 1)]
     is_plain, tokenize = re.compile(f" ?[{_PLAIN_LETTERS}]+").fullmatch, tokenizer.model.tokenize
 
     def quick(texts: list[str]) -> list[Sequence[int]]:
