@@ -8,7 +8,7 @@ long clean text doesn't add up noise to a high score.
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from math import log
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ _HASH_BITS = 22
 _MIN_LOG_RATIO = log(3)
 _MIN_EVIDENCE = 15.1
 _BATCH_BYTES = 1 << 17
+# The regression makes many quick passes, which smaller tasks would only slow down.
+_EXAMPLES_PER_TASK = 12_500
 _BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
@@ -101,7 +103,8 @@ def train_toxicity(
         return ToxicityModel([*ngram_sizes], [], [], [], log(prior_odds))
     # The penalty is that of a standard normal prior on each coefficient.
     regression = LogisticRegression(regParam=1 / size, standardization=False, maxIter=60, tol=1e-5)
-    fitted = regression.fit(stage(_scaled_vectors(examples, ngram_sizes, ratios)))
+    vectors = stage(_scaled_vectors(examples, ngram_sizes, ratios))
+    fitted = regression.fit(vectors.coalesce(ceil(size / _EXAMPLES_PER_TASK)))
     coefficients = fitted.coefficients.toArray().tolist()
     return ToxicityModel(
         [*ngram_sizes], [*ratios], [*ratios.values()], coefficients, fitted.intercept
