@@ -8,10 +8,12 @@ long clean text doesn't add up noise to a high score.
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +35,9 @@ _HASH_BITS = 22
 _MIN_LOG_RATIO = log(3)
 _MIN_EVIDENCE = 15.1
 _BATCH_BYTES = 1 << 17
+# A task meets most of the hashes, so its counts travel as dense blocks of this many features.
+_BLOCK_FEATURES = 1 << 16
+_EXAMPLES_PER_FILE = 4_200
 # The regression makes many quick passes, which smaller tasks would only slow down.
 _EXAMPLES_PER_TASK = 12_500
 _BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
@@ -128,27 +133,20 @@ def _examples(
     per_id = thinned.groupBy(id_col).agg(F.max(label_col).cast("int"))
     chosen = per_id.orderBy(draw).limit(limit).toDF("doc_id", "label")
     labelled = texts.join(F.broadcast(chosen), "doc_id")
-    return stage(labelled.groupBy("text").agg(F.max("label").alias("label")))
+    examples = labelled.groupBy("text").agg(F.max("label").alias("label"))
+    return stage(examples.coalesce(1 + limit // _EXAMPLES_PER_FILE))
 
 
 def _log_count_ratios(examples: DataFrame, sizes: tuple[int, ...]) -> dict[int, float]:
     """The ratios of the `MAX_FEATURES` most telling n-grams, in the order of their hashes."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 << _HASH_BITS, np.int32)
-        for batch in small_batches(batches, "text", _BATCH_BYTES):
-            row, feature = _ngrams_present(batch["text"], sizes)
-            np.add.at(counts, 2 * feature + batch["label"].to_numpy()[row], np.int32(1))
-        clean, toxic = counts[0::2], counts[1::2]
-        seen = np.flatnonzero(clean | toxic)
-        yield pa.record_batch({"feature": seen, "clean": clean[seen], "toxic": toxic[seen]})
-
-    partial_counts = examples.mapInArrow(count, "feature bigint, clean int, toxic int")
-    sums = F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    counts = stage(partial_counts.groupBy("feature").agg(*sums))
-    all_clean, all_toxic = counts.agg(*sums).first()
+    schema = "first_feature bigint, clean bigint, toxic bigint, counts binary"
+    blocks = stage(examples.mapInArrow(partial(_count_in_blocks, sizes=sizes), schema))
+    all_clean, all_toxic = blocks.agg(F.sum("clean"), F.sum("toxic")).first()
     if not (all_clean and all_toxic):
         return {}
+    counts = blocks.groupBy("first_feature").applyInArrow(
+        _add_blocks, "feature bigint, clean bigint, toxic bigint"
+    )
     share = all_toxic / (all_clean + all_toxic)
     clean, toxic = F.col("clean"), F.col("toxic")
     # Smoothing adds one occurrence, divided between the classes by their shares.
@@ -162,6 +160,37 @@ def _log_count_ratios(examples: DataFrame, sizes: tuple[int, ...]) -> dict[int,
     return dict(sorted(best.select("feature", ratio).collect()))
 
 
+def _count_in_blocks(
+    batches: Iterator[pa.RecordBatch], sizes: tuple[int, ...]
+) -> Iterator[pa.RecordBatch]:
+    """In how many clean and toxic examples of a task each feature occurs, with each block's sums."""
+    counts = np.zeros(2 << _HASH_BITS, np.int32)
+    for batch in small_batches(batches, "text", _BATCH_BYTES):
+        row, feature = _ngrams_present(batch["text"], sizes)
+        np.add.at(counts, 2 * feature + batch["label"].to_numpy()[row], np.int32(1))
+    for index, block in enumerate(counts.reshape(-1, 2 * _BLOCK_FEATURES)):
+        if block.any():
+            yield pa.record_batch(
+                {
+                    "first_feature": [index * _BLOCK_FEATURES],
+                    "clean": [block[0::2].sum(dtype=np.int64)],
+                    "toxic": [block[1::2].sum(dtype=np.int64)],
+                    "counts": [zstandard.compress(block.tobytes(), 1)],
+                }
+            )
+
+
+def _add_blocks(blocks: pa.Table) -> pa.Table:
+    """One row per feature that occurs, from all tasks' counts of one block."""
+    counts = np.zeros(2 * _BLOCK_FEATURES, np.int64)
+    for block in blocks["counts"]:
+        counts += np.frombuffer(zstandard.decompress(block.as_py()), np.int32)
+    clean, toxic = counts[0::2], counts[1::2]
+    seen = np.flatnonzero(clean | toxic)
+    features = blocks["first_feature"][0].as_py() + seen
+    return pa.table({"feature": features, "clean": clean[seen], "toxic": toxic[seen]})
+
+
 def _scaled_vectors(
     examples: DataFrame, sizes: tuple[int, ...], ratios: dict[int, float]
 ) -> DataFrame:
