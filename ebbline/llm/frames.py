@@ -78,7 +78,9 @@ class Sieve:
     def __init__(self, rows: DataFrame, *key: Column | str, words: int = SIEVE_WORDS) -> None:
         self._words = words
         word, bits = self._place(key)
-        self._table = stage(rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+        table = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+        # The finished table has at most `words` rows, and every broadcast reads all of it.
+        self._table = stage(table.repartition(1))
 
     def _place(self, key: Sequence[Column | str]) -> tuple[Column, Column]:
         code = F.xxhash64(*key)
