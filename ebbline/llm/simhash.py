@@ -60,13 +60,8 @@ def near_duplicate_groups(
     Only distinct fingerprints enter the trie, so copies add no work to the search.
     """
     rows = stage(fingerprints(docs, shingle_words=shingle_words, id_col=id_col, text_col=text_col))
-    copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
-    codes = stage(rows.groupBy(F.col("fingerprint").alias("code")).agg(*copies))
-    components = connected_components(spanning_links(codes, max_distance, max_subtrie))
-
-    labelled = codes.join(components.withColumnRenamed("node", "code"), "code", "left")
-    shared = labelled.where(F.col("component").isNotNull() | (F.col("copies") > 1))
-    shared = stage(shared.withColumn("component", F.coalesce("component", "code")))
+    codes = _connected_codes(rows, max_distance, max_subtrie)
+    shared = stage(codes.where(F.col("linked") | (F.col("copies") > 1)))
     totals = {"component_id": (F.min("first_id"), F.min), "group_size": (F.sum("copies"), F.sum)}
     groups = with_group_totals(shared, ["component"], "code", totals)
     groups = groups.select(F.col("code").alias("fingerprint"), *totals)
@@ -89,20 +84,19 @@ def drop_near_duplicates(
     """The unchanged rows whose id names a group of `near_duplicate_groups`.
 
     Of rows that repeat both id and text, one stays. Rows with a null id cannot be told apart, so
-    all of them stay. Documents that are alone in their group pass without being shuffled.
+    all of them stay. A sieve lets nearly all documents that stay pass without being shuffled.
     """
-    groups = near_duplicate_groups(
-        docs,
-        shingle_words=shingle_words,
-        max_distance=max_distance,
-        id_col=id_col,
-        text_col=text_col,
+    rows = stage(fingerprints(docs, shingle_words=shingle_words, id_col=id_col, text_col=text_col))
+    codes = _connected_codes(rows, max_distance, MAX_SUBTRIE)
+    names = codes.groupBy("component").agg(F.min("first_id").alias("doc_id"))
+    # Rows meet the groups' names by id, not by fingerprint, so a large group is no hot key.
+    mentions = rows.select("doc_id", F.lit(False).alias("as_name")).union(
+        names.select("doc_id", F.lit(True))
     )
-    verdicts = groups.groupBy("doc_id").agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"),
-        F.max("group_size").alias("group_size"),
+    verdicts = mentions.groupBy("doc_id").agg(
+        F.bool_or("as_name").alias("stays"), F.count_if(~F.col("as_name")).alias("n_rows")
     )
-    contested = stage(verdicts.where(F.col("group_size") > 1))
+    contested = stage(verdicts.where(~F.col("stays") | (F.col("n_rows") > 1)))
     doc_id, loser = F.col(id_col).cast("bigint"), unused_name(docs, "loser")
     flagged = Sieve(contested, "doc_id").flag(docs, loser, doc_id)
     suspect = F.col(loser) & doc_id.isNotNull()
@@ -112,6 +106,16 @@ def drop_near_duplicates(
     return others.union(winners.dropDuplicates([id_col, text_col]))
 
 
+def _connected_codes(rows: DataFrame, max_distance: int, max_subtrie: int) -> DataFrame:
+    """Per distinct fingerprint: `code`, `first_id`, `copies`, `component` and `linked`."""
+    copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    codes = stage(rows.groupBy(F.col("fingerprint").alias("code")).agg(*copies))
+    components = connected_components(spanning_links(codes, max_distance, max_subtrie))
+    return codes.join(components.withColumnRenamed("node", "code"), "code", "left").withColumns(
+        {"linked": F.isnotnull("component"), "component": F.coalesce("component", "code")}
+    )
+
+
 def _fingerprint_batches(
     batches: Iterator[pa.RecordBatch], shingle_words: int
 ) -> Iterator[pa.RecordBatch]:
