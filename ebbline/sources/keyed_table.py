@@ -75,15 +75,24 @@ class KeyedTable:
         value of `date_key`.
         """
         contents = self._contents()
-        parts = [*contents.layers]
-        if days is not None:
-            first, last = (day.isoformat()[: self.period] for day in days)
-            parts = [part for part in parts if first <= part[: self.period] <= last]
+        parts = self._within(contents.layers, days)
         if matching is not None:
             wanted = _distinct(matching, self._bucket(contents.buckets))
-            parts = [part for part in parts if part.rpartition("_")[2] in wanted]
-        rows = self._current(contents, parts, matching)
-        return rows if days is None else rows.where(F.col(self.date_key).between(*map(str, days)))
+            parts = [part for part in parts if _bucket_of(part) in wanted]
+        return self._current(contents, parts, matching).where(self._is_within(days))
+
+    def read_series_of(self, batch: int, days: tuple[date, date]) -> DataFrame:
+        """The current rows within `days` of each `bucket_key` that `batch` changed within them.
+
+        The names of the batch's parts tell what to open, so this starts no job.
+        """
+        contents, written = self._contents(), self._within(self._written_parts(batch), days)
+        brought = self._rows(contents, [(part, batch) for part in written])
+        changed = brought.where((F.col("batch") == batch) & self._is_within(days))
+        wanted = {*map(_bucket_of, written)}
+        parts = [part for part in self._within(contents.layers, days) if _bucket_of(part) in wanted]
+        rows = self._current(contents, parts, changed.select(self.bucket_key).distinct())
+        return rows.where(self._is_within(days))
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that `batch` brought."""
@@ -131,6 +140,15 @@ class KeyedTable:
         filesystem.write_text(self.spark, f"{folder}/_contents.json", contents)
         filesystem.write_text(self.spark, f"{folder}/_SUCCESS", "")
 
+    def _within(self, parts: Iterable[str], days: tuple[date, date] | None) -> list[str]:
+        if days is None:
+            return [*parts]
+        first, last = (day.isoformat()[: self.period] for day in days)
+        return [part for part in parts if first <= part[: self.period] <= last]
+
+    def _is_within(self, days: tuple[date, date] | None) -> Column:
+        return F.lit(True) if days is None else F.col(self.date_key).between(*map(str, days))
+
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(self.bucket_key or F.lit(0)), F.lit(buckets)).cast("string")
 
@@ -193,6 +211,10 @@ def bar_table(
     return KeyedTable(spark, f"{folder}/bars", ("ticker", "date"), precedence, **layout)
 
 
+def _bucket_of(part: str) -> str:
+    return part.rpartition("_")[2]
+
+
 def _distinct(rows: DataFrame, name: Column) -> set[str]:
     """Names of parts or buckets. There are no more of them than the table has folders."""
     return {value for (value,) in rows.select(name).distinct().collect()}

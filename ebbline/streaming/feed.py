@@ -32,8 +32,8 @@ def refresh_alerts(
     """Take in new records, and after each batch replace the published `alerts`.
 
     Each ticker's latest readings are stored per lookback, and recomputed only if the ticker has new
-    records. A run for another day starts new readings from the stored bars, even if nothing landed.
-    Records with bad dates go to `rejected_records`.
+    records within it. A run for another day starts new readings from the stored bars, even if
+    nothing landed. Records with bad dates go to `rejected_records`.
     """
     listings = read_listings(spark, listings_path)
     bars = bar_table(spark, output_dir, FEED_PRECEDENCE, buckets)
@@ -44,8 +44,10 @@ def refresh_alerts(
     def publish(batch: int) -> None:
         known = readings.batches()
         if batch not in known:
-            touched = bars.changed_keys(batch, "ticker") if batch - 1 in known else None
-            recent = bars.read(touched, settings.lookback)
+            if batch - 1 in known:
+                recent = bars.read_series_of(batch, settings.lookback)
+            else:
+                recent = bars.read(days=settings.lookback)
             readings.upsert(screen.latest_readings(recent, settings), batch)
         alerting = readings.read().where(screen.is_alert(settings))
         alerts = screen.alert_table(only_eligible(alerting, listings, settings), listings)

@@ -1,0 +1,36 @@
+"""Reading back only the series that a batch changed."""
+
+from datetime import date
+
+import pytest
+
+from ebbline.sources.keyed_table import bar_table
+
+LOOKBACK = date(2024, 6, 30), date(2025, 6, 30)
+OLD, JUST_TOO_OLD, FIRST, LAST = date(2020, 1, 2), date(2024, 6, 29), *LOOKBACK
+
+
+@pytest.fixture(scope="module")
+def bars(spark, tmp_path_factory):
+    table = bar_table(spark, str(tmp_path_factory.mktemp("store")), ("version",))
+    batches = [
+        [(ticker, day, 0) for ticker in "ABCDEFGH" for day in (OLD, JUST_TOO_OLD, FIRST, LAST)],
+        [("A", LAST, 1), ("A", JUST_TOO_OLD, 1), ("B", OLD, 1)],
+        [("C", JUST_TOO_OLD, 1)],
+        [("D", OLD, 1)],
+    ]
+    for batch, rows in enumerate(batches):
+        table.upsert(spark.createDataFrame(rows, "ticker string, date date, version int"), batch)
+    return table
+
+
+def test_a_correction_opens_only_its_own_bucket_within_the_lookback(bars):
+    rows = bars.read_series_of(1, LOOKBACK).select("ticker", "date", "version")
+    assert sorted(rows.collect()) == [("A", FIRST, 0), ("A", LAST, 1)]
+    parts = {path.split("part=")[1].split("/")[0] for path in rows.inputFiles()}
+    assert sorted(part[:4] for part in parts) == ["2024", "2025"]
+
+
+@pytest.mark.parametrize("batch", [2, 3])
+def test_a_correction_before_the_lookback_changes_no_series(bars, batch):
+    assert bars.read_series_of(batch, LOOKBACK).isEmpty()
