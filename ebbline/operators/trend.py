@@ -143,12 +143,17 @@ def rolling_detrend(bars: DataFrame, width: int = 250, series: Series = BY_TICKE
 def robust_trend(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     """One row per series: the line with the least mean absolute error, which spikes cannot tilt.
 
-    The fit is iterative, so it runs in NumPy on one series at a time.
+    The fit is iterative, so it runs in NumPy, on all equally long series of a batch at once.
     """
 
     @F.arrow_udf("slope double, intercept double, mean_abs_error double")
     def fit(closes: pa.Array) -> pa.Array:
-        return pa.array([_least_absolute_line(one.values.to_numpy()) for one in closes])
+        values, bounds = closes.values.to_numpy(), closes.offsets.to_numpy()
+        sizes, lines = np.diff(bounds), np.empty((3, len(closes)))
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes == size)
+            lines[:, rows] = _least_absolute_lines(values[bounds[rows, None] + np.arange(size)])
+        return pa.StructArray.from_arrays([*lines], ["slope", "intercept", "mean_abs_error"])
 
     length = F.size("closes").cast("bigint")
     return (
@@ -158,24 +163,26 @@ def robust_trend(bars: DataFrame, series: Series = BY_TICKER) -> DataFrame:
     )
 
 
-def _least_absolute_line(closes: np.ndarray) -> dict[str, float]:
-    """Bisect on the slope; for any slope the best intercept is the median of what is left.
+def _least_absolute_lines(closes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slope, intercept and mean absolute error of each row's best line.
 
-    The error is convex in the slope. It falls as the slope rises for as long as the closes above
-    the line lie later, in sum, than those below it.
+    This bisects on the slope; for any slope the best intercept is the median of what is left. The
+    error is convex in the slope. It falls as the slope rises for as long as the closes above the
+    line lie later, in sum, than those below it.
     """
-    positions, half = np.arange(len(closes)), len(closes) // 2
-    changes = np.diff(closes) if half else np.zeros(1)
-    low, high = changes.min(), changes.max()
-    slope = (low + high) / 2
-    while low < slope < high and (high - low) * len(closes) > _ROBUST_PRECISION:
-        ranked = np.argpartition(closes - slope * positions, half)
-        if ranked[-half:].sum() > ranked[:half].sum():
-            low = slope
-        else:
-            high = slope
+    size = closes.shape[1]
+    positions, half = np.arange(size), size // 2
+    changes = np.diff(closes) if half else np.zeros_like(closes)
+    low, high = changes.min(axis=1), changes.max(axis=1)
+    while True:
         slope = (low + high) / 2
-    remainder = closes - slope * positions
-    intercept = np.median(remainder)
-    error = np.abs(remainder - intercept).mean()
-    return {"slope": slope, "intercept": intercept, "mean_abs_error": error}
+        is_open = (low < slope) & (slope < high) & ((high - low) * size > _ROBUST_PRECISION)
+        if not is_open.any():
+            break
+        ranked = np.argpartition(closes[is_open] - slope[is_open, None] * positions, half)
+        rises = ranked[:, -half:].sum(axis=1) > ranked[:, :half].sum(axis=1)
+        low[is_open] = np.where(rises, slope[is_open], low[is_open])
+        high[is_open] = np.where(rises, high[is_open], slope[is_open])
+    remainder = closes - slope[:, None] * positions
+    intercept = np.median(remainder, axis=1)
+    return slope, intercept, np.abs(remainder - intercept[:, None]).mean(axis=1)
