@@ -14,9 +14,21 @@ from ebbline.llm.simhash import drop_near_duplicates
 from ebbline.llm.toxicity import drop_toxic
 from ebbline.workspace import stage
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches from now on, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, and Spark's default lets it reach 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on the labelled documents of `sf_dir`."""
+    _use_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
@@ -27,11 +39,13 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its place in a training sequence and its token ids."""
+    _use_small_batches(spark)
     packed = pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*(column for column in packed.columns if column != "ids"), "ids")
 
