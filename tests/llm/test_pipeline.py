@@ -42,6 +42,19 @@ def test_a_stage_passes_on_an_empty_table(spark, no_docs, empty_dir, stage):
     assert result.dtypes == no_docs.dtypes or stage is corpus_pipeline.STAGES[-1]
 
 
+@pytest.mark.parametrize(("chosen", "expected"), [(None, "2m"), ("16m", "16m")])
+def test_batches_are_small_unless_the_session_chose_a_size(spark, empty_dir, chosen, expected):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    try:
+        if chosen:
+            spark.conf.set(setting, chosen)
+        corpus_pipeline.remove_toxic(spark, queries.documents(spark, empty_dir), empty_dir)
+        assert spark.conf.get(setting) == expected
+    finally:
+        spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -60,3 +60,10 @@ def test_one_document_of_each_group_stays(docs, expected):
     leaders = {leader for _, _, leader, _ in expected} - {None}
     assert kept.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in kept.collect()) == Counter([*leaders, None, None])
+
+
+def test_a_large_group_and_repeated_rows_leave_one_row_each(spark, many_partitions):
+    copies = [(n, f"One and the{' ' * (1 + n % 3)}same text") for n in range(10, 3000)]
+    repeated = [(10, "one and the same text"), (5, "nothing is like these words")] * 2
+    docs = spark.createDataFrame(copies[1:] + repeated, "doc_id bigint, text string")
+    assert sorted(drop_near_duplicates(docs).collect()) == sorted(repeated[:2])
