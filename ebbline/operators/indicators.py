@@ -25,8 +25,8 @@ def with_macd(
 ) -> DataFrame:
     """Add `macd`, its `signal_line`, their difference `macd_hist` and its change `hist_delta`."""
     helpers = _macd_helpers(price, series)
-    lines = _with_macd_lines(bars.withColumns(helpers), price, spans, series).drop(*helpers)
-    return lines.withColumn("hist_delta", series.change("macd_hist"))
+    lines, series = _with_macd_lines(bars.withColumns(helpers), price, spans, series)
+    return lines.withColumn("hist_delta", series.change("macd_hist")).drop(*helpers, *series.blocks)
 
 
 def with_rsi(
@@ -49,13 +49,10 @@ def with_momentum(
     """
     change = denoised(series.change(price)) if denoise else series.change(price)
     helpers = _macd_helpers(price, series)
-    return (
-        bars.withColumns({**helpers, "price_change": change})
-        .transform(_with_macd_lines, price, MacdSpans(), series)
-        .drop(*helpers)
-        .withColumns({"hist_delta": series.change("macd_hist"), **_mean_moves(RSI_PERIOD, series)})
-        .withColumn("rsi", _rsi())
-    )
+    changes = bars.withColumns({**helpers, "price_change": change})
+    lines, series = _with_macd_lines(changes, price, MacdSpans(), series)
+    moves = {"hist_delta": series.change("macd_hist"), **_mean_moves(RSI_PERIOD, series)}
+    return lines.withColumns(moves).withColumn("rsi", _rsi()).drop(*helpers, *series.blocks)
 
 
 def with_variants(
@@ -68,7 +65,8 @@ def with_variants(
     shared = {**_macd_helpers("close", series), "price_change": series.change("close")}
     work = bars.withColumns(shared)
     for name, one in spans.items():
-        work = _with_macd_lines(work, "close", one, series).withColumnRenamed("macd_hist", name)
+        lines, series = _with_macd_lines(work, "close", one, series)
+        work = lines.withColumnRenamed("macd_hist", name)
     variants = {
         name: F.struct(F.col(name).alias("macd_hist"), series.change(name).alias("hist_delta"))
         for name in spans
@@ -87,18 +85,17 @@ def _macd_helpers(price: str, series: Series) -> dict[str, Column]:
     }
 
 
-def _with_macd_lines(bars: DataFrame, price: str, spans: MacdSpans, series: Series) -> DataFrame:
+def _with_macd_lines(
+    bars: DataFrame, price: str, spans: MacdSpans, series: Series
+) -> tuple[DataFrame, Series]:
     """A missing price doesn't age the price means, but their repeated difference is a new value."""
     price_decays = {"_fast": span_decay(spans.fast), "_slow": span_decay(spans.slow)}
     signal_decay = {"signal_line": span_decay(spans.signal)}
     macd = F.when(F.col("_constant"), 0.0).otherwise(F.col("_fast") - F.col("_slow"))
-    return (
-        with_decaying_means(bars, price, price_decays, "_prices", series)
-        .withColumn("macd", macd)
-        .transform(with_decaying_means, "macd", signal_decay, "_bars", series)
-        .withColumn("macd_hist", F.col("macd") - F.col("signal_line"))
-        .drop(*price_decays)
-    )
+    means, series = with_decaying_means(bars, price, price_decays, "_prices", series)
+    gaps = means.withColumn("macd", macd).drop(*price_decays)
+    lines, series = with_decaying_means(gaps, "macd", signal_decay, "_bars", series)
+    return lines.withColumn("macd_hist", F.col("macd") - F.col("signal_line")), series
 
 
 def _mean_moves(period: int, series: Series) -> dict[str, Column]:

@@ -1,6 +1,6 @@
 """How the rows of a long table form time series, and the windows over them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,17 +15,19 @@ class Series:
     per series safe, and all of these windows share one shuffle.
 
     `max_rows` states a tighter limit where one is known. It removes no rows; it only lets the
-    exponential means choose a shorter plan.
+    exponential means choose a shorter plan. `blocks` names columns that never fall along a series,
+    and by which the rows are sorted already. Windows order by those first, which saves a sort.
     """
 
     keys: tuple[str, ...] = ("ticker",)
     order: str = "date"
     max_rows: int | None = None
+    blocks: tuple[str, ...] = ()
 
     @property
     def ordered(self) -> WindowSpec:
         """The series in order, for ranking and offsets."""
-        return Window.partitionBy(*self.keys).orderBy(self.order)
+        return Window.partitionBy(*self.keys).orderBy(*self.blocks, self.order)
 
     @property
     def running(self) -> WindowSpec:
@@ -44,7 +46,7 @@ class Series:
 
     def split_by(self, *columns: str) -> "Series":
         """The finer series that `columns` cut this one into."""
-        return Series((*self.keys, *columns), self.order, self.max_rows)
+        return replace(self, keys=(*self.keys, *columns))
 
     def ordinal(self) -> Column:
         """The row's position, from 0."""

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,25 +43,27 @@ def with_ewma(
         "_least": F.min(value).over(running),
         "_most": F.max(value).over(running),
     }
+    means, series = with_decaying_means(frame.withColumns(helpers), value, decays, "_clock", series)
 
     def finished(name: str) -> Column:
         # The bounds take out the last bit of noise: a constant series is exactly its own mean.
         mean = F.least(F.greatest(name, "_least"), "_most")
         if nulls_age:
-            return F.last(F.when(F.isnotnull(value), mean), ignorenulls=True).over(running)
+            return F.last(F.when(F.isnotnull(value), mean), ignorenulls=True).over(series.running)
         return mean
 
-    means = with_decaying_means(frame.withColumns(helpers), value, decays, "_clock", series)
-    return means.withColumns({name: finished(name) for name in decays}).drop(*helpers)
+    means = means.withColumns({name: finished(name) for name in decays})
+    return means.drop(*helpers, *series.blocks)
 
 
 def with_decaying_means(
     frame: DataFrame, value: str, decays: Mapping[str, float], clock: str, series: Series
-) -> DataFrame:
+) -> tuple[DataFrame, Series]:
     """Add means of `value` in which weights decay whenever the running count `clock` goes up.
 
     This is the core of `with_ewma`, for callers that have a clock already. The means are valid on
-    rows with a value, and after them until the clock moves on.
+    rows with a value, and after them until the clock moves on. They come with the series as it is
+    now sorted, for further windows; the caller drops its `blocks` after those.
 
     A mean doesn't change when all weights are scaled alike, so each row gets a fixed weight that
     grows with the clock, and the mean is a ratio of two running sums. Those weights would leave the
@@ -73,8 +76,8 @@ def with_decaying_means(
     if len(rates) > 1 and block_rows * min(rates.values()) < _NEGLIGIBLE_LOG_WEIGHT:
         # No block length suits both the fastest and the slowest mean.
         for name, decay in decays.items():
-            frame = with_decaying_means(frame, value, {name: decay}, clock, series)
-        return frame
+            frame, series = with_decaying_means(frame, value, {name: decay}, clock, series)
+        return frame, series
 
     number = F.col(value)
     rows_left = F.when(number.isNotNull(), block_rows - F.col(clock) % block_rows)
@@ -84,7 +87,8 @@ def with_decaying_means(
         terms[f"_weight_{name}"] = weight, shrinkage
         terms[f"_total_{name}"] = weight * number, shrinkage
     means = {name: F.try_divide(f"_total_{name}", f"_weight_{name}") for name in rates}
-    return _with_sums(frame, terms, clock, block_rows, series).withColumns(means).drop(*terms)
+    sums, series = _with_sums(frame, terms, clock, block_rows, series)
+    return sums.withColumns(means).drop(*terms), series
 
 
 def _with_sums(
@@ -93,16 +97,16 @@ def _with_sums(
     clock: str,
     block_rows: int,
     series: Series,
-) -> DataFrame:
+) -> tuple[DataFrame, Series]:
     """Add the running sum of each term, which shrinks by the term's factor as a new block starts.
 
     A block takes over the total of the one before it. All earlier ones are negligible.
     """
     if series.max_rows is not None and series.max_rows < block_rows:
-        running = series.running
-        return frame.withColumns({name: F.sum(terms[name][0]).over(running) for name in terms})
+        sums = {name: F.sum(term).over(series.running) for name, (term, _) in terms.items()}
+        return frame.withColumns(sums), series
 
-    in_block = series.split_by("_block").running
+    in_block = Series((*series.keys, "_block"), series.order).running
     by_block = Series(series.keys, "_block").ordered
     earlier_blocks = by_block.rangeBetween(Window.unboundedPreceding, -1)
     ends_block = F.col(clock) % block_rows == block_rows - 1
@@ -114,7 +118,7 @@ def _with_sums(
         before = F.last(F.when(ends_block, so_far), ignorenulls=True).over(earlier_blocks)
         completed[name] = so_far + F.coalesce(before * shrinkage, zero)
     blocks = frame.withColumn("_block", F.floor(F.col(clock) / block_rows))
-    return blocks.withColumns(own).withColumns(completed).drop("_block")
+    return blocks.withColumns(own).withColumns(completed), replace(series, blocks=("_block",))
 
 
 def with_trailing_integer_mean(

@@ -39,6 +39,12 @@ def test_exponential_means_stay_exact_across_many_blocks_and_long_gaps(spark, nu
         np.testing.assert_allclose(np.array(means[name], float), expected, rtol=1e-12)
 
 
+@pytest.mark.parametrize("add", [indicators.with_macd, indicators.with_momentum])
+def test_no_working_column_is_left_behind(spark, add):
+    columns = add(closes_frame(spark, A=[1.0])).columns
+    assert not [name for name in columns if name.startswith("_")]
+
+
 def test_a_decay_outside_the_unit_interval_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         smoothing.with_ewma(closes_frame(spark, A=[1.0]), "close", {"mean": 0})

@@ -42,6 +42,14 @@ def test_one_shuffle_makes_bars_and_one_serves_all_windows(spark, small_dir, pla
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize(
+    ("name", "sorts"), [("macd_indicator", 3), ("chaikin_oscillator", 2), ("rsi_indicator", 1)]
+)
+def test_windows_after_a_mean_reuse_its_sort(spark, small_dir, plan_of, name, sorts):
+    windows, _, _ = plan_of(QUERIES[name](spark, small_dir)).partition("Exchange")
+    assert windows.count("Sort [") == sorts
+
+
 @pytest.mark.parametrize("name", ["screen_funnel", "signal_round_trips", "weekly_signals"])
 def test_raw_records_are_reduced_before_their_first_shuffle(spark, small_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small_dir))
