@@ -5,6 +5,10 @@ with all their columns. Null texts count as empty ones, so one of all those surv
 stays empty. The operators' docstrings cover null ids and repeated rows.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.llm import queries
@@ -12,9 +16,12 @@ from ebbline.llm.exact_dedup import drop_exact_duplicates
 from ebbline.llm.packing import pack_pieces
 from ebbline.llm.simhash import drop_near_duplicates
 from ebbline.llm.toxicity import drop_toxic
+from ebbline.session import get_session
+from ebbline.sources import filesystem
 from ebbline.workspace import stage
 
 _BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+_COMPLETE = "_COMPLETE"
 
 
 def _use_small_batches(spark: SparkSession) -> None:
@@ -64,3 +71,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, str]:
+    """Like `run`, but keep every stage's table in `output_dir`, and return their paths by stage.
+
+    A stage that is complete there isn't run again, so a job that stopped resumes where it was.
+    Each attempt writes a new folder, and nothing is deleted. Tables made from another `data_dir`
+    raise a `ValueError`. Changes within `data_dir` go unnoticed, so give those a new `output_dir`.
+    """
+    docs, paths = queries.documents(spark, data_dir), {}
+    for name, apply_stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        attempts = [f"{folder}/{attempt}" for attempt in filesystem.child_names(spark, folder)]
+        path = next((one for one in attempts if _is_complete(spark, one, data_dir)), None)
+        if path is None:
+            path = f"{folder}/attempt-{uuid.uuid4().hex}"
+            apply_stage(spark, docs, data_dir).write.parquet(path)
+            filesystem.write_text(spark, f"{path}/{_COMPLETE}", data_dir)
+        docs, paths[name] = spark.read.parquet(path), path
+    return paths
+
+
+def _is_complete(spark: SparkSession, path: str, data_dir: str) -> bool:
+    mark = f"{path}/{_COMPLETE}"
+    source = filesystem.exists(spark, mark) and filesystem.read_text(spark, mark)
+    if source and source.rstrip("/") != data_dir.rstrip("/"):
+        raise ValueError(f"{path} was made from {source}, not from {data_dir}")
+    return bool(source)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Publish the pipeline's tables, and print how many rows each stage left and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="name the same folder again to resume")
+    options = parser.parse_args(argv)
+    spark = get_session("ebbline corpus pipeline")
+    for name, path in publish(spark, options.data_dir, options.output_dir).items():
+        print(f"{name:20}{spark.read.parquet(path).count():>16,}  {path}")
+
+
+if __name__ == "__main__":
+    main()

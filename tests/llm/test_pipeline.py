@@ -35,6 +35,38 @@ def test_each_stage_removes_what_it_should(spark, rows, tmp_path):
     assert {row.doc_id for row in pieces} == expected
 
 
+def test_a_stopped_job_resumes_behind_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    stored(spark, [(n, prose(n, 5)) for n in range(6)], tmp_path / "documents.parquet")
+    folders, calls = (str(tmp_path), str(tmp_path / "out")), []
+
+    def keeping(condition):
+        def apply_stage(spark, docs, data_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return apply_stage
+
+    stages = [("first", keeping("doc_id > 0")), ("second", keeping("doc_id < 4"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:1])
+    corpus_pipeline.publish(spark, *folders)
+    # This stands for a second stage that wrote some rows and was then stopped.
+    unfinished = tmp_path / "out" / "second" / "attempt-0"
+    queries.documents(spark, folders[0]).limit(1).write.parquet(str(unfinished))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    paths = corpus_pipeline.publish(spark, *folders)
+    assert corpus_pipeline.publish(spark, *folders) == paths
+    assert calls == ["doc_id > 0", "doc_id < 4"] and unfinished.exists()
+    assert sorted(row.doc_id for row in spark.read.parquet(paths["second"]).collect()) == [1, 2, 3]
+
+
+def test_tables_of_another_corpus_are_refused(spark, small_dir, empty_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda spark, docs, data_dir: docs)])
+    corpus_pipeline.publish(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.publish(spark, small_dir, str(tmp_path))
+
+
 @pytest.mark.parametrize("stage", corpus_pipeline.STAGES, ids=lambda stage: stage[0])
 def test_a_stage_passes_on_an_empty_table(spark, no_docs, empty_dir, stage):
     result = stage[1](spark, no_docs, empty_dir)
