@@ -99,6 +99,8 @@ def sort_with_places(
         tagged >>= np.uint64(tag_bits)
         return tagged.view(keys.dtype), tags
     keys = keys[tags]
+    if (keys[:-1] <= keys[1:]).all():
+        return keys, tags
     order = np.argsort(keys, kind="stable")
     return keys[order], tags[order]
 

@@ -89,26 +89,30 @@ class Block:
         self.lengths = arrays.unpack(row["lengths"])
         self.starts = arrays.bounds_of(self.lengths)[:-1]
         self.training = np.repeat(row["training"], self.lengths)
-        self._words = unpack_keys(row["vocabulary"])[arrays.unpack(row["tokens"])]
+        self._vocabulary = unpack_keys(row["vocabulary"])
+        self._tokens = arrays.unpack(row["tokens"])
 
     @classmethod
     def each(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Block"]:
         """The blocks of a task, one at a time."""
         return map(cls, arrays.rows_of(batches))
 
-    def sorted_ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of the n-grams that end at each token, sorted, and those tokens' positions."""
-        keys = self._words
-        for _ in range(n - 1):
-            contexts = np.roll(keys, 1)
-            contexts[self.starts] = 1
-            keys = arrays.scramble(contexts) + self._words
-        return arrays.sort_with_places(keys)
+    def own_counts(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The block's distinct n-gram hashes, sorted, and how often its training rows have each."""
+        if n == 1:
+            trained = self._tokens[self.training]
+            return self._vocabulary, np.bincount(trained, minlength=len(self._vocabulary))
+        keys, positions = self._sorted_ngrams(n)
+        runs = arrays.run_bounds(keys)
+        return keys[runs[:-1]], np.diff(arrays.bounds_of(self.training[positions])[runs])
 
     def counts(self, n: int, *, without_own_document: bool) -> np.ndarray:
         """For each token, how often training has the n-gram that ends there."""
-        keys, positions = self.sorted_ngrams(n)
-        found = np.repeat(unpack_totals(self.row[f"totals_{n}"]), np.diff(arrays.run_bounds(keys)))
+        totals = unpack_totals(self.row[f"totals_{n}"])
+        if n == 1 and not without_own_document:
+            return totals.astype(float)[self._tokens]
+        keys, positions = self._sorted_ngrams(n)
+        found = np.repeat(totals, np.diff(arrays.run_bounds(keys)))
         if without_own_document:
             documents = np.repeat(np.arange(len(self.lengths), dtype=np.int32), self.lengths)
             own = np.diff(arrays.run_bounds(keys, documents[positions]))
@@ -117,6 +121,20 @@ class Block:
         counts[positions] = found
         return counts
 
+    def _sorted_ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the n-grams that end at each token, sorted, and those tokens' positions.
+
+        A key is a hash, or for a single word its place in the vocabulary, which sorts the same way.
+        """
+        if n == 1:
+            return arrays.sort_with_places(self._tokens)
+        keys = words = self._vocabulary[self._tokens]
+        for _ in range(n - 1):
+            contexts = np.roll(keys, 1)
+            contexts[self.starts] = 1
+            keys = arrays.scramble(contexts) + words
+        return arrays.sort_with_places(keys)
+
 
 def _make_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in arrays.small_batches(batches, "text", size):
@@ -140,8 +158,6 @@ def _make_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
 
 def _count_in_blocks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for block in Block.each(batches):
-        keys, positions = block.sorted_ngrams(n)
-        runs = arrays.run_bounds(keys)
-        counts = np.diff(arrays.bounds_of(block.training[positions])[runs])
-        packed = {"keys": [pack_keys(keys[runs[:-1]])], "counts": [arrays.pack(counts)]}
+        keys, counts = block.own_counts(n)
+        packed = {"keys": [pack_keys(keys)], "counts": [arrays.pack(counts)]}
         yield pa.record_batch({"block": [block.row["block"]]} | packed)
