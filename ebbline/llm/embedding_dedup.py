@@ -1,9 +1,10 @@
 """Near-duplicate vectors by cosine, found through a product-quantised index.
 
 Exact copies become one node. Each node is coded in the inverted list of its nearest centroid, and
-visits the other lists that it probes. There, table lookups give its distance to every coded member.
-A member's own coding error bounds how far that can be off, so the lookups lose no link, and the few
-candidates are reranked by their exact cosine. Links are lost only to lists that aren't probed.
+visits every list whose border is within half the length of the longest link. Of two linked nodes,
+at least one therefore visits the other's list. There, table lookups give its distance to every
+coded member. A member's own coding error bounds how far that can be off, so the lookups lose no
+link either, and the few candidates are reranked by their exact cosine.
 
 A crowded list is cut into blocks that meet in separate tasks. A task reports each node's number of
 links and a spanning forest, never the pairs.
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from ebbline.llm.arrays import binary_array, bounds_of, flatten
 from ebbline.llm.frames import look_up, with_group_totals
@@ -26,7 +28,7 @@ from ebbline.operators.components import connected_components, smallest_connecte
 from ebbline.workspace import stage
 
 MIN_COSINE = 0.93
-RECALL = 0.99
+RECALL = 1.0
 SAMPLE_SIZE = 32_768
 BLOCK_SIZE = 2048
 _SAMPLE_PER_LIST = 8
@@ -49,9 +51,10 @@ def near_duplicate_vectors(
     if their `label_col`, when given, is equal and not null. Vectors that are null, empty or zero,
     or hold a null or non-finite component, link with nothing.
 
-    The index is fitted on at most `sample_size` distinct vectors, and holds all of them. It probes
-    enough lists to find the share `recall` of links at exactly `min_cosine`, and more of the closer
-    ones. It has up to `sample_size / 8` lists, so raise the sample for labels beyond 10^7 vectors.
+    The index is fitted on at most `sample_size` distinct vectors, and holds all of them. It has up
+    to `sample_size / 8` lists, so raise the sample for labels beyond 10^7 vectors. By default every
+    link is found, whatever the sample. A `recall` below 1 probes fewer lists, and aims at that
+    share of the links as estimated on the sample.
 
     Repeated rows link with each other. A row with a null id links too, but never names a group and
     isn't kept. Other columns are ignored, and an empty table gives an empty one.
@@ -64,10 +67,11 @@ def near_duplicate_vectors(
     nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     quantizer = _fit(nodes, min_cosine, recall, sample_size)
-    tiles = _tiles(nodes, quantizer, block_size).groupBy("scope", "list", "coded", "querying")
+    dtype = np.float32 if nodes.schema["vector"].dataType.elementType == FloatType() else np.float64
+    tiles = _tiles(nodes, quantizer, block_size, dtype)
     found = stage(
-        tiles.applyInArrow(
-            lambda tile: _search_tile(tile, quantizer, min_cosine),
+        tiles.groupBy("scope", "list", "coded", "querying").applyInArrow(
+            lambda tile: _search_tile(tile, quantizer, min_cosine, dtype),
             "node bigint, links bigint, root bigint",
         )
     )
@@ -115,21 +119,23 @@ def _fit(nodes: DataFrame, min_cosine: float, recall: float, sample_size: int) -
     draw = F.xxhash64("key")
     thinned = nodes.where(F.pmod(draw, F.lit(total)) < sample_size)
     sample = thinned.orderBy(draw).limit(sample_size).select("vector").toArrow()
-    units = _units(max(_by_dimension(sample), key=len))
+    units = unit_vectors(_vectors(max(_by_dimension(sample), key=len)))
     n_lists = max(1, min(isqrt(largest), len(units) // _SAMPLE_PER_LIST))
     return fit_quantizer(units, n_lists, min_cosine, recall)
 
 
-def _tiles(nodes: DataFrame, quantizer: Quantizer, block_size: int) -> DataFrame:
+def _tiles(nodes: DataFrame, quantizer: Quantizer, block_size: int, dtype: type) -> DataFrame:
     """Each node, once for every pair of a `coded` and a `querying` block that it takes part in.
 
     A list's blocks of members are numbered first, then its blocks of visitors. Members query too.
+    Vectors travel as bytes of `dtype`, which Spark copies faster than arrays.
     """
     nodes = nodes.select("scope", "node", "copies", "vector")
-    schema = f"{nodes.schema.toDDL()}, lists array<int>, codes binary, error float"
-    indexed = stage(nodes.mapInArrow(partial(_index, quantizer=quantizer), schema))
-    entries = indexed.withColumn("list", F.explode("lists"))
-    member = F.col("list") == F.col("lists")[0]
+    added = "vector binary, lists array<int>, higher binary, codes binary, error float"
+    schema = f"{nodes.drop('vector').schema.toDDL()}, {added}"
+    indexed = stage(nodes.mapInArrow(partial(_index, quantizer=quantizer, dtype=dtype), schema))
+    entries = indexed.withColumn("home", F.col("lists")[0]).withColumn("list", F.explode("lists"))
+    member = F.col("list") == F.col("home")
 
     blocks = entries.groupBy("scope", "list").agg(
         F.ceil(F.count_if(member) / block_size).alias("member_blocks"),
@@ -143,7 +149,8 @@ def _tiles(nodes: DataFrame, quantizer: Quantizer, block_size: int) -> DataFrame
     placed = entries.join(crowded, ["scope", "list"], "left").select(
         *nodes.columns,
         "list",
-        "codes",
+        "home",
+        *(F.when(member, F.col(name)).alias(name) for name in ("higher", "codes")),
         "error",
         block.alias("block"),
         F.explode(partners).alias("partner"),
@@ -158,27 +165,49 @@ def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.Rec
         yield rows.filter(pc.equal(dimensions, dimension))
 
 
-def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return unit_vectors(np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1))
+def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
 
 
-def _index(batches: Iterator[pa.RecordBatch], quantizer: Quantizer) -> Iterator[pa.RecordBatch]:
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return flatten(rows.combine_chunks(), dtype)[0].reshape(len(rows), -1)
+
+
+def _index(
+    batches: Iterator[pa.RecordBatch], quantizer: Quantizer, dtype: type
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), BLOCK_SIZE):
             for rows in _by_dimension(batch.slice(start, BLOCK_SIZE)):
-                lists, codes, errors = quantizer.index(_units(rows))
-                # Two lists' members meet in the higher one only, so each link is counted once.
-                visited = lists >= lists[:, :1]
+                vectors = _vectors(rows)
+                lists, codes, errors = quantizer.index(unit_vectors(vectors))
+                lists = lists.astype(np.int32)
+                visited, higher = lists >= 0, lists > lists[:, :1]
                 bounds = bounds_of(visited.sum(axis=1))
                 added = {
-                    "lists": pa.ListArray.from_arrays(bounds, lists[visited].astype(np.int32)),
-                    "codes": binary_array(codes.ravel(), np.arange(len(rows) + 1) * SUBSPACES),
+                    "vector": _packed(vectors.astype(dtype)),
+                    "lists": pa.ListArray.from_arrays(bounds, lists[visited]),
+                    "higher": binary_array(lists[higher], bounds_of(higher.sum(axis=1))),
+                    "codes": _packed(codes),
                     "error": errors,
                 }
                 yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
-def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
+def _meet_higher_up(tile: pa.Table, members: np.ndarray, visitors: np.ndarray) -> np.ndarray:
+    """Whether a member (row) also visits the own list of a visitor (column), and that is higher."""
+    homes = tile["home"].to_numpy()[visitors]
+    lists, bounds = flatten(tile["higher"].take(members).combine_chunks(), np.int32)
+    visits = np.zeros((len(members), lists.max(initial=homes.max()) + 1), bool)
+    visits[np.repeat(np.arange(len(members)), np.diff(bounds)), lists] = True
+    return visits[:, homes]
+
+
+def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float, dtype: type) -> pa.Table:
     """Each linked `node`, how many rows it `links` with here, and the `root` of its tree."""
     column = {name: tile[name].to_numpy() for name in ("node", "copies", "block", "error")}
     coded, querying = (
@@ -186,15 +215,18 @@ def _search_tile(tile: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.
     )
     links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     if len(coded) and len(querying):
-        units = _units(tile)
-        codes = flatten(tile["codes"].combine_chunks())[0].reshape(len(tile), SUBSPACES)
+        units = unit_vectors(_unpacked(tile["vector"], dtype))
+        codes = _unpacked(tile["codes"].take(coded), np.uint8)
         home = tile["list"][0].as_py()
-        distances = quantizer.asymmetric_distances(codes[coded], home, units[querying])
+        distances = quantizer.asymmetric_distances(codes, home, units[querying])
         # The last term covers the rounding of single precision.
         reach = np.sqrt(2 - 2 * min_cosine) + column["error"][coded, None] + 2e-3
         candidates = distances <= reach
         if coded[0] == querying[0]:
             candidates = np.triu(candidates, 1)
+        else:
+            # Two nodes that visit each other's lists are counted in the higher one only.
+            candidates &= ~_meet_higher_up(tile, coded, querying)
         rows, columns = candidates.any(axis=1), candidates.any(axis=0)
         coded, querying, candidates = coded[rows], querying[columns], candidates[rows][:, columns]
         linked = candidates & (units[coded] @ units[querying].T >= min_cosine)

@@ -11,23 +11,32 @@ _CODEBOOK_SAMPLE = 32 * _CODEWORDS
 _KMEANS_PASSES = 8
 _TRIAL_PAIRS = 4096
 _ROWS_AT_ONCE = 1024
+# More than single precision can be off in a difference of squared distances.
+_ROUNDING = 1e-4
 
 
 @dataclass(frozen=True)
 class Quantizer:
-    """The lists' `centroids`, one codebook per subspace, and how many lists a search `probes`."""
+    """The lists' `centroids` and one codebook per subspace.
+
+    A vector probes every list whose border with its own list lies within `margin` of it.
+    """
 
     centroids: np.ndarray
     codebooks: np.ndarray
-    probes: int
+    margin: float
 
     def index(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For unit vectors: the lists to probe, nearest first; codes; and the codes' errors."""
+        """For unit vectors: the lists to probe; codes; and the codes' errors.
+
+        A row of lists starts with the vector's own, and is padded with -1.
+        """
         points = resized(units, self.centroids.shape[1])
-        distances = _distances(points, self.centroids)
-        lists = np.argpartition(distances, self.probes - 1, axis=1)[:, : self.probes]
-        lists = np.take_along_axis(lists, np.take_along_axis(distances, lists, 1).argsort(1), 1)
-        parts = _subvectors(points - self.centroids[lists[:, 0]])
+        homes, borders = _borders(points, self.centroids)
+        probed = borders <= self.margin
+        lists = borders.argsort(axis=1)[:, : probed.sum(axis=1).max()]
+        lists = np.where(np.take_along_axis(probed, lists, 1), lists, -1)
+        parts = _subvectors(points - self.centroids[homes])
         codes = [_nearest(part, book) for part, book in zip(parts, self.codebooks)]
         missed = parts - np.array([book[code] for book, code in zip(self.codebooks, codes)])
         errors = np.sqrt(np.square(missed).sum(axis=(0, 2)))
@@ -38,20 +47,22 @@ class Quantizer:
         residuals = resized(units, self.centroids.shape[1]) - self.centroids[home]
         squares = np.tile(np.square(residuals).sum(axis=1), (len(codes), 1))
         for part, book, code in zip(_subvectors(residuals), self.codebooks, codes.T):
-            table = np.square(book).sum(axis=1, keepdims=True) - 2 * book @ part.T
-            squares += table[code]
+            used, entry = np.unique(code, return_inverse=True)
+            table = -2 * book[used] @ part.T
+            table += np.square(book[used]).sum(axis=1, keepdims=True)
+            squares += table[entry]
         return np.sqrt(np.maximum(squares, 0))
 
 
 def fit_quantizer(sample: np.ndarray, n_lists: int, min_cosine: float, recall: float) -> Quantizer:
-    """Fit on unit vectors, with enough probes to find the share `recall` of the farthest links."""
+    """Fit on unit vectors, with a margin that is wide enough for the share `recall` of links."""
     random = np.random.default_rng(0)
     points = resized(sample, SUBSPACES * ceil(sample.shape[1] / SUBSPACES))
     centroids = _kmeans(points, n_lists, random)
     few = points[:_CODEBOOK_SAMPLE]
     residuals = _subvectors(few - centroids[_nearest(few, centroids)])
     codebooks = np.array([_kmeans(part, _CODEWORDS, random) for part in residuals])
-    return Quantizer(centroids, codebooks, _probes(points, centroids, min_cosine, recall, random))
+    return Quantizer(centroids, codebooks, _margin(points, centroids, min_cosine, recall, random))
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -66,21 +77,47 @@ def resized(vectors: np.ndarray, dimensions: int) -> np.ndarray:
     return np.pad(vectors[:, :dimensions].astype(np.float32), ((0, 0), (0, padding)))
 
 
-def _probes(
+def _borders(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's own list, and at least how far the point is from its border with each list.
+
+    The border of two lists is the plane halfway between their centroids.
+    """
+    distances = _distances(points, centroids)
+    homes = distances.argmin(axis=1)
+    centers = centroids.astype(np.float64)
+    squares = _distances(centers[homes], centers) + np.square(centers).sum(axis=1)[homes, None]
+    gaps = np.sqrt(np.maximum(squares, _ROUNDING**2), dtype=np.float32)
+    borders = (distances - distances.min(axis=1, keepdims=True) - _ROUNDING) / (2 * gaps)
+    borders[np.arange(len(points)), homes] = -np.inf
+    return homes, borders
+
+
+def _margin(
     points: np.ndarray,
     centroids: np.ndarray,
     min_cosine: float,
     recall: float,
     random: np.random.Generator,
-) -> int:
-    """Turn sample vectors toward others until they barely link, and see in which list they end."""
-    starts, aims = points[random.integers(len(points), size=(2, _TRIAL_PAIRS))]
+) -> float:
+    """A link that crosses a border has an end within half its length of it, so that loses none.
+
+    A `recall` below 1 narrows the margin as far as two sets of links both allow: those among sample
+    vectors, and those made by turning sample vectors toward others until they barely link.
+    """
+    if recall == 1:
+        return float(np.sqrt(2 - 2 * min_cosine) / 2)
+    starts = points[random.permutation(len(points))[:_TRIAL_PAIRS]]
+    aims = points[random.integers(len(points), size=len(starts))]
     aims = aims + random.normal(scale=1e-3, size=aims.shape)
     sideways = unit_vectors(aims - starts * (aims * starts).sum(axis=1, keepdims=True))
-    homes = _nearest(min_cosine * starts + np.sqrt(1 - min_cosine**2) * sideways, centroids)
-    distances = _distances(starts, centroids)
-    needed = (distances <= np.take_along_axis(distances, homes[:, None], 1)).sum(axis=1)
-    return int(np.quantile(needed, recall, method="higher"))
+    ends = (min_cosine * starts + np.sqrt(1 - min_cosine**2) * sideways).astype(np.float32)
+    (homes, borders), (end_homes, end_borders) = (_borders(x, centroids) for x in (starts, ends))
+    each = np.arange(len(starts))
+    turned = np.minimum(borders[each, end_homes], end_borders[each, homes])
+    across = borders[:, homes]
+    sampled = np.minimum(across, across.T)[np.triu(starts @ starts.T >= min_cosine, 1)]
+    needed = [np.quantile(x, recall, method="higher") for x in (turned, sampled) if len(x)]
+    return float(max(0, *needed))
 
 
 def _subvectors(points: np.ndarray) -> np.ndarray:

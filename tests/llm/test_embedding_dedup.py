@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ebbline.llm.embedding_dedup import near_duplicate_vectors
 from ebbline.llm.quantizer import fit_quantizer, unit_vectors
@@ -33,6 +34,15 @@ def test_a_looked_up_distance_is_off_by_at_most_the_coding_error():
     assert errors.mean() < 0.4 and (abs(looked_up - exact) <= errors[home, None] + 1e-3).all()
 
 
+@pytest.mark.parametrize("dimensions", [2, 5, 64])
+def test_one_end_of_every_link_probes_the_list_of_the_other(dimensions):
+    random = np.random.default_rng(4)
+    units = unit_vectors(random.normal(size=(5000, dimensions)))
+    quantizer = fit_quantizer(units[:400], 50, 0.93, 1)
+    left, right = (quantizer.index(ends)[0] for ends in (units, turned(units, 0.93, random)))
+    assert ((left == right[:, :1]).any(axis=1) | (right == left[:, :1]).any(axis=1)).all()
+
+
 def test_recall_of_links_just_above_the_threshold(spark):
     random = np.random.default_rng(1)
     units = unit_vectors(random.normal(size=(1000, 64)))
@@ -43,6 +53,32 @@ def test_recall_of_links_just_above_the_threshold(spark):
     assert all(row.n_links == 1 and row.component_id == row.vec_id % 1000 < 800 for row in linked)
 
 
+@pytest.fixture(scope="module")
+def loose_group(spark):
+    """Ten tight groups and one with cosines near 0.94 that spans many lists, and the true links."""
+    random = np.random.default_rng(3)
+    centers = unit_vectors(random.normal(size=(11, 64)))
+    tight = turned(np.repeat(centers[1:], 150, axis=0), 0.999, random)
+    units = np.concatenate([tight, turned(np.tile(centers[0], (500, 1)), 0.968, random)])
+    frame = table_of(spark, range(len(units)), [*units], [0] * len(units))
+    return frame, (units @ units.T >= 0.93).sum(axis=1) - 1
+
+
+def test_a_loose_group_that_spans_many_lists_loses_no_link(loose_group):
+    frame, n_links = loose_group
+    found = sorted(near_duplicate_vectors(frame).collect())
+    assert sum(row.n_links for row in found) // 2 == n_links.sum() // 2
+    assert [row.n_links for row in found] == n_links.tolist()
+    assert [row.component_id for row in found] == [min(n // 150, 10) * 150 for n in range(2000)]
+
+
+def test_a_lower_recall_holds_for_the_links_of_a_loose_group(loose_group):
+    frame, n_links = loose_group
+    rows = sorted(near_duplicate_vectors(frame, recall=0.99).collect())
+    found = np.array([row.n_links for row in rows])
+    assert (found <= n_links).all() and found.sum() >= 0.99 * n_links.sum()
+
+
 def test_crowds_copies_and_odd_vectors_are_counted_exactly(spark, many_partitions):
     random = np.random.default_rng(2)
     units = unit_vectors(random.normal(size=(100, 20)))
