@@ -1,6 +1,8 @@
 """The licence texts and notices that are known without a folder of licence files."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 # The standard wordings of the short permissive licences, and of the headers that long ones ask for.
@@ -67,6 +69,8 @@ This program is free software: you can redistribute it and/or modify it under th
 {name} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version.
 """
+# Copies of a long licence often leave out the advice on applying it, which follows its terms.
+_END_OF_TERMS = re.compile("END OF TERMS AND CONDITIONS|(?=ADDENDUM: How to use)")
 
 # One-line notices are every phrase with every name of a licence.
 _PHRASES = ("Licensed under", "Released under", "Distributed under", "Available under")
@@ -106,6 +110,7 @@ def standard_texts() -> Iterator[tuple[str, str]]:
         title = _NAMES[license_id][0]
         for heading in ("", title, f"The {title}", f"The {title} ({license_id})"):
             yield license_id, f"{heading}\n{text}"
+    yield from _long_texts()
     yield "Apache-2.0", _APACHE_OPENING
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
 
@@ -126,3 +131,13 @@ def standard_texts() -> Iterator[tuple[str, str]]:
         yield license_id, f"SPDX-License-Identifier: {license_id}"
         for words in product(_SUBJECTS, _PHRASES, _ARTICLES, (license_id, *spellings)):
             yield license_id, " ".join(words)
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The packaged texts of the long licences: entire, and up to the end of their terms."""
+    for file in sorted((files("ebbline.llm") / "long_licenses").iterdir(), key=str):
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        yield license_id, text
+        if end := _END_OF_TERMS.search(text):
+            for length in set(end.span()):
+                yield license_id, text[:length]

@@ -55,7 +55,7 @@ _IGNORED = rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
-    """The built-in `license_id` and `text` of common short licences, headers and notices."""
+    """The built-in `license_id` and `text` of common licences, headers and notices."""
     ids, texts = zip(*standard_texts())
     return spark.createDataFrame(pa.table({"license_id": ids, "text": texts}))
 

@@ -1,6 +1,7 @@
 """Licence scans on rewordings that must match, and changes that must not."""
 
 import textwrap
+from importlib.resources import files
 
 import pytest
 
@@ -55,6 +56,28 @@ def test_equivalent_texts_have_one_digest(findings):
     assert len({findings[case].canonical_sha256 for case in (0, 2, None)}) == 1
 
 
+def test_a_document_that_is_a_long_licence_is_named(spark, tmp_path):
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0"]
+    names += ["GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-1.1", "MPL-2.0"]
+    folder = files("ebbline.llm") / "long_licenses"
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    apache, end = texts["Apache-2.0"], "END OF TERMS AND CONDITIONS"
+    # The copyright holder and the altered terms are made up for the test.
+    cases = [
+        *texts.items(),
+        ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2031 Example Ltd")),
+        ("Apache-2.0", apache.partition(end)[0]),
+        ("GPL-2.0", texts["GPL-2.0"].partition(end)[0] + end),
+        ("GFDL-1.3", texts["GFDL-1.3"].partition("ADDENDUM:")[0]),
+        ("GPL-3.0", textwrap.indent(texts["GPL-3.0"].upper(), "# ").replace("\n", "\r\n")),
+        (None, apache.replace("irrevocable", "revocable")),
+        (None, apache[: len(apache) // 2]),
+    ]
+    docs = stored(spark, [*enumerate(text for _, text in cases)], tmp_path)
+    found = sorted(scan_licenses(docs, standard_licenses(spark)).collect())
+    assert [row.document_license for row in found] == [name for name, _ in cases]
+
+
 def test_a_folder_of_licences_that_is_too_large_to_broadcast(spark, docs, rows, tmp_path):
     for name, text in (("Common", prose(1001, 60)), ("Twin", prose(1001, 60)), ("Blank", "...")):
         (tmp_path / f"{name}.txt").write_text(text.upper(), encoding="utf-8")
