@@ -28,6 +28,7 @@ JOBS = {
     "ingest-feed": ingest.ingest_feed,
     "ingest-revisions": ingest.ingest_revisions,
     "ingest-payloads": ingest.ingest_payloads,
+    "list-responses": ingest.list_responses,
     "ingest-research": ingest.ingest_research_files,
     "ingest-listings": ingest.ingest_listings,
     "stack-sources": ingest.stack_sources,

@@ -5,6 +5,7 @@ again.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from ebbline.operators.histories import signal_history
 from ebbline.operators.universe import eligible_tickers
 from ebbline.settings import DigestSettings, ScreenSettings
 from ebbline.sources.history_csv import read_history_csv, write_history_csv
-from ebbline.sources.inputs import read_listings, read_payloads
+from ebbline.sources.inputs import read_listings
+from ebbline.sources.responses import open_responses
 from ebbline.sources.tables import partition_by, write_partitioned, write_table
 from ebbline.workspace import pin
 
@@ -24,8 +26,9 @@ HISTORY_FOLDER = "alerted_history"
 def _newest_responses(
     spark: SparkSession, payloads_path: str, tickers: DataFrame, *, with_splits: bool = False
 ) -> DataFrame:
-    newest = payloads.newest_payloads(read_payloads(spark, payloads_path), tickers)
-    return payloads.judge_responses(newest, with_splits=with_splits)
+    responses = open_responses(spark, payloads_path)
+    newest = payloads.newest_headers(responses.headers).join(tickers, "ticker", "left_semi")
+    return responses.summarize(newest, partial(payloads.judge_responses, with_splits=with_splits))
 
 
 def run_quarantine(

@@ -8,6 +8,7 @@ from ebbline.operators.bars import BAR_KEY, BAR_VALUES
 from ebbline.operators.revisions import revision_history
 from ebbline.settings import ScreenSettings
 from ebbline.sources.inputs import read_feed, read_listings, read_payloads, read_research_files
+from ebbline.sources.responses import open_responses
 from ebbline.sources.tables import write_table
 from ebbline.workspace import stage
 
@@ -35,6 +36,23 @@ def ingest_payloads(spark: SparkSession, payloads_path: str, output_dir: str) ->
     return parsed.where(F.col("record_no").isNotNull()).drop("fetched_at")
 
 
+def list_responses(
+    spark: SparkSession,
+    listings_path: str,
+    payloads_path: str,
+    output_dir: str,
+    settings: ScreenSettings,
+) -> DataFrame:
+    """Write the `response_inventory`: every response, and whether the screen would read it.
+
+    No body is read. For landed files it leads from a `payload_id` in the quarantine to the file's
+    `path`, and shows which files can be expired.
+    """
+    tickers = universe.eligible_tickers(read_listings(spark, listings_path), settings)
+    inventory = payloads.response_inventory(open_responses(spark, payloads_path).headers, tickers)
+    return write_table(inventory, f"{output_dir}/response_inventory")
+
+
 def ingest_research_files(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
     """Write the `research_prices` of all CSV files, and the `research_rejects` among them."""
     lines = stage(research.tagged_lines(read_research_files(spark, files_path)))

@@ -97,12 +97,22 @@ def payload_bars(parsed: DataFrame) -> DataFrame:
     return newest_per_key(sound_records(parsed), BAR_KEY, RECORD_PRECEDENCE)
 
 
-def newest_payloads(payloads: DataFrame, tickers: DataFrame) -> DataFrame:
-    """The newest response for each of `tickers`. The choice is made without reading any body."""
-    headers = payloads.select("ticker", *PAYLOAD_PRECEDENCE)
-    newest = newest_per_key(headers, ["ticker"], PAYLOAD_PRECEDENCE)
-    wanted = newest.join(tickers, "ticker", "left_semi").select("payload_id", "ticker")
-    return payloads.join(wanted, ["payload_id", "ticker"], "left_semi")
+def newest_headers(headers: DataFrame) -> DataFrame:
+    """The header of each ticker's newest response."""
+    return newest_per_key(headers, ["ticker"], PAYLOAD_PRECEDENCE)
+
+
+def response_inventory(headers: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Add each response's `status`, which tells whether the screen of `tickers` would read it.
+
+    It is 'superseded' by a newer one for its ticker, 'unscreened' if its ticker isn't among them,
+    and otherwise 'current'.
+    """
+    screened = tickers.withColumn("status", F.lit("current"))
+    newest = newest_headers(headers.select("ticker", *PAYLOAD_PRECEDENCE))
+    newest = newest.join(screened, "ticker", "left").fillna({"status": "unscreened"})
+    inventory = headers.join(newest, ["ticker", *PAYLOAD_PRECEDENCE], "left")
+    return inventory.select(*headers.columns, "status").fillna({"status": "superseded"})
 
 
 def judge_responses(payloads: DataFrame, *, with_splits: bool = False) -> DataFrame:

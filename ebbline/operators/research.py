@@ -48,7 +48,8 @@ def tagged_lines(files: DataFrame) -> DataFrame:
     """
     has_columns = (F.col("close_at") > 0) & (F.col("volume_at") > 0)
     file_reason = (
-        F.when(F.col("body") == "", "empty_file")
+        F.when(F.col("body").isNull(), "unreadable_file")
+        .when(F.col("body") == "", "empty_file")
         .when(~has_columns, "missing_column")
         .when(~F.col("body").rlike(r"\n[^\r\n]"), "no_lines")
     )

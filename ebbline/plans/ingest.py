@@ -27,6 +27,12 @@ def parse_price_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_payloads(spark, data.payloads_path, scratch_folder(spark, "payloads"))
 
 
+def response_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vendor response, and whether it is current, superseded or for an unscreened ticker."""
+    data, output_dir = Dataset(spark, data_dir), scratch_folder(spark, "inventory")
+    return ingest.list_responses(spark, data.listings_path, data.payloads_path, output_dir, SCREEN)
+
+
 def parse_research_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed daily rows of every downloaded CSV file."""
     data = Dataset(spark, data_dir)

@@ -3,12 +3,22 @@
 PySpark has no wrapper for these, so this module alone talks to Hadoop's FileSystem class.
 """
 
+from collections.abc import Iterator
 from contextlib import closing
-from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder. `modified_ms` counts from the start of 1970 in UTC."""
+
+    path: str
+    is_folder: bool
+    length: int
+    modified_ms: int
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -51,8 +61,19 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def modified_at(spark: SparkSession, location: str) -> datetime:
-    """When a file was last written, in UTC."""
-    system, path = _resolve(spark, location)
-    age = timedelta(milliseconds=system.getFileStatus(path).getModificationTime())
-    return datetime(1970, 1, 1) + age
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that a path with wildcards names, each as `scheme://authority/path`."""
+    system, path = _resolve(spark, pattern)
+    folders = (status for status in system.globStatus(path) or () if status.isDirectory())
+    uris = (folder.getPath().toUri() for folder in folders)
+    return [f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}" for uri in uris]
+
+
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What lies directly in `folder`, fetched from the store as it is needed."""
+    system, path = _resolve(spark, folder)
+    listing = system.listStatusIterator(path)
+    while listing.hasNext():
+        status = listing.next()
+        location = f"{folder.rstrip('/')}/{status.getPath().getName()}"
+        yield Entry(location, status.isDirectory(), status.getLen(), status.getModificationTime())

@@ -4,15 +4,14 @@ A path names a Parquet table, unless it ends in the suffix of a text format that
 comes in.
 """
 
-import posixpath
-from urllib.parse import unquote
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.sources import filesystem, schemas
-from ebbline.sources.tables import check_schema, partition_by, read_table, spread
+from ebbline.operators.newest import newest_per_key
+from ebbline.sources import schemas
+from ebbline.sources.landed import LandedFiles
+from ebbline.sources.responses import open_responses
+from ebbline.sources.tables import check_schema, partition_by, read_table
 
 # The headings of the hand-kept listing sheet, and the columns that they stand for.
 _SHEET_HEADINGS = {
@@ -51,59 +50,24 @@ def read_listings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """Vendor responses, from a table or from landed files.
+    """All vendor responses, from a table or from landed files such as `landing/*.json`.
 
-    `landing/*.json` reads one response from each matching file in the `ticker=SYMBOL` folders of
-    `landing`, fetched at the time the file was written. An empty file is a failed response.
+    A job that needs only some of them chooses those through `open_responses`.
     """
-    if not path.lower().endswith(".json"):
-        return spread(read_table(spark, path, schemas.PRICE_PAYLOADS), "payload_id")
-    folder, pattern = posixpath.split(path)
-    scan = spark.read.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    # A folder's name is escaped once as a partition value, and once more as part of a URI.
-    ticker = _unescaped(_unescaped(F.regexp_extract("uri", ".*/ticker=([^/]*)/", 1)))
-    files = _whole_files(scan).where(F.col("uri").contains("/ticker="))
-    identity = F.xxhash64("uri").alias("payload_id"), ticker.alias("ticker")
-    return files.select(*identity, F.col("written_at").alias("fetched_at"), "body")
+    return open_responses(spark, path).read()
 
 
 def read_research_files(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded price histories, from a table or from files such as `downloads/*.csv`.
 
     Each file stays one row, because files differ in layout and have to be read by their own header.
-    They are shuffled by name while they are still compact text, so that their lines never have to
-    move, neither to remove repeats nor for the windows over each file.
+    A table's rows are shuffled by name while they are still compact text, so that their lines never
+    have to move. Landed files are each opened once, and not at all if only their names are used.
+    Of those with the same name in several folders, as in `downloads/*/*.csv`, the latest stands.
     """
     if not path.lower().endswith(".csv"):
         return partition_by(read_table(spark, path, schemas.RESEARCH_FILES), "file_name")
-    file_name = _unescaped(F.substring_index("uri", "/", -1)).alias("file_name")
-    files = _whole_files(spark.read.text(path, wholetext=True))
-    return partition_by(files.select(file_name, "body"), "file_name")
-
-
-def _whole_files(scan: DataFrame) -> DataFrame:
-    """`uri`, `written_at` and `body` of all files of a whole-text scan, the empty ones included.
-
-    Spark lists a file of zero bytes but gives no row for it. Those files are found by comparing the
-    listing, which Spark holds in one place anyway, with the names that the scan reports.
-    """
-    spark, listed = scan.sparkSession, scan.inputFiles()
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    time = F.timestamp_add("MICROSECOND", since_epoch, F.lit("1970-01-01").cast("timestamp_ntz"))
-    files = scan.select("_metadata.file_path", time, "value").toDF("uri", "written_at", "body")
-
-    def by_path(uris: DataFrame) -> DataFrame:
-        return uris.withColumn("path", F.regexp_replace("uri", "^[^/]*/+", ""))
-
-    listing = by_path(spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())})))
-    unread = listing.join(by_path(files).select("path"), "path", "left_anti")
-    empty = [row.uri for row in unread.collect()]
-    times = [filesystem.modified_at(spark, unquote(uri)) for uri in empty]
-    columns = [pa.array(empty, pa.string()), pa.array(times, pa.timestamp("us"))]
-    blanks = spark.createDataFrame(pa.table(columns, files.columns[:2]), files.schema[:2])
-    return files.union(blanks.withColumn("body", F.lit("")))
-
-
-def _unescaped(text: Column) -> Column:
-    """Undo the percent signs of a URI, where a plus sign stands for itself and not for a space."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    files = LandedFiles(spark, path)
+    named = files.listing.withColumn("file_name", F.substring_index("path", "/", -1))
+    latest = newest_per_key(named, ["file_name"], ["modified_at", "path"])
+    return files.with_bodies(latest).select(*schemas.RESEARCH_FILES.names)

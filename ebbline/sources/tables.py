@@ -47,9 +47,13 @@ def partition_by(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(max(scan.rdd.getNumPartitions(), _cores(scan)), key)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Like `partition_by`, but a scan that keeps all cores busy anyway is not shuffled."""
-    return scan if scan.rdd.getNumPartitions() >= _cores(scan) else partition_by(scan, key)
+def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Like `partition_by`, but a scan that keeps all cores busy anyway is not shuffled.
+
+    If `rows` aren't a plain scan themselves, `scan` is the one that they were picked from.
+    """
+    tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows if tasks >= _cores(rows) else rows.repartition(_cores(rows), key)
 
 
 def _cores(frame: DataFrame) -> int:
