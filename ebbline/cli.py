@@ -34,6 +34,7 @@ JOBS = {
     "stack-sources": ingest.stack_sources,
     "create-store": bar_store.create_store,
     "merge-payloads": bar_store.merge_payloads,
+    "copy-store": bar_store.copy_store,
     "train-research": training.train_on_research_files,
     "train-log": training.write_action_log,
     "train-agents": training.write_q_tables,

@@ -1,44 +1,85 @@
-"""A stored table of daily bars that takes in corrections and missing days as responses land."""
+"""A stored table of daily bars that takes in corrections and missing days as responses land.
+
+Batch 0 of the table `bars` is the starting store, and each merge adds the bars that it changes as
+the next batch. Of a bar's versions, the one in the latest batch stands.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES, changed_bars, current_bars
+from ebbline.operators.newest import newest_per_key
 from ebbline.operators.payloads import parse_payloads, payload_bars, payload_rejects, sound_records
+from ebbline.sources import batches
 from ebbline.sources.inputs import read_feed, read_payloads
-from ebbline.sources.keyed_table import TICKER_BUCKETS, KeyedTable, bar_table
-from ebbline.sources.tables import write_table
 from ebbline.workspace import stage
 
 
-def open_store(spark: SparkSession, store_dir: str, buckets: int = TICKER_BUCKETS) -> KeyedTable:
-    """The bars stored in `store_dir`. `buckets` matters only for a store that is still empty."""
-    return bar_table(spark, store_dir, ("batch",), buckets)
-
-
 def create_store(
-    spark: SparkSession, feed_path: str, store_dir: str, buckets: int = TICKER_BUCKETS
+    spark: SparkSession, feed_path: str, store_dir: str, buckets: int | None = None
 ) -> DataFrame:
     """Start the store from the feed's current bars, unless it has been started already."""
-    store = open_store(spark, store_dir, buckets)
-    if not store.batches():
-        bars = current_bars(read_feed(spark, feed_path)).drop("record_id")
-        store.upsert(bars.withColumn("outcome", F.lit("inserted")), batch=0)
-    return store.read().select(*BAR_KEY, *BAR_VALUES)
+    if not batches.is_written(spark, f"{store_dir}/bars", 0):
+        feed = read_feed(spark, feed_path)
+        _start(current_bars(feed), store_dir, buckets or batches.buckets_for(feed))
+    return read_store(spark, store_dir)
+
+
+def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The bars as of the last complete merge."""
+    return _standing(_versions(spark, store_dir)).select(*BAR_KEY, *BAR_VALUES)
 
 
-def merge_payloads(spark: SparkSession, payloads_path: str, store_dir: str) -> DataFrame:
+def merge_payloads(
+    spark: SparkSession, payloads_path: str, store_dir: str, buckets: int | None = None
+) -> DataFrame:
     """Merge responses into the store, and return all its bars with this merge's `outcome`.
 
-    Only the parts of the store that responses fall in are read, and only changed bars are written.
-    What cannot be used goes to `rejects`.
+    Only the partitions that responses fall in are read, and only changed bars are written. What
+    cannot be used goes to `rejects`.
     """
-    store = open_store(spark, store_dir)
-    batch = store.last_batch() + 1
+    bars_path = f"{store_dir}/bars"
+    batch = batches.last_batch(spark, bars_path) + 1
     parsed = stage(parse_payloads(read_payloads(spark, payloads_path)))
-    write_table(payload_rejects(parsed), f"{store_dir}/rejects/batch={batch}")
+    batches.write_batch(payload_rejects(parsed), f"{store_dir}/rejects", batch)
+
+    stored = stored_near(_versions(spark, store_dir), sound_records(parsed))
+    changes = changed_bars(stored, payload_bars(parsed))
+    batches.write_bars(changes, bars_path, batch, buckets or batches.buckets_for(parsed))
+    outcome = F.when(F.col("batch") == batch, F.col("outcome")).otherwise("kept").alias("outcome")
+    return _standing(_versions(spark, store_dir)).select(*BAR_KEY, *BAR_VALUES, outcome)
+
+
+def copy_store(
+    spark: SparkSession, store_dir: str, output_dir: str, buckets: int | None = None
+) -> DataFrame:
+    """Start a new store from the current bars of one, leaving its superseded versions behind."""
+    if batches.is_written(spark, f"{output_dir}/bars", 0):
+        raise FileExistsError(f"{output_dir} holds a store already")
+    versions = _versions(spark, store_dir)
+    _start(_standing(versions), output_dir, buckets or batches.buckets_for(versions))
+    return read_store(spark, output_dir)
+
+
+def stored_near(versions: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The standing bars that share a ticker and a year with some `incoming` ones."""
+    (years,) = incoming.agg(F.collect_set(F.year("date"))).first()
+    return _standing(batches.of_tickers(versions.where(F.col("last_year").isin(years)), incoming))
+
+
+def _start(bars: DataFrame, store_dir: str, buckets: int) -> None:
+    rows = bars.select(*BAR_KEY, *BAR_VALUES, "fetched_at", F.lit("inserted").alias("outcome"))
+    batches.write_bars(rows, f"{store_dir}/bars", 0, buckets)
+
+
+def _versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    last = batches.last_batch(spark, f"{store_dir}/bars")
+    return batches.read_bars(spark, f"{store_dir}/bars").where(F.col("batch") <= last)
+
 
-    stored = store.read_parts_of(sound_records(parsed))
-    store.upsert(changed_bars(stored, payload_bars(parsed)), batch)
-    outcome = F.when(F.col("batch") == batch, F.col("outcome")).otherwise("kept")
-    return store.read().select(*BAR_KEY, *BAR_VALUES, outcome.alias("outcome"))
+def _standing(versions: DataFrame) -> DataFrame:
+    rows = versions.select(*BAR_KEY, *BAR_VALUES, "fetched_at", "outcome", "batch")
+    start, changes = rows.where(F.col("batch") == 0), rows.where(F.col("batch") > 0)
+    # While the changes are few, Spark broadcasts their keys and the starting store never moves.
+    unchanged = start.join(changes, list(BAR_KEY), "left_anti")
+    return newest_per_key(changes, BAR_KEY, ["batch"]).unionByName(unchanged)

@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -50,6 +51,22 @@ RESEARCH_FILES = _schema(file_name=_TEXT, body=_TEXT)
 # The log of daily runs.
 SCREEN_RUNS = _schema(run_id=_BIGINT, run_date=_DATE, started_at=_UTC_TIME)
 
+# Stored versions of bars, with the three columns that they are partitioned by.
+BAR_VERSIONS = _schema(
+    ticker=_TEXT,
+    date=_DATE,
+    **dict.fromkeys(["high", "low", "close"], _DOUBLE),
+    volume=_BIGINT,
+    fetched_at=_UTC_TIME,
+    record_id=_BIGINT,
+    payload_id=_BIGINT,
+    record_no=IntegerType(),
+    outcome=_TEXT,
+    batch=_BIGINT,
+    last_year=IntegerType(),
+    bucket=_TEXT,
+)
+
 # Bars with their indicators and labels, as handed from the screen to the chart report.
 SIGNAL_HISTORY = _schema(
     ticker=_TEXT,

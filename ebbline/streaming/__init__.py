@@ -1,6 +1,7 @@
 """Incremental jobs. Each takes in the files that have landed since its last run, and then stops.
 
 A correction may arrive after any delay and still has to count. No watermark could ever release
-state under that rule, so these jobs keep what they have seen in Parquet tables rather than in the
-executors' state store, and each batch reads back only the keys that it touches.
+state under that rule, so these jobs keep what they have seen in partitioned Parquet tables rather
+than in the executors' state store, and each batch reads back only the keys that it touches. A job's
+`buckets` fixes how finely each batch of bars is cut by ticker; by default that follows its size.
 """

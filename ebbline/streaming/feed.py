@@ -1,24 +1,21 @@
 """Incremental jobs on the vendor's price records."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators import market, quality, running, screen
-from ebbline.operators.bars import FEED_PRECEDENCE, current_bars, rejected_records
+from ebbline.operators.bars import BAR_KEY, FEED_PRECEDENCE, current_bars, rejected_records
+from ebbline.operators.newest import newest_per_key
 from ebbline.operators.universe import only_eligible, with_industry
 from ebbline.settings import ScreenSettings
+from ebbline.sources import batches
 from ebbline.sources.inputs import read_listings
-from ebbline.sources.keyed_table import MONTH, TICKER_BUCKETS, KeyedTable, bar_table
 from ebbline.sources.schemas import PRICE_FEED
 from ebbline.sources.tables import write_table
 from ebbline.streaming.landing import Landing
 from ebbline.workspace import stage
 
-
-def _ticker_table(spark: SparkSession, path: str, buckets: int) -> KeyedTable:
-    return KeyedTable(spark, path, ("ticker",), bucket_key="ticker", buckets=buckets)
+_ALL_YEARS = 9999
 
 
 def refresh_alerts(
@@ -27,7 +24,7 @@ def refresh_alerts(
     listings_path: str,
     output_dir: str,
     settings: ScreenSettings,
-    buckets: int = TICKER_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Take in new records, and after each batch replace the published `alerts`.
 
@@ -35,61 +32,80 @@ def refresh_alerts(
     records within it. A run for another day starts new readings from the stored bars, even if
     nothing landed. Records with bad dates go to `rejected_records`.
     """
-    listings = read_listings(spark, listings_path)
-    bars = bar_table(spark, output_dir, FEED_PRECEDENCE, buckets)
-    lookback = f"{settings.first_day}_{settings.as_of}"
-    readings = _ticker_table(spark, f"{output_dir}/readings/{lookback}", buckets)
+    listings, bars_path = read_listings(spark, listings_path), f"{output_dir}/bars"
+    readings_path = f"{output_dir}/readings/{settings.first_day}_{settings.as_of}"
     publications = []
 
+    def readings_after(batch: int) -> DataFrame:
+        if batches.is_written(spark, readings_path, batch):
+            return batches.read_batch(spark, readings_path, batch)
+        goes_on = batches.is_written(spark, readings_path, batch - 1)
+        previous = batches.read_batch(spark, readings_path, batch - 1) if goes_on else None
+        readings = updated_readings(batches.read_bars(spark, bars_path), batch, previous, settings)
+        return batches.write_batch(readings, readings_path, batch)
+
     def publish(batch: int) -> None:
-        known = readings.batches()
-        if batch not in known:
-            if batch - 1 in known:
-                recent = bars.read_series_of(batch, settings.lookback)
-            else:
-                recent = bars.read(days=settings.lookback)
-            readings.upsert(screen.latest_readings(recent, settings), batch)
-        alerting = readings.read().where(screen.is_alert(settings))
+        alerting = readings_after(batch).where(screen.is_alert(settings))
         alerts = screen.alert_table(only_eligible(alerting, listings, settings), listings)
         publications.append(write_table(alerts, f"{output_dir}/alerts"))
 
     def handle(feed: DataFrame, batch: int) -> None:
-        write_table(rejected_records(feed), f"{output_dir}/rejected_records/batch={batch}")
-        bars.upsert(current_bars(feed, screen.SCREEN_VALUES), batch)
+        batches.write_batch(rejected_records(feed), f"{output_dir}/rejected_records", batch)
+        arrived = current_bars(feed, screen.SCREEN_VALUES)
+        cut = buckets or batches.buckets_for(feed)
+        # No run for this day or a later one reads the years before the lookback.
+        batches.write_bars(arrived, bars_path, batch, cut, pooled_until=settings.first_day.year - 1)
         publish(batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
     if not publications:
-        publish(bars.last_batch())
+        publish(batches.last_batch(spark, bars_path))
     return publications[-1]
 
 
+def updated_readings(
+    versions: DataFrame, batch: int, previous: DataFrame | None, settings: ScreenSettings
+) -> DataFrame:
+    """Every ticker's latest readings, given stored bars and any readings from before `batch`."""
+    recent = batches.between_days(versions, *settings.lookback)
+    if previous is None:
+        return screen.latest_readings(_standing(recent, *screen.SCREEN_VALUES), settings)
+    changed = recent.where(F.col("batch") == batch).select("ticker").distinct()
+    bars = _standing(batches.of_tickers(recent, changed), *screen.SCREEN_VALUES)
+    kept = previous.join(changed, "ticker", "left_anti")
+    return screen.latest_readings(bars, settings).unionByName(kept)
+
+
 def refresh_latest_indicators(
-    spark: SparkSession, landing: Landing, output_dir: str, buckets: int = TICKER_BUCKETS
+    spark: SparkSession, landing: Landing, output_dir: str, buckets: int | None = None
 ) -> DataFrame:
     """Take in new records, and after each batch publish the `latest_indicators` they change.
 
     A ticker whose new bars all follow its published one goes on from there. Only a ticker with a
-    late, repeated or corrected bar is computed again from its stored history.
+    late, repeated or corrected bar is computed again from its stored history. The last batch of
+    `all_indicators` has the rows of all tickers.
     """
-    bars = bar_table(spark, output_dir, FEED_PRECEDENCE, buckets)
-    latest = _ticker_table(spark, f"{output_dir}/latest_indicators", buckets)
+    bars_path, all_path = f"{output_dir}/bars", f"{output_dir}/all_indicators"
 
     def handle(feed: DataFrame, batch: int) -> None:
-        published = latest.batches()
-        if batch in published:
-            return
-        bars.upsert(current_bars(feed, ["close"]), batch)
-        pending, previous = bars.changes(batch), None
-        if published:
-            previous = latest.read_parts_of(pending)
+        arrived, cut = current_bars(feed, ["close"]), buckets or batches.buckets_for(feed)
+        # A history is always read whole, so cutting it by year would only make more files.
+        pending = batches.write_bars(arrived, bars_path, batch, cut, pooled_until=_ALL_YEARS)
+        pending, previous, valid = pending.select(*BAR_KEY, "close"), None, None
+        if batch > 0:
+            previous = batches.read_batch(spark, all_path, batch - 1)
             void = stage(running.overtaken(previous, pending))
-            previous = previous.join(void, "ticker", "left_anti")
-            pending = pending.join(void, "ticker", "left_anti").unionByName(bars.read(void))
-        latest.upsert(running.latest_indicators(pending, previous), batch)
+            valid = previous.join(void, "ticker", "left_anti")
+            versions = batches.of_tickers(batches.read_bars(spark, bars_path), void)
+            pending = pending.join(void, "ticker", "left_anti").union(_standing(versions, "close"))
+        changed = running.latest_indicators(pending, valid)
+        latest = batches.write_batch(changed, f"{output_dir}/latest_indicators", batch)
+        if previous is not None:
+            latest = previous.join(latest, "ticker", "left_anti").unionByName(latest)
+        batches.write_batch(latest, all_path, batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
-    return latest.read().drop("memory", "batch")
+    return batches.read_batch(spark, all_path, batches.last_batch(spark, all_path)).drop("memory")
 
 
 def refresh_industry_weeks(
@@ -103,31 +119,40 @@ def refresh_industry_weeks(
 
     A week is summed again from its current bars, so a correction replaces the earlier contribution.
     """
-    listings = read_listings(spark, listings_path)
-    by_week = partial(KeyedTable, spark, date_key="week_start")
-    bars = by_week(f"{output_dir}/bars", ("week_start", "date", "ticker"), FEED_PRECEDENCE)
-    weeks = by_week(f"{output_dir}/industry_weeks", ("week_start", "industry"))
+    listings, weeks_path = read_listings(spark, listings_path), f"{output_dir}/industry_weeks"
 
     def handle(feed: DataFrame, batch: int) -> None:
         arrived = current_bars(feed, screen.SCREEN_VALUES)
-        bars.upsert(arrived.withColumn("week_start", F.trunc("date", "week")), batch)
-        touched = with_industry(bars.read_days_of(batch), listings, settings)
-        weeks.upsert(market.industry_weeks(touched), batch)
+        arrived = arrived.withColumn("week_start", F.trunc("date", "week"))
+        versions = batches.add_to_days(arrived, f"{output_dir}/bars", batch, "week_start", "year")
+        bars = with_industry(newest_per_key(versions, BAR_KEY, FEED_PRECEDENCE), listings, settings)
+        batches.write_batch(market.industry_weeks(bars), weeks_path, batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
-    return weeks.read().drop("batch")
+    return _last_written(spark, weeks_path, "industry", "week_start")
 
 
 def monitor_feed(spark: SparkSession, landing: Landing, output_dir: str) -> DataFrame:
     """Take in new records, and after each batch update `feed_health` for their days of fetching."""
-    hour = ("fetch_date", "fetch_hour")
-    by_day = partial(KeyedTable, spark, date_key="fetch_date", period=MONTH)
-    deliveries = by_day(f"{output_dir}/deliveries", (*hour, "record_id"))
-    health = by_day(f"{output_dir}/feed_health", hour)
+    deliveries_path, health_path = f"{output_dir}/deliveries", f"{output_dir}/feed_health"
 
     def handle(feed: DataFrame, batch: int) -> None:
-        deliveries.upsert(quality.delivery_facts(feed), batch)
-        health.upsert(quality.hourly_health(deliveries.read_days_of(batch)), batch)
+        arrived = quality.delivery_facts(feed)
+        deliveries = batches.add_to_days(arrived, deliveries_path, batch, "fetch_date", "month")
+        batches.write_batch(quality.hourly_health(deliveries.distinct()), health_path, batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
-    return health.read().drop("batch")
+    return _last_written(spark, health_path, "fetch_date", "fetch_hour")
+
+
+def _standing(versions: DataFrame, *values: str) -> DataFrame:
+    """The current bars among stored versions, gathered by ticker.
+
+    A batch stores one version of a bar at most, so there is little to reduce before the shuffle.
+    """
+    by_ticker = versions.select(*BAR_KEY, *values, *FEED_PRECEDENCE).repartition("ticker")
+    return newest_per_key(by_ticker, BAR_KEY, FEED_PRECEDENCE).drop(*FEED_PRECEDENCE)
+
+
+def _last_written(spark: SparkSession, path: str, *keys: str) -> DataFrame:
+    return newest_per_key(spark.read.parquet(path), keys, ["batch"]).drop("batch")

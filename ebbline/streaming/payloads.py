@@ -4,26 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import payloads
 from ebbline.operators.bars import BAR_KEY, BAR_VALUES
-from ebbline.sources.keyed_table import TICKER_BUCKETS, bar_table
+from ebbline.operators.newest import newest_per_key
+from ebbline.sources import batches
 from ebbline.sources.schemas import PRICE_PAYLOADS
-from ebbline.sources.tables import spread, write_table
+from ebbline.sources.tables import spread
 from ebbline.streaming.landing import Landing
 from ebbline.workspace import stage
 
 
 def ingest_landing_payloads(
-    spark: SparkSession, landing: Landing, output_dir: str, buckets: int = TICKER_BUCKETS
+    spark: SparkSession, landing: Landing, output_dir: str, buckets: int | None = None
 ) -> DataFrame:
     """Parse new responses into the table of `bars`; what cannot be used goes to `rejects`.
 
     The newest fetch of a bar stands whenever it arrives, and no response ever deletes one.
     """
-    bars = bar_table(spark, output_dir, payloads.RECORD_PRECEDENCE, buckets)
+    bars_path = f"{output_dir}/bars"
 
     def handle(responses: DataFrame, batch: int) -> None:
         parsed = stage(payloads.parse_payloads(spread(responses, "payload_id")))
-        write_table(payloads.payload_rejects(parsed), f"{output_dir}/rejects/batch={batch}")
-        bars.upsert(payloads.payload_bars(parsed), batch)
+        batches.write_batch(payloads.payload_rejects(parsed), f"{output_dir}/rejects", batch)
+        arrived = payloads.payload_bars(parsed)
+        batches.write_bars(arrived, bars_path, batch, buckets or batches.buckets_for(responses))
 
     landing.drain(spark, PRICE_PAYLOADS, output_dir, handle)
-    return bars.read().select(*BAR_KEY, *BAR_VALUES, "payload_id")
+    precedence = payloads.RECORD_PRECEDENCE
+    versions = batches.read_bars(spark, bars_path).select(*BAR_KEY, *BAR_VALUES, *precedence)
+    return newest_per_key(versions, BAR_KEY, precedence).drop("fetched_at", "record_no")

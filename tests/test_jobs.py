@@ -190,6 +190,12 @@ def test_an_unfinished_merge_is_invisible_and_a_repeated_one_changes_nothing(spa
     assert rows_in(spark, f"{store}/rejects", "ticker", "reason") == [("B", "bad_payload")]
     assert merge() == [(1, "kept"), (5, "kept"), (6, "kept")]
 
+    copy = bar_store.copy_store(spark, store, f"{store}-copy")
+    assert sorted(copy.collect()) == sorted(bar_store.read_store(spark, store).collect())
+    assert spark.read.parquet(f"{store}-copy/bars").count() == 3
+    with pytest.raises(FileExistsError):
+        bar_store.copy_store(spark, store, store)
+
 
 def test_ingestion_sets_unusable_input_aside(spark, tmp_path):
     sheet = save(tmp_path / "sheet", "listings", [*listed("A"), (7, None, "B", None, None)])

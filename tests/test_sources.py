@@ -1,21 +1,17 @@
 """Readers, writers and the shared folder."""
 
 import os
-from dataclasses import replace
 from datetime import UTC, date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ebbline import workspace
 from ebbline.sources import inputs
 from ebbline.sources.history_csv import read_history_csv, write_history_csv
-from ebbline.sources.keyed_table import KeyedTable, bar_table
 from ebbline.sources.schemas import SIGNAL_HISTORY
 from ebbline.sources.tables import SchemaError
 from tests.helpers import AS_OF, assert_same_rows, record, table_of
@@ -89,44 +85,6 @@ def test_any_ticker_and_date_survive_csv(spark, tmp_path):
     assert_same_rows(read_history_csv(spark, str(tmp_path / "history")).toArrow(), history)
 
 
-def test_a_keyed_table_keeps_the_newest_rows_of_complete_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "table"), ("key",), max_layers=3)
-
-    def upsert(batch, values):
-        table.upsert(spark.sql(f"SELECT * FROM VALUES {values} AS t(key, value)"), batch)
-        return dict(table.read().drop("batch").collect())
-
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    upsert(0, "('a', 0), ('b', 0)")
-    upsert(1, "('a', 9), ('x', 9)")
-    (tmp_path / "table/batch=1/_SUCCESS").unlink()
-    assert table.batches() == [0]
-    assert upsert(1, "('a', 1)") == {"a": 1, "b": 0}
-    upsert(2, "('c', 2)")
-    assert upsert(3, "('b', 3)") == upsert(3, "('b', 3)") == {"a": 1, "b": 3, "c": 2}
-    assert table.batches() == [3]
-    assert [row.key for row in table.changed_keys(3, "key").collect()] == ["b"]
-
-
-def test_a_correction_reads_and_rewrites_only_its_own_part(spark, tmp_path):
-    table = replace(bar_table(spark, str(tmp_path), ("batch",), buckets=3), max_layers=2)
-    days = "explode(array(DATE '2024-05-06', DATE '2025-05-06')) AS date"
-    bars = spark.range(30).selectExpr("concat('T', id) AS ticker", days, "0 AS close")
-    table.upsert(bars, 0)
-    assert len([*tmp_path.glob("bars/batch=0/part=*")]) == 6
-
-    one_bar = bars.where("ticker = 'T7' AND year(date) = 2025")
-    for batch, layers in ((1, ["batch=0", "batch=1"]), (2, ["batch=2"])):
-        replace(table, buckets=99).upsert(one_bar.withColumn("close", F.lit(batch)), batch)
-        (written,) = tmp_path.glob(f"bars/batch={batch}/part=*")
-        found = table.read(one_bar.select("ticker"), (date(2025, 1, 1), AS_OF))
-        opened = sorted(Path(file).parts[-3:-1] for file in found.inputFiles())
-        assert opened == [(layer, written.name) for layer in layers]
-        assert [row.close for row in found.collect()] == [batch]
-    assert sorted(row.close for row in table.read().collect()) == [0] * 59 + [2]
-
-
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (workspace.scratch_folder(spark, "test") for _ in range(2))
     assert first != second

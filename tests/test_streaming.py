@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ebbline.operators import screen
-from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources import batches
 from ebbline.sources.schemas import PRICE_FEED
 from ebbline.streaming import feed, payloads
 from ebbline.streaming.landing import Landing, replay
@@ -43,15 +43,17 @@ def listings(tmp_path):
 @pytest.fixture
 def stop_once(monkeypatch):
     """Run a job until it has stored the first table of a batch, stop it there, and run it again."""
-    upsert = KeyedTable.upsert
+    write_batch = batches.write_batch
 
-    def upsert_and_crash(*arguments):
-        upsert(*arguments)
-        raise OSError("a made-up failure")
+    def write_and_crash(rows, path, *arguments):
+        written = write_batch(rows, path, *arguments)
+        if not path.endswith("rejects"):
+            raise OSError("a made-up failure")
+        return written
 
     def run(job, *arguments):
         with monkeypatch.context() as patch:
-            patch.setattr(KeyedTable, "upsert", upsert_and_crash)
+            patch.setattr(batches, "write_batch", write_and_crash)
             with pytest.raises(StreamingQueryException, match="made-up"):
                 job(*arguments)
         return job(*arguments)
@@ -132,3 +134,15 @@ def test_an_older_or_failed_response_replaces_nothing(spark, land, out, stop_onc
     assert [(row.close, row.payload_id) for row in sorted(bars.collect())] == [(1, 1), (8, 2)]
     rejects = spark.read.parquet(f"{out}/rejects").select("payload_id", "reason").collect()
     assert sorted(map(tuple, rejects)) == [(1, "bad_number"), (3, "bad_payload")]
+
+
+def test_a_first_batch_without_a_usable_record_gives_empty_tables(spark, land, listings, out):
+    landing = land([(1, "A", "N/A", 1.0, 1.0, 1.0, 1, LATER)])
+    jobs = [
+        lambda: feed.refresh_alerts(spark, landing, listings, f"{out}/alerts", SETTINGS),
+        lambda: feed.refresh_latest_indicators(spark, landing, f"{out}/indicators"),
+        lambda: feed.refresh_industry_weeks(spark, landing, listings, f"{out}/weeks", SETTINGS),
+    ]
+    assert [job().count() for job in jobs] == [0, 0, 0]
+    land(records("A", FALLING))
+    assert [job().count() for job in jobs] == [1, 1, 6]
