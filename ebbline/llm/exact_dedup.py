@@ -10,7 +10,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import Sieve, text_of, unused_name, with_group_totals
+from ebbline.functions.names import unused_name
+from ebbline.llm.frames import text_of, with_group_totals
+from ebbline.operators.sieve import Sieve
 from ebbline.workspace import stage
 
 PREFIX_CHARS = 256

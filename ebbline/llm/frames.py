@@ -1,15 +1,17 @@
 """DataFrame building blocks that the corpus operators share. None of them runs Python in a task."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal
+from ebbline.functions.names import unused_name
+from ebbline.operators.sieve import Sieve
 from ebbline.workspace import scratch_folder, stage
 
-# A sieve has at most this many 64-bit words, so that it can always be broadcast.
-SIEVE_WORDS = 1 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet options for rows of a megabyte or so that are compressed already.
@@ -32,14 +34,6 @@ def text_rows(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> Dat
     return docs.select(doc_id, text_of(text_col).cast("binary").alias("text"), *more)
 
 
-def unused_name(frame: DataFrame, name: str) -> str:
-    """A name for a working column that no column of `frame` has."""
-    taken = {column.lower() for column in frame.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def count_below(ascending: Sequence[int], value: Column) -> Column:
     """How many of the constants are less than `value`, by binary search."""
     constants = array_literal(ascending, "bigint")
@@ -59,52 +53,25 @@ def write_blobs(frame: DataFrame, path: str) -> DataFrame:
 
 def stage_blobs(frame: DataFrame) -> DataFrame:
     """Like `stage` for such rows. The shuffle files behind them are freed once they are written."""
-    spark = frame.sparkSession
+    with freeing_shuffles(frame.sparkSession):
+        return write_blobs(frame, f"{scratch_folder(frame.sparkSession, 'stage')}/rows")
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files when it ends, and not at some later collection.
+
+    The setting is the session's, so a query that another thread starts meanwhile gets it too. That
+    changes no result: at worst, running its DataFrame a second time repeats a shuffle.
+    """
     before = spark.conf.get(_DROP_SHUFFLE_FILES)
     spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return write_blobs(frame, f"{scratch_folder(spark, 'stage')}/rows")
+        yield
     finally:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
-class Sieve:
-    """A Bloom filter of fixed size over the keys of a table.
-
-    It lets a scan pick out the few rows that matter without a shuffle of their texts. It never
-    misses a key, but lets some others through, so an exact step has to follow.
-    """
-
-    def __init__(self, rows: DataFrame, *key: Column | str, words: int = SIEVE_WORDS) -> None:
-        self._words = words
-        word, bits = self._place(key)
-        table = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-        # The finished table has at most `words` rows, and every broadcast reads all of it.
-        self._table = stage(table.repartition(1))
-
-    def _place(self, key: Sequence[Column | str]) -> tuple[Column, Column]:
-        code = F.xxhash64(*key)
-        places = (F.shiftrightunsigned(code, shift).bitwiseAND(63) for shift in (46, 52, 58))
-        one = F.lit(1).cast("bigint")
-        first, second, third = (F.call_function("shiftleft", one, n.cast("int")) for n in places)
-        return F.pmod(code, F.lit(self._words)), first.bitwiseOR(second).bitwiseOR(third)
-
-    def flag(self, rows: DataFrame, name: str, *key: Column | str) -> DataFrame:
-        """Add the column `name`: whether the key, of the same types as before, may be present."""
-        word, bits = self._place(key)
-        word_name, bits_name = unused_name(rows, "sieve_word"), unused_name(rows, "sieve_bits")
-        table = F.broadcast(self._table.toDF(word_name, bits_name))
-        joined = rows.join(table, word == F.col(word_name), "left")
-        present = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
-        return joined.withColumn(name, present).drop(word_name, bits_name)
-
-    def split(self, rows: DataFrame, *key: Column | str) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be present, and those whose key certainly isn't."""
-        name = unused_name(rows, "present")
-        flagged = self.flag(rows, name, *key)
-        return flagged.where(F.col(name)).drop(name), flagged.where(~F.col(name)).drop(name)
-
-
 def _salted(rows: DataFrame, spread_by: str) -> tuple[DataFrame, str]:
     """Give each row one of as many salts as there are shuffle partitions."""
     name = unused_name(rows, "salt")
@@ -136,3 +103,25 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     salted, salt = _salted(rows, spread_by)
     cells = salted.select(*keys, salt).distinct().join(table, list(keys))
     return salted.join(cells, [*keys, salt], "left").drop(salt)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join that splits the frequent keys of `rows` by `spread_by`."""
+    salted, salt = _salted(rows, spread_by)
+    cells = salted.select(key, salt).distinct().join(table, key)
+    return salted.join(cells, [key, salt]).drop(salt)
+
+
+def join_measured(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_bytes: int
+) -> DataFrame:
+    """An inner join with a `table` of numbers and strings, which is stored and measured first.
+
+    Up to `max_bytes` it is broadcast. Beyond that, `rows` pass a sieve and then a salted join.
+    """
+    table = stage(table)
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(table.columns)
+    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
+        return rows.join(F.broadcast(table), key)
+    return join_salted(Sieve(table, key).keep(rows, key), table, key, spread_by)

@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, over the tables of one data folder.
 
-The folder holds `documents.parquet`, `labels.parquet` and `embeddings.parquet`. The tokenizer files
-are in the folder that the environment variable TOKENIZER_DIR names. Where an operator's output is
-large, a query reports checksums of it, so that two runs can be compared cheaply.
+The folder holds the Parquet tables `documents`, `labels`, `embeddings`, `conversations` and
+`benchmark`. The tokenizer files are in the folder that the environment variable TOKENIZER_DIR
+names. Where an operator's output is large, a query reports checksums of it, so that two runs can be
+compared cheaply.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,14 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import language_model, licenses, packing, token_store, toxicity
 from ebbline.llm.byte_bpe import ByteBpe
+from ebbline.llm.collocations import mine_collocations
+from ebbline.llm.decontamination import contamination
 from ebbline.llm.embedding_dedup import near_duplicate_vectors
 from ebbline.llm.exact_dedup import mark_exact_duplicates
 from ebbline.llm.frames import text_of
 from ebbline.llm.ngram_counts import count_ngrams
+from ebbline.llm.positional_index import write_index
+from ebbline.llm.prefix_trie import Rebuild, prefix_trie
 from ebbline.llm.sharding import assign_shards
 from ebbline.llm.simhash import near_duplicate_groups
 from ebbline.llm.tokens import tokenizer_file
@@ -22,13 +27,11 @@ from ebbline.workspace import scratch_folder
 SEQUENCE_TOKENS = 4096
 SHARDS = 8
 
-# What `exact_duplicates` returns, in DuckDB SQL.
-EXACT_DUPLICATES_SQL = """
-SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
-       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
-FROM documents
-WINDOW copies AS (PARTITION BY coalesce(text, ''))
-"""
+# Each conversation starts with up to three turns of the first in its group of twenty ids.
+SHARED_OPENINGS = Rebuild(
+    base=lambda conv_id: conv_id - conv_id % 20,
+    head=lambda conv_id: F.crc32(conv_id.cast("string")) % 4,
+)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,3 +135,27 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's near duplicates among those with its label, and the group that they form."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return near_duplicate_vectors(vectors, label_col="label")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prefixes that conversations have in common once each group shares its opening turns."""
+    return prefix_trie(spark.read.parquet(f"{data_dir}/conversations.parquet"), SHARED_OPENINGS)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best."""
+    return mine_collocations(documents(spark, data_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word windows of benchmark items, and of which."""
+    index = write_index(documents(spark, data_dir), scratch_folder(spark, "index"))
+    report = contamination(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return report.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

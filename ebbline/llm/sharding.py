@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal
-from ebbline.llm.frames import count_below, unused_name
+from ebbline.functions.names import unused_name
+from ebbline.llm.frames import count_below
 from ebbline.operators.ranking import with_position
 
 VIRTUAL_NODES = 256

@@ -6,9 +6,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm import queries
+from ebbline.llm import queries, sql
 from ebbline.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
-from ebbline.llm.frames import Sieve
+from ebbline.operators.sieve import Sieve
 from tests.helpers import assert_same_rows
 
 
@@ -39,7 +39,7 @@ def test_one_unchanged_row_per_text_stays(docs, rows):
 def test_the_query_equals_its_sql(spark, small_dir):
     database = duckdb.connect()
     database.read_parquet(f"{small_dir}/documents.parquet").create_view("documents")
-    expected = database.sql(queries.EXACT_DUPLICATES_SQL).to_arrow_table()
+    expected = database.sql(sql.EXACT_DUPLICATES_SQL).to_arrow_table()
     assert_same_rows(queries.exact_duplicates(spark, small_dir).toArrow(), expected)
 
 
