@@ -30,7 +30,8 @@ from ebbline.llm.frames import join_salted, look_up, text_of
 from ebbline.operators.sieve import Sieve
 from ebbline.workspace import stage
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the blank and the characters from tab to carriage return.
+WORD = r"\S++"
 BLOCK_TURNS = 1 << 16
 
 # Member ids are sorted and spelled out in chunks of 2 ** _CHUNK_BITS consecutive numbers.
