@@ -6,7 +6,17 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from ebbline.jobs import archive, backtest, bar_store, chart_store, daily, history, ingest, training
+from ebbline.jobs import (
+    archive,
+    backtest,
+    bar_store,
+    chart_store,
+    daily,
+    fetch_plan,
+    history,
+    ingest,
+    training,
+)
 from ebbline.plans.catalog import QUERIES
 from ebbline.session import get_session
 from ebbline.sources.tables import write_table
@@ -21,6 +31,8 @@ JOBS = {
     "publish-charts": chart_store.publish_charts,
     "fetch-chart": chart_store.fetch_chart,
     "backtest": backtest.run_backtest,
+    "paper-trade": backtest.run_paper_trading,
+    "plan-fetches": fetch_plan.plan_fetches,
     "history": history.write_signal_history,
     "export-history": history.export_alerted_history,
     "backfill": archive.backfill_alerts,

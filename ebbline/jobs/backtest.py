@@ -1,13 +1,15 @@
-"""The backtest: what trading every past alert would have earned."""
+"""Trading on paper: what every past alert, or a learning agent, would have earned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import portfolio
 from ebbline.operators.bars import current_bars
 from ebbline.operators.histories import causal_history
+from ebbline.operators.indicators import with_momentum
 from ebbline.operators.screen import SCREEN_VALUES
+from ebbline.operators.trader import paper_trades
 from ebbline.operators.universe import only_eligible
-from ebbline.settings import ScreenSettings
+from ebbline.settings import AgentSettings, ScreenSettings
 from ebbline.sources.inputs import read_feed, read_listings
 from ebbline.sources.tables import write_table
 from ebbline.workspace import stage
@@ -27,3 +29,19 @@ def run_backtest(
     holdings = stage(portfolio.holdings(causal_history(eligible, settings), stake))
     write_table(portfolio.ledger(holdings), f"{output_dir}/ledger")
     return write_table(portfolio.daily_values(holdings), f"{output_dir}/portfolio")
+
+
+def run_paper_trading(
+    spark: SparkSession,
+    feed_path: str,
+    listings_path: str,
+    output_dir: str,
+    settings: ScreenSettings,
+    learning_rate: float = AgentSettings.learning_rate,
+    discount: float = AgentSettings.discount,
+) -> DataFrame:
+    """Let each screened stock's agent learn and trade over all years, and write its `decisions`."""
+    agent = AgentSettings(learning_rate=learning_rate, discount=discount)
+    bars = current_bars(read_feed(spark, feed_path), ["close"])
+    eligible = only_eligible(bars, read_listings(spark, listings_path), settings)
+    return write_table(paper_trades(with_momentum(eligible), agent), f"{output_dir}/decisions")

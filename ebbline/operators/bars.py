@@ -45,13 +45,18 @@ def rejected_records(feed: DataFrame) -> DataFrame:
     return feed.where(leading_day(text).isNull()).withColumn("reason", reason)
 
 
-def feed_between(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The part of the raw feed that can hold bars of these days, both included.
+def is_between(first_day: date, last_day: date) -> Column:
+    """Whether a raw record can be a bar of these days, both included.
 
     Usable dates sort like their text, and a filter on the text reaches the Parquet reader.
     """
     text, day_after = F.col("date_text"), last_day + timedelta(days=1)
-    return feed.where((text >= first_day.isoformat()) & (text < day_after.isoformat()))
+    return (text >= first_day.isoformat()) & (text < day_after.isoformat())
+
+
+def feed_between(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The part of the raw feed that can hold bars of these days."""
+    return feed.where(is_between(first_day, last_day))
 
 
 def current_bars(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.jobs import bar_store, daily, ingest
+from ebbline.jobs import bar_store, daily, fetch_plan, ingest
 from ebbline.operators import quality, research
 from ebbline.plans.dataset import SCREEN, Dataset
 from ebbline.sources.inputs import read_research_files
@@ -65,6 +65,12 @@ def bar_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_store.merge_payloads(spark, data.payloads_path, store_dir)
 
 
+def fetch_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to request next, in which a screened symbol's prices are missing or blank."""
+    data, output_dir = Dataset(spark, data_dir), scratch_folder(spark, "fetch-plan")
+    return fetch_plan.plan_fetches(spark, data.feed_path, data.listings_path, output_dir, SCREEN)
+
+
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete, late, repetitive and implausible each ticker's feed is."""
     data = Dataset(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.jobs import training
+from ebbline.jobs import backtest, training
 from ebbline.operators import agents, policies, states
 from ebbline.operators.trend import detrend, detrend_causally
 from ebbline.plans.dataset import SCREEN, Dataset
@@ -104,3 +104,9 @@ def agent_walk_forward_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate settings, trained on past years and judged on each next one, with the winners."""
     steps = states.market_states(detrend_causally(Dataset(spark, data_dir).bars("close")))
     return policies.with_choices(policies.walk_forward_scores(steps))
+
+
+def agent_trading_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decisions of agents that learn as the bars come and trade one share, with their profit."""
+    data, output_dir = Dataset(spark, data_dir), scratch_folder(spark, "trading")
+    return backtest.run_paper_trading(spark, data.feed_path, data.listings_path, output_dir, SCREEN)
