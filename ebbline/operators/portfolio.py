@@ -1,5 +1,7 @@
 """Trading every past alert in one portfolio, without costs or a limit on cash."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,13 +10,18 @@ from ebbline.operators.series import BY_TICKER
 
 STAKE = 1000.0
 
+# A value is summed as a decimal multiple of a unit, 2 ** (_SCALE_BITS * scale). It has the largest
+# scale that leaves it that many bits before the point, or else 0, so that it always fits the type.
+_SCALE_BITS = 32
+_MULTIPLE = "decimal(29,9)"
+
 
 def holdings(history: DataFrame, stake: float = STAKE) -> DataFrame:
     """Follow the alerts of a causal history through each ticker's bars with a positive close.
 
     An alert is an order that fills at the next such close. A Buy invests `stake` unless the ticker
     is held, and a Sell sells everything if it is. Each bar gets its `price`, the `side` of its fill
-    if any, the `shares` of the latest purchase, whether they are still `held`, and the `next_date`.
+    if any, the `shares` of the latest purchase, and the holding's `worth` and `worth_before`.
     """
     if stake <= 0:
         raise ValueError(f"the stake must be positive, got {stake}")
@@ -27,60 +34,71 @@ def holdings(history: DataFrame, stake: float = STAKE) -> DataFrame:
     return (
         history.where(F.col("close") > 0)
         .withColumnRenamed("close", "price")
-        .withColumns({"order": order, "next_date": BY_TICKER.following("date")})
+        .withColumn("order", order)
         .withColumns({"held": held, "side": F.when(held != held_before, F.col("order"))})
         .withColumn("shares", F.last(bought, ignorenulls=True).over(BY_TICKER.running))
-        .select("ticker", "date", "side", "shares", "price", "held", "next_date")
+        .withColumn("worth", F.when(F.col("held"), F.col("shares") * F.col("price")).otherwise(0.0))
+        .withColumn("worth_before", F.coalesce(BY_TICKER.previous("worth"), F.lit(0.0)))
+        .select("ticker", "date", "side", "shares", "price", "worth", "worth_before")
     )
 
 
 def ledger(bars: DataFrame) -> DataFrame:
     """The fills among `holdings`."""
-    return bars.where(F.col("side").isNotNull()).drop("held", "next_date")
+    return bars.where(F.col("side").isNotNull()).drop("worth", "worth_before")
 
 
 def daily_values(bars: DataFrame) -> DataFrame:
     """The portfolio on each date of `holdings`: its trades, value, cash, profit and drawdown.
 
-    A holding counts at its price on every day until the ticker's next bar, or for good after the
-    last one. Summing changes in value instead would let one absurd print spoil all later days.
+    Each bar takes its holding's earlier worth out of the market value and puts the new one in, so
+    a gap of any length costs nothing. These changes are summed as decimals, apart for each scale of
+    size. They cancel exactly, and one absurd print cannot spoil later days.
     """
-    is_last = F.col("next_date").isNull()
-    until = F.when(F.col("held") & ~is_last, F.date_sub("next_date", 1)).otherwise(F.col("date"))
-    on_bar, worth = F.col("day") == F.col("date"), F.col("shares") * F.col("price")
-    kinds = {
-        "buys": on_bar & (F.col("side") == BUY),
-        "sells": on_bar & (F.col("side") == SELL),
-        "trading": F.col("held") & ~is_last,
-        "ended": F.col("held") & is_last,
-    }
-    days = (
-        bars.withColumn("day", F.explode(F.sequence(F.unix_date("date"), F.unix_date(until))))
-        .withColumn("day", F.date_from_unix_date("day"))
-        .groupBy("day")
-        .agg(
-            F.bool_or(on_bar).alias("has_bar"),
-            *(F.count_if(rule).alias(kind) for kind, rule in kinds.items()),
-            *(F.sum(F.when(rule, worth)).alias(f"{kind}_worth") for kind, rule in kinds.items()),
-        )
-    )
+
+    def change(scale: int) -> Column:
+        return F.sum(_multiple("worth", scale) - _multiple("worth_before", scale))
 
     def so_far(aggregate: Column) -> Column:
         # One row per calendar day is all that is left here.
         return F.coalesce(aggregate.over(Window.orderBy("date")), F.lit(0))
 
-    market_value = F.coalesce("trading_worth", F.lit(0)) + so_far(F.sum("ended_worth"))
+    scales = sorted(scale for (scale,) in bars.select(_scale("worth")).distinct().collect())
+    fills = {"buys": F.col("side") == BUY, "sells": F.col("side") == SELL}
+    amount = F.col("shares") * F.col("price")
+    days = bars.groupBy("date").agg(
+        *(F.count_if(rule).alias(kind) for kind, rule in fills.items()),
+        *(F.sum(F.when(rule, amount)).alias(f"{kind}_amount") for kind, rule in fills.items()),
+        *(change(scale).alias(f"change_{scale}") for scale in scales),
+    )
+    parts = (so_far(F.sum(f"change_{scale}")).cast("double") * _unit(scale) for scale in scales)
     return (
-        days.where("has_bar")
-        .withColumnRenamed("day", "date")
-        .select(
+        days.select(
             "date",
             "buys",
             "sells",
-            (F.col("trading") + so_far(F.sum("ended"))).alias("positions"),
-            market_value.alias("market_value"),
-            (so_far(F.sum("sells_worth")) - so_far(F.sum("buys_worth"))).alias("cash"),
+            so_far(F.sum(F.col("buys") - F.col("sells"))).alias("positions"),
+            sum(parts, F.lit(0.0)).alias("market_value"),
+            (so_far(F.sum("sells_amount")) - so_far(F.sum("buys_amount"))).alias("cash"),
         )
         .withColumn("profit", F.col("cash") + F.col("market_value"))
         .withColumn("drawdown", so_far(F.max("profit")) - F.col("profit"))
     )
+
+
+def _finite(worth: str) -> Column:
+    return F.least(worth, F.lit(sys.float_info.max))
+
+
+def _scale(worth: str) -> Column:
+    return F.greatest(F.floor(F.log2(_finite(worth)) / _SCALE_BITS) - 1, F.lit(0))
+
+
+def _unit(scale: int) -> float:
+    return 2.0 ** (_SCALE_BITS * scale)
+
+
+def _multiple(worth: str, scale: int) -> Column:
+    """A worth in the units of `scale` if that is its own, and else 0."""
+    is_own = (F.col(worth) > 0) & (_scale(worth) == scale)
+    return F.when(is_own, (_finite(worth) / _unit(scale)).cast(_MULTIPLE)).otherwise(0)

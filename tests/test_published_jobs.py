@@ -1,11 +1,14 @@
 """The split adjustment, the chart store and the backtest, on a few made-up stocks."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pyarrow.compute as pc
+import pytest
 
 from ebbline.jobs import backtest, chart_store, daily
+from ebbline.operators import portfolio
 from tests.helpers import AS_OF, FALLING, SETTINGS, days_until, evening, listed, records, save
 
 
@@ -71,3 +74,47 @@ def test_an_alert_fills_at_the_next_positive_close(spark, tmp_path):
     ledger = spark.read.parquet(f"{tmp_path}/ledger").collect()
     assert ledger == [("A", days[-2].date, "Buy", 2.5, 200)]
     assert len(days) == 17 and days[-1] == (AS_OF, 0, 0, 1, 550, -500, 50, 0)
+
+
+def portfolio_of(spark, **bars_by_ticker):
+    """Trade 100 on bars of day, close and alert. A plain number is a day of January 2025."""
+    rows = [
+        (ticker, date(2025, 1, day) if isinstance(day, int) else day, close, alert, bool(alert))
+        for ticker, bars in bars_by_ticker.items()
+        for day, close, alert in bars
+    ]
+    columns = "ticker string, date date, close double, action_signal string, would_alert boolean"
+    holdings = portfolio.holdings(spark.createDataFrame(rows, columns), 100)
+    return holdings, portfolio.daily_values(holdings)
+
+
+def test_sales_ignored_orders_a_halt_and_a_drawdown(spark):
+    # A's first Sell finds nothing to sell, and its second Buy finds the stock held already.
+    a = [(1, 9.0, "Sell"), (2, 9.0, "Buy"), (3, 10.0, "Buy"), (4, 15.0, "Sell"), (5, 12.0, None)]
+    halted = [(1, 5.0, "Buy"), (2, 4.0, None), (6, 1.0, None)]
+    holdings, days = portfolio_of(spark, A=a, HALTED=halted)
+    fills = sorted(portfolio.ledger(holdings).collect())
+    assert [(row.ticker, row.date.day, *row[2:]) for row in fills] == [
+        ("A", 3, "Buy", 10, 10),
+        ("A", 5, "Sell", 10, 12),
+        ("HALTED", 2, "Buy", 25, 4),
+    ]
+    assert [row[1:] for row in sorted(days.collect())] == [
+        (0, 0, 0, 0, 0, 0, 0),
+        (1, 0, 1, 100, -100, 0, 0),
+        (1, 0, 2, 200, -200, 0, 0),
+        (0, 0, 2, 250, -200, 50, 0),
+        (0, 1, 1, 100, -80, 20, 30),
+        (0, 0, 1, 25, -80, -55, 105),
+    ]
+
+
+def test_neither_a_gap_nor_an_absurd_print_burdens_later_days(spark, capsys):
+    prints = [1.0, 1.0, 1e15 / 3, 1e30 / 7, 1e300, 1.25]
+    wild = [(day, close, "Buy") for day, close in enumerate(prints, 1)]
+    _, days = portfolio_of(spark, WILD=wild, FAR=[*wild[:2], (date(9999, 12, 31), 0.001, None)])
+    values = [row.market_value for row in sorted(days.collect())]
+    assert values[2:5] == pytest.approx([100 * close + 100 for close in prints[2:5]], rel=1e-15)
+    assert values[5:] == [225, 125.1]
+    days.explain()
+    assert "Generate" not in capsys.readouterr().out
