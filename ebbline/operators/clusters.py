@@ -1,6 +1,5 @@
 """Kinds of stock: k-means on each ticker's momentum, signal frequency and liquidity."""
 
-import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -20,9 +19,11 @@ _GRID_DEVIATIONS = 6
 _ENOUGH_CELLS = 200
 
 _STARTS = 24
-_MAX_PASSES = 100
-# Centers that move less than this many standard deviations have settled.
+_PASSES_PER_START = 100
+# The clusters have settled once no center moves by this many standard deviations, and this share of
+# the profiles lies nearest to the mean of its own cluster.
 _SETTLED = 0.005
+_SETTLED_SHARE = 0.98
 
 
 def ticker_profiles(history: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def with_cluster(profiles: DataFrame, clusters: int = 5, seed: int = 42) -> Data
 
     K-means is only as good as its start, and MLlib's start depends on partitioning.
     So the best of many starts is found on a grid summary of limited size, and then refined by
-    passes over all profiles. The same profiles always give the same clusters.
+    passes over all profiles until it has settled. The same profiles always give the same clusters.
     """
     profiles = pin(profiles)
     moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in PROFILE)).first()
@@ -57,14 +58,15 @@ def with_cluster(profiles: DataFrame, clusters: int = 5, seed: int = 42) -> Data
         return profiles.withColumn("cluster", F.lit(0))
 
     centers = _best_start(*_grid_summary(profiles, axes), clusters, seed)
-    for _ in range(_MAX_PASSES):
-        moved, _ = _means(profiles, _nearest_center(axes, centers), axes)
-        if moved.shape == centers.shape and np.abs(moved - centers).max() < _SETTLED:
-            break
-        centers = moved
-    else:
-        warnings.warn(f"the clusters were still moving after {_MAX_PASSES} passes", stacklevel=2)
-    return profiles.withColumn("cluster", _nearest_center(axes, centers))
+    # A pass that moves a profile lowers the summed squared distances, so this always ends.
+    while True:
+        cluster = _nearest_center(axes, centers)
+        means, _ = _means(profiles, cluster, axes)
+        if means.shape == centers.shape and np.abs(means - centers).max() < _SETTLED:
+            (staying,) = profiles.agg(share(cluster == _nearest_center(axes, means))).first()
+            if staying >= _SETTLED_SHARE:
+                return profiles.withColumn("cluster", cluster)
+        centers = means
 
 
 def _grid_summary(profiles: DataFrame, axes: Sequence[Column]) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +103,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int, seed: in
         return ((points[:, None] - centers) ** 2).sum(axis=2)
 
     def settle(centers: np.ndarray) -> np.ndarray:
-        for _ in range(_MAX_PASSES):
+        for _ in range(_PASSES_PER_START):
             nearest = distances(centers).argmin(axis=1)
             members = (np.unique(nearest)[:, None] == nearest) * weights
             previous, centers = centers, members @ points / members.sum(axis=1, keepdims=True)

@@ -10,6 +10,7 @@ from ebbline.functions.grids import rows_literal
 from ebbline.functions.signals import signal_counts
 from ebbline.operators.series import BY_TICKER
 from ebbline.settings import DigestSettings
+from ebbline.workspace import pin
 
 # The pages of a chart report, in order, with the history columns that each one shows.
 PANELS = {"rsi": ("close", "rsi"), "macd": ("close", "macd", "signal_line")}
@@ -89,9 +90,18 @@ def digest(alerts: DataFrame, run_date: date, settings: DigestSettings) -> DataF
 
 
 def digest_schedule(alerts: DataFrame, runs: DataFrame, settings: DigestSettings) -> DataFrame:
-    """For each run: whether its digest goes out, under what subject and with what reports."""
+    """For each run: whether its digest goes out, under what subject and with what reports.
+
+    A run's reports are one row, so more than `MAX_DIGEST_BYTES` of them raise a `ValueError`.
+    """
     run_date = F.col("run_date")
-    reports = F.sort_array(F.collect_list(labels.report_name(F.col("ticker"), run_date)))
+    name = labels.report_name(F.col("ticker"), run_date).alias("report_name")
+    alerts = pin(alerts.select("run_id", "action_signal", name))
+    # An array spends up to 16 bytes on the place and the padding of each element.
+    sizes = alerts.groupBy("run_id").agg(F.sum(F.octet_length("report_name") + 16).alias("size"))
+    if large := sizes.where(F.col("size") > MAX_DIGEST_BYTES).first():
+        raise ValueError(f"run {large.run_id} has {large.size} bytes, too many for one message")
+    reports = F.sort_array(F.collect_list("report_name"))
     contents = alerts.groupBy("run_id").agg(
         *signal_counts(F.col("action_signal")), reports.alias("report_names")
     )

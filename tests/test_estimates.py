@@ -113,6 +113,17 @@ def test_clusters_are_nearly_as_tight_as_the_best_of_many_restarts(spark):
     assert squared_error(points, found["cluster"].to_numpy()) <= 1.05 * min(rivals)
 
 
+def test_clusters_from_a_poor_start_are_refined_until_they_hold(spark, monkeypatch):
+    values = np.linspace(0, 1, 500)
+    profiles = spark.createDataFrame(pa.table(dict.fromkeys(clusters.PROFILE, values)))
+    monkeypatch.setattr(clusters, "_best_start", lambda *_: np.array([[-1.7] * 3, [-1.6] * 3]))
+    monkeypatch.setattr(clusters, "_SETTLED", 9)
+    found = clusters.with_cluster(profiles, clusters=2).toArrow().sort_by("mean_rsi")
+    labels = found["cluster"].to_numpy()
+    means = [values[labels == cluster].mean() for cluster in range(2)]
+    assert np.mean(np.abs(values[:, None] - means).argmin(axis=1) == labels) >= 0.98
+
+
 def test_clusters_of_the_market_describe_each_ticker(query, defined):
     expected = []
     for ticker, rows in grouped(defined("signal_history"), "ticker").items():

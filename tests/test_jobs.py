@@ -85,6 +85,10 @@ def test_a_digest_is_one_row_or_an_error(spark, defined, monkeypatch):
     monkeypatch.setattr(reports, "MAX_DIGEST_BYTES", 200)
     with pytest.raises(ValueError, match="too many for one message"):
         reports.digest(alerts, AS_OF, DigestSettings())
+    monkeypatch.setattr(reports, "MAX_DIGEST_BYTES", 60)
+    logged = alerts.selectExpr("*", "1 AS run_id", "date AS run_date")
+    with pytest.raises(ValueError, match="too many for one message"):
+        reports.digest_schedule(logged, logged, DigestSettings())
 
 
 def test_an_empty_file_is_a_failed_download(spark, tmp_path):
