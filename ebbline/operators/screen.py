@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import is_under
+from ebbline.functions.numeric import TOLERANCE, is_under
 from ebbline.functions.readings import (
     computed_once,
     empty_macd_state,
@@ -21,6 +21,7 @@ from ebbline.operators.ranking import with_tied_position
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.universe import eligible_tickers, only_eligible, with_company, with_industry
 from ebbline.settings import ScreenSettings
+from ebbline.workspace import pin, stage
 
 SCREEN_VALUES = ("close", "volume")
 # What an alert reports about its bar.
@@ -174,15 +175,33 @@ def most_oversold(
 ) -> DataFrame:
     """The liquid stocks with the lowest latest RSI in each industry, alerting or not.
 
-    Spark applies the limit on `place` in every task before the shuffle, so a large industry sends
-    only a few rows per task.
+    Only the stocks that can reach one of the `places` are sorted with their ties.
     """
     liquid = is_liquid(settings, F.col("close"), F.col("mean_volume"))
     candidates = with_industry(readings.where(F.isnotnull("rsi") & liquid), listings, settings)
+    finalists = _finalists(pin(candidates), places)
     place = F.row_number().over(Window.partitionBy("industry").orderBy("position"))
     return (
-        with_tied_position(candidates, ["industry", *WEAKNESS, "ticker"], WEAKNESS, "position")
+        with_tied_position(finalists, ["industry", *WEAKNESS, "ticker"], WEAKNESS, "position")
         .select("industry", place.alias("place"), "ticker", *READINGS)
         .where(F.col("place") <= places)
         .drop("mean_volume")
     )
+
+
+def _finalists(candidates: DataFrame, places: int) -> DataFrame:
+    """Each industry's stocks up to the RSI in the last of its `places`, and all that may tie.
+
+    Spark limits the window in every task, so a large industry sends only a few rows from each.
+    """
+    place = F.row_number().over(Window.partitionBy("industry").orderBy("rsi"))
+    lowest = candidates.withColumn("place", place).where(F.col("place") <= places)
+    # Ties form chains, but each stock in a chain adds no more than the tolerance to it.
+    reach = F.col("last_rsi") + F.col("count") * TOLERANCE
+    bounds = (
+        lowest.groupBy("industry")
+        .agg(F.max("rsi").alias("last_rsi"))
+        .join(candidates.groupBy("industry").count(), "industry")
+        .select("industry", reach.alias("reach"))
+    )
+    return candidates.join(stage(bounds), "industry").where("rsi <= reach").drop("reach")

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether they hold up on large data."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbline.operators import screen
 from ebbline.operators.payloads import judge_responses, parse_payloads, sound_records
@@ -9,6 +10,7 @@ from ebbline.operators.trend import detrend
 from ebbline.plans.catalog import QUERIES
 from ebbline.plans.dataset import SCREEN, Dataset
 from ebbline.sources.inputs import read_payloads, read_research_files
+from tests.helpers import frame_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -65,9 +67,30 @@ def test_the_lookback_and_the_needed_columns_reach_the_scan(spark, small_dir, pl
     assert "high" not in plan
 
 
-def test_the_watch_list_is_cut_before_industries_are_shuffled(spark, small_dir, plan_of):
-    plan = plan_of(QUERIES["top_oversold_by_industry"](spark, small_dir))
-    assert "row_number(), 5, Partial" in plan
+def test_the_watch_list_sorts_only_its_finalists(spark, plan_of, monkeypatch):
+    # The RSIs of twelve stocks form one chain of ties, in which the histogram decides.
+    rsi = F.when(F.col("id") < 12, 20 + F.col("id") * 9e-10).otherwise(21 + F.col("id") / 100)
+    readings = spark.range(3000).select(
+        F.col("id").cast("string").alias("ticker"),
+        rsi.alias("rsi"),
+        (F.col("id") * -1.0).alias("macd_hist"),
+        *(F.lit(10**6).alias(name) for name in ("date", "close", "mean_volume", "action_signal")),
+    )
+    sorted_rows, bound_plans, sort, stage = [], [], screen.with_tied_position, screen.stage
+
+    def counting(frame, *arguments):
+        sorted_rows.append(frame.count())
+        return sort(frame, *arguments)
+
+    def explaining(frame):
+        bound_plans.append(plan_of(frame))
+        return stage(frame)
+
+    monkeypatch.setattr(screen, "with_tied_position", counting)
+    monkeypatch.setattr(screen, "stage", explaining)
+    found = screen.most_oversold(readings, frame_of(spark, "listings", []), SCREEN)
+    assert [row.ticker for row in sorted(found.collect())] == ["11", "10", "9", "8", "7"]
+    assert sorted_rows == [12] and "row_number(), 5, Partial" in bound_plans[0]
 
 
 def test_a_response_is_parsed_once(spark, small_dir, plan_of):
