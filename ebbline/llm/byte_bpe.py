@@ -6,8 +6,10 @@ takes O(n log n) steps even for a very long one.
 """
 
 import base64
+import re
+from array import array
 from collections.abc import Iterator, Mapping
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 from itertools import chain, islice
 from pathlib import Path
 
@@ -24,13 +26,31 @@ from ebbline.llm.tokens import BATCH_BYTES, PerWorker, WordCache
 # The pre-tokens: contractions, then runs of letters, digits or signs with one blank, then blanks.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that were added after Unicode 16, the version by which tiktoken splits.
+_NEWER_CHARACTERS = re.compile(
+    r"[\u0558\u058B\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F]"
+)
+_UNASSIGNED = "\uffff"
+_NO_MERGE = -1
+
 
 class ByteBpe:
     """Column functions that encode and decode by one vocabulary, without special tokens.
 
     Ids are binary columns of little-endian unsigned 32-bit integers. Null counts as empty in both
-    directions. Each row is handled on its own, so ids, repeats and other columns don't matter.
-    Workers need not see `ranks_path`.
+    directions. Each row is handled on its own, so ids, repeats and other columns don't matter, and
+    an empty table stays empty. A very long text is encoded whole; an unbroken run in it takes some
+    25 bytes of memory per byte. Workers need not see `ranks_path`.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
@@ -97,7 +117,7 @@ class TwoTierEncoder:
         self._ids = [(ranks[token],) for token in self._tokens]
 
     def __call__(self, texts: list[str]) -> list[list[int]]:
-        matches = [self._pattern.findall(text) for text in texts]
+        matches = [*map(self._split, texts)]
         pieces = [match.encode() for match in chain.from_iterable(matches)]
         encoded = (
             self._ids[slot] if self._tokens[slot] == piece else merge_bytes(piece, self._ranks)
@@ -105,28 +125,50 @@ class TwoTierEncoder:
         )
         return [[*chain.from_iterable(islice(encoded, len(own)))] for own in matches]
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER_CHARACTERS.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_NEWER_CHARACTERS.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
 
 def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Merge neighboring parts of `piece`, lowest rank first and leftmost among equals.
 
-    A part is known by its first position, and linked to its neighbors by `after` and `before`. A
-    heap entry is a possible merge. It has gone stale if either of its parts has changed since.
+    A part is known by its first position, and linked to its neighbors by `after` and `before`. The
+    heap holds each rank once, and the parts that wait for it lie in a compact array, as negative
+    positions so that the leftmost sorts last. A part that has another offer by now is skipped.
     """
     size, rank_of = len(piece), ranks.get
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    heap = [
-        (rank, start, start + 1, start + 2)
-        for start in range(size - 1)
-        if (rank := rank_of(piece[start : start + 2])) is not None
-    ]
-    heapify(heap)
+    after, before = array("i", range(1, size + 1)), array("i", range(-1, size))
+    offers, heap, waiting, unsorted = array("i", [_NO_MERGE]) * size, [], {}, set()
+
+    def offer(start: int, stop: int) -> None:
+        offers[start] = rank = rank_of(piece[start:stop], _NO_MERGE)
+        if rank in waiting:
+            waiting[rank].append(-start)
+            unsorted.add(rank)
+        elif rank != _NO_MERGE:
+            waiting[rank] = array("i", [-start])
+            heappush(heap, rank)
+
+    for start in range(size - 1):
+        offer(start, start + 2)
     while heap:
-        _, start, middle, stop = heappop(heap)
-        if after[start] != middle or after[middle] != stop:
+        rank = heap[0]
+        if rank in unsorted:
+            unsorted.remove(rank)
+            np.frombuffer(waiting[rank], np.intc).sort()
+        start = -waiting[rank].pop()
+        if not waiting[rank]:
+            del waiting[heappop(heap)]
+        if offers[start] != rank:
             continue
-        after[start], after[middle], before[stop] = stop, None, start
-        if start and (rank := rank_of(piece[before[start] : stop])) is not None:
-            heappush(heap, (rank, before[start], start, stop))
-        if stop < size and (rank := rank_of(piece[start : after[stop]])) is not None:
-            heappush(heap, (rank, start, stop, after[stop]))
+        stop = after[middle := after[start]]
+        after[start], after[middle], before[stop] = stop, 0, start
+        offers[start] = offers[middle] = _NO_MERGE
+        if start:
+            offer(before[start], stop)
+        if stop < size:
+            offer(start, after[stop])
     return [ranks[piece[start:stop]] for start, stop in enumerate(after) if stop]

@@ -105,18 +105,22 @@ class WordCache:
     """Encodes texts word by word, and remembers the ids of up to `max_bytes` of words.
 
     Texts are cut before the last blank ahead of a word, around a line break in that place, and
-    between a letter and a full stop or comma. A tokenizer that merges across such cuts, as a probe
-    shows, is given whole texts instead. `special_tokens` are further strings for that probe.
+    between a letter and a full stop or comma. One of the `special_tokens` ends the text before it,
+    so it is never cut, nor cut off from the white space ahead of it. A tokenizer that merges across
+    the cuts, as a probe shows, is given whole texts instead.
     """
 
     def __init__(
-        self, encode: Encode, special_tokens: Iterable[str] = (), max_bytes: int = CACHE_BYTES
+        self, encode: Encode, special_tokens: Sequence[str] = (), max_bytes: int = CACHE_BYTES
     ) -> None:
         self._encode = encode
         self._max_bytes = max_bytes
+        longest_first = sorted((token.encode() for token in special_tokens), key=len, reverse=True)
+        self._special = re.compile(b"|".join(map(re.escape, longest_first)))
         self._forget()
         samples = [*map("".join, product(_PROBES, repeat=3))]
-        samples += [f"a  {token}  b{token}." for token in special_tokens]
+        gaps = product(special_tokens, ("  ", "\n\n", " \n", "\n "))
+        samples += [f"a{gap}{token}{gap}b{token}." for token, gap in gaps]
         probe = pa.array([sample.encode() for sample in samples], pa.binary())
         self.by_words = self._encode_by_words(probe).equals(self._encode_whole(probe))
 
@@ -136,7 +140,7 @@ class WordCache:
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         data, text_bounds = flatten(texts)
-        word_bounds = _word_bounds(data, text_bounds)
+        word_bounds = _word_bounds(data, text_bounds, self._special)
         words, slots = binary_array(data, word_bounds), _slots(data, word_bounds)
         entries = self._entries[slots]
         missing = self._mismatches(words, entries)
@@ -176,7 +180,7 @@ def _slots(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray, special: re.Pattern) -> np.ndarray:
     kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     before, after = kinds[:-1], kinds[1:]
     cuts = np.zeros(len(data) + 1, bool)
@@ -184,6 +188,8 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     cuts[text_bounds - 1] = False
     cuts[1:] |= cuts[:-1] & (data == ord("\n"))
     cuts[1:-1] |= (before & _LETTER > 0) & (after & _STOP > 0)
+    for token in special.finditer(data.data) if special.pattern else ():
+        cuts[max(token.start() - 1, 0) : token.end()] = False
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)
 

@@ -1,7 +1,10 @@
 """Encoding by cached words, and byte-level BPE, against the libraries' own encoders."""
 
+import sys
+import tracemalloc
 from collections import Counter
 from functools import cache
+from itertools import batched, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -44,6 +47,41 @@ def test_encoding_by_words_equals_encoding_whole_texts(name, texts):
     assert encoded(ours, texts) == [tuple(plain(text)) for text in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_white_space_around_a_special_token(name):
+    ours, plain = both_encoders(name)
+    gaps = {"".join(gap) for gap in product(["", " ", "\n", "\t", "\xa0"], repeat=3)}
+    texts = [f"End.{a}<|endoftext|>{b}Next{b}<|endoftext|>" for a, b in product(gaps, repeat=2)]
+    texts += ["End.\n\n<|endoftext|>", "<|endoftext|>", "a\n\n<|endof", "text|>"]
+    assert encoded(ours, texts) == [tuple(plain(text)) for text in texts]
+
+
+def test_every_character_is_split_as_the_library_splits_it():
+    # With only these ranks, "'s" merges unless the character before it takes the apostrophe.
+    ranks = {token: rank for rank, token in enumerate([*(bytes([n]) for n in range(256)), b"'s"])}
+    plain = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    codes = (code for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    texts = ["".join(f"{chr(code)}'s\n" for code in some) for some in batched(codes, 4096)]
+    ours = TwoTierEncoder(ranks)
+    expected = [plain.encode_ordinary(text).count(ranks[b"'s"]) for text in texts]
+    assert [ours._split(text).count("'s") for text in texts] == expected
+
+    ours, plain = both_encoders(RANKS_FILE)
+    texts = [f"{new}'s a{new} 1{new}2 {new}." for new in "\u0c5c\U00011de0\U000323b0\U00013460"]
+    assert encoded(ours, texts) == [tuple(plain(text)) for text in texts]
+
+
+@pytest.mark.parametrize("text", ["y" * 40_000, prose(5, 8000)], ids=["one letter", "many"])
+def test_an_unbroken_run_takes_little_memory(text):
+    run, (_, plain) = "".join(filter(str.isalpha, text)), both_encoders(RANKS_FILE)
+    ours = TwoTierEncoder(read_ranks(tokenizer_file(RANKS_FILE)))
+    tracemalloc.start()
+    (ids,) = ours([run])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids == plain(run) and peak < 30 * len(run.encode())
+
+
 def test_a_tokenizer_that_ignores_word_cuts_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
