@@ -27,14 +27,15 @@ from ebbline.workspace import stage
 NGRAM_SIZES = (4, 5, 6, 7)
 THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
-MAX_FEATURES = 1 << 16
 
+# The width of the hash is the only bound on the size of a model.
 _HASH_BITS = 22
 # An n-gram enters the model if it is three times as likely in one class, and if its G statistic
 # would come about by chance only once in 10,000 times.
 _MIN_LOG_RATIO = log(3)
 _MIN_EVIDENCE = 15.1
 _BATCH_BYTES = 1 << 17
+_WINDOW_CHARACTERS = 1 << 18
 # A task meets most of the hashes, so its counts travel as dense blocks of this many features.
 _BLOCK_FEATURES = 1 << 16
 _EXAMPLES_PER_FILE = 4_200
@@ -54,7 +55,10 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a whole text is toxic. Empty and null texts get the intercept's."""
+        """The chance that a text is toxic. Empty and null texts get the intercept's.
+
+        A very long text counts whole. It is read in overlapping windows, which bounds the memory.
+        """
         sizes, intercept, features = self.ngram_sizes, self.intercept, np.array(self.features, int)
         weights = np.multiply(self.log_ratios, self.coefficients)
 
@@ -98,7 +102,8 @@ def train_toxicity(
 
     Only the text is an input. Labels other than 0 and 1 and null ids are ignored. An id or a text
     that is labelled several times is one example, and toxic if any of its labels says so. Without
-    examples of both kinds the model is a constant, which rejects nothing if none was toxic.
+    examples of both kinds, as from empty tables, the model is a constant, which rejects nothing if
+    none was toxic. Null texts are empty, very long ones count whole, and other columns are ignored.
     """
     examples = _examples(text_rows(docs, id_col, text_col), labels, max_examples, id_col, label_col)
     size, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
@@ -119,7 +124,11 @@ def train_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """The unchanged rows that score under `threshold`. Each is judged alone, by its text only."""
+    """The unchanged rows that score under `threshold`; one that scores exactly that goes.
+
+    Each is judged alone, by its whole text only, so repeated rows share their fate. Null is empty,
+    and an empty table gives an empty one.
+    """
     return docs.where(model.score(text_col) < threshold)
 
 
@@ -138,7 +147,7 @@ def _examples(
 
 
 def _log_count_ratios(examples: DataFrame, sizes: tuple[int, ...]) -> dict[int, float]:
-    """The ratios of the `MAX_FEATURES` most telling n-grams, in the order of their hashes."""
+    """The ratios of all telling n-grams, in the order of their hashes."""
     schema = "first_feature bigint, clean bigint, toxic bigint, counts binary"
     blocks = stage(examples.mapInArrow(partial(_count_in_blocks, sizes=sizes), schema))
     all_clean, all_toxic = blocks.agg(F.sum("clean"), F.sum("toxic")).first()
@@ -156,8 +165,7 @@ def _log_count_ratios(examples: DataFrame, sizes: tuple[int, ...]) -> dict[int,
         for n, expected in ((toxic, share), (clean, 1 - share))
     )
     telling = counts.where((F.abs(ratio) >= _MIN_LOG_RATIO) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES)
-    return dict(sorted(best.select("feature", ratio).collect()))
+    return dict(sorted(telling.select("feature", ratio).collect()))
 
 
 def _count_in_blocks(
@@ -232,17 +240,26 @@ def _ngrams_present(
         f" {text.translate(_BLANKS).decode(errors='replace').lower()} "
         for text in texts.to_pylist()
     ]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    rows = np.repeat(np.arange(len(padded), dtype=np.int32), [*map(len, padded)])
-    rolling = np.ones(len(characters) + 1, np.uint32)
-    found = []
-    for size in range(1, max(sizes) + 1):
-        rolling = (rolling[:-1] ^ characters[size - 1 :]) * np.uint32(0x9E3779B1)
-        if size in sizes:
-            hashes = rolling >> np.uint32(32 - _HASH_BITS)
-            counts = rows[: len(hashes)] == rows[size - 1 :]
-            places = np.flatnonzero(counts if wanted is None else counts & wanted.take(hashes))
-            found.append(rows[places].astype(np.int64) << _HASH_BITS | hashes[places])
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[run_bounds(pairs)[:-1]]
+    joined, bounds, found = "".join(padded), bounds_of([*map(len, padded)]), []
+    for start in range(0, len(joined), _WINDOW_CHARACTERS):
+        stop = start + _WINDOW_CHARACTERS + max(sizes) - 1
+        characters = np.frombuffer(joined[start:stop].encode("utf-32-le"), np.uint32)
+        rows = np.repeat(np.arange(len(padded), dtype=np.int32), np.diff(bounds.clip(start, stop)))
+        rolling = np.ones(len(characters) + 1, np.uint32)
+        for size in range(1, max(sizes) + 1):
+            rolling = (rolling[:-1] ^ characters[size - 1 :]) * np.uint32(0x9E3779B1)
+            if size in sizes:
+                hashes = rolling >> np.uint32(32 - _HASH_BITS)
+                counts = rows[: len(hashes)] == rows[size - 1 :]
+                places = np.flatnonzero(counts if wanted is None else counts & wanted.take(hashes))
+                found.append(rows[places].astype(np.int64) << _HASH_BITS | hashes[places])
+        if sum(map(len, found[1:])) > 1 << _HASH_BITS - 1:
+            found = [_distinct(found)]
+    pairs = _distinct(found)
     return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1)
+
+
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    values = np.concatenate(parts)
+    values.sort()
+    return values[run_bounds(values)[:-1]]

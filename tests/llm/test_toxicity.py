@@ -1,11 +1,16 @@
-"""The toxicity classifier, by its accuracy on held-out texts."""
+"""The toxicity classifier, against dictionaries of n-grams and on held-out texts."""
 
 import os
+import tracemalloc
+from collections import Counter
+from math import exp, log, log1p
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.llm import queries
+from ebbline.llm import queries, toxicity
 from ebbline.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, train_toxicity
 from tests.llm.samples import prose, stored
 
@@ -34,6 +39,58 @@ def model(spark, examples):
     return train_toxicity(examples, labelled(spark, plain + odd))
 
 
+def plain_features(text: str | None) -> set[int]:
+    padded, found = f" {text or ''} ".translate(dict.fromkeys(range(9, 14), " ")).lower(), set()
+    for start in range(len(padded)):
+        code = 1
+        for size, character in enumerate(padded[start : start + 7], 1):
+            code = (code ^ ord(character)) * 0x9E3779B1 % 2**32
+            found.update([code >> 10] * (size >= 4))
+    return found
+
+
+def test_ratios_and_scores_equal_those_from_dictionaries(examples, model):
+    scored = examples.select("doc_id", "text", model.score("text").alias("score")).distinct()
+    rows, clean, toxic = scored.collect(), Counter(), Counter()
+    for doc_id, text, _ in rows:
+        if doc_id in range(300):
+            (clean if doc_id % 4 else toxic).update(plain_features(text))
+    share, ratios = toxic.total() / (clean.total() + toxic.total()), {}
+    for feature, total in (clean + toxic).items():
+        ratio = log1p(toxic[feature] / share) - log1p(clean[feature] / (1 - share))
+        cells = (toxic[feature], share), (clean[feature], 1 - share)
+        if abs(ratio) >= log(3) and 2 * sum(n * log(n / total / p) for n, p in cells if n) >= 15.1:
+            ratios[feature] = ratio
+    assert dict(zip(model.features, model.log_ratios)) == pytest.approx(ratios)
+
+    weights = dict(zip(model.features, model.coefficients))
+    for _, text, score in rows:
+        logit = sum(ratios[n] * weights[n] for n in plain_features(text) & ratios.keys())
+        assert score == pytest.approx(1 / (1 + exp(-logit - model.intercept)))
+
+
+def test_every_telling_ngram_enters_the_model(spark, tmp_path):
+    noise = np.random.default_rng(0).integers(97, 123, (2, 12_000), np.uint8)
+    rows = [(n, f"{noise[n % 2].tobytes().decode()} {n}") for n in range(30)]
+    labels = labelled(spark, [(n, n % 2) for n in range(30)])
+    assert len(train_toxicity(stored(spark, rows, tmp_path), labels).features) > 90_000
+
+
+def test_windows_lose_no_ngram_and_bound_the_memory(monkeypatch):
+    long_text = pa.array([prose(0, 1000).encode() * 1000])
+    tracemalloc.start()
+    toxicity._ngrams_present(long_text, toxicity.NGRAM_SIZES)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert long_text.nbytes > 5e6 and peak < 100e6
+
+    monkeypatch.setattr(toxicity, "_WINDOW_CHARACTERS", 5)
+    texts = [insulting(1), "", "İß\t日本語 🙂", "ab"]
+    row, feature = toxicity._ngrams_present(pa.array(texts, pa.binary()), toxicity.NGRAM_SIZES)
+    expected = [(n, one) for n, text in enumerate(texts) for one in sorted(plain_features(text))]
+    assert [*zip(row.tolist(), feature.tolist())] == expected
+
+
 def test_held_out_texts_are_told_apart(examples, model):
     kept = drop_toxic(examples.where("doc_id >= 300"), model)
     assert kept.dtypes == examples.dtypes
