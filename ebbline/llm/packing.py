@@ -2,26 +2,31 @@
 
 Each sequence starts with the longest piece that is left. A subset-sum over the remaining lengths
 then finds the fullest way to complete it, and those pieces are removed (Gupta and Ho, 1999; Fleszar
-and Hindi, 2002). Spark deals the pieces at random into pools of bounded size, which are packed
-independently. That costs about one sequence per pool.
+and Hindi, 2002).
+
+Pieces of one length are interchangeable. So the search runs on the histogram of lengths, which has
+at most `capacity` entries for a corpus of any size, and a combination is used again for as long as
+its lengths last. Spark then numbers the pieces of each length, and the numbers select their places.
 """
 
 from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from math import ceil
+from collections import Counter
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.grids import array_literal
+from ebbline.functions.names import unused_name
 from ebbline.llm.arrays import binary_array, bounds_of
-from ebbline.llm.frames import text_rows
+from ebbline.llm.frames import count_below, text_rows
 from ebbline.llm.tokens import encode_documents, load_tokenizer
 from ebbline.workspace import stage
 
-POOL_PIECES = 8192
+# The pieces of a frequent length are numbered in cells of about this size.
+CELL_PIECES = 512
 
 
 def cut_documents(
@@ -37,7 +42,8 @@ def cut_documents(
 
     Gives `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`.
     Every piece but a document's last is full. An empty or null text is one piece with `end_id`.
-    Rows with null or repeated ids are cut like all others, and other columns are ignored.
+    Rows with null or repeated ids are cut like all others, and other columns are ignored. An empty
+    table gives an empty one.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -63,26 +69,32 @@ def cut_documents(
     return text_rows(docs, id_col, text_col).mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, *, pool_pieces: int = POOL_PIECES) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, *, cell_pieces: int = CELL_PIECES) -> DataFrame:
     """Add a `sequence_id` and an `offset` to rows that have a `length` from 1 to `capacity`.
 
-    A sequence's pieces lie gapless from offset 0 and hold at most `capacity` ids together. Repeated
-    rows are placed separately, and other columns are carried along, except that those two names are
-    replaced. An empty table gives an empty one. Any other length raises a `ValueError`.
+    A sequence's pieces lie gapless from offset 0 and hold at most `capacity` ids together. Which
+    lengths meet depends only on the lengths; which of two equally long pieces takes a place depends
+    on the layout of the input. Repeated rows are placed separately, and other columns are carried
+    along, except that those two names are replaced. An empty table gives an empty one. Any other
+    length raises a `ValueError`.
     """
     # Every piece starts in a sequence of its own. Staging fixes these numbers for retried tasks.
     alone = {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")}
     pieces = stage(pieces.withColumns(alone))
     length = F.col("length")
-    n_short, n_unfit = pieces.agg(
-        F.count_if(length < capacity), F.count("*") - F.count_if(length.between(1, capacity))
-    ).first()
-    if n_unfit:
-        raise ValueError(f"{n_unfit} pieces have no length from 1 to {capacity}")
-    pool = F.pmod(F.xxhash64("sequence_id"), F.lit(max(1, ceil(n_short / pool_pieces))))
-    pools = pieces.where(length < capacity).groupBy(pool)
-    packed = pools.applyInArrow(lambda table: _pack_pool(table, capacity), pieces.schema)
-    return pieces.where(length == capacity).union(packed)
+    counts = dict(pieces.groupBy(F.when(length.between(1, capacity), length)).count().collect())
+    if None in counts:
+        raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}")
+    counts.pop(capacity, None)
+    if not counts:
+        return pieces
+    patterns = [*minimum_slack_patterns(counts, capacity)]
+    number = unused_name(pieces, "number")
+    numbered = _numbered(pieces.where(length < capacity), counts, cell_pieces, number)
+    n_packed = sum(repeats for _, repeats in patterns)
+    full = pieces.where(length == capacity)
+    full = full.withColumn("sequence_id", F.col("sequence_id") + n_packed)
+    return full.unionByName(_placed(numbered, patterns, number))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -101,37 +113,70 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    pool = pool.sort_by("sequence_id")
-    lengths = pool["length"].to_pylist()
-    leaders, offsets = np.empty((2, len(lengths)), np.int64)
-    for members in minimum_slack_bins(lengths, capacity):
-        filled = 0
-        for member in members:
-            leaders[member], offsets[member] = members[0], filled
-            filled += lengths[member]
-    placed = {"sequence_id": pool["sequence_id"].take(leaders), "offset": pa.array(offsets)}
-    return pa.table({name: placed.get(name, pool[name]) for name in pool.column_names})
-
-
-def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
-    """The indices of the items in each bin."""
-    stock = defaultdict(list)
-    for index, length in enumerate(lengths):
-        stock[length].append(index)
-    available = sorted(stock)
-
-    def take(length: int) -> int:
-        if len(stock[length]) == 1:
-            del available[bisect_right(available, length) - 1]
-        return stock[length].pop()
-
+def _numbered(
+    pieces: DataFrame, counts: Mapping[int, int], cell_pieces: int, name: str
+) -> DataFrame:
+    """Number all pieces from 0, the shorter ones first."""
+    cell, length = unused_name(pieces, "cell"), F.col("length").cast("int")
+    histogram = [counts.get(size, 0) for size in range(max(counts) + 1)]
+    n_cells = array_literal((count // cell_pieces + 1 for count in histogram), "bigint")[length]
+    n_shorter = array_literal(bounds_of(histogram).tolist(), "bigint")[length]
+    in_cells = pieces.withColumn(cell, F.pmod(F.xxhash64("sequence_id"), n_cells))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy(cell)) - F.col("count")
+    sizes = in_cells.groupBy("length", cell).count()
+    firsts = stage(sizes.select("length", cell, (n_shorter + earlier).alias(name)))
+    in_cell = F.row_number().over(Window.partitionBy("length", cell).orderBy("sequence_id")) - 1
+    with_firsts = in_cells.join(firsts, ["length", cell])
+    return with_firsts.withColumn(name, F.col(name) + in_cell).drop(cell)
+
+
+def _placed(numbered: DataFrame, patterns: list[tuple[list[int], int]], number: str) -> DataFrame:
+    """Give each piece the place that its number selects.
+
+    The places for one length in all sequences of one pattern are a stretch. The stretches take up
+    the numbers in the order of their lengths.
+    """
+    stretches, sequence = [], 0
+    for lengths, repeats in patterns:
+        offset = 0
+        for length, uses in Counter(lengths).items():
+            stretches.append((length, sequence, offset, uses, uses * repeats))
+            offset += uses * length
+        sequence += repeats
+    _, *fields, sizes = zip(*sorted(stretches))
+    firsts, stretch = bounds_of(sizes).tolist(), unused_name(numbered, "stretch")
+    first, sequence, offset, uses = (
+        array_literal(values, "bigint")[F.col(stretch)] for values in (firsts, *fields)
+    )
+    place = F.col(number) - first
+    placed = {
+        "sequence_id": sequence + F.call_function("div", place, uses),
+        "offset": offset + place % uses * F.col("length"),
+    }
+    located = numbered.withColumn(stretch, count_below(firsts, F.col(number) + 1) - 1)
+    return located.withColumns(placed).drop(number, stretch)
+
+
+def minimum_slack_patterns(
+    counts: Mapping[int, int], capacity: int
+) -> Iterator[tuple[list[int], int]]:
+    """The lengths in each next bin, and how many bins in a row are filled like it."""
+    stock, available = dict(counts), sorted(counts)
     while available:
-        longest = take(available[-1])
-        yield [longest, *map(take, _fullest(capacity - lengths[longest], available, stock))]
-
-
-def _fullest(room: int, available: list[int], stock: dict[int, list[int]]) -> list[int]:
+        longest = available[-1]
+        stock[longest] -= 1
+        lengths = [longest, *_fullest(capacity - longest, available, stock)]
+        stock[longest] += 1
+        uses = Counter(lengths)
+        repeats = min(stock[length] // count for length, count in uses.items())
+        for length, count in uses.items():
+            stock[length] -= repeats * count
+            if not stock[length]:
+                del available[bisect_right(available, length) - 1]
+        yield lengths, repeats
+
+
+def _fullest(room: int, available: list[int], stock: Mapping[int, int]) -> list[int]:
     """The lengths of a combination with the largest sum that fits into `room`.
 
     Bit `n` of `slack` says that some combination leaves `n` places free. Long items are tried
@@ -141,7 +186,7 @@ def _fullest(room: int, available: list[int], stock: dict[int, list[int]]) -> li
     steps = []
     for place in reversed(range(bisect_right(available, room))):
         length = available[place]
-        for _ in stock[length]:
+        for _ in range(stock[length]):
             wider = slack | slack >> length
             if wider == slack:
                 break

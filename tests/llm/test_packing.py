@@ -6,33 +6,53 @@ from math import ceil
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ebbline.llm.packing import assemble_sequences, cut_documents, minimum_slack_bins, pack_pieces
+from ebbline.llm.packing import (
+    assemble_sequences,
+    cut_documents,
+    minimum_slack_patterns,
+    pack_pieces,
+)
 from ebbline.llm.tokens import tokenizer_file
 from tests.llm.samples import as_ids
 
 
 @settings(deadline=None)
-@given(strategies.lists(strategies.integers(1, 30), max_size=10))
+@given(strategies.lists(strategies.integers(1, 30) | strategies.integers(7, 9), max_size=12))
 def test_each_bin_is_the_fullest_that_holds_the_longest_item_left(lengths):
-    left = dict(enumerate(lengths))
-    for first, *others in minimum_slack_bins(lengths, 30):
-        assert max(left.values()) == left.pop(first)
-        room = 30 - lengths[first]
-        sums = (sum(some) for n in range(len(left) + 1) for some in combinations(left.values(), n))
-        best = max(total for total in sums if total <= room)
-        assert sum(map(left.pop, others)) == best
+    left = sorted(lengths)
+    for (first, *others), repeats in minimum_slack_patterns(Counter(lengths), 30):
+        for _ in range(repeats):
+            assert left.pop() == first
+            sums = (sum(some) for n in range(len(left) + 1) for some in combinations(left, n))
+            assert sum(others) == max(total for total in sums if total <= 30 - first)
+            for length in others:
+                left.remove(length)
     assert not left
 
 
 def test_it_beats_taking_the_longest_that_fits():
-    assert len([*minimum_slack_bins([5, 4, 4, 3, 2, 2], 10)]) == 2
+    assert sum(n for _, n in minimum_slack_patterns(Counter([5, 4, 4, 3, 2, 2]), 10)) == 2
+
+
+def test_lengths_that_pair_up_waste_nothing_however_many_there_are(spark, many_partitions):
+    # A third of the pairs are alike. The other columns are named like the operator's own.
+    short = F.when(F.col("id") % 3 == 0, 77).otherwise(F.pmod(F.hash("id"), F.lit(2048)) + 1)
+    clashing = {name: F.col("id") for name in ("number", "cell", "stretch", "count")}
+    pieces = spark.range(32_768).withColumn("length", F.explode(F.array(short, 4096 - short)))
+    packed = pack_pieces(pieces.withColumns(clashing), 4096)
+    sequences = packed.groupBy("sequence_id").agg(
+        F.sum("length"), F.min("offset"), F.max(F.col("offset") + F.col("length"))
+    )
+    assert Counter(row[1:] for row in sequences.collect()) == {(4096, 0, 4096): 32_768}
+    assert packed.where(F.least(*clashing) == F.greatest("id", *clashing)).count() == 65_536
 
 
 def test_sequences_hold_every_piece_with_little_slack(docs, rows, many_partitions):
     path, capacity = tokenizer_file("word_bpe_49k.json"), 1024
-    packed = pack_pieces(cut_documents(docs, path, capacity, end_id=1), capacity, pool_pieces=100)
+    packed = pack_pieces(cut_documents(docs, path, capacity, end_id=1), capacity, cell_pieces=10)
     pieces, tokenizer = packed.collect(), Tokenizer.from_file(path)
     expected = [
         (doc_id, start // capacity, start, ids[start : start + capacity])
