@@ -1,16 +1,20 @@
 """Licence scans by canonical digests.
 
-A text's canonical form ignores case, punctuation, spacing, list markers, copyright lines and
-equivalent spellings, much as the SPDX matching guidelines ask. Its SHA-256 is joined with those of
-known licence texts. A match is always of an entire text, be it the document or one of its
-paragraphs or lines, so a sentence that merely mentions a licence is no finding. All of it runs in
-the JVM, and no text is shuffled.
+A text's canonical form ignores case, punctuation, spacing, line breaks, list markers, copyright
+notices and equivalent spellings, much as the SPDX matching guidelines ask. Its SHA-256 is joined
+with those of known licence texts. A match is always of an entire known text: with the document, a
+paragraph, a line, or the run of lines behind a known opening. So a sentence that merely mentions a
+licence is no finding. All of it runs in the JVM.
+
+Where a notice ends can depend on the line breaks. A text that has one is therefore digested with
+its notices left in as well, and that form matches a verbatim copy however it is wrapped.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.grids import array_literal
 from ebbline.llm.frames import look_up, text_of
 from ebbline.llm.license_texts import standard_texts
 from ebbline.workspace import stage
@@ -44,14 +48,18 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-# Comment signs and indentation at the start of a line.
-_MARGIN = r"[^\p{L}\p{N}\n(©]*+"
-_COPYRIGHT_LINE = (
-    r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})[^\n]*+"
-    rf"(?:\n{_MARGIN}all rights reserved\.?)?"
+# A notice ends with its line or its sentence. The full stop of an initial or a title ends neither.
+_NOTICE = (
+    r"(?md)(?i:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4})"
+    r".*?(?:\.(?<!\b[A-Z]\.|\bDr\.|\bSt\.)(?=[ \t]++\p{Lu})|$)"
+    r"(?i:\W{0,16}+all rights reserved\.?)?"
 )
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)][ \t]"
-_IGNORED = rf"\n{_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})"
+# A list marker is one wherever it stands. A version number can look like one, and is kept.
+_LIST_MARKER = r"(version\W++\d)|(?<=[\s#*/;>-])\(?+(?:\d\d?+|[ivx]{2,4}+|[a-z])[.)](?=\s|\z)"
+
+# Known texts of this many canonical characters or more are also looked for inside documents, by
+# their openings. A table of flags for the openings' hashes spares nearly all lines the join.
+_MIN_RUN, _OPENING, _OPENING_FLAGS = 160, 24, 1 << 14
 
 
 def standard_licenses(spark: SparkSession) -> DataFrame:
@@ -77,34 +85,29 @@ def scan_licenses(
     """Match every document against the `known` texts (`license_id`, `text`).
 
     Gives `doc_id`, `canonical_sha256`, `document_license` (the licence that the whole document is,
-    or null) and the sorted `licenses` that the document or any paragraph or line of it is. If known
-    texts have the same canonical form, all are listed, and the first names the document.
+    or null) and the sorted `licenses` that the document is or holds. If known texts have the same
+    canonical form, all are listed, and the first names the document.
 
-    An empty or null text matches nothing. Null ids are reported like others, and rows with the same
-    id and canonical form give one result. Other columns are ignored.
+    An empty or null text matches nothing, and a very long one is searched whole. Null ids are
+    reported like others, and rows with the same id and canonical form give one result. Other
+    columns are ignored, and an empty table gives an empty one.
     """
-    digests = _known_digests(known)
-    canonical = docs.select(
-        F.col(id_col).cast("bigint").alias("doc_id"),
-        _canonical_lines(text_of(text_col)).alias("lines"),
-    )
-    paragraphs = F.split("lines", "\n\n")
-    several = F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array())
-    # The null at the head stands for the whole document, which is hashed only once.
-    parts = F.concat(F.array(F.lit(None)), several, F.split("lines", "\n"))
-    passages = canonical.select("doc_id", _digest(F.col("lines")).alias("whole"), "lines").select(
-        "doc_id", "whole", F.explode(parts).alias("part")
-    )
-    hashed = passages.where(~F.col("part").eqNullSafe("")).select(
+
+    def with_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+        if table.count() <= max_broadcast_digests:
+            return rows.join(F.broadcast(table), key, "left")
+        return look_up(rows, table, [key], "doc_id")
+
+    digests, openings = _known_tables(known)
+    texts = docs.select(F.col(id_col).cast("bigint"), text_of(text_col)).toDF("doc_id", "text")
+    passages = with_matches(_passages(_with_forms(texts), openings), openings, "opening")
+    hashed = passages.withColumn("length", F.explode_outer("lengths")).select(
         "doc_id",
         "whole",
-        F.col("part").isNull().alias("is_whole"),
-        F.coalesce(_digest(F.col("part")), "whole").alias("digest"),
+        "is_whole",
+        F.coalesce("digest", _digest(F.left("run", "length")), F.lit("")).alias("digest"),
     )
-    if digests.count() <= max_broadcast_digests:
-        matched = hashed.join(F.broadcast(digests), "digest", "left")
-    else:
-        matched = look_up(hashed, digests, ["digest"], "doc_id")
+    matched = with_matches(hashed, digests, "digest")
     findings = matched.where(F.col("is_whole") | F.col("license_ids").isNotNull())
     findings = findings.withColumn("license_id", F.explode_outer("license_ids"))
     return findings.groupBy("doc_id", F.col("whole").alias("canonical_sha256")).agg(
@@ -113,20 +116,89 @@ def scan_licenses(
     )
 
 
-def _known_digests(known: DataFrame) -> DataFrame:
-    digest = _digest(_canonical_lines(text_of("text"))).alias("digest")
-    digests = known.groupBy(digest).agg(F.collect_set("license_id").alias("license_ids"))
-    return stage(digests).where(F.col("digest") != _digest(F.lit("")))
+def _known_tables(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `license_ids` for each `digest`, and the `lengths` of the texts with each `opening`."""
+    forms = _with_forms(known.select("license_id", text_of("text").alias("text")))
+    forms = forms.select("license_id", F.explode(F.array("lines", "verbatim")).alias("form"))
+    forms = stage(forms.withColumn("form", F.replace("form", F.lit("\n")))).where("form != ''")
+    digests = forms.groupBy(_digest(F.col("form")).alias("digest"))
+    long_forms = forms.where(F.length("form") >= _MIN_RUN)
+    openings = long_forms.groupBy(F.substring("form", 1, _OPENING).alias("opening"))
+    return (
+        stage(digests.agg(F.collect_set("license_id").alias("license_ids"))),
+        stage(openings.agg(F.collect_set(F.length("form")).alias("lengths"))),
+    )
+
+
+def _passages(forms: DataFrame, openings: DataFrame) -> DataFrame:
+    """What each document is compared by: a `digest`, or else a `run` of text and its `opening`."""
+
+    def flag_of(opening: Column) -> Column:
+        return F.pmod(F.hash(opening), F.lit(_OPENING_FLAGS))
+
+    extent = F.collect_set(flag_of(F.col("opening"))), F.max(F.array_max("lengths"))
+    raised, longest = openings.agg(*extent).first()
+    raised, reach = set(raised), F.lit(longest or 0)
+    flags = array_literal((flag in raised for flag in range(_OPENING_FLAGS)), "boolean")
+
+    def runs_in(form: str) -> Column:
+        starts = F.regexp_extract_all(form, F.lit(rf"\n(?=((?:.\n*+){{{_OPENING}}}+))"))
+        flagged = F.transform(
+            starts, lambda start, n: F.when(flags[flag_of(F.replace(start, F.lit("\n")))], n + 1)
+        )
+
+        def runs(lines: Column) -> Column:
+            return F.transform(
+                F.array_compact(flagged),
+                lambda first: F.left(F.array_join(F.slice(lines, first, reach), ""), reach),
+            )
+
+        # Going through a lambda makes Spark split the text once, however many runs it has.
+        lines = F.array_remove(F.split(form, "\n"), "")
+        return F.coalesce(F.transform(F.array(lines), runs)[0], F.array())
+
+    paragraphs = F.split("lines", "\n\n")
+    several = F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array())
+    kinds = F.create_map(
+        *(F.lit("whole"), F.array_compact(F.array("lines", "verbatim"))),
+        *(F.lit("part"), F.array_remove(F.concat(several, F.split("lines", "\n")), "")),
+        *(F.lit("run"), F.concat(runs_in("lines"), runs_in("verbatim"))),
+    )
+    is_run, text = F.col("kind") == "run", F.col("text")
+    return (
+        forms.withColumn("whole", _digest(F.col("lines")))
+        .select("doc_id", "whole", F.explode(kinds).alias("kind", "texts"))
+        .select("doc_id", "whole", "kind", F.explode("texts").alias("text"))
+        .select(
+            "doc_id",
+            "whole",
+            (F.col("kind") == "whole").alias("is_whole"),
+            F.when(~is_run, _digest(text)).alias("digest"),
+            F.when(is_run, text).alias("run"),
+            F.when(is_run, F.substring(text, 1, _OPENING)).otherwise("").alias("opening"),
+        )
+    )
+
+
+def _with_forms(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its canonical `lines`, and by its `verbatim` ones if it has a notice."""
+    text, stripped = F.col("text"), F.col("stripped")
+    forms = {
+        "lines": _canonical_lines(stripped),
+        "verbatim": F.when(stripped != text, _canonical_lines(text)),
+    }
+    without_notices = texts.withColumn("stripped", F.regexp_replace(text, _NOTICE, "\n"))
+    return without_notices.withColumns(forms).drop("text", "stripped")
 
 
 def _canonical_lines(text: Column) -> Column:
     """The canonical form with its line breaks still in it: only those, letters and digits."""
-    text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _IGNORED, "\n")
+    text = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text)), _LIST_MARKER, "$1")
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(standard))
     # Blanks are most of what goes, and a plain replacement removes them faster than the pattern.
     text = F.regexp_replace(F.replace(text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
-    return F.regexp_replace(text, "copyright(\n?)owner", "copyright$1holder")
+    return F.regexp_replace(text, "copyright(\n*)owner", "copyright$1holder")
 
 
 def _digest(lines: Column) -> Column:

@@ -1,12 +1,14 @@
 """Licence scans on rewordings that must match, and changes that must not."""
 
+import re
 import textwrap
+from hashlib import sha256
 from importlib.resources import files
 
 import pytest
 
 from ebbline.llm.license_texts import MIT, standard_texts
-from ebbline.llm.licenses import read_licenses, scan_licenses, standard_licenses
+from ebbline.llm.licenses import EQUIVALENT_SPELLINGS, read_licenses, scan_licenses, standard_licenses
 from tests.llm.samples import prose, stored
 
 BSD = next(text for license_id, text in standard_texts() if license_id == "BSD-3-Clause")
@@ -31,6 +33,13 @@ CASES = [
         None,
         ["CC-BY-NC-4.0", "ISC"],
     ),
+    (f"Copyright (c) 2020 Foo. {' '.join(MIT.split())}", "MIT", ["MIT"]),
+    (f"MIT License Copyright 2020 J. Doe Inc. and others. {' '.join(MIT.split())}", "MIT", ["MIT"]),
+    (f"Copyright 2020 Foo. Not for sale.\n{MIT}", None, ["MIT"]),
+    ("Copyright 2020 Foo. Released under the MIT License.", "MIT", ["MIT"]),
+    (f"# Tool\n\n{prose(2, 90)}\n## Licence\n{MIT}\nThanks!\n{BSD}", None, ["BSD-3-Clause", "MIT"]),
+    (f"# Tool\n{MIT.replace('NO EVENT', 'ANY EVENT')}\nThanks!", None, []),
+    ("Licensed under the GNU General Public License, version 3.\n", "GPL-3.0", ["GPL-3.0"]),
     ("It is not released under the MIT License.", None, []),
     ("Copyright 2031 Example", None, []),
     ("", None, []),
@@ -78,6 +87,45 @@ def test_a_document_that_is_a_long_licence_is_named(spark, tmp_path):
     assert [row.document_license for row in found] == [name for name, _ in cases]
 
 
+def test_long_licences_match_however_they_are_wrapped_or_embedded(spark, tmp_path):
+    cases = []
+    for file in (files("ebbline.llm") / "long_licenses").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        paragraphs = [" ".join(paragraph.split()) for paragraph in re.split(r"\n\s*\n", text)]
+        unwrapped = "\n\n".join(paragraphs)
+        layouts = [re.sub(rf"(?m)(.{{1,{n}}})(?: |$)", r"\1\n", unwrapped) for n in range(40, 121)]
+        layouts += [unwrapped, " ".join(paragraphs), textwrap.fill(text, 72)]
+        cases += [((name, name), layout) for layout in layouts]
+        cases.append(((None, name), f"Read me.\n{textwrap.indent(layouts[0], '> ')}\nThe end."))
+    docs = stored(spark, [*enumerate(text for _, text in cases)], tmp_path).repartition(8)
+    found = sorted(scan_licenses(docs, standard_licenses(spark)).collect())
+    for row, ((whole, name), _) in zip(found, cases, strict=True):
+        assert row.document_license == whole and name in row.licenses, (row.doc_id, name)
+
+
+def plain_form(text: str) -> str:
+    """The canonical form of a text that has neither a copyright notice nor a list marker."""
+    text = text.lower()
+    for spelling, standard in EQUIVALENT_SPELLINGS.items():
+        text = text.replace(spelling, standard)
+    return "".join(filter(str.isalnum, text))
+
+
+def test_findings_equal_a_comparison_of_all_runs_of_lines(spark, tmp_path):
+    known = {"Long": prose(1, 150), "Akin": prose(1, 40) + prose(2, 60), "Short": "Free & easy"}
+    parts = [*known.values(), known["Long"].upper(), known["Long"][:-9], prose(3, 50), "Not free"]
+    texts = [f"{a}\n{b}\n\n{c}" for a in parts for b in parts for c in ("", known["Long"])] + parts
+    forms, expected = {plain_form(text): name for name, text in known.items()}, []
+    for doc_id, text in enumerate(texts):
+        lines, whole = [*map(plain_form, text.split("\n"))], plain_form(text)
+        runs = {"".join(lines[a:b]) for a in range(len(lines)) for b in range(len(lines) + 1)}
+        names = sorted(forms[run] for run in runs & forms.keys())
+        expected.append((doc_id, sha256(whole.encode()).hexdigest(), forms.get(whole), names))
+    table = spark.createDataFrame([*known.items()], "license_id string, text string")
+    found = scan_licenses(stored(spark, [*enumerate(texts)], tmp_path), table)
+    assert sorted(found.collect()) == expected
+
+
 def test_a_folder_of_licences_that_is_too_large_to_broadcast(spark, docs, rows, tmp_path):
     for name, text in (("Common", prose(1001, 60)), ("Twin", prose(1001, 60)), ("Blank", "...")):
         (tmp_path / f"{name}.txt").write_text(text.upper(), encoding="utf-8")
