@@ -1,16 +1,19 @@
 """Near-duplicate vectors by cosine, found through a product-quantised index.
 
 Exact copies become one node. Each node is coded in the inverted list of its nearest centroid, and
-visits every list whose border is within half the length of the longest link. Of two linked nodes,
-at least one therefore visits the other's list. There, table lookups give its distance to every
-coded member. A member's own coding error bounds how far that can be off, so the lookups lose no
-link either, and the few candidates are reranked by their exact cosine.
+visits every list whose border is within a margin of it. There, table lookups give its distance to
+every coded member. A member's own coding error bounds how far that can be off, so the lookups lose
+no link, and the few candidates are reranked by their exact cosine.
+
+A margin of half the longest link finds every link, but with wide vectors it takes in nearly all
+lists. So the margin is the narrowest that reaches a wanted recall, as measured against brute force.
 
 A crowded list is cut into blocks that meet in separate tasks. A task reports each node's number of
 links and a spanning forest, never the pairs.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 from math import isqrt
 
@@ -23,15 +26,17 @@ from pyspark.sql.types import FloatType
 
 from ebbline.llm.arrays import binary_array, bounds_of, flatten
 from ebbline.llm.frames import look_up, with_group_totals
-from ebbline.llm.quantizer import SUBSPACES, Quantizer, fit_quantizer, unit_vectors
+from ebbline.llm.quantizer import Quantizer, fit_quantizer, lossless_margin, unit_vectors
 from ebbline.operators.components import connected_components, smallest_connected
 from ebbline.workspace import stage
 
 MIN_COSINE = 0.93
-RECALL = 1.0
+RECALL = 0.99
 SAMPLE_SIZE = 32_768
 BLOCK_SIZE = 2048
+AUDIT_QUERIES = 1024
 _SAMPLE_PER_LIST = 8
+_MARGIN_STEPS = 128
 
 
 def near_duplicate_vectors(
@@ -52,9 +57,9 @@ def near_duplicate_vectors(
     or hold a null or non-finite component, link with nothing.
 
     The index is fitted on at most `sample_size` distinct vectors, and holds all of them. It has up
-    to `sample_size / 8` lists, so raise the sample for labels beyond 10^7 vectors. By default every
-    link is found, whatever the sample. A `recall` below 1 probes fewer lists, and aims at that
-    share of the links as estimated on the sample.
+    to `sample_size / 8` lists, so raise the sample for labels beyond 10^7 vectors. `AUDIT_QUERIES` of
+    the sample are compared with all vectors by brute force, and enough lists are probed to find the
+    share `recall` of their links. With a `recall` of 1 every link is found, whatever the sample.
 
     Repeated rows link with each other. A row with a null id links too, but never names a group and
     isn't kept. Other columns are ignored, and an empty table gives an empty one.
@@ -118,10 +123,66 @@ def _fit(nodes: DataFrame, min_cosine: float, recall: float, sample_size: int) -
         return fit_quantizer(np.ones((1, 1)), 1, min_cosine, recall)
     draw = F.xxhash64("key")
     thinned = nodes.where(F.pmod(draw, F.lit(total)) < sample_size)
-    sample = thinned.orderBy(draw).limit(sample_size).select("vector").toArrow()
+    sample = thinned.orderBy(draw).limit(sample_size).select("node", "scope", "vector").toArrow()
     units = unit_vectors(_vectors(max(_by_dimension(sample), key=len)))
     n_lists = max(1, min(isqrt(largest), len(units) // _SAMPLE_PER_LIST))
-    return fit_quantizer(units, n_lists, min_cosine, recall)
+    quantizer = fit_quantizer(units, n_lists, min_cosine, recall)
+    if recall == 1 or n_lists == 1:
+        return quantizer
+    margins = np.linspace(0, lossless_margin(min_cosine), _MARGIN_STEPS)
+    recalls = _audit(nodes, sample[:AUDIT_QUERIES], quantizer, min_cosine, margins)
+    # The queries are a sample, so they may lose only half of what is allowed.
+    enough = margins[np.argmax(recalls >= (1 + recall) / 2)]
+    return replace(quantizer, margin=max(quantizer.margin, enough))
+
+
+def _audit(
+    nodes: DataFrame,
+    queries: pa.Table,
+    quantizer: Quantizer,
+    min_cosine: float,
+    margins: np.ndarray,
+) -> np.ndarray:
+    """The recall at each of `margins`, of the links that brute force finds for some nodes.
+
+    It is the lower of two means: over all those links, and over the queries that have any. So
+    neither a crowd nor the many lone pairs can hide the losses of the other.
+    """
+    groups = [
+        (own["node"].to_numpy(), own["scope"].to_pylist(), unit_vectors(_vectors(own)))
+        for own in _by_dimension(queries)
+    ]
+    by_dimension = {units.shape[1]: (ids, scopes, units) for ids, scopes, units in groups}
+
+    def links_by_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _blocks(batches):
+            others = unit_vectors(_vectors(rows))
+            if others.shape[1] not in by_dimension:
+                continue
+            ids, scopes, units = by_dimension[others.shape[1]]
+            codes = pa.array(scopes + rows["scope"].to_pylist()).dictionary_encode().indices
+            linked = np.equal.outer(*np.split(codes.to_numpy(), [len(ids)]))
+            linked &= (units @ others.T >= min_cosine) & (ids[:, None] != rows["node"].to_numpy())
+            found, partners = linked.any(axis=1), linked.any(axis=0)
+            query, partner = np.nonzero(linked[found][:, partners])
+            needed = quantizer.margins_needed(units[found], others[partners])[query, partner]
+            links = np.bincount(query * len(margins) + np.searchsorted(margins[:-1], needed))
+            query, step = np.divmod(np.flatnonzero(links), len(margins))
+            columns = {"query": ids[found][query], "step": step, "links": links[links > 0]}
+            yield pa.record_batch(columns)
+
+    counted = nodes.select("node", "scope", "vector").mapInArrow(
+        links_by_step, "query bigint, step bigint, links bigint"
+    )
+    totals = counted.groupBy("query", "step").sum("links").toArrow()
+    if not len(totals):
+        return np.ones(len(margins))
+    query, step, links = map(np.asarray, totals.columns)
+    distinct, row = np.unique(query, return_inverse=True)
+    found = np.zeros((len(distinct), len(margins)))
+    found[row, step] = links
+    found = found.cumsum(axis=1)
+    return np.minimum(found.sum(axis=0) / links.sum(), (found / found[:, -1:]).mean(axis=0))
 
 
 def _tiles(nodes: DataFrame, quantizer: Quantizer, block_size: int, dtype: type) -> DataFrame:
@@ -165,6 +226,12 @@ def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[pa.Table | pa.Rec
         yield rows.filter(pc.equal(dimensions, dimension))
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_SIZE):
+            yield from _by_dimension(batch.slice(start, BLOCK_SIZE))
+
+
 def _vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1)
 
@@ -180,22 +247,20 @@ def _unpacked(rows: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def _index(
     batches: Iterator[pa.RecordBatch], quantizer: Quantizer, dtype: type
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), BLOCK_SIZE):
-            for rows in _by_dimension(batch.slice(start, BLOCK_SIZE)):
-                vectors = _vectors(rows)
-                lists, codes, errors = quantizer.index(unit_vectors(vectors))
-                lists = lists.astype(np.int32)
-                visited, higher = lists >= 0, lists > lists[:, :1]
-                bounds = bounds_of(visited.sum(axis=1))
-                added = {
-                    "vector": _packed(vectors.astype(dtype)),
-                    "lists": pa.ListArray.from_arrays(bounds, lists[visited]),
-                    "higher": binary_array(lists[higher], bounds_of(higher.sum(axis=1))),
-                    "codes": _packed(codes),
-                    "error": errors,
-                }
-                yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
+    for rows in _blocks(batches):
+        vectors = _vectors(rows)
+        lists, codes, errors = quantizer.index(unit_vectors(vectors))
+        lists = lists.astype(np.int32)
+        visited, higher = lists >= 0, lists > lists[:, :1]
+        bounds = bounds_of(visited.sum(axis=1))
+        added = {
+            "vector": _packed(vectors.astype(dtype)),
+            "lists": pa.ListArray.from_arrays(bounds, lists[visited]),
+            "higher": binary_array(lists[higher], bounds_of(higher.sum(axis=1))),
+            "codes": _packed(codes),
+            "error": errors,
+        }
+        yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
 def _meet_higher_up(tile: pa.Table, members: np.ndarray, visitors: np.ndarray) -> np.ndarray:

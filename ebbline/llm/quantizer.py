@@ -42,6 +42,14 @@ class Quantizer:
         errors = np.sqrt(np.square(missed).sum(axis=(0, 2)))
         return lists, np.column_stack(codes).astype(np.uint8), errors
 
+    def margins_needed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For two sets of unit vectors: the margin from which on a row and a column would meet."""
+        (left_homes, left_borders), (right_homes, right_borders) = (
+            _borders(resized(units, self.centroids.shape[1]), self.centroids)
+            for units in (left, right)
+        )
+        return np.minimum(left_borders[:, right_homes], right_borders[:, left_homes].T).clip(0)
+
     def asymmetric_distances(self, codes: np.ndarray, home: int, units: np.ndarray) -> np.ndarray:
         """The distances from coded members of the list `home` (rows) to exact queries (columns)."""
         residuals = resized(units, self.centroids.shape[1]) - self.centroids[home]
@@ -55,14 +63,23 @@ class Quantizer:
 
 
 def fit_quantizer(sample: np.ndarray, n_lists: int, min_cosine: float, recall: float) -> Quantizer:
-    """Fit on unit vectors, with a margin that is wide enough for the share `recall` of links."""
+    """Fit on unit vectors, with a margin that suits the share `recall` of the longest links."""
     random = np.random.default_rng(0)
     points = resized(sample, SUBSPACES * ceil(sample.shape[1] / SUBSPACES))
+    # A vector that shaped a centroid lies deep in its list, so the margin is tried on other ones.
+    trial, points = np.split(points, [min(len(points) // 4, _TRIAL_PAIRS)])
     centroids = _kmeans(points, n_lists, random)
     few = points[:_CODEBOOK_SAMPLE]
     residuals = _subvectors(few - centroids[_nearest(few, centroids)])
     codebooks = np.array([_kmeans(part, _CODEWORDS, random) for part in residuals])
-    return Quantizer(centroids, codebooks, _margin(points, centroids, min_cosine, recall, random))
+    if recall == 1 or not len(trial):
+        return Quantizer(centroids, codebooks, lossless_margin(min_cosine))
+    return Quantizer(centroids, codebooks, _margin(trial, centroids, min_cosine, recall, random))
+
+
+def lossless_margin(min_cosine: float) -> float:
+    """A link that crosses a border has an end within half its length of it."""
+    return float(np.sqrt(2 - 2 * min_cosine) / 2)
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -99,25 +116,15 @@ def _margin(
     recall: float,
     random: np.random.Generator,
 ) -> float:
-    """A link that crosses a border has an end within half its length of it, so that loses none.
-
-    A `recall` below 1 narrows the margin as far as two sets of links both allow: those among sample
-    vectors, and those made by turning sample vectors toward others until they barely link.
-    """
-    if recall == 1:
-        return float(np.sqrt(2 - 2 * min_cosine) / 2)
-    starts = points[random.permutation(len(points))[:_TRIAL_PAIRS]]
-    aims = points[random.integers(len(points), size=len(starts))]
+    """The margin that links need which are made by turning points until they barely link."""
+    starts, aims = points[random.integers(len(points), size=(2, _TRIAL_PAIRS))]
     aims = aims + random.normal(scale=1e-3, size=aims.shape)
     sideways = unit_vectors(aims - starts * (aims * starts).sum(axis=1, keepdims=True))
     ends = (min_cosine * starts + np.sqrt(1 - min_cosine**2) * sideways).astype(np.float32)
     (homes, borders), (end_homes, end_borders) = (_borders(x, centroids) for x in (starts, ends))
     each = np.arange(len(starts))
-    turned = np.minimum(borders[each, end_homes], end_borders[each, homes])
-    across = borders[:, homes]
-    sampled = np.minimum(across, across.T)[np.triu(starts @ starts.T >= min_cosine, 1)]
-    needed = [np.quantile(x, recall, method="higher") for x in (turned, sampled) if len(x)]
-    return float(max(0, *needed))
+    needed = np.minimum(borders[each, end_homes], end_borders[each, homes])
+    return float(max(0, np.quantile(needed, recall, method="higher")))
 
 
 def _subvectors(points: np.ndarray) -> np.ndarray:

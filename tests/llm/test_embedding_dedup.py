@@ -43,6 +43,22 @@ def test_one_end_of_every_link_probes_the_list_of_the_other(dimensions):
     assert ((left == right[:, :1]).any(axis=1) | (right == left[:, :1]).any(axis=1)).all()
 
 
+@pytest.mark.parametrize("dimensions", [64, 384])
+def test_few_lists_find_the_longest_links_of_vectors_outside_the_sample(dimensions):
+    random = np.random.default_rng(5)
+    sample, units = unit_vectors(random.normal(size=(4000, dimensions))).reshape(2, 2000, -1)
+    quantizer = fit_quantizer(sample, 200, 0.93, 0.99)
+    left, right = (quantizer.index(ends)[0] for ends in (units, turned(units, 0.93, random)))
+    meet = (left == right[:, :1]).any(axis=1) | (right == left[:, :1]).any(axis=1)
+    assert meet.mean() >= 0.97 and (left >= 0).sum(axis=1).mean() < 10
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    vectors = [[1.0, 1.0, 1.0, 1.0], [2.0, 0.0, 0.0, 0.0], [-1e-9, 0.0, 0.0, 1.0]]
+    found = near_duplicate_vectors(table_of(spark, range(3), vectors, [0] * 3), min_cosine=0.5)
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_recall_of_links_just_above_the_threshold(spark):
     random = np.random.default_rng(1)
     units = unit_vectors(random.normal(size=(1000, 64)))
@@ -64,17 +80,17 @@ def loose_group(spark):
     return frame, (units @ units.T >= 0.93).sum(axis=1) - 1
 
 
-def test_a_loose_group_that_spans_many_lists_loses_no_link(loose_group):
+def test_the_exact_way_loses_no_link_of_a_loose_group_that_spans_many_lists(loose_group):
     frame, n_links = loose_group
-    found = sorted(near_duplicate_vectors(frame).collect())
+    found = sorted(near_duplicate_vectors(frame, recall=1).collect())
     assert sum(row.n_links for row in found) // 2 == n_links.sum() // 2
     assert [row.n_links for row in found] == n_links.tolist()
     assert [row.component_id for row in found] == [min(n // 150, 10) * 150 for n in range(2000)]
 
 
-def test_a_lower_recall_holds_for_the_links_of_a_loose_group(loose_group):
+def test_the_default_recall_holds_for_the_links_of_a_loose_group(loose_group):
     frame, n_links = loose_group
-    rows = sorted(near_duplicate_vectors(frame, recall=0.99).collect())
+    rows = sorted(near_duplicate_vectors(frame).collect())
     found = np.array([row.n_links for row in rows])
     assert (found <= n_links).all() and found.sum() >= 0.99 * n_links.sum()
 
