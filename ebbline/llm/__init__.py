@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take a DataFrame with an integer id and a text, named `doc_id` and `text` unless `id_col` and
+Most take a DataFrame with an integer id and a text, named `doc_id` and `text` unless `id_col` and
 `text_col` say otherwise. A null text always counts as an empty one, and texts are processed whole.
 Nothing else in the library depends on this package.
 """

@@ -1,8 +1,8 @@
 """Collocations: the phrases whose parts occur together far more than apart.
 
 A cut of a phrase with count `a` into parts with counts `l` and `r` has the symmetric conditional
-probability `a * a / (l * r)`. A phrase is only as strong as its weakest cut. Both parts are at least
-as frequent as the phrase, so the table of frequent phrases holds every count that is needed.
+probability `a * a / (l * r)`. A phrase is only as strong as its weakest cut. Both parts are at
+least as frequent as the phrase, so the table of frequent phrases holds every count that is needed.
 """
 
 from math import ceil

@@ -57,9 +57,9 @@ def near_duplicate_vectors(
     or hold a null or non-finite component, link with nothing.
 
     The index is fitted on at most `sample_size` distinct vectors, and holds all of them. It has up
-    to `sample_size / 8` lists, so raise the sample for labels beyond 10^7 vectors. `AUDIT_QUERIES` of
-    the sample are compared with all vectors by brute force, and enough lists are probed to find the
-    share `recall` of their links. With a `recall` of 1 every link is found, whatever the sample.
+    to `sample_size / 8` lists, so raise the sample for labels beyond 10^7 vectors. Of the sample,
+    `AUDIT_QUERIES` are compared with all vectors by brute force, and enough lists are probed to
+    find the share `recall` of their links. With a `recall` of 1 every link is found.
 
     Repeated rows link with each other. A row with a null id links too, but never names a group and
     isn't kept. Other columns are ignored, and an empty table gives an empty one.

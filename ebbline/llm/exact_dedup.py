@@ -32,7 +32,8 @@ def mark_exact_duplicates(
     Texts are equal if their bytes are, and null equals empty. `keep_id` is the largest or smallest
     id among equal texts, and `kept` says whether the row has that id. Repeated rows count towards
     `group_size` and get the same answer. A null id stays only in a group that has no other. Input
-    columns with one of the three names are replaced. An empty table gives an empty one.
+    columns with one of the three names are replaced. An empty table gives an empty one. A very long
+    text is hashed whole if its length and prefix leave any doubt.
     """
     best, _ = _KEEP[keep]
     docs = docs.drop("keep_id", "group_size", "kept")
@@ -61,7 +62,8 @@ def drop_exact_duplicates(
     """One unchanged row per distinct text: the one that `mark_exact_duplicates` keeps.
 
     Of rows that repeat both id and text, one stays. Only the surviving groups are shuffled, and
-    each task first reduces its copies of a text to one.
+    each task first reduces its copies of a text to one. Null, empty and very long texts count as
+    they do there, and an empty table gives an empty one.
     """
     _, best_by = _KEEP[keep]
     sketch = _sketch(text_col, prefix_chars)

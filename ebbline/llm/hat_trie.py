@@ -93,7 +93,7 @@ class _Container:
 
 
 class _Node:
-    """Branches on the word at `place`. A child holds the keys from its start to the next child's."""
+    """Branches on the word at `place`. A child holds the keys from its start to the next one's."""
 
     def __init__(self, place: int, first_key: int, burst_keys: int) -> None:
         self._place, self._burst_keys = place, burst_keys

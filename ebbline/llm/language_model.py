@@ -91,7 +91,8 @@ def score_documents(
     documents are scored with their own counts included, so compare them only with each other.
 
     Rows with null or repeated ids get their own results, and other columns are ignored. Without
-    training rows the only word is the unknown one, and all scores are 0.
+    training rows the only word is the unknown one, and all scores are 0. A null or empty text is
+    scored by its end alone, and a very long one whole. An empty table gives an empty one.
     """
     sizes = replace(corpus, blocks=None)
     by_order = weights.reshape(-1, corpus.order + 1).T.copy()

@@ -60,7 +60,8 @@ def count_ngrams(
     """Count n-grams of up to `order` tokens in the rows where `training` is true.
 
     The tokens of a text are its words, separated by ASCII white space and with A to Z lower-cased,
-    and then one end. So an empty or null text has one token. Repeated rows count each time.
+    and then one end. So an empty or null text has one token. Repeated rows count each time, and
+    a very long text counts whole. Other columns are ignored. An empty table gives an empty corpus.
     """
     if not 1 <= order <= 4:
         raise ValueError("order must be from 1 to 4")

@@ -145,7 +145,7 @@ class _Trie:
         return _accumulated(rows, "node", self._monoid, ["turn", "tie"])
 
     def _rebuilt(self, originals: DataFrame, rebuild: Rebuild) -> DataFrame:
-        """Every prefix of every rebuilt conversation, from the empty one to the one that `is_end`."""
+        """Every prefix of every rebuilt conversation, from the empty one to that which `is_end`."""
         monoid, conv_id = self._monoid, F.col("conv_id")
         head = F.greatest(rebuild.head(conv_id).cast("bigint"), F.lit(0))
         conversations = stage(

@@ -59,7 +59,8 @@ def near_duplicate_groups(
     `group_size`. A row with a null id links too, but never names a group; a group without any id
     has a null `component_id`. Other columns are ignored, and an empty table gives an empty one.
 
-    Only distinct fingerprints enter the trie, so copies add no work to the search.
+    Null is an empty text, and a very long one is hashed whole. Only distinct fingerprints enter the
+    trie, so copies add no work to the search.
     """
     rows = stage(fingerprints(docs, shingle_words=shingle_words, id_col=id_col, text_col=text_col))
     codes = _connected_codes(rows, max_distance, max_subtrie)
@@ -86,7 +87,8 @@ def drop_near_duplicates(
     """The unchanged rows whose id names a group of `near_duplicate_groups`.
 
     Of rows that repeat both id and text, one stays. Rows with a null id cannot be told apart, so
-    all of them stay. A sieve lets nearly all documents that stay pass without being shuffled.
+    all of them stay. A sieve lets nearly all documents that stay pass without being shuffled. Null,
+    empty and very long texts count as they do there, and an empty table gives an empty one.
     """
     rows = stage(fingerprints(docs, shingle_words=shingle_words, id_col=id_col, text_col=text_col))
     codes = _connected_codes(rows, max_distance, MAX_SUBTRIE)

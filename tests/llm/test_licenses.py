@@ -8,7 +8,12 @@ from importlib.resources import files
 import pytest
 
 from ebbline.llm.license_texts import MIT, standard_texts
-from ebbline.llm.licenses import EQUIVALENT_SPELLINGS, read_licenses, scan_licenses, standard_licenses
+from ebbline.llm.licenses import (
+    EQUIVALENT_SPELLINGS,
+    read_licenses,
+    scan_licenses,
+    standard_licenses,
+)
 from tests.llm.samples import prose, stored
 
 BSD = next(text for license_id, text in standard_texts() if license_id == "BSD-3-Clause")
