@@ -34,24 +34,36 @@ def _use_small_batches(spark: SparkSession) -> None:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is trained on the labelled documents of `sf_dir`."""
+    """Drop what a classifier rejects that is trained on the labelled documents of `sf_dir`.
+
+    A very long text is scored whole, a null one as empty, and repeated rows share their fate.
+    """
     _use_small_batches(spark)
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    Very long texts are compared whole, null equals empty, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints, keep the document with the smallest id.
+
+    A very long text is hashed whole, all texts without words link, and of repeated rows one stays.
+    """
     _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence and its token ids."""
+    """One row per piece of a document, with its place in a training sequence and its token ids.
+
+    A very long text gives many pieces, an empty or null one just the end id. Repeats all count.
+    """
     _use_small_batches(spark)
     packed = pack_pieces(queries.training_pieces(docs), queries.SEQUENCE_TOKENS)
     return packed.select(*(column for column in packed.columns if column != "ids"), "ids")
