@@ -27,7 +27,7 @@ _N_SITUATIONS = 4 * len(STATES)
 
 
 def direction(reading: str) -> Column:
-    """'down' if a reading is under the mean of those before it, else 'up'; null if one is missing."""
+    """'down' under the mean of the readings before, else 'up'; null if one of them is missing."""
     earlier = sum(BY_TICKER.previous(reading, back) for back in range(1, DIRECTION_BARS + 1))
     is_down = is_under(F.col(reading), earlier / DIRECTION_BARS)
     return F.when(is_down, "down").when(~is_down, "up")

@@ -107,6 +107,6 @@ def agent_walk_forward_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_trading_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decisions of agents that learn as the bars come and trade one share, with their profit."""
+    """The decisions of agents that learn as bars come and trade one share, with their profit."""
     data, output_dir = Dataset(spark, data_dir), scratch_folder(spark, "trading")
     return backtest.run_paper_trading(spark, data.feed_path, data.listings_path, output_dir, SCREEN)

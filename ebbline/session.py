@@ -19,7 +19,7 @@ def get_session(app_name: str = "ebbline", **overrides: str) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         # One stack of indicators nearly fills the default cache of 100 compiled classes.
         "spark.sql.codegen.cache.maxEntries": "4000",
-        # A keyed table is read as many small folders, which are listed sooner than a job starts.
+        # A store has a folder per year, and so few are listed sooner than a job starts.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     }
     return SparkSession.builder.appName(app_name).config(map=settings | overrides).getOrCreate()

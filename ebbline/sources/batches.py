@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.grids import array_literal
 from ebbline.sources import filesystem
 from ebbline.sources.schemas import BAR_VERSIONS
 
@@ -104,7 +105,8 @@ def of_tickers(versions: DataFrame, tickers: DataFrame) -> DataFrame:
     slot = F.pmod(F.xxhash64("ticker"), F.lit(BUCKET_COUNTS[-1]))
     slots, first, last = tickers.agg(F.collect_set(slot), F.min("ticker"), F.max("ticker")).first()
     buckets = sorted({f"{slot % count}of{count}" for slot in slots for count in BUCKET_COUNTS})
-    nearby = versions.where(F.col("bucket").isin(buckets) & F.col("ticker").between(first, last))
+    in_buckets = F.array_contains(array_literal(buckets, "string"), F.col("bucket"))
+    nearby = versions.where(in_buckets & F.col("ticker").between(first, last))
     return nearby.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
 
 

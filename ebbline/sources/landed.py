@@ -1,9 +1,9 @@
 """Files that land in a folder: a table of what is there, and the bodies of chosen files.
 
-Spark's file sources fall short here. They give no row for an empty file, they hold the whole listing
-in the driver, and a table cannot tell them which files to open. So tasks list the folders and open
-the files, through Arrow's file systems. Only paths are shuffled, and a file that no row names is
-never opened.
+Spark's file sources fall short here. They give no row for an empty file, they hold the whole
+listing in the driver, and a table cannot tell them which files to open. So tasks list the folders
+and open the files, through Arrow's file systems. Only paths are shuffled, and a file that no row
+names is never opened. A single folder cannot be listed in parts, so that takes one task.
 
 A store that only Hadoop's client can reach gives the same results more slowly. It is listed page by
 page from the driver, and Spark's reader then opens every file once.

@@ -62,7 +62,7 @@ def test_a_one_ticker_correction_reads_only_its_partitions(spark, store, first_r
     ]
     readings.explain("formatted")
     plan = capsys.readouterr().out
-    assert re.search(r"PartitionFilters: .*\(last_year#\d+ >= 2024\).*bucket#\d+ INSET", plan)
+    assert re.search(r"PartitionFilters: .*\(last_year#\d+ >= 2024\).*array_contains.*bucket#", plan)
     assert "GreaterThanOrEqual(ticker,T7), LessThanOrEqual(ticker,T7)" in plan
 
 

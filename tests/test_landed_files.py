@@ -137,7 +137,7 @@ def test_each_history_is_read_once_and_an_empty_one_reported(spark, address, tmp
 
 
 def test_only_the_latest_download_of_a_history_is_read(spark, tmp_path):
-    for name, minutes in {"may/A.csv": 1, "june/A.csv": 2, "may/B.csv": 1, "may/x/C.csv": 3}.items():
+    for minutes, name in enumerate(["may/A.csv", "june/A.csv", "may/B.csv", "may/nested/C.csv"]):
         land(tmp_path / name, name, minutes)
     with opened_files(tmp_path) as opened:
         files = dict(inputs.read_research_files(spark, f"{tmp_path}/*/*.csv").collect())
