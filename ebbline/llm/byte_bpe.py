@@ -9,7 +9,7 @@ import base64
 import re
 from array import array
 from collections.abc import Iterator, Mapping
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from itertools import chain, islice
 from pathlib import Path
 
@@ -42,6 +42,7 @@ _NEWER_CHARACTERS = re.compile(
 )
 _UNASSIGNED = "\uffff"
 _NO_MERGE = -1
+_LONG_RUN_BYTES = 1024
 
 
 class ByteBpe:
@@ -136,8 +137,36 @@ def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Merge neighboring parts of `piece`, lowest rank first and leftmost among equals.
 
     A part is known by its first position, and linked to its neighbors by `after` and `before`. The
-    heap holds each rank once, and the parts that wait for it lie in a compact array, as negative
-    positions so that the leftmost sorts last. A part that has another offer by now is skipped.
+    heap holds the merges on offer, and one is skipped if its bytes are no longer just two parts.
+    """
+    size, rank_of = len(piece), ranks.get
+    if size > _LONG_RUN_BYTES:
+        return merge_long_run(piece, ranks)
+    after, before = [*range(1, size + 1), 0], [*range(-1, size)]
+    heap = [
+        (rank, start, start + 2)
+        for start in range(size - 1)
+        if (rank := rank_of(piece[start : start + 2])) is not None
+    ]
+    heapify(heap)
+    while heap:
+        _, start, stop = heappop(heap)
+        middle = after[start]
+        if not middle or after[middle] != stop:
+            continue
+        after[start], after[middle], before[stop] = stop, 0, start
+        if start and (rank := rank_of(piece[before[start] : stop])) is not None:
+            heappush(heap, (rank, before[start], stop))
+        if stop < size and (rank := rank_of(piece[start : after[stop]])) is not None:
+            heappush(heap, (rank, start, after[stop]))
+    return [ranks[piece[start:stop]] for start, stop in enumerate(after) if stop]
+
+
+def merge_long_run(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The merges of `merge_bytes` without a Python object per byte, which is slower but leaner.
+
+    The heap holds each rank once, and the parts that wait for it lie in a compact array, as
+    negative positions so that the leftmost sorts last. A part with another offer by now is skipped.
     """
     size, rank_of = len(piece), ranks.get
     after, before = array("i", range(1, size + 1)), array("i", range(-1, size))

@@ -4,7 +4,7 @@ import sys
 import tracemalloc
 from collections import Counter
 from functools import cache
-from itertools import batched, product
+from itertools import batched, pairwise, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +13,14 @@ import tiktoken
 from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer, pre_tokenizers
 
-from ebbline.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, TwoTierEncoder, read_ranks
+from ebbline.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    ByteBpe,
+    TwoTierEncoder,
+    merge_bytes,
+    merge_long_run,
+    read_ranks,
+)
 from ebbline.llm.perfect_hash import MinimalPerfectHash
 from ebbline.llm.tokens import WordCache, cached_tokenizer, tokenizer_file
 from tests.llm.samples import as_ids, awkward_texts, prose
@@ -82,6 +89,20 @@ def test_an_unbroken_run_takes_little_memory(text):
     assert ids == plain(run) and peak < 30 * len(run.encode())
 
 
+@settings(deadline=None, max_examples=300)
+@given(
+    strategies.text("ab", min_size=1, max_size=40).map(str.encode),
+    strategies.lists(strategies.text("ab", min_size=2, max_size=5).map(str.encode), unique=True),
+)
+def test_both_heaps_merge_like_a_search_of_all_neighbors(piece, merged):
+    ranks = {token: rank for rank, token in enumerate([*merged, b"a", b"b"])}
+    parts = [bytes([byte]) for byte in piece]
+    while offers := [(ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        _, first = min(offers)
+        parts[first : first + 2] = [parts[first] + parts[first + 1]]
+    assert merge_bytes(piece, ranks) == merge_long_run(piece, ranks) == [*map(ranks.get, parts)]
+
+
 def test_a_tokenizer_that_ignores_word_cuts_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
