@@ -9,7 +9,7 @@ A step reads and writes only the values of its own state, and no action affects
 pair of agent and state therefore trains by itself, on at most `horizon` steps.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -297,21 +297,29 @@ def next_state_values(states: DataFrame, settings: AgentSettings = AgentSettings
     )
 
 
-def yearly_policies(states: DataFrame, variants: Sequence[AgentSettings]) -> DataFrame:
+def yearly_policies(
+    states: DataFrame, variants: Sequence[AgentSettings], tallies: Mapping[str, Column]
+) -> DataFrame:
     """What each ticker's agents would do in each `state` as each of its calendar years begins.
 
     One pass over the whole series trains an agent per variant. It takes its best action, or a
     random one at the state's exploration rate, and updates that action by the bounded next-state
     rule. Before a `year`'s first step the best `actions` are noted, one index into `ACTIONS` per
     variant, with the state's `visits` so far. An agent holds unless another action is worth more.
+
+    Each of `tallies` is a number per step. It becomes a column of doubles: its sum over the steps
+    that the ticker then spent in that state during the year. So judging a policy takes no join.
     """
+    names = [*tallies]
+    sums = "".join(f", `{name}`: double" for name in names)
 
-    @F.arrow_udf("array<array<struct<visits: bigint, actions: array<int>>>>")
+    @F.arrow_udf(f"array<array<struct<visits: bigint, actions: array<int>{sums}>>>")
     def train(tickers: pa.Array) -> pa.Array:
         visits, actions, year_offsets = _train_by_year(tickers, variants)
         cell_offsets = np.arange(visits.size + 1) * len(variants)
         choices = pa.ListArray.from_arrays(cell_offsets, actions.ravel())
-        cells = pa.StructArray.from_arrays([visits.ravel(), choices], ["visits", "actions"])
+        columns = [visits.ravel(), choices, *_sums_by_year(tickers.flatten(), names)]
+        cells = pa.StructArray.from_arrays(columns, ["visits", "actions", *names])
         years = pa.ListArray.from_arrays(np.arange(len(visits) + 1) * len(STATES), cells)
         return pa.ListArray.from_arrays(year_offsets, years)
 
@@ -324,6 +332,7 @@ def yearly_policies(states: DataFrame, variants: Sequence[AgentSettings]) -> Dat
         "draw_key": F.xxhash64("ticker", "step"),
         "opens_year": ~year.eqNullSafe(BY_TICKER.previous(year)),
     }
+    step |= {name: F.coalesce(tally.cast("double"), F.lit(0.0)) for name, tally in tallies.items()}
     return (
         states.withColumns(step)
         .groupBy("ticker")
@@ -338,6 +347,14 @@ def yearly_policies(states: DataFrame, variants: Sequence[AgentSettings]) -> Dat
     )
 
 
+def _sums_by_year(steps: pa.StructArray, names: Sequence[str]) -> list[np.ndarray]:
+    """The sums of these fields by (year, state), in the order of `_train_by_year`."""
+    opens, state, *tallies = (np.asarray(steps.field(n)) for n in ("opens_year", "target", *names))
+    known, size = state >= 0, opens.sum() * len(STATES)
+    cells = ((np.cumsum(opens) - 1) * len(STATES) + state)[known]
+    return [np.bincount(cells, tally[known], size).astype(float) for tally in tallies]
+
+
 def _train_by_year(
     tickers: pa.ListArray, variants: Sequence[AgentSettings]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -346,7 +363,7 @@ def _train_by_year(
     Returns visits by (year, state), actions by (year, state, variant) and each ticker's first year.
     """
     seeds, rate, discount, epsilon, decay = _setting_arrays(variants)
-    _, source, target, reward, draw_key, opens = map(np.asarray, tickers.flatten().flatten())
+    _, source, target, reward, draw_key, opens, *_ = map(np.asarray, tickers.flatten().flatten())
     offsets, years_before = _offsets(tickers), np.append(0, np.cumsum(opens))
     lengths, each_variant = np.diff(offsets), np.arange(len(variants))
     values = np.zeros((len(tickers), len(STATES), len(variants), len(ACTIONS)))

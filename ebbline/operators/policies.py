@@ -11,7 +11,7 @@ from ebbline.functions.signals import ACTION_VALUES, best_action, is_jump
 from ebbline.operators.agents import POSITIONS, yearly_policies
 from ebbline.operators.states import moves, state_values, with_next_step
 from ebbline.settings import AgentSettings
-from ebbline.workspace import pin, stage
+from ebbline.workspace import pin
 
 TUNED_SETTINGS = ("learning_rate", "discount", "epsilon_decay")
 CANDIDATES = tuple(
@@ -110,27 +110,22 @@ def walk_forward_scores(
     positions that won. `states` has to come from `detrend_causally`, or the past would know the
     future.
     """
-    steps = stage(states.select("ticker", "step", "date", "price", "reward", "state"))
-    outcomes = (
-        with_next_step(steps)
-        .dropna(subset=["state", "next_price"])
-        .withColumn("gain", _next_return())
-        .groupBy("ticker", F.year("date").alias("year"), "state")
-        .agg(
-            F.count("*").alias("decisions"),
-            F.count_if(is_jump(F.col("price"), F.col("next_price"))).alias("jumps"),
-            F.count_if(F.col("gain") > 0).alias("ups"),
-            F.count_if(F.col("gain") < 0).alias("downs"),
-            F.sum("gain").alias("gain"),
-        )
-    )
+    steps = with_next_step(states.select("ticker", "step", "date", "price", "reward", "state"))
+    gain, decided = _next_return(), F.col("next_price").isNotNull() & ~F.isnan("next_price")
+    counts = {
+        "decisions": F.lit(True),
+        "jumps": is_jump(F.col("price"), F.col("next_price")),
+        "ups": gain > 0,
+        "downs": gain < 0,
+    }
+    tallies = {name: F.when(decided, tally) for name, tally in (counts | {"gain": gain}).items()}
     labels = rows_literal({name: getattr(c, name) for name in TUNED_SETTINGS} for c in candidates)
     position = F.lit(list(POSITIONS))[F.col("action")]
     hits = F.when(position > 0, F.col("ups")).when(position < 0, F.col("downs"))
     positions = F.sum(F.abs(position) * F.col("decisions"))
     return (
-        yearly_policies(steps, candidates)
-        .join(outcomes, ["ticker", "year", "state"], "left")
+        yearly_policies(steps, candidates, tallies)
+        .withColumns({name: F.col(name).cast("bigint") for name in counts})
         .select("*", F.inline(F.arrays_zip(labels, "actions")).alias("candidate", "action"))
         .groupBy(F.col("year").alias("test_year"), *(f"candidate.{n}" for n in TUNED_SETTINGS))
         .agg(
@@ -139,8 +134,8 @@ def walk_forward_scores(
             F.sum("jumps").alias("jumps"),
             positions.alias("positions"),
             F.try_divide(F.sum(hits), positions).alias("hit_rate"),
-            (F.sum(position * F.col("gain")) / F.sum("decisions")).alias("mean_return"),
-            (F.sum("gain") / F.sum("decisions")).alias("hold_return"),
+            F.try_divide(F.sum(position * F.col("gain")), F.sum("decisions")).alias("mean_return"),
+            F.try_divide(F.sum("gain"), F.sum("decisions")).alias("hold_return"),
         )
         .where(F.col("decisions") > 0)
     )

@@ -123,3 +123,9 @@ def test_research_files_are_shuffled_once(spark, small_dir, plan_of):
 def test_numpy_runs_once_on_the_partitions_of_the_series(spark, small_dir, plan_of, name):
     _, its_input = plan_of(QUERIES[name](spark, small_dir)).split("ArrowEvalPython")
     assert its_input.count("Exchange") == 2
+
+
+def test_tuning_trains_and_judges_on_the_partitions_of_the_series(spark, small_dir, plan_of):
+    plan = plan_of(QUERIES["agent_walk_forward_tuning"](spark, small_dir))
+    _, its_input = plan.split("ArrowEvalPython")
+    assert its_input.count("Exchange") == 2 and "record_id" in its_input and "Join" not in plan
