@@ -1,8 +1,7 @@
 """The screen as past runs saw it, and how their alerts compare."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from ebbline.operators.series import Series
 from ebbline.operators.universe import only_eligible
 from ebbline.settings import RSI_PERIOD, ScreenSettings
 from ebbline.sources.schemas import ALERT_ARCHIVE
+from ebbline.workspace import gather
 
 # This many runs share one pass over the feed: one for each bit of a positive 64-bit integer.
 RUNS_PER_PASS = 63
@@ -30,26 +30,40 @@ def alerts_of_runs(
     """The alerting bars of each row of `runs`, from the records fetched by its `started_at`.
 
     Each run's `run_date` takes the place of `settings.as_of`. The columns of `runs` are kept.
+    However long the log is, the driver and any one plan hold only the runs of a single pass.
     """
-    # Runs are parameters, a few per day. Times travel as text, so that no time zone touches them.
+    # Times travel as text, so that no time zone touches them.
     keyed = runs.withColumn("start_text", F.col("started_at").cast("string"))
-    vantages = sorted(keyed.select("run_date", "start_text").distinct().collect())
-    passes = [
-        _alerts_from(feed, listings, vantages[start : start + RUNS_PER_PASS], settings)
-        for start in range(0, len(vantages), RUNS_PER_PASS)
-    ]
-    if not passes:
+    pages = _pages(keyed, "run_date", "start_text")
+    alerts = gather(_alerts_from(feed, listings, vantages, settings) for vantages in pages)
+    if alerts is None:
         no_alerts = runs.sparkSession.createDataFrame([], ALERT_ARCHIVE)
-        passes = [no_alerts.withColumn("start_text", F.lit("")).drop("run_id")]
-    alerts = reduce(DataFrame.unionByName, passes).join(keyed, ["run_date", "start_text"])
+        alerts = no_alerts.withColumn("start_text", F.lit("")).drop("run_id")
+    alerts = alerts.join(keyed, ["run_date", "start_text"])
     return alerts.select(*runs.columns, "ticker", *screen.READINGS)
 
 
-def in_passes(runs: DataFrame) -> list[DataFrame]:
-    """`runs` cut into parts that take one pass each, so that a long job can save as it goes."""
-    ids = sorted(run_id for (run_id,) in runs.select("run_id").collect())
-    parts = [ids[start : start + RUNS_PER_PASS] for start in range(0, len(ids), RUNS_PER_PASS)]
-    return [runs.where(F.col("run_id").between(part[0], part[-1])) for part in parts] or [runs]
+def in_passes(runs: DataFrame) -> Iterator[DataFrame]:
+    """`runs` cut into parts that take one pass each, so that a long job can save as it goes.
+
+    An empty log is one empty part.
+    """
+    page = None
+    for page in _pages(runs, "run_id"):
+        yield runs.where(F.col("run_id").between(page[0].run_id, page[-1].run_id))
+    if page is None:
+        yield runs
+
+
+def _pages(runs: DataFrame, *key: str) -> Iterator[list[Row]]:
+    """All distinct values of `key` in ascending order, fetched `RUNS_PER_PASS` at a time."""
+    rest = values = runs.select(*key).distinct()
+    while page := rest.orderBy(*key).take(RUNS_PER_PASS + 1):
+        yield page[:RUNS_PER_PASS]
+        if len(page) <= RUNS_PER_PASS:
+            return
+        following = F.struct(*map(F.lit, page[-1])).cast(values.schema.simpleString())
+        rest = values.where(F.struct(*key) >= following)
 
 
 def _alerts_from(

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import uuid
+from collections.abc import Iterable
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,19 @@ def stage(frame: DataFrame) -> DataFrame:
     size of the table when it chooses how to join it.
     """
     return write_table(frame, f"{scratch_folder(frame.sparkSession, 'stage')}/rows")
+
+
+def gather(parts: Iterable[DataFrame]) -> DataFrame | None:
+    """The rows of all `parts`, which have the same columns; None if there are no parts.
+
+    Several parts are computed one after another into a Parquet table, so that no plan grows with
+    their number, as that of a union would. A single part is passed on as it is.
+    """
+    parts = iter(parts)
+    first, second = next(parts, None), next(parts, None)
+    if second is None:
+        return first
+    path = f"{scratch_folder(first.sparkSession, 'parts')}/rows"
+    for part in chain([first, second], parts):
+        part.write.mode("append").parquet(path)
+    return first.sparkSession.read.schema(first.schema).parquet(path)

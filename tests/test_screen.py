@@ -127,6 +127,27 @@ def test_each_run_sees_only_what_had_been_fetched(spark):
     assert dict(alerts.collect()) == {0: FALLING[-1], 2: 70, 3: FALLING[-2]}
 
 
+def test_a_long_log_reaches_the_driver_one_pass_at_a_time(spark, monkeypatch):
+    starts = [evening(AS_OF) + timedelta(seconds=n / 2) for n in (0, 1, 1, 2)]
+    days = [AS_OF, AS_OF + timedelta(days=1)]
+    vantages = [(days[0], start) for start in starts] + [(days[1], start) for start in starts[:2]]
+    log = frame_of(spark, "screen_runs", [(-n, *vantage) for n, vantage in enumerate(vantages)])
+    feed = frame_of(spark, "price_feed", records("A", FALLING))
+    fetched, collect = [], type(log).collect
+
+    def counting(frame):
+        fetched.append(collect(frame))
+        return fetched[-1]
+
+    monkeypatch.setattr(runs, "RUNS_PER_PASS", 2)
+    monkeypatch.setattr(type(log), "collect", counting)
+    alerts = runs.alerts_of_runs(feed, frame_of(spark, "listings", listed("A")), log, SETTINGS)
+    parts = [sorted(row.run_id for row in collect(part)) for part in runs.in_passes(log)]
+    assert max(map(len, fetched)) == 3 and parts == [[-5, -4], [-3, -2], [-1, 0]]
+    assert sorted(row.run_id for row in collect(alerts)) == [*range(-5, 1)]
+    assert [collect(part) for part in runs.in_passes(log.limit(0))] == [[]]
+
+
 @pytest.mark.parametrize(
     "make",
     [
