@@ -1,4 +1,4 @@
-"""Numbering all rows of a table without moving them into one task."""
+"""Numbering all rows of a table, with no more than a bounded number of them in one task."""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal
 from ebbline.functions.numeric import TOLERANCE
-from ebbline.workspace import pin
+from ebbline.workspace import pin, stage
+
+# Up to this many rows make a single range, for which no bounds have to be sampled or reconciled.
+MAX_RANGE_ROWS = 50_000
 
 # `monotonically_increasing_id` counts the rows of a partition in this many low bits, and holds
 # the number of the partition in the bits above.
@@ -26,14 +29,24 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) ->
 
 
 def with_tied_position(
-    frame: DataFrame, order: Sequence[str], inexact: Sequence[str], name: str
+    frame: DataFrame,
+    order: Sequence[str],
+    inexact: Sequence[str],
+    name: str,
+    max_range_rows: int = MAX_RANGE_ROWS,
 ) -> DataFrame:
     """Like `with_position`, but in the `inexact` columns of `order` near values tie.
 
     Among rows that tie in all earlier columns, a new tie group starts only where the gap to the
     next smaller value exceeds the tolerance. If a sort shows unequal values in one group, they are
     all set to the group's smallest and sorted again. That happens at most once per column.
+
+    The rows are stored and counted first. Up to `max_range_rows` get the same numbers by plain
+    windows, which saves a daily run or a stream's batch three shuffles and a checkpoint.
     """
+    frame = stage(frame)
+    if frame.count() <= max_range_rows:
+        return _numbered_as_one_range(frame, order, inexact, name)
     keys = {column: f"_tied_{column}" for column in inexact}
     order = [keys.get(column, column) for column in order]
     ties = {key: _tie_state(order[: order.index(key)], key, name) for key in keys.values()}
@@ -56,6 +69,21 @@ def with_tied_position(
             return _counted_through(frame, name, sizes).drop("_range", *ties)
 
 
+def _numbered_as_one_range(
+    frame: DataFrame, order: Sequence[str], inexact: Sequence[str], name: str
+) -> DataFrame:
+    rows, keys = frame.coalesce(1).withColumn("_range", F.spark_partition_id()), []
+    for key in order:
+        if key in inexact:
+            peers, value = Window.partitionBy("_range", *keys).orderBy(key), F.col(key)
+            starts = F.coalesce(value - F.lag(value).over(peers) > TOLERANCE, value.isNotNull())
+            key = f"_tied_{key}"
+            rows = rows.withColumn(key, starts).withColumn(key, F.count_if(key).over(peers))
+        keys.append(key)
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(*keys))
+    return rows.select(*frame.columns, position.cast("bigint").alias(name))
+
+
 def _range_sorted(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     # A range sort reads its input twice. Behind a shuffle the input is computed only once.
     ranged = frame.hint("rebalance").orderBy(*order)

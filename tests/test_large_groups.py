@@ -28,13 +28,14 @@ def test_positions_run_through_all_partitions(spark, size):
     assert [row.position for row in in_order] == list(range(1, size + 1))
 
 
-def test_chains_of_near_values_tie_across_partitions(spark):
+@pytest.mark.parametrize("max_range_rows", [899, 900])
+def test_chains_of_near_values_tie_across_partitions(spark, max_range_rows):
     # Steps of 4e-10 chain 300 rows into one tie group, and the groups lie 1 apart.
     first, second = F.floor(F.col("id") / 300), F.col("id") % 2
     drift = F.col("id") * 4e-10
     columns = {"a": first + drift, "b": second + drift, "c": F.hash("id")}
     rows = spark.range(900).withColumns(columns)
-    placed = with_tied_position(rows, ["a", "b", "c"], ["a", "b"], "position").collect()
+    placed = with_tied_position(rows, [*"abc"], [*"ab"], "position", max_range_rows).collect()
     in_order = sorted(placed, key=lambda row: (row.id // 300, row.id % 2, row.c))
     assert [row.position for row in in_order] == list(range(1, 901))
 
