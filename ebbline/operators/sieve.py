@@ -1,17 +1,35 @@
 """A runtime filter, which lets a scan drop most of the rows that a later join would discard."""
 
+import re
 from collections.abc import Sequence
 
+from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.names import unused_name
 from ebbline.workspace import stage
 
-# A sieve has at most this many 64-bit words, so that it can always be broadcast.
+# A sieve of this many 64-bit words can be broadcast on any cluster.
 SIEVE_WORDS = 1 << 20
 # With this many keys in it, a sieve of that size lets under 1% of all other keys through.
 SIEVE_KEYS = 4 * SIEVE_WORDS
+# Spark refuses a broadcast of over 8 GB, so no sieve is larger than this.
+MAX_SIEVE_WORDS = 1 << 26
+
+# A broadcast word takes up to 64 bytes, and a sieve may fill a sixteenth of a heap.
+_HEAP_BYTES_PER_WORD = 16 * 64
+
+
+def affordable_words(conf: SparkConf) -> int:
+    """How many words a sieve may have, given the heaps of the driver and the executors."""
+
+    def heap_bytes(setting: str) -> int:
+        number, unit = re.match(r"\s*(\d+)([bkmgtp]?)", conf.get(setting, "1g").lower()).groups()
+        return int(number) << 10 * "bkmgtp".index(unit or "b")
+
+    heap = min(map(heap_bytes, ("spark.driver.memory", "spark.executor.memory")))
+    return min(max(heap // _HEAP_BYTES_PER_WORD, SIEVE_WORDS), MAX_SIEVE_WORDS)
 
 
 class Sieve:
@@ -19,14 +37,14 @@ class Sieve:
 
     It lets a scan pick out the few rows that matter without a shuffle of their texts. It never
     misses a key, but lets some others through, so an exact step has to follow. Only words that have
-    a key are kept, so a sieve of few keys is small. One that is `reused` is computed and stored at
-    once; any other becomes part of the plan that applies it.
+    a key are kept, so a sieve grows with its keys, up to `words` or else to `affordable_words`. One
+    that is `reused` is computed and stored at once; any other is part of the plan that applies it.
     """
 
     def __init__(
-        self, rows: DataFrame, *key: Column | str, words: int = SIEVE_WORDS, reused: bool = True
+        self, rows: DataFrame, *key: Column | str, words: int | None = None, reused: bool = True
     ) -> None:
-        self._words = words
+        self._words = words or affordable_words(rows.sparkSession.sparkContext.getConf())
         word, bits = self._place(key)
         table = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
         # The finished table has at most `words` rows, and every broadcast reads all of it.

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 from urllib.parse import quote
 
 import pytest
+from pyspark import SparkConf
 
 from ebbline.jobs import daily, ingest, training
 from ebbline.operators import payloads, research, sieve
@@ -208,3 +209,26 @@ def test_responses_that_slip_through_a_full_filter_are_dropped(spark, tmp_path,
     table = responses.open_responses(spark, stored_responses(tmp_path, tickers, 3, 2))
     judged = table.summarize(payloads.newest_headers(table.headers), payloads.judge_responses)
     assert sorted(row.payload_id for row in judged.collect()) == [*range(50)]
+
+
+@pytest.mark.parametrize(
+    ("heaps", "words"),
+    [
+        ({}, 1 << 20),
+        ({"driver": "750m", "executor": "64g"}, 1 << 20),
+        ({"driver": "32G", "executor": "16384mb"}, 1 << 24),
+        ({"driver": "1t", "executor": "1t"}, 1 << 26),
+    ],
+)
+def test_a_filter_may_grow_as_far_as_the_smaller_heap_allows(heaps, words):
+    settings = [(f"spark.{role}.memory", size) for role, size in heaps.items()]
+    assert sieve.affordable_words(SparkConf(loadDefaults=False).setAll(settings)) == words
+
+
+def test_more_memory_keeps_a_filter_of_many_keys_selective(spark, monkeypatch):
+    ids, passed = spark.range(20_000), []
+    for words in (16, sieve.MAX_SIEVE_WORDS):
+        monkeypatch.setattr(sieve, "affordable_words", lambda conf: words)
+        wanted = sieve.Sieve(ids.where("id % 4 = 0"), "id", reused=False)
+        passed.append(wanted.keep(ids, "id").count())
+    assert passed == [20_000, 5000]
