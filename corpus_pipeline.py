@@ -7,7 +7,8 @@ stays empty. The operators' docstrings cover null ids and repeated rows.
 
 import argparse
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,17 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
 
 
+@contextmanager
+def _restoring_batch_size(spark: SparkSession) -> Iterator[None]:
+    """Undo `_use_small_batches` afterwards. A stage can't, since its rows are computed later."""
+    chosen = spark.conf.get(_BATCH_SETTING, None)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_BATCH_SETTING)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on the labelled documents of `sf_dir`.
 
@@ -81,7 +93,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of `sf_dir`, writing each result as Parquet."""
     docs = queries.documents(spark, sf_dir)
     for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+        with _restoring_batch_size(spark):
+            docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
 
 
@@ -99,7 +112,8 @@ def publish(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, st
         path = next((one for one in attempts if _is_complete(spark, one, data_dir)), None)
         if path is None:
             path = f"{folder}/attempt-{uuid.uuid4().hex}"
-            apply_stage(spark, docs, data_dir).write.parquet(path)
+            with _restoring_batch_size(spark):
+                apply_stage(spark, docs, data_dir).write.parquet(path)
             filesystem.write_text(spark, f"{path}/{_COMPLETE}", data_dir)
         docs, paths[name] = spark.read.parquet(path), path
     return paths
