@@ -87,6 +87,15 @@ def test_batches_are_small_unless_the_session_chose_a_size(spark, empty_dir, cho
         spark.conf.unset(setting)
 
 
+def test_a_whole_run_leaves_the_session_as_it_was(spark, empty_dir, tmp_path, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:1])
+    spark.conf.unset(setting)
+    corpus_pipeline.run(spark, empty_dir)
+    corpus_pipeline.publish(spark, empty_dir, str(tmp_path))
+    assert spark.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize(
     "query",
     [
