@@ -97,7 +97,9 @@ def test_an_unbroken_run_takes_little_memory(text):
 def test_both_heaps_merge_like_a_search_of_all_neighbors(piece, merged):
     ranks = {token: rank for rank, token in enumerate([*merged, b"a", b"b"])}
     parts = [bytes([byte]) for byte in piece]
-    while offers := [(ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+    while offers := [
+        (ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+    ]:
         _, first = min(offers)
         parts[first : first + 2] = [parts[first] + parts[first + 1]]
     assert merge_bytes(piece, ranks) == merge_long_run(piece, ranks) == [*map(ranks.get, parts)]
