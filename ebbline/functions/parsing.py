@@ -69,3 +69,8 @@ def unquote(field: Column) -> Column:
     """The content of one CSV field."""
     content = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), content).otherwise(field)
+
+
+def percent_decoded(name: Column) -> Column:
+    """Undo the percent signs of a path or partition folder, where a plus sign stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

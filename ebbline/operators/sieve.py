@@ -7,6 +7,7 @@ from pyspark import SparkConf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.grids import array_literal
 from ebbline.functions.names import unused_name
 from ebbline.workspace import stage
 
@@ -66,6 +67,16 @@ class Sieve:
         present = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
         return joined.withColumn(name, present).drop(word_name, bits_name)
 
+    def condition(self, *key: Column | str) -> Column:
+        """Whether the key may be present, as a plain condition that holds all the sieve's words.
+
+        Unlike a join, Spark can apply that to a list of files. It suits a sieve of few `words`.
+        """
+        word, bits = self._place(key)
+        filled = dict(zip(*self._table.toArrow().to_pydict().values()))
+        words = array_literal((filled.get(n, 0) for n in range(self._words)), "bigint")
+        return words[word.cast("int")].bitwiseAND(bits) == bits
+
     def split(self, rows: DataFrame, *key: Column | str) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be present, and those whose key certainly isn't."""
         name = unused_name(rows, "present")

@@ -6,7 +6,8 @@ and open the files, through Arrow's file systems. Only paths are shuffled, and a
 names is never opened. A single folder cannot be listed in parts, so that takes one task.
 
 A store that only Hadoop's client can reach gives the same results more slowly. It is listed page by
-page from the driver, and Spark's reader then opens every file once.
+page from the driver. Spark's reader then lists it again, and a Bloom filter of the chosen paths
+prunes that list, so hardly any other file is opened.
 """
 
 import posixpath
@@ -23,6 +24,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.parsing import percent_decoded
 from ebbline.operators.sieve import Sieve
 from ebbline.sources import filesystem
 from ebbline.sources.filesystem import Entry
@@ -38,6 +40,9 @@ _OPEN_COST_BYTES = 64 << 10
 _THREADS = 8
 _PORTION_BYTES = 8 << 20
 _PAGE_ENTRIES = 50_000
+# The filter on Spark's list of files is part of the plan. At this size it holds a million paths, and
+# lets under 1% of the others through.
+_MAX_PRUNING_WORDS = 1 << 18
 
 _ENTRY_COLUMNS = "path string, is_folder boolean, length bigint, modified_ms bigint"
 _ENTRY_TYPES = (pa.string(), pa.bool_(), pa.int64(), pa.int64())
@@ -183,16 +188,23 @@ class LandedFiles:
             recursiveFileLookup=self._selection.recursive,
             ignoreMissingFiles=True,
         )
-        # Hadoop writes a path without an authority with a single slash.
-        path = F.regexp_replace("path", "^([^:/]+):/(?!/)", "$1:///").alias("path")
-        bodies = scan.where(F.col("length") <= MAX_FILE_BYTES).select(
-            path, F.col("content").cast("string").alias("body")
+        files = stage(files)
+        words = min(16 * files.count() + 1, _MAX_PRUNING_WORDS)
+        pruning = Sieve(files, "path", words=words, reused=False)
+        is_chosen = pruning.condition(_qualified(percent_decoded(F.col("_metadata.file_path"))))
+        bodies = scan.where(is_chosen & (F.col("length") <= MAX_FILE_BYTES)).select(
+            _qualified(F.col("path")).alias("path"), F.col("content").cast("string").alias("body")
         )
         wanted = Sieve(files, "path", reused=False).keep(bodies, "path")
         body = F.when(F.col("length") == 0, "").otherwise(F.col("body"))
         return files.join(wanted, "path", "left").withColumn("body", body)
 
 
+def _qualified(path: Column) -> Column:
+    """Hadoop writes a path without an authority with a single slash, and the listing with three."""
+    return F.regexp_replace(path, "^([^:/]+):/(?!/)", "$1:///")
+
+
 def _body(store: _ArrowStore) -> Column:
     @F.arrow_udf("binary")
     def read_file(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

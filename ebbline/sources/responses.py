@@ -7,9 +7,10 @@ summarized, in the task that reads them.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.functions.parsing import percent_decoded
 from ebbline.operators.sieve import Sieve
 from ebbline.sources.landed import LandedFiles
 from ebbline.sources.schemas import PRICE_PAYLOADS
@@ -56,7 +57,7 @@ class LandedResponses:
         given_id = F.regexp_extract("path", r"/payload_id=(-?\d+)\.[^/.]*\z", 1).try_cast("bigint")
         self.headers = self._files.listing.where(F.col("path").rlike("/ticker=[^/]*/")).select(
             F.coalesce(given_id, F.xxhash64("path")).alias("payload_id"),
-            _unescaped(F.regexp_extract("path", "(?s).*/ticker=([^/]*)/", 1)).alias("ticker"),
+            percent_decoded(F.regexp_extract("path", "(?s).*/ticker=([^/]*)/", 1)).alias("ticker"),
             F.col("modified_at").alias("fetched_at"),
             "path",
             "length",
@@ -78,8 +79,3 @@ def open_responses(spark: SparkSession, path: str) -> StoredResponses | LandedRe
     """The landed files that `path` matches if it ends in `.json`, or else the table there."""
     landed = path.lower().endswith(".json")
     return LandedResponses(spark, path) if landed else StoredResponses(spark, path)
-
-
-def _unescaped(name: Column) -> Column:
-    """Undo the percent signs of a partition folder, where a plus sign stands for itself."""
-    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

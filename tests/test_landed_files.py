@@ -92,9 +92,7 @@ def test_a_daily_run_reads_no_landed_byte_twice(spark, landing, sheet, address,
     out = str(tmp_path / "out")
     with opened_files(landing) as opened:
         daily.run_daily(spark, sheet, f"{address(landing)}/*.json", out, SETTINGS).collect()
-    assert set(opened.values()) == {1}
-    if address is str:
-        assert set(opened) == {"ticker=A/retry/second.json", "ticker=B/payload_id=10.json"}
+    assert opened == {"ticker=A/retry/second.json": 1, "ticker=B/payload_id=10.json": 1}
     assert [row.ticker for row in sorted(spark.read.parquet(f"{out}/alerts").collect())] == [*"AB"]
     quarantine = sorted(spark.read.parquet(f"{out}/quarantine").collect())
     assert quarantine == [("CUT", "bad_payload", 3), ("SILENT", "no_data", None)]
@@ -107,6 +105,20 @@ def test_other_screens_open_only_the_newest_files_once(spark, landing, sheet, tm
     assert opened == {"ticker=A/retry/second.json": 1, "ticker=B/payload_id=10.json": 1}
 
 
+@pytest.mark.parametrize(("words", "most_opened"), [(1 << 18, 61), (1, 600)])
+def test_a_full_filter_on_hadoop_costs_openings_but_changes_no_row(
+    spark, mount, tmp_path, monkeypatch, words, most_opened
+):
+    monkeypatch.setattr(landed, "_MAX_PRUNING_WORDS", words)
+    for day in range(10):
+        for number in range(60):
+            land(tmp_path / f"day {day}" / f"T{number}.csv", f"{number} on {day}", day)
+    with opened_files(tmp_path) as opened:
+        files = inputs.read_research_files(spark, f"{mount(tmp_path)}/*/*.csv").collect()
+    assert sorted(files) == sorted((f"T{number}.csv", f"{number} on 9") for number in range(60))
+    assert set(opened.values()) == {1} and most_opened / 2 < len(opened) <= most_opened
+
+
 def test_parsing_all_responses_opens_each_once(spark, landing, tmp_path):
     with opened_files(landing) as opened:
         parsed = ingest.ingest_payloads(spark, f"{landing}/*.json", str(tmp_path / "out"))
@@ -137,11 +149,11 @@ def test_each_history_is_read_once_and_an_empty_one_reported(spark, address, tmp
     assert sorted(rejects.collect()) == [("B %+.csv", "missing_column"), ("C.csv", "empty_file")]
 
 
-def test_only_the_latest_download_of_a_history_is_read(spark, tmp_path):
+def test_only_the_latest_download_of_a_history_is_read(spark, address, tmp_path):
     for minutes, name in enumerate(["may/A.csv", "june/A.csv", "may/B.csv", "may/nested/C.csv"]):
         land(tmp_path / name, name, minutes)
     with opened_files(tmp_path) as opened:
-        files = dict(inputs.read_research_files(spark, f"{tmp_path}/*/*.csv").collect())
+        files = dict(inputs.read_research_files(spark, f"{address(tmp_path)}/*/*.csv").collect())
     assert files == {"A.csv": "june/A.csv", "B.csv": "may/B.csv"}
     assert set(opened) == set(files.values())
 
