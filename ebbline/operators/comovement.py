@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ebbline.functions.numeric import simple_return
 from ebbline.operators.components import connected_components, smallest_connected
 from ebbline.operators.series import BY_TICKER
-from ebbline.workspace import pin, stage
+from ebbline.operators.skew import join_skewed
+from ebbline.workspace import pin
 
 BLOCK_TICKERS = 1024
 
@@ -73,7 +74,7 @@ def comovement_groups(
     groups = members.groupBy("component").agg(
         F.min("ticker").alias("group_ticker"), F.count("*").alias("group_size")
     )
-    return members.join(pin(groups), "component").drop("component")
+    return join_skewed(members, pin(groups), ["component"], "ticker").drop("component")
 
 
 def _tiles(stocks: DataFrame, block_tickers: int) -> DataFrame:
@@ -81,7 +82,7 @@ def _tiles(stocks: DataFrame, block_tickers: int) -> DataFrame:
     sizes = stocks.groupBy("industry").agg(F.ceil(F.count("*") / block_tickers).alias("blocks"))
     member = F.struct("block", "ticker", *(F.col("returns")[n].alias(n) for n in ("day", "gain")))
     return (
-        stocks.join(stage(sizes), "industry")
+        join_skewed(stocks, pin(sizes), ["industry"], "ticker")
         .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
         .groupBy("industry", "blocks", "block")
         .agg(F.collect_list(member).alias("members"))

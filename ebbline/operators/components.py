@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.operators.skew import join_salted, look_up
 from ebbline.workspace import pin
 
 # A graph is contracted across the cluster until it has no more edges than one task can finish.
@@ -20,21 +21,19 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
 
     Every pass merges each node into the neighbor with the smallest hash, which shrinks the graph by
     a constant share however long its chains are (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020). No pass lists the neighbors of a hub.
+    component analysis", 2020). No pass brings the edges of a hub into one task.
     """
     edges = _distinct_edges(edges)
     merges = []
     while edges.count() > max_task_edges:
         merges.append(_leaders(edges, salt=len(merges)))
-        for end in ("left", "right"):
-            moved = merges[-1].withColumnRenamed("node", end)
-            edges = edges.join(moved, end).drop(end).withColumnRenamed("leader", end)
-        edges = _distinct_edges(edges)
+        half_moved = pin(_moved(edges, merges[-1], "left", "right"))
+        edges = _distinct_edges(_moved(half_moved, merges[-1], "right", "left"))
 
     kind = edges.schema["left"].dataType.simpleString()
     labels = edges.coalesce(1).mapInArrow(_label_edges, f"node {kind}, component {kind}")
     for leaders in reversed(merges):
-        followed = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
+        followed = look_up(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "node")
         labels = pin(followed.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
@@ -44,6 +43,12 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return pin(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
 
 
+def _moved(edges: DataFrame, leaders: DataFrame, end: str, other_end: str) -> DataFrame:
+    """The distinct edges that result when one `end` of each is replaced by its leader."""
+    led = join_salted(edges, leaders.withColumnRenamed("node", end), [end], other_end)
+    return led.select(F.col("leader").alias(end), other_end).distinct()
+
+
 def _leaders(edges: DataFrame, salt: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbors."""
     left, right = (

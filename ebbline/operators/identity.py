@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators.components import connected_components
+from ebbline.operators.skew import join_skewed
 from ebbline.workspace import pin
 
 
@@ -12,6 +13,7 @@ def identity_groups(listings: DataFrame) -> DataFrame:
 
     Listings are linked by any code that they share, as symbol or ticker. The graph has codes for
     nodes and listings for edges, so a code that many listings repeat creates no pairs of them.
+    Nor do its listings, or those of one large group, meet in one task.
     """
     symbol, ticker = (F.nullif(F.col(name), F.lit("")) for name in ("symbol", "ticker"))
     rows = listings.select(
@@ -21,7 +23,7 @@ def identity_groups(listings: DataFrame) -> DataFrame:
     )
     coded = rows.where(F.col("left").isNotNull())
     labels = pin(connected_components(coded)).withColumnRenamed("node", "left")
-    members = coded.join(labels, "left", "left").select(
+    members = join_skewed(coded, labels, ["left"], "listing_id", "left").select(
         "listing_id", F.coalesce("component", "left").alias("component")
     )
     codes = labels.groupBy("component").agg(F.count("*").alias("group_codes"))
@@ -37,4 +39,5 @@ def identity_groups(listings: DataFrame) -> DataFrame:
         F.lit(1).alias("group_rows"),
         F.lit(0).alias("group_codes"),
     )
-    return members.join(groups, "component").drop("component").unionByName(uncoded)
+    grouped = join_skewed(members, groups, ["component"], "listing_id")
+    return grouped.drop("component").unionByName(uncoded)

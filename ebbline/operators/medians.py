@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.operators.skew import join_skewed
 from ebbline.workspace import stage
 
 MAX_GROUP_VALUES = 100_000
@@ -28,7 +29,7 @@ def with_median_input(
     `frame`, which should therefore be stored. The keys must not be null.
     """
     keys, number = list(keys), F.col(value)
-    values = frame.select(*keys, value).where(number.isNotNull())
+    values, whole_row = frame.where(number.isNotNull()), F.struct(*frame.columns)
     too_wide = (F.col("_inside") > max_group_values) & (F.col("_low") < F.col("_high"))
     extents = values.groupBy(*keys).agg(
         F.min(value).alias("_low"), F.max(value).alias("_high"), F.count("*").alias("_inside")
@@ -37,12 +38,13 @@ def with_median_input(
     if ranges.isEmpty():
         return frame.withColumn(name, number)
     for _ in range(_MAX_PASSES):
-        narrowed = _narrow(values.join(ranges.where(too_wide), keys), keys, value)
-        ranges = stage(ranges.where(~too_wide).unionByName(narrowed))
+        ranged = join_skewed(values, ranges.where(too_wide), keys, whole_row)
+        ranges = stage(ranges.where(~too_wide).unionByName(_narrow(ranged, keys, value)))
         if ranges.where(too_wide).isEmpty():
             break
     clamped = F.when(number.isNotNull(), F.least(F.greatest(value, "_low"), "_high"))
-    return frame.join(ranges, keys, "left").select(*frame.columns, clamped.alias(name))
+    ranged = join_skewed(frame, ranges, keys, whole_row, "left")
+    return ranged.select(*frame.columns, clamped.alias(name))
 
 
 def _narrow(values: DataFrame, keys: list[str], value: str) -> DataFrame:

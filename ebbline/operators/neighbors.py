@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import TOLERANCE, share
 from ebbline.operators.ranking import with_position
+from ebbline.operators.skew import join_skewed
 from ebbline.workspace import stage
 
 BLOCK_SHAPES = 256
@@ -81,16 +82,15 @@ def nearest_shapes(
 
 
 def _second_neighbors(best: DataFrame, shapes: DataFrame) -> DataFrame:
-    """The distance from each ticker to the neighbors of its neighbors."""
+    """The distance from each ticker to the neighbors of its neighbors, which many may share."""
     links = best.select("ticker", "neighbor")
-    paths = links.toDF("ticker", "via").join(links.toDF("via", "neighbor"), "via")
+    first_steps, second_steps = links.toDF("ticker", "via"), links.toDF("via", "neighbor")
+    paths = join_skewed(first_steps, second_steps, ["via"], "ticker")
+    pairs = paths.where(F.col("ticker") != F.col("neighbor")).select(*links.columns).distinct()
     gaps = F.zip_with("shape", "other", lambda own, other: own - other)
     distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
     return (
-        paths.where(F.col("ticker") != F.col("neighbor"))
-        .select("ticker", "neighbor")
-        .distinct()
-        .join(shapes.toDF("neighbor", "other"), "neighbor")
+        join_skewed(pairs, shapes.toDF("neighbor", "other"), ["neighbor"], "ticker")
         .join(shapes, "ticker")
         .select("ticker", "neighbor", distance.alias("distance"))
     )

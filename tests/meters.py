@@ -1,4 +1,4 @@
-"""Measuring what a job really does: which files it opens, and how many bytes it shuffles."""
+"""Measuring what a job really does: which files it opens, and what it shuffles where."""
 
 import ctypes
 import os
@@ -45,6 +45,21 @@ def opened_files(root: Path) -> Iterator[Counter]:
 
 def shuffled_bytes(spark, job: Callable[[], object]) -> int:
     """Run `job`, and add up what all its stages wrote to shuffle files."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, job))
+
+
+def most_rows_in_a_task(spark, job: Callable[[], object]) -> int:
+    """Run `job`, and find the most rows that a task of a parallel stage read from a shuffle."""
+    store, rows = spark.sparkContext._jsc.sc().statusStore(), [0]
+    for stage in _stages_of(spark, job):
+        if stage.numTasks() > 1 and stage.shuffleReadRecords() > max(rows):
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            rows += [task.shuffleReadMetrics().recordsRead() for task in metrics]
+    return max(rows)
+
+
+def _stages_of(spark, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -55,4 +70,4 @@ def shuffled_bytes(spark, job: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.operators import skew
 from ebbline.operators.bars import resample
 from ebbline.operators.comovement import comovement_groups
 from ebbline.operators.components import connected_components
@@ -102,7 +103,9 @@ def test_a_constantly_polled_bar_has_the_same_versions_in_slices(spark):
     assert_same_rows(revision_history(feed, max_task_rows=10).toArrow(), whole)
 
 
-def test_an_industry_cut_into_blocks_has_the_same_groups(spark, defined):
+@pytest.mark.parametrize("limit", [-1, skew.MAX_BROADCAST_BYTES])
+def test_an_industry_cut_into_blocks_has_the_same_groups(spark, defined, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
     history = defined("alerted_history_export").join(defined("ticker_industries"), "ticker")
     groups = comovement_groups(spark.createDataFrame(history), block_tickers=2)
     assert_same_rows(groups.toArrow(), defined("alert_comovement_groups"))
