@@ -10,8 +10,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import look_up
 from ebbline.llm.phrase_counts import MIN_COUNT, count_phrases
+from ebbline.operators.skew import look_up
 from ebbline.workspace import stage
 
 TOP = 2000

@@ -8,8 +8,9 @@ Python runs in a task.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import MAX_BROADCAST_BYTES, join_measured, text_of
+from ebbline.llm.frames import join_measured, text_of
 from ebbline.llm.positional_index import PositionalIndex, find_phrases, terms_of
+from ebbline.operators.skew import MAX_BROADCAST_BYTES
 from ebbline.workspace import stage
 
 WINDOW_WORDS = 10

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from ebbline.llm.arrays import binary_array, bounds_of, flatten
-from ebbline.llm.frames import look_up, with_group_totals
 from ebbline.llm.quantizer import Quantizer, fit_quantizer, lossless_margin, unit_vectors
 from ebbline.operators.components import connected_components, smallest_connected
+from ebbline.operators.skew import look_up, with_group_totals
 from ebbline.workspace import stage
 
 MIN_COSINE = 0.93

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.names import unused_name
-from ebbline.llm.frames import text_of, with_group_totals
+from ebbline.llm.frames import text_of
 from ebbline.operators.sieve import Sieve
+from ebbline.operators.skew import with_group_totals
 from ebbline.workspace import stage
 
 PREFIX_CHARS = 256

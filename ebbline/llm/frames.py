@@ -1,18 +1,16 @@
 """DataFrame building blocks that the corpus operators share. None of them runs Python in a task."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal
-from ebbline.functions.names import unused_name
 from ebbline.operators.sieve import Sieve
+from ebbline.operators.skew import join_salted, measured_bytes
 from ebbline.workspace import scratch_folder, stage
 
-MAX_BROADCAST_BYTES = 64 << 20
-
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Parquet options for rows of a megabyte or so that are compressed already.
 _BLOB_OPTIONS = {
@@ -72,46 +70,6 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
-def _salted(rows: DataFrame, spread_by: str) -> tuple[DataFrame, str]:
-    """Give each row one of as many salts as there are shuffle partitions."""
-    name = unused_name(rows, "salt")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.withColumn(name, F.pmod(F.xxhash64(spread_by), F.lit(salts))), name
-
-
-def with_group_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    totals: Mapping[str, tuple[Column, Callable[[str], Column]]],
-) -> DataFrame:
-    """Add aggregates of each row's group to the row, without bringing a group into one task.
-
-    `totals` maps each new column to an aggregate of rows and the function that merges its partial
-    values. A group is split by the column `spread_by`. The keys must not be null.
-    """
-    salted, salt = _salted(rows, spread_by)
-    partial = [aggregate.alias(name) for name, (aggregate, _) in totals.items()]
-    group = Window.partitionBy(*keys)
-    merged = {name: merge(name).over(group) for name, (_, merge) in totals.items()}
-    cells = salted.groupBy(*keys, salt).agg(*partial).withColumns(merged)
-    return salted.join(cells, [*keys, salt]).drop(salt)
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join a `table` that has one row per key, splitting frequent keys by `spread_by`."""
-    salted, salt = _salted(rows, spread_by)
-    cells = salted.select(*keys, salt).distinct().join(table, list(keys))
-    return salted.join(cells, [*keys, salt], "left").drop(salt)
-
-
-def join_salted(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """An inner join that splits the frequent keys of `rows` by `spread_by`."""
-    salted, salt = _salted(rows, spread_by)
-    cells = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(cells, [key, salt]).drop(salt)
-
-
 def join_measured(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, max_bytes: int
 ) -> DataFrame:
@@ -120,8 +78,6 @@ def join_measured(
     Up to `max_bytes` it is broadcast. Beyond that, `rows` pass a sieve and then a salted join.
     """
     table = stage(table)
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_bytes = F.octet_length(F.concat_ws("", *texts)) + 16 * len(table.columns)
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes:
+    if measured_bytes(table) <= max_bytes:
         return rows.join(F.broadcast(table), key)
-    return join_salted(Sieve(table, key).keep(rows, key), table, key, spread_by)
+    return join_salted(Sieve(table, key).keep(rows, key), table, [key], spread_by)

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.grids import array_literal
-from ebbline.llm.frames import look_up, text_of
+from ebbline.llm.frames import text_of
 from ebbline.llm.license_texts import standard_texts
+from ebbline.operators.skew import look_up
 from ebbline.workspace import stage
 
 MAX_BROADCAST_DIGESTS = 200_000

@@ -16,8 +16,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.llm.frames import MAX_BROADCAST_BYTES, join_measured, look_up, text_of
+from ebbline.llm.frames import join_measured, text_of
 from ebbline.operators.sieve import SIEVE_KEYS, Sieve
+from ebbline.operators.skew import MAX_BROADCAST_BYTES, look_up
 from ebbline.workspace import stage
 
 # A term is a run of digits, of the letters a to z, and of characters outside ASCII. Java matches

@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.arrays import as_bytes
 from ebbline.llm.fingerprints import Fingerprints
-from ebbline.llm.frames import join_salted, look_up, text_of
+from ebbline.llm.frames import text_of
 from ebbline.operators.sieve import Sieve
+from ebbline.operators.skew import join_salted, look_up
 from ebbline.workspace import stage
 
 # In Java, white space is the blank and the characters from tab to carriage return.
@@ -157,7 +158,7 @@ class _Trie:
         (longest,) = conversations.agg(F.max(head)).first()
         offered = originals.where(_depth() <= longest).withColumnRenamed("conv_id", "base_id")
         wanted = conversations.select("conv_id", rebuild.base(conv_id).alias("base_id"))
-        borrowed = join_salted(wanted, offered, "base_id", "conv_id").where(_depth() <= head)
+        borrowed = join_salted(wanted, offered, ["base_id"], "conv_id").where(_depth() <= head)
         roots = conversations.select("conv_id", monoid.empty().alias("node"))
         openings = stage(borrowed.drop("base_id").unionByName(roots, allowMissingColumns=True))
         seams = (

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.names import unused_name
-from ebbline.llm.frames import look_up, text_rows, with_group_totals
+from ebbline.llm.frames import text_rows
 from ebbline.llm.hamming_trie import MAX_SUBTRIE, spanning_links
 from ebbline.operators.components import connected_components
 from ebbline.operators.sieve import Sieve
+from ebbline.operators.skew import look_up, with_group_totals
 from ebbline.workspace import stage
 
 SHINGLE_WORDS = 3
