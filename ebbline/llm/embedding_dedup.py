@@ -27,7 +27,7 @@ from pyspark.sql.types import FloatType
 from ebbline.llm.arrays import binary_array, bounds_of, flatten
 from ebbline.llm.quantizer import Quantizer, fit_quantizer, lossless_margin, unit_vectors
 from ebbline.operators.components import connected_components, smallest_connected
-from ebbline.operators.skew import look_up, with_group_totals
+from ebbline.operators.skew import join_skewed, look_up, with_group_totals
 from ebbline.workspace import stage
 
 MIN_COSINE = 0.93
@@ -207,7 +207,7 @@ def _tiles(nodes: DataFrame, quantizer: Quantizer, block_size: int, dtype: type)
     draw = F.xxhash64("node")
     block = F.when(member, F.pmod(draw, members)).otherwise(members + F.pmod(draw, visitors))
     partners = F.sequence(F.lit(0), F.when(member, members + visitors).otherwise(members) - 1)
-    placed = entries.join(crowded, ["scope", "list"], "left").select(
+    placed = join_skewed(entries, crowded, ["scope", "list"], "node", "left").select(
         *nodes.columns,
         "list",
         "home",

@@ -8,6 +8,7 @@ import pytest
 
 from ebbline.llm.embedding_dedup import near_duplicate_vectors
 from ebbline.llm.quantizer import fit_quantizer, unit_vectors
+from ebbline.operators import skew
 from tests.llm.samples import groups_of, smallest_id
 
 
@@ -95,7 +96,11 @@ def test_the_default_recall_holds_for_the_links_of_a_loose_group(loose_group):
     assert (found <= n_links).all() and found.sum() >= 0.99 * n_links.sum()
 
 
-def test_crowds_copies_and_odd_vectors_are_counted_exactly(spark, many_partitions):
+@pytest.mark.parametrize("broadcast_bytes", [-1, skew.MAX_BROADCAST_BYTES])
+def test_crowds_copies_and_odd_vectors_are_counted_exactly(
+    spark, many_partitions, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     random = np.random.default_rng(2)
     units = unit_vectors(random.normal(size=(100, 20)))
     crowd = turned(np.tile(units[0], (90, 1)), 0.96, random)
