@@ -5,12 +5,13 @@ however many items have it. The index depends on no benchmark, so a new one cost
 Python runs in a task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm.frames import join_measured, text_of
-from ebbline.llm.positional_index import PositionalIndex, find_phrases, terms_of
-from ebbline.operators.skew import MAX_BROADCAST_BYTES
+from ebbline.llm.positional_index import PositionalIndex, find_phrases, split_at_terms, terms_of
+from ebbline.operators.sieve import Sieve
+from ebbline.operators.skew import MAX_BROADCAST_BYTES, look_up
 from ebbline.workspace import stage
 
 WINDOW_WORDS = 10
@@ -62,6 +63,59 @@ def contamination(
     )
 
 
+def clean_passages(
+    docs: DataFrame,
+    report: DataFrame,
+    *,
+    min_words: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """What is left of `docs` once the spans of their `contamination` report are cut out.
+
+    Gives `doc_id`, the position `start` of a passage's first word, and its `text` as written. Each
+    passage is a row of its own, since joining two could make a new window. One that a cut leaves
+    with fewer than `min_words` words is dropped. Only texts that may have hits are shuffled.
+
+    A document without hits is one passage, even if it is empty, and a null text counts as empty. A
+    very long one is cut like any other. Repeated rows each give their passages, but rows that share
+    an id, or have none, also share their spans. Other columns are ignored, and an empty table gives
+    an empty one.
+    """
+    if min_words < 1:
+        raise ValueError(f"a passage needs at least one word, got {min_words}")
+    doc_id = F.col(id_col).cast("bigint").alias("doc_id")
+    # Within a struct, a null id joins like any other.
+    rows = docs.select(F.struct(doc_id).alias("row"), text_of(text_col).alias("text"))
+    spans = stage(_merged_spans(report.select(F.struct("doc_id").alias("row"), F.inline("spans"))))
+    suspects, others = Sieve(spans, "row").split(rows, "row")
+    whole = F.array(F.struct(F.lit(0).alias("start"), "text"))
+    cut = _around_spans(F.col("text"), F.col("spans"), min_words)
+    passages = F.when(F.col("spans").isNull(), whole).otherwise(cut)
+    return (
+        look_up(stage(suspects), spans, ["row"], "text")
+        .select("row.doc_id", F.inline(passages))
+        .union(others.select("row.doc_id", F.inline(whole)))
+    )
+
+
+def _around_spans(text: Column, spans: Column, min_words: int) -> Column:
+    """The `start` and `text` of the passages before, between and behind sorted `spans`."""
+
+    def passages(words: Column) -> Column:
+        def between(start: Column, stop: Column) -> Column:
+            n_words = F.least(stop, F.size(words)) - start
+            written = F.array_join(F.slice(words, start + 1, n_words), "").alias("text")
+            return F.when(n_words >= min_words, F.struct(start.alias("start"), written))
+
+        starts = F.array_prepend(spans["stop"], 0).cast("array<int>")
+        stops = F.array_append(spans["start"], F.size(words)).cast("array<int>")
+        return F.array_compact(F.zip_with(starts, stops, between))
+
+    # Going through a lambda makes Spark split the text once, however many passages it has.
+    return F.transform(F.array(split_at_terms(text)), passages)[0]
+
+
 def _distinct_windows(benchmark: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     """Each window's `terms`, the `item_ids` that have it, and a `phrase_id`."""
     items = benchmark.select(

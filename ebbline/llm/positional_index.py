@@ -23,7 +23,8 @@ from ebbline.workspace import stage
 
 # A term is a run of digits, of the letters a to z, and of characters outside ASCII. Java matches
 # this ten times faster than the same class written as a negation.
-TERM = r"[a-z0-9\x80-\x{10FFFF}]++"
+_IN_TERM = r"a-z0-9\x80-\x{10FFFF}"
+TERM = f"[{_IN_TERM}]++"
 
 # Every document ends in a posting of this term, which has its id and, as position, its length.
 _END = ""
@@ -59,6 +60,12 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(TERM), 0)
 
 
+def split_at_terms(text: Column) -> Column:
+    """Each term as it is written, with what follows it. The first also has what precedes it."""
+    between = f"[^A-Z{_IN_TERM}]*+"
+    return F.regexp_extract_all(text, F.lit(rf"\G{between}[A-Z{_IN_TERM}]++{between}"), 0)
+
+
 def write_index(
     docs: DataFrame, path: str, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> PositionalIndex:
