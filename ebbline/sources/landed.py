@@ -40,8 +40,8 @@ _OPEN_COST_BYTES = 64 << 10
 _THREADS = 8
 _PORTION_BYTES = 8 << 20
 _PAGE_ENTRIES = 50_000
-# The filter on Spark's list of files is part of the plan. At this size it holds a million paths, and
-# lets under 1% of the others through.
+# The filter on Spark's list of files is part of the plan. At this size it holds a million paths,
+# and lets under 1% of the others through.
 _MAX_PRUNING_WORDS = 1 << 18
 
 _ENTRY_COLUMNS = "path string, is_folder boolean, length bigint, modified_ms bigint"
