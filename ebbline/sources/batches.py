@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.grids import array_literal
 from ebbline.sources import filesystem
 from ebbline.sources.schemas import BAR_VERSIONS
+from ebbline.sources.tables import tasks_for
 
 # A batch of bars is cut into one of these numbers of buckets, by a hash of the ticker.
 BUCKET_COUNTS = tuple(1 << bits for bits in range(13))
@@ -31,13 +32,18 @@ def write_batch(
     batch: int,
     partitions: Sequence[str] = (),
     order: Sequence[str] = (),
+    size: int = 0,
 ) -> DataFrame:
     """Replace one batch of the table at `path` with `rows`, and return them as stored.
 
-    Further `partitions` get as few files as their size allows, each sorted by `order`.
+    Further `partitions` get as few files as their size allows, each sorted by `order`. If the
+    `size` of the batch in rows is given, tasks share it evenly, however crowded a partition is.
     """
     if partitions:
-        placed = rows.hint("rebalance", *map(F.col, partitions))
+        if tasks := tasks_for(rows, size):
+            placed = rows.repartitionByRange(tasks, *partitions, *order, F.xxhash64(*rows.columns))
+        else:
+            placed = rows.hint("rebalance", *map(F.col, partitions))
         rows = placed.sortWithinPartitions(*partitions, *order)
     folder = f"{path}/batch={batch}"
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partitions).parquet(folder)
@@ -110,15 +116,19 @@ def of_tickers(versions: DataFrame, tickers: DataFrame) -> DataFrame:
     return nearby.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
 
 
-def add_to_days(rows: DataFrame, path: str, batch: int, day: str, unit: str) -> DataFrame:
-    """Store a batch, and return the rows of all batches that share a `day` with it.
+def add_to_days(
+    rows: DataFrame, path: str, batch: int, day: str, unit: str, size: int = 0
+) -> DataFrame:
+    """Store a batch of up to `size` rows, and return all stored rows that share a `day` with it.
 
     The table is partitioned by `period`, the first day of the `unit` ('year' or 'month').
     """
     placed = rows.withColumn("period", F.trunc(day, unit).cast("string"))
-    brought = write_batch(placed, path, batch, ["period"], [day])
+    brought = write_batch(placed, path, batch, ["period"], [day], size)
     span = F.min(day).cast("string"), F.max(day).cast("string")
     periods, first, last = brought.agg(F.collect_set("period"), *span).first()
     stored = rows.sparkSession.read.schema(brought.schema).parquet(path)
     nearby = stored.where(F.col("period").isin(periods) & F.col(day).between(first, last))
-    return nearby.join(brought.select(day).distinct(), day, "left_semi").select(*rows.columns)
+    # There is one row per calendar day. A shuffled join would send a whole backfill to one task.
+    days = F.broadcast(brought.select(day).distinct())
+    return nearby.join(days, day, "left_semi").select(*rows.columns)

@@ -1,5 +1,7 @@
 """Parquet tables: checked reads and repeatable writes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,6 +12,9 @@ _READABLE_AS = {
     "timestamp_ntz": {"timestamp"},
 }
 
+# Every sort in a task holds all of its rows, which adds up to 1 KB a row under many windows.
+ROWS_PER_TASK = 500_000
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column, or holds it in another type."""
@@ -56,6 +61,25 @@ def spread(rows: DataFrame, key: str, scan: DataFrame | None = None) -> DataFram
     return rows if tasks >= _cores(rows) else rows.repartition(_cores(rows), key)
 
 
+def tasks_for(frame: DataFrame, size: int) -> int | None:
+    """How many tasks, in whole turns of the cores, keep `size` rows to `ROWS_PER_TASK` each.
+
+    It is None for rows that fit one task, which Spark may place as it likes.
+    """
+    if size <= ROWS_PER_TASK:
+        return None
+    return math.ceil(size / (ROWS_PER_TASK * _cores(frame))) * _cores(frame)
+
+
+def shuffle_by(frame: DataFrame, key: str, size: int) -> DataFrame:
+    """Shuffle up to `size` rows by `key`, so that more rows make more tasks and not larger ones.
+
+    Spark by itself goes by compressed bytes, and never beyond the session's number of partitions.
+    """
+    tasks = tasks_for(frame, size)
+    return frame.repartition(tasks, key) if tasks else frame.repartition(key)
+
+
 def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 

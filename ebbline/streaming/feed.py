@@ -11,7 +11,7 @@ from ebbline.settings import ScreenSettings
 from ebbline.sources import batches
 from ebbline.sources.inputs import read_listings
 from ebbline.sources.schemas import PRICE_FEED
-from ebbline.sources.tables import write_table
+from ebbline.sources.tables import shuffle_by, write_table
 from ebbline.streaming.landing import Landing
 from ebbline.workspace import stage
 
@@ -124,7 +124,9 @@ def refresh_industry_weeks(
     def handle(feed: DataFrame, batch: int) -> None:
         arrived = current_bars(feed, screen.SCREEN_VALUES)
         arrived = arrived.withColumn("week_start", F.trunc("date", "week"))
-        versions = batches.add_to_days(arrived, f"{output_dir}/bars", batch, "week_start", "year")
+        versions = batches.add_to_days(
+            arrived, f"{output_dir}/bars", batch, "week_start", "year", feed.count()
+        )
         bars = with_industry(newest_per_key(versions, BAR_KEY, FEED_PRECEDENCE), listings, settings)
         batches.write_batch(market.industry_weeks(bars), weeks_path, batch)
 
@@ -138,8 +140,12 @@ def monitor_feed(spark: SparkSession, landing: Landing, output_dir: str) -> Data
 
     def handle(feed: DataFrame, batch: int) -> None:
         arrived = quality.delivery_facts(feed)
-        deliveries = batches.add_to_days(arrived, deliveries_path, batch, "fetch_date", "month")
-        batches.write_batch(quality.hourly_health(deliveries.distinct()), health_path, batch)
+        deliveries = batches.add_to_days(
+            arrived, deliveries_path, batch, "fetch_date", "month", feed.count()
+        )
+        # A batch stores a record once at most, so there is little to reduce before the shuffle.
+        records = shuffle_by(deliveries, "record_id", deliveries.count()).distinct()
+        batches.write_batch(quality.hourly_health(records), health_path, batch)
 
     landing.drain(spark, PRICE_FEED, output_dir, handle)
     return _last_written(spark, health_path, "fetch_date", "fetch_hour")

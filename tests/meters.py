@@ -59,6 +59,17 @@ def most_rows_in_a_task(spark, job: Callable[[], object]) -> int:
     return max(rows)
 
 
+def largest_tasks(spark, job: Callable[[], object], min_rows: int) -> list[int]:
+    """Run `job`. Of each stage that read `min_rows` shuffled rows, in order: the most in a task."""
+    store, largest = spark.sparkContext._jsc.sc().statusStore(), []
+    for stage in sorted(_stages_of(spark, job), key=lambda stage: stage.stageId()):
+        if stage.shuffleReadRecords() >= min_rows:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
+            largest.append(max(task.shuffleReadMetrics().recordsRead() for task in metrics))
+    return largest
+
+
 def _stages_of(spark, job: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
