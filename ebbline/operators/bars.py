@@ -11,6 +11,7 @@ from ebbline.functions.grids import rows_literal
 from ebbline.functions.numeric import exact_sum
 from ebbline.functions.parsing import checked_day, finite, leading_day
 from ebbline.operators.newest import newest_per_key
+from ebbline.sources.tables import shuffle_by
 
 BAR_KEY = ("ticker", "date")
 PRICES = ("high", "low", "close")
@@ -64,6 +65,14 @@ def current_bars(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFra
     return newest_per_key(usable_records(feed, values), BAR_KEY, FEED_PRECEDENCE)
 
 
+def bar_series(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
+    """The `current_bars`, gathered by ticker for the windows over whole histories.
+
+    Those windows all run in the tasks of this shuffle, so the feed is counted to size them.
+    """
+    return shuffle_by(current_bars(feed, values), "ticker", feed.count())
+
+
 def delay_days() -> Column:
     """How many calendar days after its trading day a typed record was fetched."""
     return F.datediff(F.col("fetched_at").cast("date"), "date")

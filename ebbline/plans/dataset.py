@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import histories, screen, states, universe
-from ebbline.operators.bars import BAR_KEY, current_bars
+from ebbline.operators.bars import BAR_KEY, bar_series, current_bars
 from ebbline.operators.indicators import with_action_signal
 from ebbline.settings import ScreenSettings
 from ebbline.sources import inputs
@@ -45,6 +45,14 @@ class Dataset:
         """The bars of the symbols that are screened, over all time."""
         return universe.only_eligible(self.bars(*values), self.listings(), SCREEN)
 
+    def series(self, *values: str) -> DataFrame:
+        """The `bars`, gathered by ticker for windows."""
+        return bar_series(self.feed(), values).select(*BAR_KEY, *values)
+
+    def eligible_series(self, *values: str) -> DataFrame:
+        """The `eligible_bars`, gathered by ticker for windows."""
+        return universe.only_eligible(self.series(*values), self.listings(), SCREEN)
+
     def screened_bars(self, *more_values: str) -> DataFrame:
         """The eligible bars within the lookback, with close, volume and `more_values`."""
         values = (*screen.SCREEN_VALUES, *more_values)
@@ -65,7 +73,7 @@ class Dataset:
 
     def causal_history(self) -> DataFrame:
         """The signals of all years, with the readings over each bar's own trailing year."""
-        return histories.causal_history(self.eligible_bars(*screen.SCREEN_VALUES), SCREEN)
+        return histories.causal_history(self.eligible_series(*screen.SCREEN_VALUES), SCREEN)
 
     def market_states(self) -> DataFrame:
         """What the agents see of every ticker."""

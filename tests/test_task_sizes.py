@@ -6,9 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from ebbline.operators.bars import bar_series, current_bars
+from ebbline.plans.catalog import QUERIES
 from ebbline.sources import tables
 from ebbline.streaming.feed import monitor_feed
-from tests.helpers import days_until, evening, frame_of, record
+from tests.helpers import assert_same_rows, days_until, evening, frame_of, listed, record, save
 from tests.meters import largest_tasks
 
 TICKERS = [f"T{number}" for number in range(200)]
@@ -18,6 +20,10 @@ ROWS_PER_TASK = 1500
 # Hashes and sampled ranges don't deal rows out quite evenly.
 MOST_ROWS = 2 * ROWS_PER_TASK
 
+SERIES_QUERIES = [
+    "causal_signal_history",
+]
+
 
 @pytest.fixture(scope="module")
 def backfill():
@@ -29,6 +35,14 @@ def backfill():
     ]
 
 
+@pytest.fixture(scope="module")
+def market_dir(backfill, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("backfill")
+    save(folder / "price_feed.parquet", "price_feed", backfill)
+    save(folder / "listings.parquet", "listings", listed(*TICKERS))
+    return str(folder)
+
+
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", ROWS_PER_TASK)
@@ -43,3 +57,19 @@ def test_the_monitor_spreads_a_backfill_and_counts_it_once(spark, backfill, tmp_
 
     (hour,) = monitor_feed(spark, SimpleNamespace(drain=drain), str(tmp_path)).collect()
     assert hour == (DAYS[-1], 22, BARS, 0, 0, BARS - len(TICKERS), len(DAYS) - 1)
+
+
+def test_series_get_more_tasks_as_the_feed_grows(spark, backfill, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 10)
+    cores = spark.sparkContext.defaultParallelism
+    blanked = record(TICKERS[0], DAYS[0], None, fetched_at=evening(DAYS[-1]))
+    for turns in (2, 6):
+        feed = frame_of(spark, "price_feed", [blanked, blanked, *backfill][: 10 * cores * turns])
+        assert bar_series(feed).rdd.getNumPartitions() == cores * turns
+        assert_same_rows(bar_series(feed).toArrow(), current_bars(feed).toArrow())
+
+
+@pytest.mark.parametrize("name", SERIES_QUERIES)
+def test_series_are_worked_on_in_small_tasks(spark, market_dir, name):
+    _, *on_bars = largest_tasks(spark, lambda: QUERIES[name](spark, market_dir).toArrow(), BARS)
+    assert max(on_bars) <= MOST_ROWS
