@@ -69,7 +69,7 @@ class Dataset:
 
     def past_signals(self) -> DataFrame:
         """The indicators and signals of all years."""
-        return with_action_signal(self.eligible_bars("close"))
+        return with_action_signal(self.eligible_series("close"))
 
     def causal_history(self) -> DataFrame:
         """The signals of all years, with the readings over each bar's own trailing year."""
