@@ -23,6 +23,7 @@ MOST_ROWS = 2 * ROWS_PER_TASK
 SERIES_QUERIES = [
     "causal_signal_history",
     "q_update_replay",
+    "distinct_signal_tickers",
 ]
 
 
