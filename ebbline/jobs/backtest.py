@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import portfolio
-from ebbline.operators.bars import current_bars
+from ebbline.operators.bars import bar_series, current_bars
 from ebbline.operators.histories import causal_history
 from ebbline.operators.indicators import with_momentum
 from ebbline.operators.screen import SCREEN_VALUES
@@ -24,7 +24,7 @@ def run_backtest(
     stake: float = portfolio.STAKE,
 ) -> DataFrame:
     """Trade the alerts of all years, and write the `ledger` of fills and the daily `portfolio`."""
-    bars = current_bars(read_feed(spark, feed_path), SCREEN_VALUES)
+    bars = bar_series(read_feed(spark, feed_path), SCREEN_VALUES)
     eligible = only_eligible(bars, read_listings(spark, listings_path), settings)
     holdings = stage(portfolio.holdings(causal_history(eligible, settings), stake))
     write_table(portfolio.ledger(holdings), f"{output_dir}/ledger")

@@ -24,6 +24,7 @@ SERIES_QUERIES = [
     "causal_signal_history",
     "q_update_replay",
     "distinct_signal_tickers",
+    "portfolio_backtest_job",
 ]
 
 
