@@ -25,6 +25,7 @@ SERIES_QUERIES = [
     "q_update_replay",
     "distinct_signal_tickers",
     "portfolio_backtest_job",
+    "threshold_sweep",
 ]
 
 
