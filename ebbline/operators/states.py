@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.signals import STATES, market_state
-from ebbline.operators.bars import current_bars
+from ebbline.operators.bars import bar_series
 from ebbline.operators.indicators import with_momentum
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.trend import detrend
@@ -48,7 +48,7 @@ def market_states(detrended: DataFrame, series: Series = BY_TICKER) -> DataFrame
 
 def feed_states(feed: DataFrame) -> DataFrame:
     """The `market_states` of every ticker in the raw feed."""
-    return market_states(detrend(current_bars(feed, ["close"])))
+    return market_states(detrend(bar_series(feed, ["close"])))
 
 
 def latest_states(states: DataFrame, as_of: date) -> DataFrame:

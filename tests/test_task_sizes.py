@@ -26,6 +26,7 @@ SERIES_QUERIES = [
     "distinct_signal_tickers",
     "portfolio_backtest_job",
     "threshold_sweep",
+    "action_log",
 ]
 
 
