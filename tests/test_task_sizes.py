@@ -27,6 +27,7 @@ SERIES_QUERIES = [
     "portfolio_backtest_job",
     "threshold_sweep",
     "action_log",
+    "agent_gain_report",
 ]
 
 
