@@ -28,6 +28,7 @@ SERIES_QUERIES = [
     "threshold_sweep",
     "action_log",
     "agent_gain_report",
+    "training_steps",
 ]
 
 
