@@ -102,7 +102,7 @@ def shared_agent_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_walk_forward_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate settings, trained on past years and judged on each next one, with the winners."""
-    steps = states.market_states(detrend_causally(Dataset(spark, data_dir).bars("close")))
+    steps = states.market_states(detrend_causally(Dataset(spark, data_dir).series("close")))
     return policies.with_choices(policies.walk_forward_scores(steps))
 
 
