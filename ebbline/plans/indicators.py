@@ -14,7 +14,7 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three smoothers behind the indicators, applied to closes."""
     by_span = {"ewma_span": span_decay(MacdSpans().fast)}
     by_center = {"ewma_com": com_decay(indicators.CHAIKIN_SHORT)}
-    closes = Dataset(spark, data_dir).bars("close")
+    closes = Dataset(spark, data_dir).series("close")
     return (
         closes.withColumn("rolling_mean", rolling_mean("close", RSI_PERIOD))
         .transform(with_ewma, "close", by_span)
@@ -35,18 +35,18 @@ def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar relative strength index, from simple means of gains and losses."""
-    return indicators.with_rsi(Dataset(spark, data_dir).bars("close")).drop("close")
+    return indicators.with_rsi(Dataset(spark, data_dir).series("close")).drop("close")
 
 
 def chaikin_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money flow volume, and the oscillator of the daily flows."""
-    flows = indicators.with_chaikin(Dataset(spark, data_dir).bars(*BAR_VALUES))
+    flows = indicators.with_chaikin(Dataset(spark, data_dir).series(*BAR_VALUES))
     return flows.select(*BAR_KEY, "money_flow_volume", "ch_osc")
 
 
 def chaikin_accumulated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulation/distribution line, and its textbook oscillator."""
-    line = indicators.with_accumulated_chaikin(Dataset(spark, data_dir).bars(*BAR_VALUES))
+    line = indicators.with_accumulated_chaikin(Dataset(spark, data_dir).series(*BAR_VALUES))
     return line.select(*BAR_KEY, "ad_line", "ch_osc")
 
 
@@ -57,7 +57,7 @@ def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's least-squares line."""
-    return trend.linear_trend(Dataset(spark, data_dir).bars("close"))
+    return trend.linear_trend(Dataset(spark, data_dir).series("close"))
 
 
 def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,16 +67,16 @@ def robust_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the line forecasts the last 20 closes better than the close before them does."""
-    return trend.trend_holdout(Dataset(spark, data_dir).bars("close"))
+    return trend.trend_holdout(Dataset(spark, data_dir).series("close"))
 
 
 def detrended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes without their ticker's trend, also shifted to bottom out at zero."""
-    detrended = trend.detrend(Dataset(spark, data_dir).bars("close"))
+    detrended = trend.detrend(Dataset(spark, data_dir).series("close"))
     prices = ("close", "trend", "detrended_price", "detrended_price_adj")
     return detrended.select(*BAR_KEY, "n", *prices)
 
 
 def rolling_detrend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes without the trend of their last 250 bars, so that no row looks ahead."""
-    return trend.rolling_detrend(Dataset(spark, data_dir).bars("close"))
+    return trend.rolling_detrend(Dataset(spark, data_dir).series("close"))

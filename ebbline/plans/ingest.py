@@ -84,7 +84,7 @@ def feed_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Halts, unadjusted splits and frozen prices."""
-    return quality.series_breaks(Dataset(spark, data_dir).bars("close"))
+    return quality.series_breaks(Dataset(spark, data_dir).series("close"))
 
 
 def reconcile_price_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def gain_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's price change, split into the gain and the loss that RSI averages."""
     change = BY_TICKER.change("close")
     parts = signals.gain(change).alias("gain"), signals.loss(change).alias("loss")
-    return Dataset(spark, data_dir).bars("close").select(*BAR_KEY, *parts)
+    return Dataset(spark, data_dir).series("close").select(*BAR_KEY, *parts)
 
 
 def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,20 +122,20 @@ def align_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detrended_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI of the detrended price, warm-up included."""
-    detrended = trend.detrend(Dataset(spark, data_dir).bars("close"))
+    detrended = trend.detrend(Dataset(spark, data_dir).series("close"))
     features = with_momentum(detrended, price=AGENT_PRICE, denoise=True)
     return features.select(*BAR_KEY, AGENT_PRICE, "rsi")
 
 
 def detrended_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD of the detrended price, warm-up included."""
-    lines = with_macd(trend.detrend(Dataset(spark, data_dir).bars("close")), price=AGENT_PRICE)
+    lines = with_macd(trend.detrend(Dataset(spark, data_dir).series("close")), price=AGENT_PRICE)
     return lines.select(*BAR_KEY, AGENT_PRICE, "macd", "signal_line", "macd_hist")
 
 
 def drop_warmup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closes that become an agent's steps, with both numberings."""
-    return states.drop_warmup(trend.numbered_closes(Dataset(spark, data_dir).bars("close")))
+    return states.drop_warmup(trend.numbered_closes(Dataset(spark, data_dir).series("close")))
 
 
 def training_horizon(spark: SparkSession, data_dir: str) -> DataFrame:

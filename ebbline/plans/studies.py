@@ -59,7 +59,7 @@ def distinct_signal_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rsi_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide RSI percentiles for each day, which show how unusual a low reading is."""
-    return market.rsi_quantiles(with_rsi(Dataset(spark, data_dir).bars("close")))
+    return market.rsi_quantiles(with_rsi(Dataset(spark, data_dir).series("close")))
 
 
 def liquidity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

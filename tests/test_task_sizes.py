@@ -31,6 +31,7 @@ SERIES_QUERIES = [
     "training_steps",
     "q_learning_next_state",
     "agent_walk_forward_tuning",
+    "moving_averages",
 ]
 
 
