@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators import portfolio
-from ebbline.operators.bars import bar_series, current_bars
+from ebbline.operators.bars import bar_series
 from ebbline.operators.histories import causal_history
 from ebbline.operators.indicators import with_momentum
 from ebbline.operators.screen import SCREEN_VALUES
@@ -42,6 +42,6 @@ def run_paper_trading(
 ) -> DataFrame:
     """Let each screened stock's agent learn and trade over all years, and write its `decisions`."""
     agent = AgentSettings(learning_rate=learning_rate, discount=discount)
-    bars = current_bars(read_feed(spark, feed_path), ["close"])
+    bars = bar_series(read_feed(spark, feed_path), ["close"])
     eligible = only_eligible(bars, read_listings(spark, listings_path), settings)
     return write_table(paper_trades(with_momentum(eligible), agent), f"{output_dir}/decisions")

@@ -32,6 +32,7 @@ SERIES_QUERIES = [
     "q_learning_next_state",
     "agent_walk_forward_tuning",
     "moving_averages",
+    "agent_trading_job",
 ]
 
 
