@@ -31,9 +31,10 @@ def publish_charts(
     buckets: int = 16,
 ) -> DataFrame:
     """Replace the `chart_store` with the charts of all tickers, in `buckets` folders."""
-    bars = current_bars(feed_between(read_feed(spark, feed_path), *settings.lookback))
+    recent = feed_between(read_feed(spark, feed_path), *settings.lookback)
     listings = read_listings(spark, listings_path)
-    charts = technical_charts(bars, listings, settings, frequencies, chaikin_short, chaikin_long)
+    options = frequencies, chaikin_short, chaikin_long
+    charts = technical_charts(current_bars(recent), listings, settings, *options, recent.count())
     bucket = F.concat(F.crc32("ticker") % buckets, F.lit(f"of{buckets}"))
     placed = charts.withColumn("bucket", bucket)
     order = "bucket", "ticker", "frequency", "period_start"

@@ -78,8 +78,11 @@ def delay_days() -> Column:
     return F.datediff(F.col("fetched_at").cast("date"), "date")
 
 
-def resample(bars: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
-    """Roll daily bars up to each of `frequencies`. Weeks start on Monday; nulls are ignored."""
+def resample(bars: DataFrame, frequencies: Sequence[str] = FREQUENCIES, size: int = 0) -> DataFrame:
+    """Roll daily bars up to each of `frequencies`. Weeks start on Monday; nulls are ignored.
+
+    `size`, the most bars that there can be, sizes the tasks here and of the windows that follow.
+    """
     starts = {"day": F.col("date")} | {unit: F.trunc("date", unit) for unit in FREQUENCIES}
     if not frequencies or not set(frequencies) <= set(starts):
         raise ValueError(f"frequencies must be among {[*starts]}, got {[*frequencies]}")
@@ -94,7 +97,7 @@ def resample(bars: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataF
     }
     # A period's days lie in different tasks, so bars are gathered before they are multiplied.
     return (
-        bars.repartition("ticker")
+        shuffle_by(bars, "ticker", size)
         .select("*", F.inline(periods))
         .groupBy("ticker", "frequency", "period_start")
         .agg(

@@ -29,13 +29,15 @@ def technical_charts(
     frequencies: Sequence[str] = CHART_FREQUENCIES,
     chaikin_short: int = CHAIKIN_SHORT,
     chaikin_long: int = CHAIKIN_LONG,
+    size: int = 0,
 ) -> DataFrame:
     """MACD, RSI, money flow and signals over the lookback, for each ticker and frequency alone.
 
     `is_alert` marks the last row of an eligible symbol's series if it passes the screen there.
+    `size`, the most bars that there can be, sizes the tasks.
     """
     series = Series(("ticker", "frequency"), "period_start", settings.lookback_days + 1)
-    periods = resample(within_lookback(bars, settings), frequencies)
+    periods = resample(within_lookback(bars, settings), frequencies, size)
     lines = with_chaikin(with_action_signal(periods, series), series, chaikin_short, chaikin_long)
     eligible = eligible_tickers(listings, settings).withColumn("eligible", F.lit(True))
     alerts = F.col("eligible") & F.col("is_latest") & is_alert(settings)

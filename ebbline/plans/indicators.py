@@ -25,7 +25,7 @@ def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macd_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     """MACD, its signal line, the histogram and the histogram's change."""
-    return indicators.with_macd(Dataset(spark, data_dir).bars("close"))
+    return indicators.with_macd(Dataset(spark, data_dir).series("close"))
 
 
 def macd_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def chaikin_accumulated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and yearly bars."""
-    return resample(Dataset(spark, data_dir).bars(*BAR_VALUES))
+    data = Dataset(spark, data_dir)
+    return resample(data.bars(*BAR_VALUES), size=data.feed().count())
 
 
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def causal_signal_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same indicators and rule on weekly bars, for a slower view of momentum."""
-    weeks = resample(Dataset(spark, data_dir).eligible_bars("close"), ["week"])
+    data = Dataset(spark, data_dir)
+    weeks = resample(data.eligible_bars("close"), ["week"], data.feed().count())
     weeks = weeks.withColumnRenamed("period_start", "week_start")
     return with_action_signal(weeks, Series(order="week_start")).select(
         "ticker", "week_start", "close", "macd_hist", "hist_delta", "rsi", "action_signal"

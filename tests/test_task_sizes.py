@@ -33,6 +33,8 @@ SERIES_QUERIES = [
     "agent_walk_forward_tuning",
     "moving_averages",
     "agent_trading_job",
+    "macd_crossovers",
+    "weekly_signals",
 ]
 
 
@@ -84,3 +86,9 @@ def test_series_get_more_tasks_as_the_feed_grows(spark, backfill, monkeypatch):
 def test_series_are_worked_on_in_small_tasks(spark, market_dir, name):
     _, *on_bars = largest_tasks(spark, lambda: QUERIES[name](spark, market_dir).toArrow(), BARS)
     assert max(on_bars) <= MOST_ROWS
+
+
+def test_charts_are_computed_in_small_tasks(spark, market_dir):
+    publish = QUERIES["chart_store_job"]
+    _, charting, _ = largest_tasks(spark, lambda: publish(spark, market_dir), BARS)
+    assert charting <= MOST_ROWS
