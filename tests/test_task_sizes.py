@@ -35,6 +35,7 @@ SERIES_QUERIES = [
     "agent_trading_job",
     "macd_crossovers",
     "weekly_signals",
+    "shared_agent_training",
 ]
 
 
