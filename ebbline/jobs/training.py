@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.operators import agents, models, research, screen, states
-from ebbline.operators.bars import current_bars, usable_records
+from ebbline.operators.bars import bar_series, usable_records
 from ebbline.operators.indicators import with_momentum
 from ebbline.operators.research import BY_FILE
 from ebbline.operators.trend import detrend
@@ -74,7 +74,7 @@ def direction_examples(
     spark: SparkSession, feed_path: str, listings_path: str, settings: ScreenSettings
 ) -> DataFrame:
     """The direction model's examples, from all years of the eligible symbols."""
-    bars = current_bars(read_feed(spark, feed_path), ["close"])
+    bars = bar_series(read_feed(spark, feed_path), ["close"])
     eligible = only_eligible(bars, read_listings(spark, listings_path), settings)
     return models.direction_examples(with_momentum(eligible))
 

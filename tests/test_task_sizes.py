@@ -36,6 +36,7 @@ SERIES_QUERIES = [
     "macd_crossovers",
     "weekly_signals",
     "shared_agent_training",
+    "direction_classifier",
 ]
 
 
