@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.operators.histories import alerted_history, signal_history
-from ebbline.operators.screen import screened_bars
+from ebbline.operators.screen import screened_bars, screened_series
 from ebbline.settings import ScreenSettings
 from ebbline.sources.history_csv import read_history_csv, write_history_csv
 from ebbline.sources.inputs import read_feed, read_listings
@@ -18,7 +18,8 @@ def write_signal_history(
     settings: ScreenSettings,
 ) -> DataFrame:
     """Write the `signal_history` of all eligible symbols over the lookback."""
-    bars = screened_bars(read_feed(spark, feed_path), read_listings(spark, listings_path), settings)
+    feed, listings = read_feed(spark, feed_path), read_listings(spark, listings_path)
+    bars = screened_series(feed, listings, settings)
     return write_table(signal_history(bars, settings), f"{output_dir}/signal_history")
 
 

@@ -21,6 +21,7 @@ from ebbline.operators.ranking import with_tied_position
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.universe import eligible_tickers, only_eligible, with_company, with_industry
 from ebbline.settings import ScreenSettings
+from ebbline.sources.tables import shuffle_by
 from ebbline.workspace import pin, stage
 
 SCREEN_VALUES = ("close", "volume")
@@ -51,6 +52,12 @@ def screened_bars(
     return only_eligible(current_bars(recent, values), listings, settings)
 
 
+def screened_series(feed: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
+    """The `screened_bars`, gathered by ticker for windows, in tasks sized by a count of records."""
+    size = feed_between(feed, *settings.lookback).count()
+    return shuffle_by(screened_bars(feed, listings, settings), "ticker", size)
+
+
 def _tests(settings: ScreenSettings) -> dict[str, Column]:
     """What a bar must pass to alert, in order, each under the name of its failure."""
     return {

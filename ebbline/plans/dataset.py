@@ -65,7 +65,8 @@ class Dataset:
 
     def signal_history(self) -> DataFrame:
         """The indicators and labels of the lookback."""
-        return histories.signal_history(self.screened_bars(), SCREEN)
+        bars = screen.screened_series(self.feed(), self.listings(), SCREEN)
+        return histories.signal_history(bars, SCREEN)
 
     def past_signals(self) -> DataFrame:
         """The indicators and signals of all years."""

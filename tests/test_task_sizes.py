@@ -37,6 +37,8 @@ SERIES_QUERIES = [
     "weekly_signals",
     "shared_agent_training",
     "direction_classifier",
+    "signal_round_trips",
+    "signal_history",
 ]
 
 
