@@ -40,6 +40,7 @@ SERIES_QUERIES = [
     "signal_round_trips",
     "signal_history",
     "signal_forward_returns",
+    "oversold_episodes",
 ]
 
 
