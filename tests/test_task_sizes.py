@@ -41,6 +41,7 @@ SERIES_QUERIES = [
     "signal_history",
     "signal_forward_returns",
     "oversold_episodes",
+    "next_return_regression",
 ]
 
 
