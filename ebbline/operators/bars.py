@@ -11,7 +11,7 @@ from ebbline.functions.grids import rows_literal
 from ebbline.functions.numeric import exact_sum
 from ebbline.functions.parsing import checked_day, finite, leading_day
 from ebbline.operators.newest import newest_per_key
-from ebbline.sources.tables import shuffle_by
+from ebbline.sources.tables import fills_partitions, shuffle_by
 
 BAR_KEY = ("ticker", "date")
 PRICES = ("high", "low", "close")
@@ -19,6 +19,8 @@ BAR_VALUES = (*PRICES, "volume")
 # Of several records for one bar the latest fetch stands, then the largest id.
 FEED_PRECEDENCE = ("fetched_at", "record_id")
 FREQUENCIES = ("week", "month", "year")
+# A bar's records are dealt into this many lots. A century with a record of each still fits a task.
+_LOTS_PER_BAR = 16
 
 
 def _cleaned(name: str) -> Column:
@@ -69,8 +71,18 @@ def bar_series(feed: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame
     """The `current_bars`, gathered by ticker for the windows over whole histories.
 
     Those windows all run in the tasks of this shuffle, so the feed is counted to size them.
+
+    Spark would reduce the records, and join the bars by ticker, in the session's partitions. Where
+    those are too few, each lot of a bar's records is reduced in sized tasks, and the lots' winners
+    meet in their ticker's task. Joins by ticker then stay in that task too.
     """
-    return shuffle_by(current_bars(feed, values), "ticker", feed.count())
+    size = feed.count()
+    if not fills_partitions(feed, size):
+        return shuffle_by(current_bars(feed, values), "ticker", size)
+    lot, lot_key = F.pmod(F.xxhash64("record_id"), F.lit(_LOTS_PER_BAR)), (*BAR_KEY, "_lot")
+    records = shuffle_by(usable_records(feed, values).withColumn("_lot", lot), lot_key, size)
+    winners = newest_per_key(records, lot_key, FEED_PRECEDENCE).drop("_lot")
+    return newest_per_key(shuffle_by(winners, "ticker", size), BAR_KEY, FEED_PRECEDENCE)
 
 
 def delay_days() -> Column:

@@ -15,13 +15,12 @@ from ebbline.functions.readings import (
     macd_lines,
 )
 from ebbline.functions.signals import BUY, NO_SIGNAL, action_signal
-from ebbline.operators.bars import BAR_VALUES, current_bars, feed_between
+from ebbline.operators.bars import BAR_VALUES, bar_series, current_bars, feed_between
 from ebbline.operators.indicators import with_chaikin
 from ebbline.operators.ranking import with_tied_position
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.universe import eligible_tickers, only_eligible, with_company, with_industry
 from ebbline.settings import ScreenSettings
-from ebbline.sources.tables import shuffle_by
 from ebbline.workspace import pin, stage
 
 SCREEN_VALUES = ("close", "volume")
@@ -54,8 +53,8 @@ def screened_bars(
 
 def screened_series(feed: DataFrame, listings: DataFrame, settings: ScreenSettings) -> DataFrame:
     """The `screened_bars`, gathered by ticker for windows, in tasks sized by a count of records."""
-    size = feed_between(feed, *settings.lookback).count()
-    return shuffle_by(screened_bars(feed, listings, settings), "ticker", size)
+    recent = feed_between(feed, *settings.lookback)
+    return only_eligible(bar_series(recent, SCREEN_VALUES), listings, settings)
 
 
 def _tests(settings: ScreenSettings) -> dict[str, Column]:

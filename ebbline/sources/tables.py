@@ -1,6 +1,7 @@
 """Parquet tables: checked reads and repeatable writes."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -71,13 +72,19 @@ def tasks_for(frame: DataFrame, size: int) -> int | None:
     return math.ceil(size / (ROWS_PER_TASK * _cores(frame))) * _cores(frame)
 
 
-def shuffle_by(frame: DataFrame, key: str, size: int) -> DataFrame:
+def fills_partitions(frame: DataFrame, size: int) -> bool:
+    """Whether `size` rows need as many tasks as the session's own shuffles have, or more."""
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (tasks_for(frame, size) or 0) >= partitions
+
+
+def shuffle_by(frame: DataFrame, key: str | Sequence[str], size: int) -> DataFrame:
     """Shuffle up to `size` rows by `key`, so that more rows make more tasks and not larger ones.
 
     Spark by itself goes by compressed bytes, and never beyond the session's number of partitions.
     """
-    tasks = tasks_for(frame, size)
-    return frame.repartition(tasks, key) if tasks else frame.repartition(key)
+    tasks, columns = tasks_for(frame, size), [key] if isinstance(key, str) else key
+    return frame.repartition(tasks, *columns) if tasks else frame.repartition(*columns)
 
 
 def _cores(frame: DataFrame) -> int:

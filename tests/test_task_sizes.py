@@ -43,6 +43,9 @@ SERIES_QUERIES = [
     "oversold_episodes",
     "next_return_regression",
 ]
+SIZED_THROUGHOUT = [
+    "distinct_signal_tickers",
+]
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +71,15 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(tables, "ROWS_PER_TASK", ROWS_PER_TASK)
 
 
+@pytest.fixture
+def few_partitions(spark, many_partitions):
+    """A session whose own shuffles have too few partitions for the feed."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_the_monitor_spreads_a_backfill_and_counts_it_once(spark, backfill, tmp_path):
     def drain(spark, schema, output_dir, handle):
         for batch, rows in enumerate([backfill + backfill[::2], backfill]):
@@ -95,6 +107,28 @@ def test_series_are_worked_on_in_small_tasks(spark, market_dir, name):
     assert max(on_bars) <= MOST_ROWS
 
 
+@pytest.mark.parametrize("name", SIZED_THROUGHOUT)
+def test_few_partitions_make_no_large_task(spark, market_dir, few_partitions, monkeypatch, name):
+    results = []
+
+    def run():
+        results.append(QUERIES[name](spark, market_dir).toArrow())
+
+    assert max(largest_tasks(spark, run, MOST_ROWS)) <= MOST_ROWS
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", BARS)
+    run()
+    assert_same_rows(*results)
+
+
+def test_a_heavily_polled_bar_is_spread_and_its_last_record_stands(spark, backfill, few_partitions):
+    polls = [record("POLLED", DAYS[-1], close) for close in (*map(float, range(BARS // 3)), None)]
+    stale = record("POLLED", DAYS[-1], 1.0, fetched_at=evening(DAYS[0]))
+    feed = frame_of(spark, "price_feed", [*polls, polls[-1], stale, *backfill])
+    assert max(largest_tasks(spark, bar_series(feed).toArrow, MOST_ROWS)) <= MOST_ROWS
+    assert_same_rows(bar_series(feed).toArrow(), current_bars(feed).toArrow())
+    assert [bar.close for bar in bar_series(feed).where("ticker = 'POLLED'").collect()] == [None]
+
+
 def test_charts_are_computed_in_small_tasks(spark, market_dir):
     publish = QUERIES["chart_store_job"]
     _, charting, _ = largest_tasks(spark, lambda: publish(spark, market_dir), BARS)
