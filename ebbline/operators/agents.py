@@ -28,6 +28,7 @@ from ebbline.functions.signals import (
 from ebbline.operators.series import BY_TICKER, Series
 from ebbline.operators.states import moves, state_index, state_name
 from ebbline.settings import AgentSettings
+from ebbline.sources.tables import shuffle_by
 
 # How an action came about: among equal values, against the best one, or as the best one.
 ACTION_CHOICES = ("random", "explore", "greedy")
@@ -416,8 +417,11 @@ def recommendations(latest_states: DataFrame, tables: DataFrame, alerts: DataFra
     )
 
 
-def gain_report(log: DataFrame, series: Series = BY_TICKER) -> DataFrame:
-    """What each agent would have earned on one share without costs, against holding that share."""
+def gain_report(log: DataFrame, series: Series = BY_TICKER, size: int = 0) -> DataFrame:
+    """What each agent would have earned on one share without costs, against holding that share.
+
+    `size`, the most rows that the log can have, sizes the tasks that put them in order.
+    """
     buy, _, hold = ACTIONS
     action = F.col("action")
     holds_share = F.last(F.when(action != hold, action == buy), ignorenulls=True)
@@ -426,7 +430,8 @@ def gain_report(log: DataFrame, series: Series = BY_TICKER) -> DataFrame:
         for frame in (series.running, series.earlier)
     )
     return (
-        log.withColumns({"position": position, "before": before, "move": series.change("price")})
+        shuffle_by(log, series.keys, size)
+        .withColumns({"position": position, "before": before, "move": series.change("price")})
         .groupBy(*series.keys)
         .agg(
             F.count("*").alias("steps"),

@@ -67,7 +67,8 @@ def agent_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_gain_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each agent's decisions would have earned, against holding the stock."""
-    return agents.gain_report(agents.action_log(training_steps(spark, data_dir)))
+    log = agents.action_log(training_steps(spark, data_dir))
+    return agents.gain_report(log, size=Dataset(spark, data_dir).feed().count())
 
 
 def agent_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
