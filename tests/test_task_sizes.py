@@ -47,6 +47,7 @@ SERIES_QUERIES = [
 ]
 SIZED_THROUGHOUT = [
     "distinct_signal_tickers",
+    "threshold_sweep",
     "agent_gain_report",
 ]
 
