@@ -49,6 +49,7 @@ SIZED_THROUGHOUT = [
     "distinct_signal_tickers",
     "threshold_sweep",
     "agent_gain_report",
+    "training_steps",
 ]
 
 
