@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.skew import join_skewed
+from ebbline.sources.tables import enough_partitions
 from ebbline.workspace import stage
 
 MAX_GROUP_VALUES = 100_000
@@ -37,9 +38,13 @@ def with_median_input(
     ranges = stage(extents.where(too_wide))
     if ranges.isEmpty():
         return frame.withColumn(name, number)
+    # Every task sends its own histogram of a group, with one more bucket on either side.
+    group_cells = values.rdd.getNumPartitions() * (_BUCKETS + 2)
+    (cells,) = ranges.agg(F.sum(F.least("_inside", F.lit(group_cells)))).first()
     for _ in range(_MAX_PASSES):
         ranged = join_skewed(values, ranges.where(too_wide), keys, whole_row)
-        ranges = stage(ranges.where(~too_wide).unionByName(_narrow(ranged, keys, value)))
+        with enough_partitions(frame, cells):
+            ranges = stage(ranges.where(~too_wide).unionByName(_narrow(ranged, keys, value)))
         if ranges.where(too_wide).isEmpty():
             break
     clamped = F.when(number.isNotNull(), F.least(F.greatest(value, "_low"), "_high"))

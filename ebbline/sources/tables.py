@@ -1,7 +1,8 @@
 """Parquet tables: checked reads and repeatable writes."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,7 @@ _READABLE_AS = {
 
 # Every sort in a task holds all of its rows, which adds up to 1 KB a row under many windows.
 ROWS_PER_TASK = 500_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class SchemaError(ValueError):
@@ -74,7 +76,7 @@ def tasks_for(frame: DataFrame, size: int) -> int | None:
 
 def fills_partitions(frame: DataFrame, size: int) -> bool:
     """Whether `size` rows need as many tasks as the session's own shuffles have, or more."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(frame.sparkSession.conf.get(_SHUFFLE_PARTITIONS))
     return (tasks_for(frame, size) or 0) >= partitions
 
 
@@ -87,6 +89,25 @@ def shuffle_by(frame: DataFrame, key: str | Sequence[str], size: int) -> DataFra
     return frame.repartition(tasks, *columns) if tasks else frame.repartition(*columns)
 
 
+@contextmanager
+def enough_partitions(frame: DataFrame, size: int) -> Iterator[None]:
+    """Raise the session's shuffle partitions meanwhile, if they are too few for `size` rows.
+
+    Unlike `shuffle_by`, this lets an aggregate reduce its rows before they move. A query that
+    another thread starts meanwhile gets the added partitions too.
+    """
+    conf, tasks = frame.sparkSession.conf, tasks_for(frame, size) or 0
+    usual = conf.get(_SHUFFLE_PARTITIONS)
+    if tasks <= int(usual):
+        yield
+        return
+    conf.set(_SHUFFLE_PARTITIONS, tasks)
+    try:
+        yield
+    finally:
+        conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 

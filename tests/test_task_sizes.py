@@ -153,6 +153,16 @@ def test_large_groups_of_returns_make_no_large_task(spark, market_dir, few_parti
     assert_same_rows(*results)
 
 
+def test_partitions_are_raised_only_while_they_are_too_few(spark, few_partitions):
+    partitions, frame = partial(spark.conf.get, "spark.sql.shuffle.partitions"), spark.range(1)
+    with tables.enough_partitions(frame, ROWS_PER_TASK):
+        assert partitions() == "2"
+    with pytest.raises(InterruptedError), tables.enough_partitions(frame, BARS):
+        assert int(partitions()) >= BARS / ROWS_PER_TASK
+        raise InterruptedError
+    assert partitions() == "2"
+
+
 def test_charts_are_computed_in_small_tasks(spark, market_dir):
     publish = QUERIES["chart_store_job"]
     _, charting, _ = largest_tasks(spark, lambda: publish(spark, market_dir), BARS)
